@@ -1,0 +1,315 @@
+"""Regression trees and random forests for all the fits of an experiment at once.
+
+Training rows are binned to one byte per feature and packed into blocks. Trees grow a level at a
+time: each task tallies its shard of rows into histograms, and a shuffle by tree adds these up and
+picks the splits (Panda et al., "PLANET", VLDB 2009). A fit that is a single shard has nothing to
+add up, so its trees are spread over tasks and grown without that shuffle.
+
+Labels are snapped to a binary grid fine enough to be harmless and coarse enough to make every sum
+exact. The trees therefore do not depend on row order, partitioning or retried tasks.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from panelcast.football import PLAYER_WEEK, POSITION_FEATURES
+from panelcast.models.experiment import FORECAST, Experiment, Fit
+from panelcast.models.splitting import BINS, Bag, Block, Settings, Tree, descend
+from panelcast.operators.vectors import split_batch, to_matrix
+from panelcast.sources.scratch import materialize, small_table
+
+DECISION_TREE = Settings(trees=1, max_depth=8, min_leaf=20, bootstrap=False)
+RANDOM_FOREST = Settings(trees=200, max_depth=10, min_leaf=10, bootstrap=True)
+
+# The most rows that a task holds at once, at some 34 bytes each.
+SHARD_ROWS = 2_000_000
+
+_BLOCK_ROWS = 65_536
+_SAMPLE_ROWS = 10_000
+_MAX_CREWS = 8
+_DIGEST = f"xxhash64({', '.join(PLAYER_WEEK)})"
+
+_TREE_ID = [("fit", pa.int32()), ("tree", pa.int32())]
+_HISTOGRAMS = pa.schema([*_TREE_ID, ("histogram", pa.binary())])
+_TREES = pa.schema(
+    [
+        *_TREE_ID,
+        ("nodes", pa.binary()),
+        ("gain", pa.list_(pa.float64())),
+        ("frontier", pa.list_(pa.int64())),
+        ("depth", pa.int32()),
+        ("parents", pa.binary()),
+    ]
+)
+_BLOCKS = pa.schema([("fit", pa.int32()), *((name, pa.binary()) for name in Block._fields)])
+
+
+class Forests(NamedTuple):
+    """The bin edges and the trees of each fit. Their size depends on the settings, not the data."""
+
+    experiment: Experiment
+    edges: Mapping[int, np.ndarray]
+    trees: Sequence[Sequence[Tree]]
+
+
+def bin_edges(experiment: Experiment) -> dict[int, np.ndarray]:
+    """Each fit's candidate thresholds, a row per feature, from a bounded sample of training rows."""
+
+    def thresholds(values: np.ndarray) -> np.ndarray:
+        distinct = np.unique(values)
+        edges = distinct[:-1]
+        if len(distinct) > BINS:
+            edges = np.unique(np.quantile(values, np.arange(1, BINS) / BINS, method="lower"))
+        return np.pad(edges, (0, BINS - 1 - len(edges)), constant_values=np.inf)
+
+    def choose(sample: pa.Table) -> pa.Table:
+        edges = np.array([thresholds(column) for column in to_matrix(sample["features"]).T])
+        return pa.table({"fit": sample["fit"][:1], "edges": [edges.tobytes()]})
+
+    chosen = (
+        experiment.rows_by_fit()
+        .where(f"NOT is_test AND pmod({_DIGEST}, n_train) < {_SAMPLE_ROWS}")
+        .select("fit", "features")
+        .groupBy("fit")
+        .applyInArrow(choose, "fit int, edges binary")
+    )
+    return {row.fit: np.frombuffer(row.edges).reshape(-1, BINS - 1) for row in chosen.collect()}
+
+
+def train(
+    experiment: Experiment,
+    settings: Settings,
+    edges: Mapping[int, np.ndarray] | None = None,
+    shard_rows: int = SHARD_ROWS,
+) -> Forests:
+    """Grow the ensemble of every fit on all of its training rows."""
+    edges = bin_edges(experiment) if edges is None else edges
+    fits = dict(enumerate(experiment.fits))
+    small = {number: fit for number, fit in fits.items() if fit.train.n <= shard_rows}
+    large = {number: fit for number, fit in fits.items() if number not in small}
+    grown = {}
+    if small:
+        grown |= _grow_in_tasks(_blocks(experiment.rows, small, edges), small, settings)
+    if large:
+        blocks = _blocks(experiment.rows, large, edges)
+        grown |= _grow_across_tasks(blocks, large, settings, shard_rows)
+    trees = [[grown[number, tree] for tree in range(settings.trees)] for number in fits]
+    return Forests(experiment, edges, trees)
+
+
+def forecast(forests: Forests) -> DataFrame:
+    """Forecast every test row of the experiment as the mean value of its leaves."""
+    (rows, fits), edges = forests.experiment, forests.edges
+    numbers = {(fit.position, fit.era): number for number, fit in enumerate(fits)}
+    shared = rows.sparkSession.sparkContext.broadcast(
+        [[(tree.nodes, tree.depth) for tree in trees] for trees in forests.trees]
+    )
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _enlarged(batches):
+            for key, tested in split_batch(batch, ["position", "era"]):
+                number = numbers[key]
+                bins = _binned(to_matrix(tested["features"]), edges[number])
+                trees, roots = shared.value[number], np.zeros(len(bins), np.intp)
+                total = sum(n["value"][descend(n, bins, roots, depth)] for n, depth in trees)
+                summary = fits[number].train
+                mean = np.clip(total / len(trees), summary.low[-1], summary.high[-1])
+                yield tested.set_column(0, "predicted", pa.array(mean))
+
+    tested = rows.join(forests.experiment.fit_table(), ["position", "era"], "left_semi")
+    given = tested.withColumnRenamed("label", "actual").select("features", *FORECAST[:-1])
+    schema = given.selectExpr("double(null) AS predicted", *FORECAST[:-1]).schema
+    return given.mapInArrow(score, schema).select(*FORECAST)
+
+
+def importances(forests: Forests) -> DataFrame:
+    """Each feature's share of the squared error that a tree removes, averaged over the trees."""
+    rows = []
+    for fit, trees in zip(forests.experiment.fits, forests.trees):
+        mean = sum(tree.gain / (tree.gain.sum() or 1) for tree in trees)
+        shares = dict(zip(POSITION_FEATURES[fit.position], mean / (mean.sum() or 1)))
+        for rank, name in enumerate(sorted(shares, key=shares.get, reverse=True), start=1):
+            rows.append((fit.position, fit.era, name, shares[name], rank))
+    schema = "position string, era int, feature string, importance double, importance_rank int"
+    return small_table(forests.experiment.rows.sparkSession, rows, schema)
+
+
+def _binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.column_stack(list(map(np.searchsorted, edges, features.T))).astype(np.uint8)
+
+
+def _enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join Spark's small Arrow batches into ones that are worth a pass over all the trees."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _BLOCK_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], schema)
+
+
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _blocks(rows: DataFrame, fits: Mapping[int, Fit], edges: Mapping[int, np.ndarray]) -> DataFrame:
+    """The training rows of each fit, binned and packed many to a row."""
+
+    def snapped(labels: np.ndarray, fit: Fit) -> np.ndarray:
+        largest = max(abs(fit.train.low[-1]), abs(fit.train.high[-1]))
+        grid = math.ulp(4.0 * fit.train.n * largest)
+        return np.rint(labels / grid) * grid
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _enlarged(batches):
+            for (position,), part in split_batch(batch, ["position"]):
+                for number, fit in fits.items():
+                    wanted = (part["era"].to_numpy() < fit.era) & (fit.position == position)
+                    if wanted.any():
+                        train = part.filter(wanted)
+                        yield _one_row(
+                            _BLOCKS,
+                            fit=number,
+                            bins=_binned(to_matrix(train["features"]), edges[number]).tobytes(),
+                            labels=snapped(train["label"].to_numpy(), fit).tobytes(),
+                            digests=train["digest"].to_numpy().tobytes(),
+                        )
+
+    given = rows.selectExpr("position", "era", "features", "label", f"{_DIGEST} AS digest")
+    return given.mapInArrow(pack, from_arrow_schema(_BLOCKS))
+
+
+def _shards(
+    batches: Iterable[pa.RecordBatch], limit: float
+) -> Iterator[tuple[int, int, list[Block]]]:
+    """Unpack each run of blocks of one fit and crew, in shards of about ``limit`` rows."""
+
+    def unpack(rows: list[dict]) -> list[Block]:
+        bins, labels, digests = (
+            np.frombuffer(b"".join(row[name] for row in rows), kind)
+            for name, kind in zip(Block._fields, (np.uint8, np.float64, np.uint64))
+        )
+        columns = (bins.reshape(len(labels), -1), labels, digests)
+        pieces = math.ceil(len(labels) / _BLOCK_ROWS)
+        return list(map(Block, *(np.array_split(column, pieces) for column in columns)))
+
+    for (fit, crew), rows in groupby(_each_row(batches), lambda row: (row["fit"], row["crew"])):
+        waiting, size = [], 0
+        for row in rows:
+            waiting.append(row)
+            size += len(row["labels"]) // 8
+            if size >= limit:
+                yield fit, crew, unpack(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield fit, crew, unpack(waiting)
+
+
+def _collect_trees(rows: DataFrame) -> dict[tuple[int, int], Tree]:
+    return {(row.fit, row.tree): Tree.from_row(row) for row in rows.drop("parents").collect()}
+
+
+def _grow_in_tasks(
+    blocks: DataFrame, fits: Mapping[int, Fit], settings: Settings
+) -> dict[tuple[int, int], Tree]:
+    """Send each fit's one shard to several crews, which each grow their share of its trees."""
+    crews = min(settings.trees, _MAX_CREWS)
+
+    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, crew, shard in _shards(batches, math.inf):
+            for number in range(crew, settings.trees, crews):
+                bags = [Bag(block, settings, number) for block in shard]
+                tree, parents = Tree.seedling(shard[0].bins.shape[1]), np.empty(0)
+                while tree.growing:
+                    parents = tree.split(tree.histogram(bags), parents, settings)
+                yield _one_row(_TREES, fit=fit, tree=number, **tree.to_row())
+
+    tasks = min(len(fits) * crews, blocks.sparkSession.sparkContext.defaultParallelism)
+    return _collect_trees(
+        blocks.selectExpr("*", f"explode(sequence(0, {crews - 1})) AS crew")
+        .repartitionById(tasks, F.expr(f"fit * {crews} + crew"))
+        .sortWithinPartitions("fit", "crew")
+        .mapInArrow(grow, from_arrow_schema(_TREES))
+    )
+
+
+def _grow_across_tasks(
+    blocks: DataFrame, fits: Mapping[int, Fit], settings: Settings, shard_rows: int
+) -> dict[tuple[int, int], Tree]:
+    """Grow all trees one level per job. The rows stay in place; only histograms are shuffled."""
+    context = blocks.sparkSession.sparkContext
+    shards = sum(math.ceil(fit.train.n / shard_rows) for fit in fits.values())
+    stored = materialize(
+        blocks.repartitionByRange(shards, "fit", F.xxhash64("digests")).sortWithinPartitions("fit")
+    )
+    # With fewer shards than cores, several crews read each shard and divide the trees.
+    crews = min(settings.trees, _MAX_CREWS, math.ceil(context.defaultParallelism / shards))
+    readers = reduce(DataFrame.union, (stored.withColumn("crew", F.lit(c)) for c in range(crews)))
+
+    trees = {
+        (number, tree): Tree.seedling(len(fit.center))
+        for number, fit in fits.items()
+        for tree in range(settings.trees)
+    }
+    level = None
+    while growing := {key: tree.to_row() for key, tree in trees.items() if tree.growing}:
+        shared = context.broadcast(growing)
+        histograms = _tally(readers, shared, settings, crews, shard_rows)
+        level = materialize(_split(histograms, level, shared, settings))
+        trees |= _collect_trees(level)
+        shared.destroy()
+    return trees
+
+
+def _tally(
+    blocks: DataFrame, growing: Broadcast, settings: Settings, crews: int, shard_rows: int
+) -> DataFrame:
+    """One histogram per shard and growing tree."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, crew, shard in _shards(batches, shard_rows):
+            for number in range(crew, settings.trees, crews):
+                if row := growing.value.get((fit, number)):
+                    cells = Tree.from_row(row).histogram(Bag(b, settings, number) for b in shard)
+                    yield _one_row(_HISTOGRAMS, fit=fit, tree=number, histogram=cells.tobytes())
+
+    return blocks.mapInArrow(tally, from_arrow_schema(_HISTOGRAMS))
+
+
+def _split(
+    histograms: DataFrame, level: DataFrame | None, growing: Broadcast, settings: Settings
+) -> DataFrame:
+    """Add up each tree's histograms as they stream past, and grow it by one level."""
+
+    def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit, number = (part.as_py() for part in key)
+        total, parents = 0, np.empty(0)
+        for row in _each_row(batches):
+            if row["histogram"] is None:
+                parents = np.frombuffer(row["parents"], complex)
+            else:
+                total = total + np.frombuffer(row["histogram"], complex)
+        tree = Tree.from_row(growing.value[fit, number])
+        parents = tree.split(total, parents, settings)
+        yield _one_row(_TREES, fit=fit, tree=number, parents=parents.tobytes(), **tree.to_row())
+
+    if level is not None:
+        carried = level.where("size(frontier) > 0").select("fit", "tree", "parents")
+        histograms = histograms.unionByName(carried, allowMissingColumns=True)
+    return histograms.groupBy("fit", "tree").applyInArrow(split, from_arrow_schema(_TREES))

@@ -1,0 +1,204 @@
+"""A k-nearest-neighbor join that compares a query only with the examples near it.
+
+Examples are partitioned into cells around k-means centers. Each query first searches its own cell,
+which gives a radius that its true neighbors cannot exceed. It is then sent to just those other
+cells whose border lies within that radius (Lu, Shen, Chen and Ooi, VLDB 2012).
+
+A crowded cell is cut into shards and its queries into lanes, so every task sees a bounded block
+whatever the distribution.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelcast.operators import geometry
+from panelcast.operators.ranking import first_rows
+from panelcast.operators.vectors import from_matrix, split_batch, to_lists, to_matrix
+from panelcast.sources.scratch import materialize, pin
+
+
+class Space(NamedTuple):
+    """An independent search problem. Distances are Euclidean over ``(vector - center) / scale``."""
+
+    n_examples: int
+    center: np.ndarray
+    scale: np.ndarray
+
+
+class Layout(NamedTuple):
+    """How the search is cut up. It affects the cost, never the result of an exact search."""
+
+    cell_rows: int = 8_192
+    max_cells: int = 4_096
+    block_rows: int = 65_536
+
+
+_SAMPLE_PER_CELL = 64
+_CELL = ["space", "cell"]
+
+
+def nearest_neighbors(
+    points: DataFrame,
+    spaces: Sequence[Space],
+    count: int,
+    reach: float = 1.0,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """The ``count`` nearest examples of each query within its space.
+
+    ``points`` has the columns ``space`` (an index into ``spaces``), ``is_query``, ``vector`` and
+    ``item``, a struct that identifies the point. Of equally distant examples the lesser item wins.
+    The result has the columns ``space``, ``item``, ``neighbor``, ``distance`` and ``neighbor_rank``.
+
+    A ``reach`` of 1 is exact. With less, other cells are visited only within that share of the
+    radius, so no neighbor returned is more than ``1 / reach`` times as far as the true one.
+    """
+    item = points.schema["item"].dataType.simpleString()
+    found = f"space int, item {item}, found array<struct<distance: double, neighbor: {item}>>"
+    centers = points.sparkSession.sparkContext.broadcast(_cell_centers(points, spaces, layout))
+
+    placed = materialize(_with_cell(points, spaces, centers))
+    cells = pin(
+        placed.groupBy(*_CELL).agg(
+            F.expr(f"int(ceil(count_if(NOT is_query) / {layout.block_rows})) AS shards"),
+            F.expr(f"int(ceil(count_if(is_query) / {layout.block_rows})) AS lanes"),
+        )
+    )
+    shards = cells.where("shards > 0").drop("lanes")
+    examples = (
+        placed.where("NOT is_query")
+        .join(shards, _CELL)
+        .selectExpr(*_CELL, "int(pmod(xxhash64(item), shards)) AS shard", "item", "vector")
+    )
+
+    def search_own_cell(queries: pa.Table, block: pa.Table) -> pa.Table:
+        neighbors, radius = _search(queries, block, count, np.full(len(queries), np.inf))
+        space, cell = (queries[name][0].as_py() for name in _CELL)
+        vectors = to_matrix(queries["vector"])
+        visits = geometry.cells_within(vectors, radius * reach, centers.value[space], cell)
+        return pa.table(
+            {name: queries[name] for name in ("space", "item", "cell", "vector")}
+            | {"found": neighbors, "radius": radius, "visits": to_lists(*visits)}
+        )
+
+    def search_other_cell(queries: pa.Table, block: pa.Table) -> pa.Table:
+        neighbors, _ = _search(queries, block, count, queries["radius"].to_numpy())
+        hits = queries.select(["space", "item"]).append_column("found", neighbors)
+        return hits.filter(pc.greater(neighbors.value_lengths(), 0))
+
+    at_home = placed.where("is_query").selectExpr(*_CELL, "0 AS shard", "item", "vector")
+    first_schema = f"{found}, cell int, vector array<double>, radius double, visits array<int>"
+    first = materialize(_meet(at_home, examples, cells, search_own_cell, first_schema))
+
+    visiting = (
+        first.selectExpr("space", "cell AS own", "explode(visits) AS cell", "item", "vector", "radius")
+        .join(shards, _CELL)
+        .where("cell != own OR shards > 1")
+    )
+    lanes = visiting.groupBy(*_CELL).agg(F.expr(f"int(ceil(count(*) / {layout.block_rows})) AS lanes"))
+    away = visiting.selectExpr(
+        *_CELL, "explode(sequence(int(cell = own), shards - 1)) AS shard", "item", "vector", "radius"
+    )
+    second = _meet(away, examples, pin(lanes), search_other_cell, found)
+
+    candidates = first.select("space", "item", "found").unionByName(second)
+    return first_rows(
+        candidates.selectExpr("space", "item", "xxhash64(item) AS digest", "inline(found)"),
+        ["digest", "space", "item"],
+        ["distance", "neighbor"],
+        count,
+        "neighbor_rank",
+    )
+
+
+def _cell_centers(points: DataFrame, spaces: Sequence[Space], layout: Layout) -> list[np.ndarray]:
+    """At most ``max_cells`` centers per space, placed by k-means on a sample of bounded size."""
+    wanted = [min(max(s.n_examples // layout.cell_rows, 1), layout.max_cells) for s in spaces]
+    centers = [np.zeros((1, len(space.scale))) for space in spaces]
+    if max(wanted, default=1) == 1:
+        return centers
+
+    def cluster(sample: pa.Table) -> pa.Table:
+        number = sample["space"][0].as_py()
+        vectors = _scaled(sample.sort_by("draw"), spaces[number])
+        means = geometry.k_means(vectors, wanted[number])
+        return pa.table({"space": sample["space"][:1], "centers": [means.tobytes()]})
+
+    shares = [n * _SAMPLE_PER_CELL / max(s.n_examples, 1) for n, s in zip(wanted, spaces)]
+    sample = (
+        points.where("NOT is_query")
+        .selectExpr("space", "vector", "pmod(xxhash64(item, space), 1L << 52) / (1L << 52) AS draw")
+        .where(F.col("draw") < F.lit(shares)[F.col("space")])
+    )
+    for row in sample.groupBy("space").applyInArrow(cluster, "space int, centers binary").collect():
+        centers[row.space] = np.frombuffer(row.centers).reshape(-1, len(spaces[row.space].scale))
+    return centers
+
+
+def _scaled(rows: pa.Table | pa.RecordBatch, space: Space) -> np.ndarray:
+    return (to_matrix(rows["vector"]) - space.center) / space.scale
+
+
+def _with_cell(points: DataFrame, spaces: Sequence[Space], centers: Broadcast) -> DataFrame:
+    """Scale each vector and add the ``cell`` of its nearest center."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (space,), rows in split_batch(batch, ["space"]):
+                vectors = _scaled(rows, spaces[space])
+                cell = geometry.nearest_center(vectors, centers.value[space])
+                scaled = rows.set_column(0, "vector", from_matrix(vectors))
+                yield scaled.append_column("cell", pa.array(cell, pa.int32()))
+
+    given = points.select("vector", "space", "is_query", "item")
+    return given.mapInArrow(place, given.schema.toNullable().add("cell", "integer"))
+
+
+def _meet(
+    queries: DataFrame,
+    examples: DataFrame,
+    lanes: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``search`` on each lane of queries together with the shard that they are addressed to."""
+    lanes = lanes.where("lanes > 0").select(*_CELL, "lanes")
+    asking = queries.join(lanes, _CELL).selectExpr(
+        "*", "true AS is_query", "pmod(hash(item), lanes) AS lane"
+    )
+    answering = examples.join(lanes, _CELL).selectExpr(
+        "*", "false AS is_query", "explode(sequence(0, lanes - 1)) AS lane"
+    )
+
+    def search_block(rows: pa.Table) -> pa.Table:
+        asked, block = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
+        return search(asked, block) if len(asked) else pa.table({})
+
+    together = asking.unionByName(answering, allowMissingColumns=True)
+    return together.groupBy(*_CELL, "shard", "lane").applyInArrow(search_block, schema)
+
+
+def _search(
+    queries: pa.Table, block: pa.Table, count: int, radius: np.ndarray
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Each query's nearest examples in the block within its radius, and its radius after that."""
+    items = block["item"].combine_chunks()
+    query = example = np.empty(0, int)
+    distance = np.empty(0)
+    if len(block):
+        order = pc.sort_indices(items, [(f.name, "ascending") for f in items.type]).to_numpy()
+        examples = to_matrix(block["vector"])[order]
+        query, place, distance = geometry.nearest(to_matrix(queries["vector"]), examples, count, radius)
+        example = order[place]
+    lengths = np.bincount(query, minlength=len(queries))
+    tightened = radius.copy()
+    tightened[lengths == count] = distance[np.cumsum(lengths)[lengths == count] - 1]
+    pairs = pa.StructArray.from_arrays([distance, items.take(example)], ["distance", "neighbor"])
+    return to_lists(pairs, lengths), tightened

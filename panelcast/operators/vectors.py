@@ -1,0 +1,35 @@
+"""Moving vectors between Arrow batches and numpy inside tasks."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix; null elements become NaN."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Cut a flat run of values into consecutive lists of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def split_batch(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each key in the batch with its rows, in their original order."""
+    numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    labels = zip(*(groups[key].to_pylist() for key in keys))
+    for label, members in zip(labels, groups["_row_list"]):
+        yield label, batch.take(members.values)
