@@ -55,7 +55,7 @@ def with_game(weekly: DataFrame, schedule: DataFrame) -> DataFrame:
     joined = lookup(
         with_absent_as_null(weekly, {"opponent_team": "string"}),
         schedule.withColumnRenamed("opponent_team", "_listed_opponent"),
-        {"season": "season", "week": "week", "recent_team": "team"},
+        {"recent_team": "team", "season": "season", "week": "week"},
     )
     opponent = F.coalesce("_listed_opponent", "opponent_team")
     return joined.withColumn("opponent_team", opponent).drop("_listed_opponent")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.football import (
+    COMMON_FEATURES,
     CV_FOLDS,
     FEATURES,
     HOLDOUT_SEASON,
@@ -68,21 +69,26 @@ class Experiment(NamedTuple):
         schema = "fit int, position string, era int, n_train bigint, train_mean double"
         return F.broadcast(small_table(self.rows.sparkSession, rows, schema))
 
-    def rows_by_fit(self) -> DataFrame:
-        """Each row once for every ``fit`` that it takes part in, marked by ``is_test``."""
-        fits = self.fit_table().withColumnRenamed("era", "test_era")
-        joined = self.rows.join(fits, "position").where("era <= test_era")
-        return joined.withColumn("is_test", F.expr("era = test_era"))
+    def test_rows(self) -> DataFrame:
+        """The rows that some fit is tested on."""
+        tested = (f"(position = '{fit.position}' AND era = {fit.era})" for fit in self.fits)
+        return self.rows.where(" OR ".join(tested) or "false")
 
 
 def feature_vector(missing: str = "0D") -> Column:
-    """The row's features in the order of its position, with the SQL value ``missing`` for nulls."""
+    """The row's features in the order of its position, with the SQL value ``missing`` for nulls.
+
+    No list is spelled out twice, which keeps the generated method short enough for the JIT.
+    """
 
     def vector(names: Sequence[str]) -> str:
         return "array(" + ", ".join(f"coalesce({name}, {missing})" for name in names) + ")"
 
-    cases = (f"WHEN '{position}' THEN {vector(n)}" for position, n in POSITION_FEATURES.items())
-    return F.expr(f"CASE position {' '.join(cases)} END")
+    sharing: dict[Sequence[str], list[str]] = {}
+    for position, names in POSITION_FEATURES.items():
+        sharing.setdefault(names[len(COMMON_FEATURES) :], []).append(f"'{position}'")
+    cases = (f"WHEN position IN ({', '.join(p)}) THEN {vector(own)}" for own, p in sharing.items())
+    return F.expr(f"concat({vector(COMMON_FEATURES)}, CASE {' '.join(cases)} END)")
 
 
 def feature_names() -> Column:

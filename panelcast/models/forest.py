@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelcast.football import PLAYER_WEEK, POSITION_FEATURES
 from panelcast.models.experiment import FORECAST, Experiment, Fit
 from panelcast.models.splitting import BINS, Bag, Block, Settings, Tree, descend
-from panelcast.operators.vectors import split_batch, to_matrix
+from panelcast.operators.batches import each_row, enlarged, one_row, split_by, to_matrix
 from panelcast.sources.scratch import materialize, small_table
 
 DECISION_TREE = Settings(trees=1, max_depth=8, min_leaf=20, bootstrap=False)
@@ -76,9 +76,12 @@ def bin_edges(experiment: Experiment) -> dict[int, np.ndarray]:
         edges = np.array([thresholds(column) for column in to_matrix(sample["features"]).T])
         return pa.table({"fit": sample["fit"][:1], "edges": [edges.tobytes()]})
 
+    fewest = min((fit.train.n for fit in experiment.fits), default=1)
     chosen = (
-        experiment.rows_by_fit()
-        .where(f"NOT is_test AND pmod({_DIGEST}, n_train) < {_SAMPLE_ROWS}")
+        experiment.rows.withColumn("draw", F.expr(f"pmod({_DIGEST}, 1L << 52) / (1L << 52)"))
+        .where(f"draw * {fewest} < {_SAMPLE_ROWS}")
+        .join(experiment.fit_table().withColumnRenamed("era", "test_era"), "position")
+        .where(f"era < test_era AND draw * n_train < {_SAMPLE_ROWS}")
         .select("fit", "features")
         .groupBy("fit")
         .applyInArrow(choose, "fit int, edges binary")
@@ -116,8 +119,8 @@ def forecast(forests: Forests) -> DataFrame:
     )
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _enlarged(batches):
-            for key, tested in split_batch(batch, ["position", "era"]):
+        for batch in enlarged(batches, _BLOCK_ROWS):
+            for key, tested in split_by(batch, ["position", "era"]):
                 number = numbers[key]
                 bins = _binned(to_matrix(tested["features"]), edges[number])
                 trees, roots = shared.value[number], np.zeros(len(bins), np.intp)
@@ -126,8 +129,8 @@ def forecast(forests: Forests) -> DataFrame:
                 mean = np.clip(total / len(trees), summary.low[-1], summary.high[-1])
                 yield tested.set_column(0, "predicted", pa.array(mean))
 
-    tested = rows.join(forests.experiment.fit_table(), ["position", "era"], "left_semi")
-    given = tested.withColumnRenamed("label", "actual").select("features", *FORECAST[:-1])
+    tested = forests.experiment.test_rows().withColumnRenamed("label", "actual")
+    given = tested.select("features", *FORECAST[:-1])
     schema = given.selectExpr("double(null) AS predicted", *FORECAST[:-1]).schema
     return given.mapInArrow(score, schema).select(*FORECAST)
 
@@ -148,26 +151,6 @@ def _binned(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack(list(map(np.searchsorted, edges, features.T))).astype(np.uint8)
 
 
-def _enlarged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join Spark's small Arrow batches into ones that are worth a pass over all the trees."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= _BLOCK_ROWS:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([values], schema)
-
-
-def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
 def _blocks(rows: DataFrame, fits: Mapping[int, Fit], edges: Mapping[int, np.ndarray]) -> DataFrame:
     """The training rows of each fit, binned and packed many to a row."""
 
@@ -177,13 +160,13 @@ def _blocks(rows: DataFrame, fits: Mapping[int, Fit], edges: Mapping[int, np.nda
         return np.rint(labels / grid) * grid
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _enlarged(batches):
-            for (position,), part in split_batch(batch, ["position"]):
+        for batch in enlarged(batches, _BLOCK_ROWS):
+            for (position,), part in split_by(batch, ["position"]):
                 for number, fit in fits.items():
                     wanted = (part["era"].to_numpy() < fit.era) & (fit.position == position)
                     if wanted.any():
                         train = part.filter(wanted)
-                        yield _one_row(
+                        yield one_row(
                             _BLOCKS,
                             fit=number,
                             bins=_binned(to_matrix(train["features"]), edges[number]).tobytes(),
@@ -209,7 +192,7 @@ def _shards(
         pieces = math.ceil(len(labels) / _BLOCK_ROWS)
         return list(map(Block, *(np.array_split(column, pieces) for column in columns)))
 
-    for (fit, crew), rows in groupby(_each_row(batches), lambda row: (row["fit"], row["crew"])):
+    for (fit, crew), rows in groupby(each_row(batches), lambda row: (row["fit"], row["crew"])):
         waiting, size = [], 0
         for row in rows:
             waiting.append(row)
@@ -238,7 +221,7 @@ def _grow_in_tasks(
                 tree, parents = Tree.seedling(shard[0].bins.shape[1]), np.empty(0)
                 while tree.growing:
                     parents = tree.split(tree.histogram(bags), parents, settings)
-                yield _one_row(_TREES, fit=fit, tree=number, **tree.to_row())
+                yield one_row(_TREES, fit=fit, tree=number, **tree.to_row())
 
     tasks = min(len(fits) * crews, blocks.sparkSession.sparkContext.defaultParallelism)
     return _collect_trees(
@@ -255,9 +238,7 @@ def _grow_across_tasks(
     """Grow all trees one level per job. The rows stay in place; only histograms are shuffled."""
     context = blocks.sparkSession.sparkContext
     shards = sum(math.ceil(fit.train.n / shard_rows) for fit in fits.values())
-    stored = materialize(
-        blocks.repartitionByRange(shards, "fit", F.xxhash64("digests")).sortWithinPartitions("fit")
-    )
+    stored = materialize(blocks.hint("rebalance", "fit").sortWithinPartitions("fit"), packed=True)
     # With fewer shards than cores, several crews read each shard and divide the trees.
     crews = min(settings.trees, _MAX_CREWS, math.ceil(context.defaultParallelism / shards))
     readers = reduce(DataFrame.union, (stored.withColumn("crew", F.lit(c)) for c in range(crews)))
@@ -271,7 +252,7 @@ def _grow_across_tasks(
     while growing := {key: tree.to_row() for key, tree in trees.items() if tree.growing}:
         shared = context.broadcast(growing)
         histograms = _tally(readers, shared, settings, crews, shard_rows)
-        level = materialize(_split(histograms, level, shared, settings))
+        level = materialize(_split(histograms, level, shared, settings), packed=True)
         trees |= _collect_trees(level)
         shared.destroy()
     return trees
@@ -287,7 +268,7 @@ def _tally(
             for number in range(crew, settings.trees, crews):
                 if row := growing.value.get((fit, number)):
                     cells = Tree.from_row(row).histogram(Bag(b, settings, number) for b in shard)
-                    yield _one_row(_HISTOGRAMS, fit=fit, tree=number, histogram=cells.tobytes())
+                    yield one_row(_HISTOGRAMS, fit=fit, tree=number, histogram=cells.tobytes())
 
     return blocks.mapInArrow(tally, from_arrow_schema(_HISTOGRAMS))
 
@@ -300,14 +281,14 @@ def _split(
     def split(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit, number = (part.as_py() for part in key)
         total, parents = 0, np.empty(0)
-        for row in _each_row(batches):
+        for row in each_row(batches):
             if row["histogram"] is None:
                 parents = np.frombuffer(row["parents"], complex)
             else:
                 total = total + np.frombuffer(row["histogram"], complex)
         tree = Tree.from_row(growing.value[fit, number])
         parents = tree.split(total, parents, settings)
-        yield _one_row(_TREES, fit=fit, tree=number, parents=parents.tobytes(), **tree.to_row())
+        yield one_row(_TREES, fit=fit, tree=number, parents=parents.tobytes(), **tree.to_row())
 
     if level is not None:
         carried = level.where("size(frontier) > 0").select("fit", "tree", "parents")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import lookup
 from panelcast.sources.scratch import materialize, pin
 
 MAX_SWEEPS = 500
@@ -36,7 +35,7 @@ def opponent_effects(
             )
         )
         bases = totals.groupBy(*keys).agg(F.expr("sum(n * mean) / sum(n) AS base"))
-        state = lookup(totals, bases, keys).selectExpr(
+        state = totals.join(pin(bases), list(keys)).selectExpr(
             *opponent, "base", "0D AS guess", "0D AS previous"
         )
         bound = f"coalesce(max(n / (n + {penalty}D) * most / (most + {penalty}D)), 0D)"
@@ -58,7 +57,7 @@ def opponent_effects(
         for sweep in range(MAX_SWEEPS):
             ahead = f"previous + {stretch!r}D * (effect - previous)"
             state = pin(
-                lookup(rows, state.select(*opponent, "base", "guess", "previous"), opponent)
+                rows.join(state.select(*opponent, "base", "guess", "previous"), opponent)
                 .withColumn("player_effect", player_effect)
                 .groupBy(*opponent)
                 .agg(*summaries)

@@ -19,7 +19,10 @@ def column_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
 
 
 def fill_nulls(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
-    """Replace the nulls of each double column named in ``values``; other columns are untouched."""
-    doubles = {name for name, kind in rows.dtypes if kind == "double"}
-    usable = {name: value for name, value in values.items() if name in doubles}
-    return rows.fillna(usable) if usable else rows
+    """Replace the nulls of each column named in ``values``, which makes it a double."""
+
+    def filled(name: str) -> str:
+        column = quoted(name)
+        return f"coalesce({column}, {values[name]!r}D) AS {column}" if name in values else column
+
+    return rows.selectExpr(*map(filled, rows.columns))

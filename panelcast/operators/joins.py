@@ -2,39 +2,36 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import quoted
 from panelcast.sources.scratch import pin
 
 
-def _packed(names: Sequence[str]) -> Column:
-    fields = ", ".join(f"{quoted(name)} AS k{place}" for place, name in enumerate(names))
-    return F.expr(f"struct({fields})")
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str] | Mapping[str, str],
     how: str = "left",
 ) -> DataFrame:
-    """Add the other columns of ``dimension``, which has one row per key, to ``facts``.
+    """Add the other columns of ``dimension``, which has one row per non-null key, to ``facts``.
 
-    ``on`` lists the key columns, or maps their names in ``facts`` to those in ``dimension``. A
-    null in a key matches only a null in the dimension's key.
+    ``on`` lists the key columns, or maps their names in ``facts`` to those in ``dimension``.
 
-    The join runs on the key packed into one struct. Adaptive execution splits an oversized
-    partition only if both sides of the join come straight out of a shuffle, and a dimension that
-    was just grouped by its key would skip that shuffle and so leave a hot key in one task. A
+    Adaptive execution splits an oversized partition only if both sides of the join come straight
+    out of a shuffle. A dimension that was just grouped by its key would skip that shuffle, and so
+    leave a hot key in one task; comparing the last key null-safely makes it shuffle again. A
     dimension that Spark measures as small is broadcast as usual.
     """
     names = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    keyed = dimension.withColumn("_key", _packed(list(names.values()))).drop(*names.values())
-    return facts.join(keyed, _packed(list(names)) == F.col("_key"), how).drop("_key")
+    renamed = {theirs: f"_key_{place}" for place, theirs in enumerate(names.values())}
+    signs = ["="] * (len(names) - 1) + ["<=>"]
+    tests = map(" ".join, zip(map(quoted, names), signs, renamed.values()))
+    joined = facts.join(dimension.withColumnsRenamed(renamed), F.expr(" AND ".join(tests)), how)
+    return joined.drop(*renamed.values())
 
 
 def matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``facts`` that agree with some row of ``keys`` in all of its columns."""
-    return lookup(facts, pin(keys.distinct()), keys.columns, "left_semi")
+    return facts.join(pin(keys.distinct()), keys.columns, "left_semi").select(*facts.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from panelcast.operators.vectors import split_batch, to_matrix
+from panelcast.operators.batches import split_by, to_matrix
 
 _VECTOR_FIELDS = ("mean", "low", "high", "scatter")
 
@@ -83,7 +83,7 @@ def vector_moments(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFra
         return totals(
             (key, Moments.of(to_matrix(part[vector])))
             for batch in batches
-            for key, part in split_batch(batch, keys)
+            for key, part in split_by(batch, keys)
         )
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

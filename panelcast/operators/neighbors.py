@@ -1,11 +1,12 @@
 """A k-nearest-neighbor join that compares a query only with the examples near it.
 
-Examples are partitioned into cells around k-means centers. Each query first searches its own cell,
-which gives a radius that its true neighbors cannot exceed. It is then sent to just those other
-cells whose border lies within that radius (Lu, Shen, Chen and Ooi, VLDB 2012).
+Examples are partitioned into cells with k-means centers. Each query first searches its own cell,
+which gives a radius that its true neighbors cannot exceed. It then visits just those other cells
+whose border lies within that radius, and a last shuffle merges what it found (Lu, Shen, Chen and
+Ooi, VLDB 2012).
 
-A crowded cell is cut into shards and its queries into lanes, so every task sees a bounded block
-whatever the distribution.
+Points bound for the same cell travel together as one packed row. A crowded cell is cut into shards
+and its queries into lanes, so every task sees a bounded block whatever the distribution.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,27 +14,41 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.operators import geometry
-from panelcast.operators.ranking import first_rows
-from panelcast.operators.vectors import from_matrix, split_batch, to_lists, to_matrix
-from panelcast.sources.scratch import materialize, pin
+from panelcast.operators.batches import (
+    each_row,
+    enlarged,
+    from_matrix,
+    one_row,
+    pack,
+    split_by,
+    to_matrix,
+    unpack,
+)
+from panelcast.sources.scratch import materialize, pin, small_table
 
 
 class Space(NamedTuple):
-    """An independent search problem. Distances are Euclidean over ``(vector - center) / scale``."""
+    """One search: a group's points of ``era`` look for neighbors among those of earlier eras.
 
+    Distances are Euclidean over ``(vector - center) / scale``.
+    """
+
+    group: str
+    era: int
     n_examples: int
     center: np.ndarray
     scale: np.ndarray
 
 
 class Layout(NamedTuple):
-    """How the search is cut up. It affects the cost, never the result of an exact search."""
+    """How the search is cut up. It affects the cost, but never the result of an exact search."""
 
     cell_rows: int = 8_192
     max_cells: int = 4_096
@@ -43,6 +58,22 @@ class Layout(NamedTuple):
 _SAMPLE_PER_CELL = 64
 _CELL = ["space", "cell"]
 
+# ``kind`` is 'examples', 'queries', 'visitors' or 'found'. ``origin`` names the block of queries
+# that visitors come from, and that what they find goes back to.
+_PACKS = pa.schema(
+    {
+        "kind": pa.string(),
+        "space": pa.int32(),
+        "cell": pa.int32(),
+        "first_shard": pa.int32(),
+        "origin": pa.string(),
+        "size": pa.int64(),
+        "pack": pa.binary(),
+    }
+)
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def nearest_neighbors(
     points: DataFrame,
@@ -51,154 +82,230 @@ def nearest_neighbors(
     reach: float = 1.0,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """The ``count`` nearest examples of each query within its space.
+    """The ``count`` nearest examples of each query in each of the spaces.
 
-    ``points`` has the columns ``space`` (an index into ``spaces``), ``is_query``, ``vector`` and
-    ``item``, a struct that identifies the point. Of equally distant examples the lesser item wins.
-    The result has the columns ``space``, ``item``, ``neighbor``, ``distance`` and ``neighbor_rank``.
+    ``points`` has the columns ``group``, ``era``, ``vector`` and ``item``, a struct that identifies
+    the point. The result has a row per query with ``group``, ``era``, ``item`` and ``neighbors``:
+    an array of ``distance`` and ``item``, nearest first, and the lesser item first on a tie.
 
     A ``reach`` of 1 is exact. With less, other cells are visited only within that share of the
     radius, so no neighbor returned is more than ``1 / reach`` times as far as the true one.
     """
-    item = points.schema["item"].dataType.simpleString()
-    found = f"space int, item {item}, found array<struct<distance: double, neighbor: {item}>>"
     centers = points.sparkSession.sparkContext.broadcast(_cell_centers(points, spaces, layout))
+    search = _Search(spaces, centers, count, reach, layout.block_rows)
 
-    placed = materialize(_with_cell(points, spaces, centers))
-    cells = pin(
-        placed.groupBy(*_CELL).agg(
-            F.expr(f"int(ceil(count_if(NOT is_query) / {layout.block_rows})) AS shards"),
-            F.expr(f"int(ceil(count_if(is_query) / {layout.block_rows})) AS lanes"),
-        )
-    )
-    shards = cells.where("shards > 0").drop("lanes")
-    examples = (
-        placed.where("NOT is_query")
-        .join(shards, _CELL)
-        .selectExpr(*_CELL, "int(pmod(xxhash64(item), shards)) AS shard", "item", "vector")
-    )
-
-    def search_own_cell(queries: pa.Table, block: pa.Table) -> pa.Table:
-        neighbors, radius = _search(queries, block, count, np.full(len(queries), np.inf))
-        space, cell = (queries[name][0].as_py() for name in _CELL)
-        vectors = to_matrix(queries["vector"])
-        visits = geometry.cells_within(vectors, radius * reach, centers.value[space], cell)
-        return pa.table(
-            {name: queries[name] for name in ("space", "item", "cell", "vector")}
-            | {"found": neighbors, "radius": radius, "visits": to_lists(*visits)}
-        )
-
-    def search_other_cell(queries: pa.Table, block: pa.Table) -> pa.Table:
-        neighbors, _ = _search(queries, block, count, queries["radius"].to_numpy())
-        hits = queries.select(["space", "item"]).append_column("found", neighbors)
-        return hits.filter(pc.greater(neighbors.value_lengths(), 0))
+    placed = materialize(points.mapInArrow(search.place, from_arrow_schema(_PACKS)), packed=True)
+    examples, queries = placed.where("kind = 'examples'"), placed.where("kind = 'queries'")
+    shards = _blocks_needed(examples, "shards", layout)
+    examples = examples.join(shards, _CELL).withColumn("shard", F.expr("pmod(hash(pack), shards)"))
 
-    at_home = placed.where("is_query").selectExpr(*_CELL, "0 AS shard", "item", "vector")
-    first_schema = f"{found}, cell int, vector array<double>, radius double, visits array<int>"
-    first = materialize(_meet(at_home, examples, cells, search_own_cell, first_schema))
+    at_home = _meet(queries.withColumn("shard", F.lit(0)), examples, search.own_cell, layout)
+    at_home = materialize(at_home, packed=True)
 
-    visiting = (
-        first.selectExpr("space", "cell AS own", "explode(visits) AS cell", "item", "vector", "radius")
+    visitors = (
+        at_home.where("kind = 'visitors'")
         .join(shards, _CELL)
-        .where("cell != own OR shards > 1")
-    )
-    lanes = visiting.groupBy(*_CELL).agg(F.expr(f"int(ceil(count(*) / {layout.block_rows})) AS lanes"))
-    away = visiting.selectExpr(
-        *_CELL, "explode(sequence(int(cell = own), shards - 1)) AS shard", "item", "vector", "radius"
-    )
-    second = _meet(away, examples, pin(lanes), search_other_cell, found)
-
-    candidates = first.select("space", "item", "found").unionByName(second)
-    return first_rows(
-        candidates.selectExpr("space", "item", "xxhash64(item) AS digest", "inline(found)"),
-        ["digest", "space", "item"],
-        ["distance", "neighbor"],
-        count,
-        "neighbor_rank",
+        .where("first_shard < shards")
+        .withColumn("shard", F.expr("explode(sequence(first_shard, shards - 1))"))
     )
+    away = _meet(visitors, examples, search.other_cell, layout)
+
+    item = points.schema["item"].dataType
+    neighbor = StructType().add("distance", "double").add("item", item)
+    schema = StructType().add("group", "string").add("era", "integer").add("item", item)
+    schema.add("neighbors", ArrayType(neighbor))
+    returned = at_home.where("kind != 'visitors'").union(away)
+    return _per_group(returned, ["space", "origin"], search.merge, schema)
 
 
 def _cell_centers(points: DataFrame, spaces: Sequence[Space], layout: Layout) -> list[np.ndarray]:
     """At most ``max_cells`` centers per space, placed by k-means on a sample of bounded size."""
-    wanted = [min(max(s.n_examples // layout.cell_rows, 1), layout.max_cells) for s in spaces]
     centers = [np.zeros((1, len(space.scale))) for space in spaces]
-    if max(wanted, default=1) == 1:
+    cells = [min(space.n_examples // layout.cell_rows, layout.max_cells) for space in spaces]
+    shares = [
+        (number, space.group, space.era, cells[number] * _SAMPLE_PER_CELL / space.n_examples)
+        for number, space in enumerate(spaces)
+        if cells[number] > 1
+    ]
+    if not shares:
         return centers
 
     def cluster(sample: pa.Table) -> pa.Table:
         number = sample["space"][0].as_py()
-        vectors = _scaled(sample.sort_by("draw"), spaces[number])
-        means = geometry.k_means(vectors, wanted[number])
+        means = geometry.k_means(_scaled(sample.sort_by("draw"), spaces[number]), cells[number])
         return pa.table({"space": sample["space"][:1], "centers": [means.tobytes()]})
 
-    shares = [n * _SAMPLE_PER_CELL / max(s.n_examples, 1) for n, s in zip(wanted, spaces)]
-    sample = (
-        points.where("NOT is_query")
-        .selectExpr("space", "vector", "pmod(xxhash64(item, space), 1L << 52) / (1L << 52) AS draw")
-        .where(F.col("draw") < F.lit(shares)[F.col("space")])
+    schema = "space int, group string, query_era int, share double"
+    clustered = (
+        points.withColumn("draw", F.expr("pmod(xxhash64(item), 1L << 52) / (1L << 52)"))
+        .where(F.col("draw") < max(share for *_, share in shares))
+        .join(F.broadcast(small_table(points.sparkSession, shares, schema)), "group")
+        .where("era < query_era AND draw < share")
+        .select("space", "vector", "draw")
+        .groupBy("space")
+        .applyInArrow(cluster, "space int, centers binary")
     )
-    for row in sample.groupBy("space").applyInArrow(cluster, "space int, centers binary").collect():
-        centers[row.space] = np.frombuffer(row.centers).reshape(-1, len(spaces[row.space].scale))
+    for number, means in clustered.collect():
+        centers[number] = np.frombuffer(means).reshape(-1, len(spaces[number].scale))
     return centers
 
 
-def _scaled(rows: pa.Table | pa.RecordBatch, space: Space) -> np.ndarray:
-    return (to_matrix(rows["vector"]) - space.center) / space.scale
+def _blocks_needed(packs: DataFrame, name: str, layout: Layout, *within: str) -> DataFrame:
+    blocks = F.expr(f"int(ceil(sum(size) / {layout.block_rows})) AS {name}")
+    return pin(packs.groupBy(*_CELL, *within).agg(blocks))
 
 
-def _with_cell(points: DataFrame, spaces: Sequence[Space], centers: Broadcast) -> DataFrame:
-    """Scale each vector and add the ``cell`` of its nearest center."""
+def _meet(askers: DataFrame, examples: DataFrame, search: Callable, layout: Layout) -> DataFrame:
+    """Run ``search`` on each lane of askers together with the shard that they are addressed to."""
+    lanes, address = _blocks_needed(askers, "lanes", layout, "shard"), [*_CELL, "shard"]
+    one_lane, every_lane = "pmod(xxhash64(pack), lanes)", "explode(sequence(0L, lanes - 1))"
+    asking = askers.join(lanes, address).withColumn("lane", F.expr(one_lane))
+    answering = examples.join(lanes, address).withColumn("lane", F.expr(every_lane))
+    together = asking.unionByName(answering, allowMissingColumns=True)
+    return _per_group(together, [*address, "lane"], search, from_arrow_schema(_PACKS))
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (space,), rows in split_batch(batch, ["space"]):
-                vectors = _scaled(rows, spaces[space])
-                cell = geometry.nearest_center(vectors, centers.value[space])
-                scaled = rows.set_column(0, "vector", from_matrix(vectors))
-                yield scaled.append_column("cell", pa.array(cell, pa.int32()))
 
-    given = points.select("vector", "space", "is_query", "item")
-    return given.mapInArrow(place, given.schema.toNullable().add("cell", "integer"))
+def _per_group(packs: DataFrame, keys: list[str], stage: Callable, schema: StructType) -> DataFrame:
+    """``applyInArrow`` for a bound method, whose signature Spark would misread."""
 
+    def run(key: tuple, batches: Batches) -> Batches:
+        return stage(key, batches)
 
-def _meet(
-    queries: DataFrame,
-    examples: DataFrame,
-    lanes: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``search`` on each lane of queries together with the shard that they are addressed to."""
-    lanes = lanes.where("lanes > 0").select(*_CELL, "lanes")
-    asking = queries.join(lanes, _CELL).selectExpr(
-        "*", "true AS is_query", "pmod(hash(item), lanes) AS lane"
-    )
-    answering = examples.join(lanes, _CELL).selectExpr(
-        "*", "false AS is_query", "explode(sequence(0, lanes - 1)) AS lane"
-    )
+    return packs.groupBy(*keys).applyInArrow(run, schema)
 
-    def search_block(rows: pa.Table) -> pa.Table:
-        asked, block = rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
-        return search(asked, block) if len(asked) else pa.table({})
 
-    together = asking.unionByName(answering, allowMissingColumns=True)
-    return together.groupBy(*_CELL, "shard", "lane").applyInArrow(search_block, schema)
-
-
-def _search(
-    queries: pa.Table, block: pa.Table, count: int, radius: np.ndarray
-) -> tuple[pa.ListArray, np.ndarray]:
-    """Each query's nearest examples in the block within its radius, and its radius after that."""
-    items = block["item"].combine_chunks()
-    query = example = np.empty(0, int)
-    distance = np.empty(0)
-    if len(block):
-        order = pc.sort_indices(items, [(f.name, "ascending") for f in items.type]).to_numpy()
-        examples = to_matrix(block["vector"])[order]
-        query, place, distance = geometry.nearest(to_matrix(queries["vector"]), examples, count, radius)
-        example = order[place]
-    lengths = np.bincount(query, minlength=len(queries))
-    tightened = radius.copy()
-    tightened[lengths == count] = distance[np.cumsum(lengths)[lengths == count] - 1]
-    pairs = pa.StructArray.from_arrays([distance, items.take(example)], ["distance", "neighbor"])
-    return to_lists(pairs, lengths), tightened
+def _scaled(rows: pa.Table | pa.RecordBatch, space: Space) -> np.ndarray:
+    return (to_matrix(rows["vector"]) - space.center) / space.scale
+
+
+def _by_item(rows: pa.Table, *leading: str) -> pa.Table:
+    fields = (("item", field.name) for field in rows["item"].type)
+    return rows.combine_chunks().sort_by([(name, "ascending") for name in (*leading, *fields)])
+
+
+class _Search(NamedTuple):
+    """The work of one task in each stage of the join."""
+
+    spaces: Sequence[Space]
+    centers: Broadcast
+    wanted: int
+    reach: float
+    block_rows: int
+
+    def place(self, batches: Iterable[pa.RecordBatch]) -> Batches:
+        """Scale the points for each space that they belong to, and pack them by nearest center."""
+        for batch in enlarged(batches, 4 * self.block_rows):
+            for (group,), rows in split_by(batch, ["group"]):
+                eras = rows["era"].to_numpy()
+                for number, space in enumerate(self.spaces):
+                    if space.group == group:
+                        yield from self._place("examples", number, rows.filter(eras < space.era))
+                        yield from self._place("queries", number, rows.filter(eras == space.era))
+
+    def own_cell(self, key: tuple, batches: Batches) -> Batches:
+        """Search the first shard of the queries' own cell, and send them on to others in reach."""
+        space, cell, _, lane = (part.as_py() for part in key)
+        queries, examples = self._unpack_block(batches)
+        if queries is None:
+            return
+        address = {"space": space, "origin": f"{cell}.{lane}"}
+        yield one_row(_PACKS, kind="queries", pack=pack(queries.select(["item"])), **address)
+
+        radius = np.full(len(queries), np.inf)
+        if examples is not None:
+            found = self._find(queries, examples, radius)
+            yield one_row(_PACKS, kind="found", pack=pack(found), **address)
+            query = found["query"].to_numpy()
+            last = geometry.place_in_run(query) == self.wanted - 1
+            radius[query[last]] = found["distance"].to_numpy()[last]
+
+        vectors, centers = to_matrix(queries["vector"]), self.centers.value[space]
+        visitors = pa.table(
+            {"query": np.arange(len(queries)), "vector": from_matrix(vectors), "radius": radius}
+        )
+        for other, near in geometry.cells_in_reach(vectors, radius * self.reach, centers, cell):
+            target = address | {"cell": other, "first_shard": int(other == cell)}
+            yield from self._packs(visitors.take(near), kind="visitors", **target)
+
+    def other_cell(self, key: tuple, batches: Batches) -> Batches:
+        """Search a shard for its visitors, and send back what lies within their radius."""
+        visitors, examples = self._unpack_block(batches)
+        if visitors is None or examples is None:
+            return
+        found = self._find(visitors, examples, visitors["radius"].to_numpy())
+        askers = visitors.select(["query", "origin"]).take(found["query"])
+        found = found.set_column(0, "query", askers["query"]).append_column("origin", askers["origin"])
+        for (origin,), part in split_by(found, ["origin"]):
+            packed = pack(part.drop_columns("origin"))
+            yield one_row(_PACKS, kind="found", space=key[0].as_py(), origin=origin, pack=packed)
+
+    def merge(self, key: tuple, batches: Batches) -> Batches:
+        """Keep the nearest of all that a block of queries found, as it streams past."""
+        space, queries, found = self.spaces[key[0].as_py()], None, []
+        for row in each_row(batches):
+            if row["kind"] == "queries":
+                queries = unpack(row["pack"])["item"].combine_chunks()
+                continue
+            found.append(unpack(row["pack"]))
+            if sum(map(len, found)) > 2 * self.wanted * self.block_rows:
+                found = [self._nearest_of(found)]
+        best = self._nearest_of(found)
+        starts = np.searchsorted(best["query"].to_numpy(), np.arange(len(queries) + 1))
+        pairs = best.select(["distance", "item"]).to_struct_array().combine_chunks()
+        yield pa.record_batch(
+            {
+                "group": pa.repeat(space.group, len(queries)),
+                "era": pa.repeat(pa.scalar(space.era, pa.int32()), len(queries)),
+                "item": queries,
+                "neighbors": pa.ListArray.from_arrays(starts.astype(np.int32), pairs),
+            }
+        )
+
+    def _place(self, kind: str, space: int, rows: pa.RecordBatch) -> Batches:
+        if not len(rows):
+            return
+        vectors = _scaled(rows, self.spaces[space])
+        cells = geometry.nearest_center(vectors, self.centers.value[space])
+        points = pa.table({"cell": cells, "item": rows["item"], "vector": from_matrix(vectors)})
+        if kind == "examples":
+            points = self._candidates(points)
+        for (cell,), part in split_by(points, ["cell"]):
+            yield from self._packs(part.drop_columns("cell"), kind=kind, space=space, cell=cell)
+
+    def _packs(self, rows: pa.Table, **address) -> Batches:
+        """Packs small enough that dealing them out by hash gives blocks of even size."""
+        limit = max(self.block_rows // 8, 1)
+        for start in range(0, len(rows), limit):
+            part = rows.slice(start, limit)
+            yield one_row(_PACKS, size=len(part), pack=pack(part), **address)
+
+    def _candidates(self, examples: pa.Table) -> pa.Table:
+        """The examples in item order, less the copies of a vector that would lose every tie."""
+        ordered = _by_item(examples)
+        return ordered.filter(geometry.copy_number(to_matrix(ordered["vector"])) < self.wanted)
+
+    def _unpack_block(self, batches: Batches) -> tuple[pa.Table | None, pa.Table | None]:
+        """The askers, each with its ``origin``, and the examples of one block."""
+        askers, examples = [], []
+        for row in each_row(batches):
+            rows = unpack(row["pack"])
+            if row["kind"] == "examples":
+                examples.append(rows)
+            else:
+                origin = pa.repeat(pa.scalar(row["origin"], pa.string()), len(rows))
+                askers.append(rows.append_column("origin", origin))
+        return (
+            pa.concat_tables(askers) if askers else None,
+            self._candidates(pa.concat_tables(examples)) if examples else None,
+        )
+
+    def _find(self, askers: pa.Table, examples: pa.Table, radius: np.ndarray) -> pa.Table:
+        """Each asker's nearest examples within its radius, sorted by asker and distance."""
+        query, example, distance = geometry.nearest(
+            to_matrix(askers["vector"]), to_matrix(examples["vector"]), self.wanted, radius
+        )
+        return pa.table({"query": query, "distance": distance, "item": examples["item"].take(example)})
+
+    def _nearest_of(self, found: list[pa.Table]) -> pa.Table:
+        ordered = _by_item(pa.concat_tables(found), "query", "distance")
+        return ordered.filter(geometry.place_in_run(ordered["query"].to_numpy()) < self.wanted)

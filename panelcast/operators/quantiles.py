@@ -10,12 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import lookup
-from panelcast.sources.scratch import pin
+from panelcast.sources.scratch import materialize, pin
 
 # A cell with at most this many rows is counted value by value; a fuller one is cut into this many
 # narrower cells. Either way it bounds the rows that meet in a window.
-CELL_LIMIT = 65_536
+CELL_LIMIT = 1_000_000
 
 # For the one-pass alternative, ``percentile_approx``: a rank is off by at most 1 in this many rows.
 SKETCH_ACCURACY = 4_000
@@ -31,17 +30,22 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     cell_limit: int = CELL_LIMIT,
 ) -> DataFrame:
-    """One row per key with ``n``, its non-null values, and one column per named probability.
+    """One row per non-null key with ``n``, its non-null values, and one column per named probability.
 
     A quantile is interpolated linearly at place ``p * (n - 1)`` of the sorted values, which must
-    be finite. ``rows`` is read at least twice, so pass a stored table if it is costly to compute.
+    be finite. ``rows`` is read twice, so pass a stored table if it is costly to compute.
     """
-    values = rows.select(*keys, F.col(value).alias("_value")).where("_value IS NOT NULL")
+    keys = list(keys)
+    values = rows.selectExpr(*keys, f"{value} AS _value", "1L AS _rows").where("_value IS NOT NULL")
     cells = pin(_first_cells(values, keys, probabilities))
-    while not cells.where(f"_low < _high AND _size > {cell_limit}").isEmpty():
-        cells = pin(_narrower_cells(values, keys, cells, cell_limit))
-    if not cells.where("_low < _high").isEmpty():
-        cells = _narrower_cells(values, keys, cells, cell_limit)
+    crowded = f"_low < _high AND _size > {cell_limit}"
+    if not cells.where(crowded).isEmpty():
+        # Several more passes are due, so keep what they need: the distinct values of these cells.
+        inside = _inside(values, keys, cells.select(*keys, "_low", "_high").distinct())
+        values = materialize(inside.groupBy(*keys, "_value").agg(F.expr("count(*) AS _rows")))
+        while not cells.where(crowded).isEmpty():
+            cells = pin(_narrower_cells(values, keys, cells, cell_limit))
+    cells = _narrower_cells(values, keys, cells, cell_limit)
     return cells.groupBy(*keys, "n").agg(
         *(F.expr(_interpolated(p)).alias(name) for name, p in probabilities.items())
     )
@@ -52,7 +56,7 @@ def _count_cells(values: DataFrame, group: Sequence[str], cell: str) -> DataFram
     in_order = Window.partitionBy(*group).orderBy("_cell")
     return (
         values.groupBy(*group, F.expr(f"{cell} AS _cell"))
-        .agg(*map(F.expr, ["count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high"]))
+        .agg(*map(F.expr, ["sum(_rows) AS _size", "min(_value) AS _low", "max(_value) AS _high"]))
         .withColumn("_before", F.sum("_size").over(in_order) - F.col("_size"))
     )
 
@@ -79,12 +83,16 @@ def _first_cells(
     return _holding_rank(cells, keys)
 
 
+def _inside(values: DataFrame, keys: Sequence[str], cells: DataFrame) -> DataFrame:
+    """The values in those cells that hold more than one distinct value."""
+    joined = values.join(cells.where("_low < _high"), list(keys))
+    return joined.where("_low <= _value AND _value <= _high")
+
+
 def _narrower_cells(
     values: DataFrame, keys: Sequence[str], cells: DataFrame, cell_limit: int
 ) -> DataFrame:
-    inside = lookup(values, cells.where("_low < _high"), keys, "inner").where(
-        "_value BETWEEN _low AND _high"
-    )
+    inside = _inside(values, keys, cells)
     part = f"floor((_value - _low) / (_high - _low) * {cell_limit})"
     counted = _count_cells(
         inside, [*keys, "n", "_rank", "_skip"], f"if(_size <= {cell_limit}, _value, {part})"

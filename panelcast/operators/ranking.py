@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import lookup
 from panelcast.sources.scratch import materialize, pin
 
 
@@ -54,8 +53,5 @@ def number_rows(
         .withColumn("through", F.sum("size").over(Window.partitionBy(*keys).orderBy("_slice")))
         .select(*keys, "_slice", F.expr(f"through - size - first + {start} AS _offset"))
     )
-    return (
-        lookup(counted, pin(offsets), [*keys, "_slice"])
-        .withColumn(name, F.expr("_serial + _offset"))
-        .drop("_slice", "_serial", "_offset")
-    )
+    numbered = counted.join(pin(offsets), [*keys, "_slice"])
+    return numbered.select(*rows.columns, F.expr("_serial + _offset").alias(name))

@@ -1,7 +1,10 @@
 """The cleaned input tables that jobs start from when they keep no store of their own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import run_together
 from panelcast.features import matchup
 from panelcast.features.table import feature_table
 from panelcast.sources.feeds import Feeds, game_listings, in_seasons, player_weeks, read_input
@@ -25,11 +28,8 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    return Feeds(
-        read_player_weeks(spark, data_dir),
-        read_team_schedule(spark, data_dir),
-        read_injuries(spark, data_dir),
-    )
+    readers = (read_player_weeks, read_team_schedule, read_injuries)
+    return Feeds(*run_together(spark, *(partial(read, spark, data_dir) for read in readers)))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from panelcast.concurrency import run_together
 from panelcast.football import HOLDOUT_SEASON
 from panelcast.reports import baselines, exploration, forecasts, runs
+from panelcast.reports.selection import Selection
 from panelcast.sources.scratch import materialize, pin, small_table
 from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Workspace
@@ -16,10 +17,10 @@ from panelcast.sources.workspace import Workspace
 Tabs = dict[str, dict[str, Callable[[], DataFrame]]]
 
 
-def run_tabs(run_documents: DataFrame) -> Tabs:
+def run_tabs(run_documents: DataFrame, selection: Selection = Selection()) -> Tabs:
     """The tabs that rest on the metrics and importances of training runs."""
-    metrics = materialize(runs.metrics_table(run_documents))
-    importances = runs.importances_table(run_documents)
+    metrics = materialize(runs.metrics_table(run_documents, selection))
+    importances = runs.importances_table(run_documents, selection)
     return {
         "Model Comparison": {
             "metrics_table": lambda: metrics,

@@ -19,6 +19,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PIN_ROWS = 200_000
 PIN_BYTES = 16 * 1024 * 1024
 
+# Parquet's defaults buffer hundreds of rows at a time, which is too much for rows of a megabyte.
+_PACKED_ROWS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary": False,
+}
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 
@@ -45,14 +53,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, packed: bool = False) -> DataFrame:
     """Compute a table once and read it back, which cuts its lineage.
 
-    Parquet lets each later pass read only the columns that it needs.
+    Parquet lets each later pass read only the columns that it needs. ``packed`` tells that a row
+    holds a large binary value.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**(_PACKED_ROWS if packed else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 Each keeps its tables and checkpoint under ``streams/NAME`` in the workspace, takes in the files
 that are new since it last ran there, and returns its table as it then stands.
+``files_per_batch`` and ``interval`` are those of :class:`~panelcast.streaming.runner.Pace`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,65 +20,97 @@ def _home(spark: SparkSession, workspace: str | None, name: str) -> str:
 
 
 def stream_weekly_upsert(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the player-week table current through repeats and late corrections."""
     sink = sinks.PlayerWeeks(spark, _home(spark, workspace, "weekly"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_season_files(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Store the good lines of season files as they land, and count what failed."""
     sink = SeasonFiles(spark, _home(spark, workspace, "season_files"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_team_schedule(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each team's opponent and implied score current as betting lines move."""
     sink = sinks.TeamSchedule(spark, _home(spark, workspace, "team_schedule"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_worst_status(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Track each player's worst injury status of the week as reports come in."""
     sink = sinks.WorstStatus(spark, _home(spark, workspace, "worst_status"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_player_form(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep every player's look-back means ready for the next game."""
     sink = sinks.PlayerForm(spark, _home(spark, workspace, "player_form"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_points_allowed(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the points that each defense has allowed current as lines are added and corrected."""
     schedule = read_team_schedule(spark, data_dir)
     sink = sinks.PointsAllowed(spark, _home(spark, workspace, "points_allowed"), schedule)
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Monitor each model's weekly error as forecasts, results and corrections arrive."""
     sink = sinks.ForecastErrors(spark, _home(spark, workspace, "forecast_errors"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
 def stream_live_forecasts(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Log a fresh next-game forecast whenever a player's stats, health or betting lines change."""
     sink = LiveForecasts(spark, _home(spark, workspace, "live_forecasts"))
-    return follow(spark, data_dir, sink, pace)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together
-from panelcast.sources.season_files import FEED_COLUMNS, LINE_ID, TIME_COLUMNS, ParsedFiles
+from panelcast.operators.ranking import latest
+from panelcast.sources.season_files import FEED_COLUMNS, TIME_COLUMNS, ParsedFiles
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.runner import Arrivals
 
@@ -26,31 +27,32 @@ _REPORT = {
 class SeasonFiles:
     """A table of good lines per feed, one of bad lines, and a report with a row per file.
 
-    All are keyed by file, so a file that is delivered again under its id counts once.
+    A file that is delivered again under its id is ignored, so lines need only be appended.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         def lines(name: str, columns: dict[str, str]) -> VersionedTable:
-            return VersionedTable(spark, f"{path}/{name}", _LINE | columns, LINE_ID)
+            return VersionedTable(spark, f"{path}/{name}", _LINE | columns)
 
         self.spark, self.path = spark, path
         self.feeds = {feed: lines(feed, columns | _OTHER) for feed, columns in FEED_COLUMNS.items()}
         self.other_feeds = lines("other_feeds", {"feed": "string"} | TIME_COLUMNS | _OTHER)
         self.bad_lines = lines("bad_lines", {"feed": "string", "text": "string"})
-        self.report = VersionedTable(spark, f"{path}/files", _REPORT, ["file_id"])
+        self.report = VersionedTable(spark, f"{path}/files", _REPORT)
 
     def inputs(self, arrivals: Arrivals) -> list[DataFrame]:
         return [arrivals.of("season_files")]
 
     def apply(self, version: int, files: DataFrame) -> None:
-        parsed = ParsedFiles(files)
+        once = latest(files, ["file_id"], ["fetched_at"])
+        parsed = ParsedFiles(once.join(self.report.read(), "file_id", "left_anti"))
         outputs = [
             *((table, parsed.good_lines(feed)) for feed, table in self.feeds.items()),
             (self.other_feeds, parsed.lines_of_other_feeds()),
             (self.bad_lines, parsed.bad_lines()),
         ]
         run_together(self.spark, *(partial(table.commit, rows, version) for table, rows in outputs))
-        # Last, so that the report never counts a line that is not stored yet.
+        # Last, so that a file counts as done only when all of its lines are stored.
         self.report.commit(parsed.report(), version)
 
     def current(self) -> DataFrame:
