@@ -39,6 +39,16 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# One unit in the last decimal that a job keeps: the two engines may settle a half differently.
+LAST_DECIMAL = {
+    "position_summary": 1e-2,
+    "naive_window_mae": 1e-3,
+    "best_window": 1e-3,
+    "window_mae_matrix": 1e-3,
+    "regression_metrics": 1e-4,
+    "metrics_json_export": 1e-4,
+}
+
 _ids = count(1)
 
 
@@ -179,3 +189,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             np.testing.assert_allclose(*values, rtol=1e-9, atol=tolerance, err_msg=name)
         else:
             assert got.equals(wanted), f"{name} differs: {got.diff(wanted)[:500]}"
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
