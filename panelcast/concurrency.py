@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ MAX_JOBS_AT_ONCE = 8
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps, in order. Cores idle in one job's last stage work on another's."""
     with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [future.result() for future in running]

@@ -41,14 +41,13 @@ def next_appearances(this_season: DataFrame, next_games: DataFrame) -> DataFrame
     return lookup(last_lines.select(*_CARRIED), games, {"recent_team": "team"}, "inner")
 
 
-def with_coming_week(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
-    """The feature table, and the features of the first scheduled week after its last one.
+def with_coming_week(feeds: Feeds, played_to: Row | None) -> tuple[DataFrame, DataFrame]:
+    """The feature table, and the features of the first scheduled week after its ``last_week``.
 
     Players count as active if they have a line in the latest season. Their new rows go through the
     same plan as the played ones, and are filled with the medians of the played ones.
     """
     weekly, schedule = feeds.weekly, feeds.team_schedule
-    played_to = last_week(weekly)
     unplayed = after(played_to)
     coming = schedule.where(unplayed).orderBy("season", "week").first()
     if coming is not None:

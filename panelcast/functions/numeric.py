@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def exactly(value: float) -> str:
+    """A number as a SQL double with all of its digits."""
+    return f"double('{float(value)!r}')"
+
+
 def finite(name: str) -> Column:
     """The value, or null for NaN and infinities. Spark orders NaN above infinity."""
     return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, null)")

@@ -24,9 +24,9 @@ from panelcast.football import (
     TARGET,
     TIME_ORDER,
 )
-from panelcast.models.folds import expanding_folds, training_order
+from panelcast.models.folds import expanding_folds, training_rows
 from panelcast.operators.moments import Moments, vector_moments
-from panelcast.sources.scratch import materialize, pin, small_table
+from panelcast.sources.scratch import pin, small_table
 
 ROW_IDENTITY = ("player_id", "player_name", "season", "week", "position", "opponent_team")
 FORECAST = ("player_id", "player_name", "season", "week", "position", "era", "actual", "predicted")
@@ -162,16 +162,15 @@ def cross_validation(
     """One model per eligible position and fold, and one more for the holdout if asked for."""
     first_row = ", ".join(f"first_{name} AS {name}" for name in TIME_ORDER)
     cuts = (
-        expanding_folds(training_order(features, holdout_season))
+        expanding_folds(training_rows(features, holdout_season))
         .groupBy("position")
         .agg(F.expr(f"collect_list(struct({first_row})) AS cuts"))
     )
-    this_row = f"struct({', '.join(TIME_ORDER)})"
-    passed = " + ".join(f"int(cuts[{fold}] <= {this_row})" for fold in range(CV_FOLDS))
+    passed = f"size(filter(cuts, cut -> cut <= struct({', '.join(TIME_ORDER)})))"
     era = F.expr(f"if(season = {holdout_season}, {HOLDOUT_ERA}, {passed} - 1)")
     last_season = holdout_season if with_holdout else holdout_season - 1
     rows = design_rows(features.where(f"season <= {last_season}").join(pin(cuts), "position"), era)
-    return plan(materialize(rows), lambda fit: True, HOLDOUT_ERA if with_holdout else None)
+    return plan(rows, lambda fit: True, HOLDOUT_ERA if with_holdout else None)
 
 
 def split_name() -> Column:
@@ -192,11 +191,9 @@ def standardized(features: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> D
     scalers = small_table(
         rows.sparkSession,
         [(fit.position, places(fit.position), fit.center, fit.scale) for fit in fits],
-        "position string, place array<int>, center array<double>, scale array<double>",
+        "position string, places array<int>, center array<double>, scale array<double>",
     )
-    scaled = (
-        F.expr(f"(features[place[{i}]] - center[place[{i}]]) / scale[place[{i}]] AS {name}")
-        for i, name in enumerate(FEATURES)
-    )
-    joined = rows.join(F.broadcast(scalers), "position")
-    return joined.select(*PLAYER_WEEK, "position", split_name(), *scaled)
+    scaled = "transform(places, i -> (features[i] - center[i]) / scale[i]) AS scaled"
+    joined = rows.join(F.broadcast(scalers), "position").selectExpr("*", scaled)
+    columns = (F.expr(f"get(scaled, {i}) AS {name}") for i, name in enumerate(FEATURES))
+    return joined.select(*PLAYER_WEEK, "position", split_name(), *columns)

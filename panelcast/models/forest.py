@@ -33,6 +33,7 @@ RANDOM_FOREST = Settings(trees=200, max_depth=10, min_leaf=10, bootstrap=True)
 
 # The most rows that a task holds at once, at some 34 bytes each.
 SHARD_ROWS = 2_000_000
+FAN_IN = 128
 
 _BLOCK_ROWS = 65_536
 _SAMPLE_ROWS = 10_000
@@ -223,10 +224,9 @@ def _grow_in_tasks(
                     parents = tree.split(tree.histogram(bags), parents, settings)
                 yield one_row(_TREES, fit=fit, tree=number, **tree.to_row())
 
-    tasks = min(len(fits) * crews, blocks.sparkSession.sparkContext.defaultParallelism)
     return _collect_trees(
         blocks.selectExpr("*", f"explode(sequence(0, {crews - 1})) AS crew")
-        .repartitionById(tasks, F.expr(f"fit * {crews} + crew"))
+        .repartitionById((max(fits) + 1) * crews, F.expr(f"fit * {crews} + crew"))
         .sortWithinPartitions("fit", "crew")
         .mapInArrow(grow, from_arrow_schema(_TREES))
     )
@@ -251,7 +251,7 @@ def _grow_across_tasks(
     level = None
     while growing := {key: tree.to_row() for key, tree in trees.items() if tree.growing}:
         shared = context.broadcast(growing)
-        histograms = _tally(readers, shared, settings, crews, shard_rows)
+        histograms = _summed_in_lanes(_tally(readers, shared, settings, crews, shard_rows), shards)
         level = materialize(_split(histograms, level, shared, settings), packed=True)
         trees |= _collect_trees(level)
         shared.destroy()
@@ -273,6 +273,21 @@ def _tally(
     return blocks.mapInArrow(tally, from_arrow_schema(_HISTOGRAMS))
 
 
+def _summed_in_lanes(histograms: DataFrame, per_tree: int) -> DataFrame:
+    """Add histograms up in stages, so that no task receives many more than ``FAN_IN`` of a tree."""
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit, number, _ = (part.as_py() for part in key)
+        total = sum(np.frombuffer(row["histogram"], complex) for row in each_row(batches))
+        yield one_row(_HISTOGRAMS, fit=fit, tree=number, histogram=total.tobytes())
+
+    while per_tree > FAN_IN:
+        per_tree = math.ceil(per_tree / FAN_IN)
+        laned = histograms.withColumn("lane", F.expr(f"pmod(hash(histogram), {per_tree})"))
+        histograms = laned.groupBy("fit", "tree", "lane").applyInArrow(add, histograms.schema)
+    return histograms
+
+
 def _split(
     histograms: DataFrame, level: DataFrame | None, growing: Broadcast, settings: Settings
 ) -> DataFrame:

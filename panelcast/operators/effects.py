@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.sources.scratch import materialize, pin
+from panelcast.functions.numeric import exactly
+from panelcast.sources.scratch import computed, for_join, materialize, pin
 
 MAX_SWEEPS = 500
 
@@ -26,47 +27,54 @@ def opponent_effects(
     its side is a partial aggregation.
     """
     opponent = [*keys, "opponent"]
+    stored = materialize(meetings)
+    totals = stored.groupBy(*opponent).agg(F.expr("count(*) AS n"), F.expr("avg(value) AS mean"))
+    bases = stored.groupBy(*keys).agg(F.expr("avg(value) AS base"))
+    numbered = totals.join(pin(bases), list(keys)).withColumn("id", F.monotonically_increasing_id())
+    opponents = computed(numbered)
+
     by_player = Window.partitionBy("player", *keys)
-    rows = materialize(meetings).withColumn("games", F.count("*").over(by_player)).persist()
+    rows = (
+        stored.join(for_join(opponents), opponent)
+        .selectExpr("player", *keys, "id", "n", "value - base AS surplus")
+        .withColumn("games", F.count("*").over(by_player))
+        .persist()
+    )
     try:
-        totals = pin(
-            rows.groupBy(*opponent).agg(
-                *map(F.expr, ["count(*) AS n", "avg(value) AS mean", "max(games) AS most"])
-            )
-        )
-        bases = totals.groupBy(*keys).agg(F.expr("sum(n * mean) / sum(n) AS base"))
-        state = totals.join(pin(bases), list(keys)).selectExpr(
-            *opponent, "base", "0D AS guess", "0D AS previous"
-        )
-        bound = f"coalesce(max(n / (n + {penalty}D) * most / (most + {penalty}D)), 0D)"
-        shrink = totals.selectExpr(bound).first()[0]
-
-        stretch, spread, weight = 2 / (2 - shrink), shrink / (2 - shrink), 1.0
-        player_effect = F.sum(F.expr("value - base - guess")).over(by_player) / (F.col("games") + penalty)
-        summaries = [
-            F.expr(sql)
-            for sql in (
-                "count(*) AS n",
-                "avg(value) AS mean",
-                "max(base) AS base",
-                "max(guess) AS previous",
-                f"sum(value - base - player_effect) / (count(*) + {penalty}D) AS effect",
-                "max(previous) AS older",
-            )
-        ]
-        for sweep in range(MAX_SWEEPS):
-            ahead = f"previous + {stretch!r}D * (effect - previous)"
-            state = pin(
-                rows.join(state.select(*opponent, "base", "guess", "previous"), opponent)
-                .withColumn("player_effect", player_effect)
-                .groupBy(*opponent)
-                .agg(*summaries)
-                .withColumn("guess", F.expr(f"older + {weight!r}D * ({ahead} - older)"))
-            )
-            moved = "max(abs(effect - previous)) / greatest(1, max(abs(effect)))"
-            if (state.selectExpr(moved).first()[0] or 0) * shrink <= tolerance * (1 - shrink):
-                return state.select(*opponent, "n", "mean", "base", "effect")
-            weight = 1 / (1 - spread**2 * (2 if sweep == 0 else weight) / 4)
-        raise ArithmeticError(f"The effects did not settle within {MAX_SWEEPS} sweeps.")
+        effects = _settle(rows, by_player, opponents, penalty, tolerance)
     finally:
         rows.unpersist()
+    return opponents.join(effects, "id").select(*opponent, "n", "mean", "base", "effect")
+
+
+def _settle(
+    rows: DataFrame, by_player: WindowSpec, opponents: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
+    """Sweep until the ``effect`` of every opponent ``id`` is provably close enough."""
+    damping = exactly(penalty)
+    bound = f"coalesce(max(n / (n + {damping}) * games / (games + {damping})), 0D)"
+    shrink = rows.selectExpr(bound).first()[0]
+    stretch, spread, weight = 2 / (2 - shrink), shrink / (2 - shrink), 1.0
+
+    player_effect = F.sum(F.expr("surplus - guess")).over(by_player) / F.expr(f"games + {damping}")
+    swept = [
+        F.expr(f"sum(surplus - player_effect) / (count(*) + {damping}) AS effect"),
+        F.expr("max(guess) AS previous"),
+        F.expr("max(previous) AS older"),
+    ]
+    keep = computed if opponents.isLocal() else materialize
+    state = keep(opponents.selectExpr("id", "0D AS guess", "0D AS previous"))
+    for sweep in range(MAX_SWEEPS):
+        ahead = f"previous + {exactly(stretch)} * (effect - previous)"
+        state = keep(
+            rows.join(for_join(state), "id")
+            .withColumn("player_effect", player_effect)
+            .groupBy("id")
+            .agg(*swept)
+            .selectExpr("*", f"older + {exactly(weight)} * ({ahead} - older) AS guess")
+        )
+        moved = "coalesce(max(abs(effect - previous)) / greatest(1, max(abs(effect))), 0D)"
+        if state.selectExpr(moved).first()[0] * shrink <= tolerance * (1 - shrink):
+            return state.select("id", "effect")
+        weight = 1 / (1 - spread**2 * (2 if sweep == 0 else weight) / 4)
+    raise ArithmeticError(f"The effects did not settle within {MAX_SWEEPS} sweeps.")

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.numeric import quoted
+from panelcast.functions.numeric import exactly, quoted
 from panelcast.operators.quantiles import exact_quantiles
 
 
@@ -23,6 +23,6 @@ def fill_nulls(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
     def filled(name: str) -> str:
         column = quoted(name)
-        return f"coalesce({column}, {values[name]!r}D) AS {column}" if name in values else column
+        return f"coalesce({column}, {exactly(values[name])}) AS {column}" if name in values else column
 
     return rows.selectExpr(*map(filled, rows.columns))

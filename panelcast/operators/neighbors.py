@@ -84,7 +84,7 @@ def nearest_neighbors(
 ) -> DataFrame:
     """The ``count`` nearest examples of each query in each of the spaces.
 
-    ``points`` has the columns ``group``, ``era``, ``vector`` and ``item``, a struct that identifies
+    ``points`` has the columns ``group``, ``era``, ``vector`` and ``item``, a flat struct that names
     the point. The result has a row per query with ``group``, ``era``, ``item`` and ``neighbors``:
     an array of ``distance`` and ``item``, nearest first, and the lesser item first on a tie.
 
@@ -110,7 +110,7 @@ def nearest_neighbors(
     )
     away = _meet(visitors, examples, search.other_cell, layout)
 
-    item = points.schema["item"].dataType
+    item = points.schema["item"].dataType.toNullable()
     neighbor = StructType().add("distance", "double").add("item", item)
     schema = StructType().add("group", "string").add("era", "integer").add("item", item)
     schema.add("neighbors", ArrayType(neighbor))
@@ -266,7 +266,8 @@ class _Search(NamedTuple):
             return
         vectors = _scaled(rows, self.spaces[space])
         cells = geometry.nearest_center(vectors, self.centers.value[space])
-        points = pa.table({"cell": cells, "item": rows["item"], "vector": from_matrix(vectors)})
+        items = rows["item"].cast(pa.struct([f.with_nullable(True) for f in rows["item"].type]))
+        points = pa.table({"cell": cells, "item": items, "vector": from_matrix(vectors)})
         if kind == "examples":
             points = self._candidates(points)
         for (cell,), part in split_by(points, ["cell"]):

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.sources.scratch import materialize, pin
+from panelcast.sources.scratch import computed, for_join, materialize
 
 # A cell with at most this many rows is counted value by value; a fuller one is cut into this many
 # narrower cells. Either way it bounds the rows that meet in a window.
@@ -37,14 +37,14 @@ def exact_quantiles(
     """
     keys = list(keys)
     values = rows.selectExpr(*keys, f"{value} AS _value", "1L AS _rows").where("_value IS NOT NULL")
-    cells = pin(_first_cells(values, keys, probabilities))
+    cells = computed(_first_cells(values, keys, probabilities))
     crowded = f"_low < _high AND _size > {cell_limit}"
     if not cells.where(crowded).isEmpty():
         # Several more passes are due, so keep what they need: the distinct values of these cells.
-        inside = _inside(values, keys, cells.select(*keys, "_low", "_high").distinct())
+        inside = _inside(values, keys, computed(cells.select(*keys, "_low", "_high").distinct()))
         values = materialize(inside.groupBy(*keys, "_value").agg(F.expr("count(*) AS _rows")))
         while not cells.where(crowded).isEmpty():
-            cells = pin(_narrower_cells(values, keys, cells, cell_limit))
+            cells = computed(_narrower_cells(values, keys, cells, cell_limit))
     cells = _narrower_cells(values, keys, cells, cell_limit)
     return cells.groupBy(*keys, "n").agg(
         *(F.expr(_interpolated(p)).alias(name) for name, p in probabilities.items())
@@ -85,7 +85,7 @@ def _first_cells(
 
 def _inside(values: DataFrame, keys: Sequence[str], cells: DataFrame) -> DataFrame:
     """The values in those cells that hold more than one distinct value."""
-    joined = values.join(cells.where("_low < _high"), list(keys))
+    joined = values.join(for_join(cells).where("_low < _high"), list(keys))
     return joined.where("_low <= _value AND _value <= _high")
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.features import form, injuries, matchup, table
-from panelcast.features.upcoming import with_coming_week
 from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK, TARGET
 from panelcast.plans import inputs
 from panelcast.reports import quality
@@ -27,7 +26,7 @@ def holdout_safe_features(
 
 def next_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the features of every active player whose team plays in the coming week."""
-    _, coming = with_coming_week(inputs.read_feeds(spark, data_dir))
+    _, coming = inputs.build_coming_week(spark, data_dir)
     return coming.drop(TARGET)
 
 

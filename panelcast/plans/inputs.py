@@ -5,9 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.concurrency import run_together
-from panelcast.features import matchup
+from panelcast.features import matchup, upcoming
 from panelcast.features.table import feature_table
-from panelcast.sources.feeds import Feeds, game_listings, in_seasons, player_weeks, read_input
+from panelcast.sources.feeds import (
+    Feeds,
+    game_listings,
+    in_seasons,
+    player_weeks,
+    read_input,
+    stat_lines,
+)
 
 
 def read_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,12 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(read_feeds(spark, data_dir))
 
 
+def build_coming_week(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feature table, and the features of the coming week's games."""
+    played_to = upcoming.last_week(stat_lines(read_input(spark, data_dir, "weekly_stats")))
+    return upcoming.with_coming_week(read_feeds(spark, data_dir), played_to)
+
+
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "past_forecasts")
 

@@ -11,7 +11,7 @@ from panelcast.football import HOLDOUT_SEASON, SEASONS
 from panelcast.operators.columns import stack_labeled
 from panelcast.reports import quality
 from panelcast.sources.feeds import read_input, stat_lines
-from panelcast.sources.scratch import pin
+from panelcast.sources.scratch import computed
 from panelcast.sources.stores import load_store, load_stores
 from panelcast.sources.workspace import Workspace
 
@@ -91,7 +91,7 @@ def source_cache_refresh(
             F.expr("count(*) AS n_rows"),
             F.expr("count(DISTINCT player_id) AS n_players"),
         )
-        log.append(pin(sizes))
+        log.append(computed(sizes))
     return reduce(DataFrame.union, log)
 
 

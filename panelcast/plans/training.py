@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelcast.concurrency import run_together
 from panelcast.features import table
 from panelcast.features.matchup import team_schedule
-from panelcast.features.upcoming import with_coming_week
 from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK, SEASONS
 from panelcast.models import evaluation, experiment, folds, forest, knn, ridge
 from panelcast.operators.ranking import number_rows
@@ -18,6 +17,7 @@ from panelcast.reports.runs import mae_grid
 from panelcast.sources import results
 from panelcast.sources.feeds import Feeds
 from panelcast.sources.schemas import PREDICTIONS
+from panelcast.sources.scratch import materialize
 from panelcast.sources.stores import load_stores
 from panelcast.sources.workspace import Workspace
 
@@ -105,14 +105,16 @@ def chronological_index(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
     """Number each position's training rows in time order."""
-    return folds.training_order(inputs.read_player_weeks(spark, data_dir), holdout_season)
+    training = folds.training_rows(inputs.read_player_weeks(spark, data_dir), holdout_season)
+    return folds.in_time_order(training)
 
 
 def time_series_folds(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
     """Show where each position's five expanding cross-validation folds begin and end."""
-    return folds.expanding_folds(chronological_index(spark, data_dir, holdout_season))
+    training = folds.training_rows(inputs.read_player_weeks(spark, data_dir), holdout_season)
+    return folds.expanding_folds(materialize(training))
 
 
 def standard_scale(
@@ -212,7 +214,7 @@ def next_game_forecast(
 
     The forecasts replace those of the same week in the table ``forecasts``, and leave other weeks.
     """
-    played, coming = with_coming_week(inputs.read_feeds(spark, data_dir))
+    played, coming = inputs.build_coming_week(spark, data_dir)
     models = ridge.train(experiment.all_history(played))
     forecasts = ridge.predict(experiment.unplayed_rows(coming), models).select(
         "player_id", "player_name", "position", "opponent_team", "season", "week", "predicted"

@@ -9,7 +9,7 @@ from panelcast.concurrency import run_together
 from panelcast.football import HOLDOUT_SEASON
 from panelcast.reports import baselines, exploration, forecasts, runs
 from panelcast.reports.selection import Selection
-from panelcast.sources.scratch import materialize, pin, small_table
+from panelcast.sources.scratch import computed, materialize, small_table
 from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Workspace
 
@@ -49,7 +49,7 @@ def forecast_tabs(predictions: DataFrame) -> Tabs:
 
 def feature_tabs(features: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> Tabs:
     """The tabs that rest on the feature table."""
-    lookback_errors = pin(baselines.lookback_errors(features, holdout_season))
+    lookback_errors = computed(baselines.lookback_errors(features, holdout_season))
     return {
         "EDA": {
             "dataset_overview": partial(exploration.overview, features, holdout_season),

@@ -10,6 +10,7 @@ from panelcast.features import matchup
 from panelcast.features.injuries import worst_status
 from panelcast.features.table import FILLED_COLUMNS
 from panelcast.football import PLAYER_WEEK, POSITIONS, STATUS_CODES, TARGET
+from panelcast.functions.numeric import exactly
 from panelcast.functions.scoring import ppr_points
 from panelcast.operators.impute import column_medians
 from panelcast.operators.quantiles import SKETCH_ACCURACY
@@ -132,7 +133,7 @@ def fill_report(unfilled: DataFrame) -> DataFrame:
     """For each feature and the points: values present, values missing, and the exact median."""
     stored = materialize(unfilled.select(*FILLED_COLUMNS))
     medians = column_medians(stored, FILLED_COLUMNS)
-    literals = {name: f"{value!r}D" for name, value in medians.items()}
+    literals = {name: exactly(value) for name, value in medians.items()}
     return _fill_report(stored, dict.fromkeys(FILLED_COLUMNS, "double(null)") | literals)
 
 

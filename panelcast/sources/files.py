@@ -1,5 +1,8 @@
 """Small marker files and listings on whichever Hadoop file system a path belongs to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -47,10 +50,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application exits. It must not exist yet."""
+def _make_new_folder(spark: SparkSession, path: str):
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         raise FileExistsError(path)
     file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+    return file_system, target
+
+
+def make_folder_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a folder that goes away when the application exits. It must not exist yet."""
+    file_system, made = _make_new_folder(spark, path)
+    file_system.deleteOnExit(made)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that goes away when the block ends. It must not exist yet."""
+    file_system, made = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(made, True)

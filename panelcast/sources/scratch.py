@@ -3,7 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from panelcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The most that ``pin`` will broadcast.
+# The largest summary that is held in memory and broadcast.
 PIN_ROWS = 200_000
 PIN_BYTES = 16 * 1024 * 1024
 
@@ -29,6 +31,7 @@ _PACKED_ROWS = {
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +47,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder; gone when it exits."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def _run_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared_folder(spark))
     with _run_folders_lock:
         if key not in _run_folders:
             folder = f"{key[1]}/panelcast-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
+            files.make_folder_until_exit(spark, folder)
             _run_folders[key] = folder
-    return f"{_run_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[key]
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Intermediate tables made inside this block are removed when it ends."""
+    with files.temporary_folder(spark, new_folder(spark, "scope")) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, packed: bool = False) -> DataFrame:
@@ -65,16 +83,26 @@ def materialize(rows: DataFrame, packed: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute a summary that is about to be joined back to a large table.
+def computed(rows: DataFrame) -> DataFrame:
+    """Compute a summary now.
 
-    It is broadcast if it proves to be within ``PIN_ROWS`` and ``PIN_BYTES``, which spares the large
-    table a shuffle. A bigger one is materialized and joined like any other table.
+    It is held in memory if it proves to be within ``PIN_ROWS`` and ``PIN_BYTES``, and is
+    materialized otherwise.
     """
     head = rows.limit(PIN_ROWS + 1).toArrow()
     if head.num_rows > PIN_ROWS or head.nbytes > PIN_BYTES:
         return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def for_join(summary: DataFrame) -> DataFrame:
+    """A :func:`computed` summary, broadcast if it was small enough to be held in memory."""
+    return F.broadcast(summary) if summary.isLocal() else summary
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute a summary to join back to a large table, which a small one spares a shuffle."""
+    return for_join(computed(rows))
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.sources import files, schemas
 from panelcast.sources.feeds import input_path
+from panelcast.sources.scratch import short_lived
 
 INPUT_COLUMNS: Mapping[str, Mapping[str, str]] = {
     "weekly_stats": schemas.WEEKLY_STATS,
@@ -78,7 +79,8 @@ def follow(spark: SparkSession, data_dir: str, sink: Sink, pace: Pace = Pace())
 
     def apply(batch: DataFrame, version: int) -> None:
         parts = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in sides)
-        sink.apply(version, *parts)
+        with short_lived(spark):
+            sink.apply(version, *parts)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = together.writeStream.option("checkpointLocation", f"{sink.path}/checkpoint")

@@ -72,7 +72,10 @@ def test_each_tree_draws_its_own_bootstrap_sample():
 
 
 @pytest.mark.parametrize("settings", [forest.DECISION_TREE, FEW_TREES])
-def test_trees_are_the_same_whether_rows_are_in_one_shard_or_many(league_features, settings):
+def test_trees_are_the_same_whether_rows_are_in_one_shard_or_many(
+    league_features, settings, monkeypatch
+):
+    monkeypatch.setattr(forest, "FAN_IN", 20)
     tested = experiment.cross_validation(league_features)
     shuffled = tested._replace(rows=tested.rows.repartition(5))
 
