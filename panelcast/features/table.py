@@ -29,11 +29,13 @@ def unfilled_features(
     if ratings is None:
         games = matchup.with_game(weekly, feeds.team_schedule)
         ratings = matchup.defense_ratings(matchup.points_allowed(games))
+    # The injury join reuses the partitioning of the player-weeks. The look-backs come last, because
+    # they double the width of the rows.
     features = (
         with_injury_status(weekly, feeds.injuries)
-        .transform(with_form)
         .transform(matchup.with_game, feeds.team_schedule)
         .transform(matchup.with_defense, ratings)
+        .transform(with_form)
         .withColumns(
             {
                 "snap_pct": F.expr("coalesce(snap_pct, 0D)"),
@@ -58,10 +60,13 @@ def store_with_medians(
     return stored, column_medians(stored.where(learn_from), names)
 
 
-def median_filled(unfilled: DataFrame) -> DataFrame:
-    """Fill features and points with their medians over all rows; drop rows left without points."""
-    stored, medians = store_with_medians(unfilled)
-    return fill_nulls(stored, medians).where(f"{TARGET} IS NOT NULL")
+def median_filled(unfilled: DataFrame, keep_unscored: bool = False) -> DataFrame:
+    """Fill features and points with their medians over all rows.
+
+    If no row has points there is nothing to learn from, and all go unless ``keep_unscored``.
+    """
+    filled = fill_nulls(*store_with_medians(unfilled))
+    return filled if keep_unscored else filled.where(f"{TARGET} IS NOT NULL")
 
 
 def feature_table(feeds: Feeds, keep_stats: bool = False) -> DataFrame:

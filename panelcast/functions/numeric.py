@@ -29,3 +29,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def row_sum(names: Iterable[str]) -> Column:
     """The sum of the named columns with nulls as 0; 0 if there are none."""
     return F.expr(" + ".join(["0D", *(f"coalesce({quoted(name)}, 0D)" for name in names)]))
+
+
+def uniform_draw(*names: str) -> Column:
+    """A number in [0, 1) that depends only on the named columns, so a retried task repeats it."""
+    return F.expr(f"pmod(xxhash64({', '.join(map(quoted, names))}), 1L << 52) / (1L << 52)")

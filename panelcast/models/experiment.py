@@ -31,8 +31,8 @@ from panelcast.sources.scratch import pin, small_table
 ROW_IDENTITY = ("player_id", "player_name", "season", "week", "position", "opponent_team")
 FORECAST = ("player_id", "player_name", "season", "week", "position", "era", "actual", "predicted")
 
-# In cross-validation, fold f is validated in era f. Era -1 only ever trains.
-HOLDOUT_ERA = CV_FOLDS
+# Era -1 only ever trains, fold f is validated in era f, and the holdout comes after any fold.
+HOLDOUT_ERA = 2**31 - 1
 
 
 class Fit(NamedTuple):
@@ -157,12 +157,15 @@ def walk_forward(features: DataFrame) -> Experiment:
 
 
 def cross_validation(
-    features: DataFrame, holdout_season: int = HOLDOUT_SEASON, with_holdout: bool = True
+    features: DataFrame,
+    holdout_season: int = HOLDOUT_SEASON,
+    folds: int = CV_FOLDS,
+    with_holdout: bool = True,
 ) -> Experiment:
     """One model per eligible position and fold, and one more for the holdout if asked for."""
     first_row = ", ".join(f"first_{name} AS {name}" for name in TIME_ORDER)
     cuts = (
-        expanding_folds(training_rows(features, holdout_season))
+        expanding_folds(training_rows(features, holdout_season), folds)
         .groupBy("position")
         .agg(F.expr(f"collect_list(struct({first_row})) AS cuts"))
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.football import PLAYER_WEEK, POSITION_FEATURES
+from panelcast.functions.numeric import uniform_draw
 from panelcast.models.experiment import FORECAST, Experiment, Fit
 from panelcast.models.splitting import BINS, Bag, Block, Settings, Tree, descend
 from panelcast.operators.batches import each_row, enlarged, one_row, split_by, to_matrix
@@ -38,7 +39,6 @@ FAN_IN = 128
 _BLOCK_ROWS = 65_536
 _SAMPLE_ROWS = 10_000
 _MAX_CREWS = 8
-_DIGEST = f"xxhash64({', '.join(PLAYER_WEEK)})"
 
 _TREE_ID = [("fit", pa.int32()), ("tree", pa.int32())]
 _HISTOGRAMS = pa.schema([*_TREE_ID, ("histogram", pa.binary())])
@@ -79,7 +79,7 @@ def bin_edges(experiment: Experiment) -> dict[int, np.ndarray]:
 
     fewest = min((fit.train.n for fit in experiment.fits), default=1)
     chosen = (
-        experiment.rows.withColumn("draw", F.expr(f"pmod({_DIGEST}, 1L << 52) / (1L << 52)"))
+        experiment.rows.withColumn("draw", uniform_draw(*PLAYER_WEEK))
         .where(f"draw * {fewest} < {_SAMPLE_ROWS}")
         .join(experiment.fit_table().withColumnRenamed("era", "test_era"), "position")
         .where(f"era < test_era AND draw * n_train < {_SAMPLE_ROWS}")
@@ -175,7 +175,8 @@ def _blocks(rows: DataFrame, fits: Mapping[int, Fit], edges: Mapping[int, np.nda
                             digests=train["digest"].to_numpy().tobytes(),
                         )
 
-    given = rows.selectExpr("position", "era", "features", "label", f"{_DIGEST} AS digest")
+    digest = F.xxhash64(*PLAYER_WEEK).alias("digest")
+    given = rows.select("position", "era", "features", "label", digest)
     return given.mapInArrow(pack, from_arrow_schema(_BLOCKS))
 
 

@@ -1,4 +1,4 @@
-"""Handling Arrow batches inside tasks: grouping them, viewing them as matrices, and packing them."""
+"""Handling Arrow batches inside tasks: grouping them, and viewing their vectors as matrices."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -46,15 +46,3 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
     """A batch of one row, null in the columns that are not named."""
     return pa.RecordBatch.from_pylist([values], schema)
-
-
-def pack(rows: pa.Table) -> bytes:
-    """Many rows as one binary value, which Spark can shuffle and store without looking inside."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
-        writer.write(rows)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(packed: bytes) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()

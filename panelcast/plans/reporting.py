@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.features.table import filled_lookbacks, filled_points
+from panelcast.features import table
 from panelcast.football import HOLDOUT_SEASON
 from panelcast.plans import inputs
 from panelcast.reports import baselines, dashboard, exploration, forecasts, runs
@@ -16,7 +16,7 @@ from panelcast.sources.workspace import Workspace
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filled_points(inputs.read_player_weeks(spark, data_dir))
+    return table.filled_points(inputs.read_player_weeks(spark, data_dir))
 
 
 def dashboard_refresh(
@@ -26,9 +26,15 @@ def dashboard_refresh(
     holdout_season: int = HOLDOUT_SEASON,
 ) -> DataFrame:
     """Store the tables of all five tabs from the feeds and the past runs, and list them."""
+
+    def feature_tabs() -> dashboard.Tabs:
+        unfilled = table.unfilled_features(inputs.read_feeds(spark, data_dir))
+        features = table.median_filled(unfilled, keep_unscored=True)
+        return dashboard.feature_tabs(features, holdout_season)
+
     return dashboard.publish(
         Workspace(spark, workspace),
-        lambda: dashboard.feature_tabs(inputs.build_features(spark, data_dir), holdout_season),
+        feature_tabs,
         lambda: dashboard.forecast_tabs(inputs.read_forecasts(spark, data_dir)),
         lambda: dashboard.run_tabs(inputs.read_runs(spark, data_dir)),
     )
@@ -99,7 +105,7 @@ def naive_window_mae(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
     """Measure how well each look-back mean alone forecasts the holdout season."""
-    lookbacks = filled_lookbacks(inputs.read_player_weeks(spark, data_dir))
+    lookbacks = table.filled_lookbacks(inputs.read_player_weeks(spark, data_dir))
     return baselines.lookback_errors(lookbacks, holdout_season)
 
 
@@ -124,7 +130,7 @@ def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_lift_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much the past forecasts beat each look-back on the same games."""
-    lookbacks = filled_lookbacks(inputs.read_player_weeks(spark, data_dir))
+    lookbacks = table.filled_lookbacks(inputs.read_player_weeks(spark, data_dir))
     return baselines.model_lift(inputs.read_forecasts(spark, data_dir), lookbacks)
 
 

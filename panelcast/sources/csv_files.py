@@ -20,13 +20,17 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Text may hold line breaks, so a reader cannot split a file. This bounds the work of its tasks.
+_ROWS_PER_FILE = 500_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` by one CSV file per task, each with a header line.
+    """Replace the folder ``path`` by CSV files, each with a header line.
 
     Null and empty text are both written as an empty field.
     """
-    rows.write.options(**_DIALECT, emptyValue="").csv(path, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite")
 
 
 def read_csv(
