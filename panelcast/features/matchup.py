@@ -51,7 +51,7 @@ def team_schedule(listings: DataFrame, newest: Sequence[str] = NEWEST_LISTING) -
 
 
 def with_game(weekly: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Add venue and betting lines, null without a game. The schedule's opponent beats the feed's."""
+    """Add venue and betting lines, null without a game. A listed opponent beats the feed's."""
     joined = lookup(
         with_absent_as_null(weekly, {"opponent_team": "string"}),
         schedule.withColumnRenamed("opponent_team", "_listed_opponent"),
@@ -104,9 +104,18 @@ def with_defense(games: DataFrame, ratings: DataFrame | None = None) -> DataFram
 def adjusted_ratings(games: DataFrame) -> DataFrame:
     """The points that each defense would allow an average player, per season and position."""
     meetings = games.where(f"opponent_team IS NOT NULL AND {TARGET} IS NOT NULL").selectExpr(
-        "season", "position", "player_id AS player", "opponent_team AS opponent", f"{TARGET} AS value"
+        "season",
+        "position",
+        "player_id AS player",
+        "opponent_team AS opponent",
+        f"{TARGET} AS value",
     )
     return opponent_effects(meetings, ["season", "position"], SHRINKAGE_GAMES).selectExpr(
-        *("season", "position", "opponent AS team", "n"),
-        *("base AS base_pts", "mean AS raw_pts", "base + effect AS adjusted_pts"),
+        "season",
+        "position",
+        "opponent AS team",
+        "n",
+        "base AS base_pts",
+        "mean AS raw_pts",
+        "base + effect AS adjusted_pts",
     )

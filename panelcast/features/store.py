@@ -1,4 +1,4 @@
-"""Stored player-weeks and form features that take new lines and corrections as they are published."""
+"""Stored player-weeks and form features that take new lines and corrections as they come."""
 
 from collections.abc import Sequence
 

@@ -73,10 +73,12 @@ def next_team_games(this_season: DataFrame, schedule: DataFrame) -> DataFrame:
     return first_rows(schedule.join(played, "team").where(later), ["team"], ["season", "week"], 1)
 
 
-def features_of(appearances: DataFrame, feeds: Feeds) -> DataFrame:
-    """Unfilled features of ``next_appearances``, from the history of just the players in them."""
+def features_of(appearances: DataFrame, feeds: Feeds, allowed: DataFrame) -> DataFrame:
+    """Unfilled features of ``next_appearances``, from the history of just the players in them.
+
+    ``allowed`` has the points that the defenses have allowed so far.
+    """
     faced = matchup.against_defenses(matchup.with_game(appearances, feeds.team_schedule))
-    allowed = matchup.points_allowed(matchup.with_game(feeds.weekly, feeds.team_schedule))
     ratings = matchup.ratings_ahead(allowed, faced.select(*matchup.DEFENSE_WEEK).distinct())
     careers = matching(feeds.weekly, appearances.select("player_id"))
     extended = feeds._replace(weekly=careers.unionByName(appearances, allowMissingColumns=True))

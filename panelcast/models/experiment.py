@@ -93,7 +93,7 @@ def feature_vector(missing: str = "0D") -> Column:
 
 def feature_names() -> Column:
     """The names of the elements of :func:`feature_vector`."""
-    cases = (f"WHEN '{position}' THEN array{names}" for position, names in POSITION_FEATURES.items())
+    cases = (f"WHEN '{pos}' THEN array{names}" for pos, names in POSITION_FEATURES.items())
     return F.expr(f"CASE position {' '.join(cases)} END")
 
 
@@ -107,7 +107,9 @@ def design_rows(features: DataFrame, era: Column) -> DataFrame:
     )
 
 
-def plan(rows: DataFrame, wanted: Callable[[Fit], bool], final_era: int | None = None) -> Experiment:
+def plan(
+    rows: DataFrame, wanted: Callable[[Fit], bool], final_era: int | None = None
+) -> Experiment:
     """Summarize each position's eras in one pass, and keep the fits that are ``wanted``.
 
     ``final_era`` gets a fit even if it has no rows to test.

@@ -23,6 +23,8 @@ def fill_nulls(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
     def filled(name: str) -> str:
         column = quoted(name)
-        return f"coalesce({column}, {exactly(values[name])}) AS {column}" if name in values else column
+        if name not in values:
+            return column
+        return f"coalesce({column}, {exactly(values[name])}) AS {column}"
 
     return rows.selectExpr(*map(filled, rows.columns))

@@ -23,7 +23,7 @@ _VECTOR_FIELDS = ("mean", "low", "high", "scatter")
 
 @dataclass(frozen=True)
 class Moments:
-    """Summary of ``n`` vectors; ``scatter`` sums the outer products of their offsets from ``mean``."""
+    """Summary of ``n`` vectors; ``scatter`` is their covariance matrix times ``n``."""
 
     n: int
     mean: np.ndarray

@@ -30,7 +30,7 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     cell_limit: int = CELL_LIMIT,
 ) -> DataFrame:
-    """One row per non-null key with ``n``, its non-null values, and one column per named probability.
+    """A row per non-null key with ``n``, its number of values, and a column per named probability.
 
     A quantile is interpolated linearly at place ``p * (n - 1)`` of the sorted values, which must
     be finite. ``rows`` is read twice, so pass a stored table if it is costly to compute.

@@ -54,7 +54,8 @@ def worst_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injury_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player-week its worst injury status, or healthy if nothing was reported."""
-    weekly, reports = inputs.read_player_weeks(spark, data_dir), inputs.read_injuries(spark, data_dir)
+    weekly = inputs.read_player_weeks(spark, data_dir)
+    reports = inputs.read_injuries(spark, data_dir)
     return injuries.with_injury_status(weekly.select(*PLAYER_WEEK), reports)
 
 
@@ -68,7 +69,11 @@ def season_to_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each player's season so far before each game: points, attempts and three rates."""
     return form.with_season_to_date(inputs.read_player_weeks(spark, data_dir)).select(
         *PLAYER_WEEK,
-        *("season_avg_pts", "attempts_season_avg", "comp_pct_season_avg", "td_rate", "int_rate"),
+        "season_avg_pts",
+        "attempts_season_avg",
+        "comp_pct_season_avg",
+        "td_rate",
+        "int_rate",
     )
 
 

@@ -31,7 +31,8 @@ def read_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-weeks with their opponent, venue and betting lines."""
-    return matchup.with_game(read_player_weeks(spark, data_dir), read_team_schedule(spark, data_dir))
+    weekly = read_player_weeks(spark, data_dir)
+    return matchup.with_game(weekly, read_team_schedule(spark, data_dir))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:

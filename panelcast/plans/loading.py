@@ -67,7 +67,9 @@ def resume_load(spark: SparkSession, data_dir: str, workspace: str | None = None
     """Finish a load that was stopped, and tell which stores were reused and which were built."""
     sizes = {
         name: stored.rows.selectExpr(
-            f"'{stored.action}' AS action", "count(*) AS n_rows", "count(DISTINCT season) AS n_seasons"
+            f"'{stored.action}' AS action",
+            "count(*) AS n_rows",
+            "count(DISTINCT season) AS n_seasons",
         )
         for name, stored in load_stores(Workspace(spark, workspace), data_dir).items()
     }

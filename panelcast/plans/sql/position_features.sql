@@ -9,7 +9,8 @@ FROM (
             'passing_yards_roll3', 'completion_pct_roll3', 'ypa_roll3', 'comp_pct_season_avg',
             'attempts_season_avg', 'td_rate', 'int_rate', 'scramble_threat']
         WHEN 'RB' THEN [
-            'rushing_yards_roll3', 'carries_roll3', 'rec_yards_roll3', 'receptions_roll3', 'td_rate']
+            'rushing_yards_roll3', 'carries_roll3', 'rec_yards_roll3', 'receptions_roll3',
+            'td_rate']
         ELSE [
             'receptions_roll3', 'rec_yards_roll3', 'targets_roll3', 'target_share_roll3', 'td_rate']
         END AS names

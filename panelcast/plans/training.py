@@ -56,9 +56,10 @@ def full_run(
     """
     space = Workspace(spark, workspace)
     if force or not skip_if_done or results.load_run(space) is None:
-        weekly, listings, injuries = (s.rows for s in load_stores(space, data_dir, seasons, force).values())
-        feeds = Feeds(weekly, team_schedule(listings), injuries)
-        _train_and_save(space, table.export_feature_table(feeds, space.features_csv), holdout_season)
+        weekly, listings, injuries = load_stores(space, data_dir, seasons, force).values()
+        feeds = Feeds(weekly.rows, team_schedule(listings.rows), injuries.rows)
+        features = table.export_feature_table(feeds, space.features_csv)
+        _train_and_save(space, features, holdout_season)
     return mae_grid(results.load_run(space)).drop("run_id").orderBy("model_order")
 
 

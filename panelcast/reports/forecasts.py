@@ -54,7 +54,8 @@ def error_bounds(forecasts: DataFrame) -> DataFrame:
 def sketched_error_bounds(forecasts: DataFrame) -> DataFrame:
     """As :func:`error_bounds`, in a single pass, with the percentile from a fixed-size sketch."""
     quantile = F.percentile_approx("abs_error", ERROR_QUANTILE, SKETCH_ACCURACY).alias("error_p95")
-    return scored(forecasts).groupBy(*GROUP).agg(F.expr("count(*) AS n"), quantile, F.expr(_AXIS_MAX))
+    groups = scored(forecasts).groupBy(*GROUP)
+    return groups.agg(F.expr("count(*) AS n"), quantile, F.expr(_AXIS_MAX))
 
 
 def residual_histogram(forecasts: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:

@@ -46,10 +46,10 @@ def feed_faults(feed: DataFrame, rules: FeedRules) -> DataFrame:
     Rows are reduced to flags at the scan, then counted by id, by key and by season. Every step
     aggregates before it shuffles, so neither a much-repeated row nor a hot key overloads a task.
     """
-    doubles = [name for name, kind in feed.dtypes if kind == "double"]
+    not_finite = [f"abs({name}) >= double('inf')" for name, kind in feed.dtypes if kind == "double"]
     flags = {
         "n_null_key": F.expr(" OR ".join(f"{key} IS NULL" for key in rules.keys)),
-        "n_not_finite": F.expr(" OR ".join(["false", *(f"abs({d}) >= double('inf')" for d in doubles)])),
+        "n_not_finite": F.expr(" OR ".join(not_finite) or "false"),
         "n_other_label": ~F.col(rules.label).isin(*rules.known_labels).eqNullSafe(True),
     }
     slot = ["season", "week", *rules.keys]
@@ -80,7 +80,8 @@ def sketched_season_sizes(lines: DataFrame) -> DataFrame:
     """Delivered lines per season, and sketched counts of their players, player-weeks and teams."""
 
     def distinct(value: str, name: str) -> str:
-        return f"coalesce(hll_sketch_estimate(hll_sketch_agg({value}, {_SKETCH_BITS})), 0) AS {name}"
+        sketch = f"hll_sketch_agg({value}, {_SKETCH_BITS})"
+        return f"coalesce(hll_sketch_estimate({sketch}), 0) AS {name}"
 
     return lines.groupBy("season").agg(
         F.expr("count(*) AS n_rows"),

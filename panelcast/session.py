@@ -10,7 +10,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Stat lines compress to a few bytes each, so even a small file or shuffle block is worth a task.
+    # Stat lines compress to a few bytes each, so even a small file or block is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One run compiles far more than the 100 generated classes that Spark keeps by default.

@@ -55,11 +55,13 @@ class VersionedTable:
         return spans[-1].last if spans else -1
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows as the next commit. A ``version`` that is already in the table is ignored."""
+        """Add rows as the next commit. Repeating the last ``version`` does nothing."""
         spans = self._live_spans()
-        following = spans[-1].last + 1 if spans else 0
-        version = following if version is None else version
-        if version < following:
+        last = spans[-1].last if spans else -1
+        version = last + 1 if version is None else version
+        if version < last:
+            raise ValueError(f"{self.path} is past version {version}. Was a checkpoint lost?")
+        if version == last:
             return
         while len(tail := spans[-MERGE_WIDTH:]) == MERGE_WIDTH and tail[0].level == tail[-1].level:
             merged = _Span(tail[0].first, tail[-1].last, tail[0].level + 1)
@@ -74,6 +76,10 @@ class VersionedTable:
         rows = self._scan(spans, only)
         return (self._settled(rows) if len(spans) > 1 else rows).drop("_version")
 
+    def all_versions(self) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, needs no shuffle."""
+        return self._scan(self._live_spans()).drop("_version")
+
     def last_commit(self) -> DataFrame:
         """The rows that the newest commit brought, whether or not they won."""
         return self._scan(self._live_spans()[-1:]).drop("_version")

@@ -17,7 +17,13 @@ from panelcast.sources.feeds import Feeds
 from panelcast.sources.scratch import materialize, small_table
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.runner import Arrivals
-from panelcast.streaming.sinks import InjuryReports, PlayerWeeks, TeamSchedule
+from panelcast.streaming.sinks import (
+    Defenses,
+    InjuryReports,
+    PlayerWeeks,
+    TeamSchedule,
+    affected_weeks,
+)
 
 _STATS = (*schemas.PLAYER_GAME, *schemas.BOX_SCORE, "target_share", "snap_pct", TARGET)
 
@@ -60,6 +66,7 @@ class LiveForecasts:
         self.schedule = TeamSchedule(spark, path)
         self.reports = InjuryReports(spark, path)
         self.feeds = (self.lines, self.schedule, self.reports)
+        self.defenses = Defenses(spark, path)
         self.models = VersionedTable(spark, f"{path}/models", _MODEL, ["position"])
         self.log = VersionedTable(spark, f"{path}/forecast_log", _LOG)
 
@@ -70,30 +77,31 @@ class LiveForecasts:
         commits = (partial(feed.apply, version, rows) for feed, rows in zip(self.feeds, batches))
         run_together(self.spark, *commits)
         feeds = Feeds(*(feed.current() for feed in self.feeds))
-        open_week = upcoming.last_week(feeds.weekly)
-        if open_week is None or not (models := self._models_for(open_week, feeds, version)):
-            return
-
-        this_season = feeds.weekly.where(f"season = {open_week.season}")
-        games = upcoming.next_team_games(this_season, feeds.team_schedule)
-        active = upcoming.next_appearances(this_season, games)
-        refitted = models[0].model_batch == version
-        due = materialize(active.withColumn("cause", F.lit("refit")) if refitted else self._due(active))
-
-        features = fill_nulls(upcoming.features_of(due.drop("cause"), feeds), models[0].medians)
-        fitted = small_table(self.spark, models, schemas.ddl(_MODEL))
-        forecasts = ridge.predict(experiment.unplayed_rows(features), fitted)
-        stamps = {"batch_id": version, "model_batch": models[0].model_batch}
-        self.log.commit(
-            forecasts.join(due.select("player_id", "cause"), "player_id").withColumns(
-                {name: F.lit(number).cast("bigint") for name, number in stamps.items()}
-            ),
-            version,
-        )
+        weeks = affected_weeks(self.lines.table, self.schedule.table)
+        self.defenses.update(version, self.lines.table, feeds.team_schedule, weeks)
+
+        open_week = upcoming.last_week(self.lines.table.all_versions())
+        if open_week is not None and (models := self._models_for(open_week, feeds, version)):
+            this_season = feeds.weekly.where(f"season = {open_week.season}")
+            games = upcoming.next_team_games(this_season, feeds.team_schedule)
+            active = upcoming.next_appearances(this_season, games)
+            refitted = models[0].model_batch == version
+            due = active.withColumn("cause", F.lit("refit")) if refitted else self._due(active)
+            self._issue(materialize(due), feeds, models, version)
 
     def current(self) -> DataFrame:
         return self.log.read()
 
+    def _issue(self, due: DataFrame, feeds: Feeds, models: list[Row], version: int) -> None:
+        unfilled = upcoming.features_of(due.drop("cause"), feeds, self.defenses.current())
+        rows = experiment.unplayed_rows(fill_nulls(unfilled, models[0].medians))
+        forecasts = (
+            ridge.predict(rows, small_table(self.spark, models, schemas.ddl(_MODEL)))
+            .join(due.select("player_id", "cause"), "player_id")
+            .selectExpr("*", f"{version}L AS batch_id", f"{models[0].model_batch}L AS model_batch")
+        )
+        self.log.commit(forecasts, version)
+
     def _models_for(self, open_week: Row, feeds: Feeds, version: int) -> list[Row]:
         """A row per position with enough history, fitted now unless this week's are on file."""
         season, week = open_week

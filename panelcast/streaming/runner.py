@@ -41,7 +41,7 @@ class Sink(Protocol):
         """The streams to follow, cut down to the rows and columns that matter."""
 
     def apply(self, version: int, *batches: DataFrame) -> None:
-        """Commit one micro-batch of each stream. After a stop it may be given the same one again."""
+        """Commit one micro-batch of each stream. After a stop, the same one may come again."""
 
     def current(self) -> DataFrame:
         """The result so far, read from the stored tables."""

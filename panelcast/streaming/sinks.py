@@ -5,6 +5,7 @@ and retracting, that cannot drift, and it gives the same rows if it is done twic
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from panelcast.features.store import player_week_table
 from panelcast.football import PLAYER_WEEK, TARGET
 from panelcast.functions.scoring import status_code
 from panelcast.operators.columns import without_non_finite
-from panelcast.operators.joins import lookup
+from panelcast.operators.joins import lookup, matching
 from panelcast.sources import schemas
 from panelcast.sources.feeds import NEWEST_LISTING, game_listings, in_seasons, stat_lines
+from panelcast.sources.scratch import computed
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.runner import Arrivals
 
@@ -86,7 +88,8 @@ class InjuryReports:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = VersionedTable(spark, f"{path}/reports", self.COLUMNS, [*PLAYER_WEEK, "report_id"])
+        keys = [*PLAYER_WEEK, "report_id"]
+        self.table = VersionedTable(spark, f"{path}/reports", self.COLUMNS, keys)
 
     def inputs(self, arrivals: Arrivals) -> list[DataFrame]:
         named = in_seasons(arrivals.of("injuries")).where("gsis_id IS NOT NULL")
@@ -124,8 +127,14 @@ class PlayerForm(PlayerWeeks):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, [TARGET])
-        columns = {"player_id": "string", "games": "bigint", "last_season": "int", "last_week": "int"}
-        columns |= {f"avg_pts_{n}": "double" for n in POINTS_WINDOWS} | {"season_avg_pts": "double"}
+        columns = {
+            "player_id": "string",
+            "games": "bigint",
+            "last_season": "int",
+            "last_week": "int",
+            **{f"avg_pts_{n}": "double" for n in POINTS_WINDOWS},
+            "season_avg_pts": "double",
+        }
         self.summary = VersionedTable(spark, f"{path}/form", columns, ["player_id"])
 
     def apply(self, version: int, lines: DataFrame) -> None:
@@ -137,6 +146,14 @@ class PlayerForm(PlayerWeeks):
         return self.summary.read()
 
 
+def affected_weeks(*tables: VersionedTable) -> DataFrame | None:
+    """The weeks that the newest commits of the tables touch; None stands for all of them."""
+    weeks = [table.affected(*_WEEK) for table in tables]
+    if any(part is None for part in weeks):
+        return None
+    return computed(reduce(DataFrame.union, weeks).distinct())
+
+
 def _replace_weeks(
     summary: VersionedTable, weeks: DataFrame | None, fresh: DataFrame, version: int
 ) -> None:
@@ -148,27 +165,41 @@ def _replace_weeks(
     summary.commit(fresh, version)
 
 
-class PointsAllowed(PlayerWeeks):
-    """The points that each defense allowed per position and week, given a team schedule.
+class Defenses:
+    """The points that each defense allowed per position and week.
 
     A correction may move a line to another team or position, but never to another week.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        keys = {"team": "string", "position": "string", **_WEEK}
+        columns = {**keys, "n_players": "bigint", "fp_allowed": "double"}
+        self.table = VersionedTable(spark, f"{path}/points_allowed", columns, list(keys))
+
+    def update(
+        self, version: int, lines: VersionedTable, schedule: DataFrame, weeks: DataFrame | None
+    ) -> None:
+        games = schedule if weeks is None else matching(schedule, weeks)
+        allowed = matchup.points_allowed(matchup.with_game(lines.read(weeks), games))
+        _replace_weeks(self.table, weeks, allowed, version)
+
+    def current(self) -> DataFrame:
+        return self.table.read().where("n_players > 0")
+
+
+class PointsAllowed(PlayerWeeks):
+    """:class:`Defenses` from a stream of stat lines and a fixed team schedule."""
+
     def __init__(self, spark: SparkSession, path: str, schedule: DataFrame):
         super().__init__(spark, path, ["position", "recent_team", "opponent_team", TARGET])
-        self.schedule = schedule
-        columns = {"team": "string", "position": "string", **_WEEK}
-        columns |= {"n_players": "bigint", "fp_allowed": "double"}
-        self.summary = VersionedTable(spark, f"{path}/points_allowed", columns, matchup.DEFENSE_WEEK)
+        self.schedule, self.defenses = schedule, Defenses(spark, path)
 
     def apply(self, version: int, lines: DataFrame) -> None:
         super().apply(version, lines)
-        weeks = self.table.affected(*_WEEK)
-        games = matchup.with_game(self.table.read(weeks), self.schedule)
-        _replace_weeks(self.summary, weeks, matchup.points_allowed(games), version)
+        self.defenses.update(version, self.table, self.schedule, affected_weeks(self.table))
 
     def current(self) -> DataFrame:
-        return self.summary.read().where("n_players > 0")
+        return self.defenses.current()
 
 
 class ForecastErrors:
@@ -196,9 +227,7 @@ class ForecastErrors:
             lambda: self.forecasts.commit(forecasts, version),
             lambda: self.results.apply(version, lines),
         )
-        weeks = self.forecasts.affected(*_WEEK)
-        if weeks is not None:
-            weeks = weeks.union(self.results.table.affected(*_WEEK))
+        weeks = affected_weeks(self.forecasts, self.results.table)
         outcomes = self.results.table.read(weeks).where(f"{TARGET} IS NOT NULL")
         matched = lookup(self.forecasts.read(weeks), outcomes, PLAYER_WEEK, "inner")
         errors = matched.groupBy(*self.KEY).agg(

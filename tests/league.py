@@ -3,13 +3,13 @@
 import json
 import random
 
-from panelcast.football import MODELS, POSITION_FEATURES, POSITIONS
+from panelcast.football import MODELS, POSITION_FEATURES, POSITIONS, STATUS_CODES
 from panelcast.sources.schemas import BOX_SCORE
 from tests.support import line, listing, past_run, published, report, season_file
 
 TEAMS = ["AAA", "BBB", "ÇÇÇ", "D,D", "aaa", "EEE "]
 NAMES = [None, "", " padded ", 'Jo "Zip" Ñu', "Last, First", "back\\slash", "two\nlines", "#1"]
-STATUSES = [None, "", "Out", "out", " Out", "Doubtful", "Questionable", "Limited", "Full", "Probable"]
+STATUSES = [*STATUS_CODES, None, "", "out", " Out"]
 NOT_NUMBERS = [None, float("nan"), float("inf"), float("-inf")]
 
 # Tight ends stay below the 100 training rows that a position needs. The last two seasons and the
@@ -143,7 +143,7 @@ def _files(dice: random.Random) -> list[dict]:
         "season": ["2020", "2021"] * 9 + ["", "20200", "20.0"],
         "week": [str(week) for week in range(1, 15)] + ["x", "٣"],
         "position": [*POSITIONS, "K", ""],
-        "player_name": ["Plain", '"Last, First"', '"Jo ""Zip"" Ñu"', "5'11\"", '""', " pad ", '"open'],
+        "player_name": ["Al", '"Last, First"', '"Jo ""Zip"" Ñu"', "5'11\"", '""', " pad ", '"open'],
         "game_type": ["REG", "REG", "POST", ""],
         "report_status": ["Out", "Questionable", " out", ""],
         **dict.fromkeys(["player_id", "gsis_id"], ["A", "B", "C", "D", ""]),
@@ -159,11 +159,12 @@ def _files(dice: random.Random) -> list[dict]:
     def body(feed: str) -> str:
         header = ["season", "week", *(name for name in headers[feed] if dice.random() < 0.93)]
         dice.shuffle(header)
-        lines = [",".join(dice.choice(values.get(name, numbers)) for name in header) for _ in range(40)]
+        pools = [values.get(name, numbers) for name in header]
+        lines = [",".join(map(dice.choice, pools)) for _ in range(40)]
         lines += ["", lines[0], lines[1] + ",extra"]
         dice.shuffle(lines)
         return dice.choice(["\n", "\r\n"]).join([",".join(header), *lines])
 
     failed = [None, "", "<html>Not available</html>", "season,player_id\n2020,A", "\nweek,season\n"]
-    bodies = [(feed, text) for feed in headers for text in [*failed, *(body(feed) for _ in range(6))]]
+    bodies = [(feed, text) for feed in headers for text in [*failed, *map(body, [feed] * 6)]]
     return [season_file(number, *entry, 2020 + number % 2) for number, entry in enumerate(bodies)]

@@ -132,8 +132,9 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 def deliver(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Add one more file to each named table of a data folder whose tables are folders."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"{next(_ids)}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), table / f"{next(_ids)}.parquet")
     return str(folder)
 
 
@@ -160,7 +161,8 @@ def rows_of(frame: DataFrame, *names: str) -> list[tuple]:
 
 def _in_order(table: pa.Table) -> pa.Table:
     numbers = [field.name for field in table.schema if pa.types.is_floating(field.type)]
-    labels = [f.name for f in table.schema if f.name not in numbers and not pa.types.is_list(f.type)]
+    lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
+    labels = [name for name in table.column_names if name not in numbers + lists]
     return table.sort_by([(name, "ascending") for name in labels + numbers])
 
 

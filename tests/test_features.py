@@ -54,7 +54,8 @@ def test_a_passer_across_a_season_boundary_and_a_missed_week(spark):
 def test_a_null_takes_a_slot_and_each_mean_skips_its_own_nulls(spark):
     games = [(1, 10, 10, 20), (2, None, None, 40), (3, 20, 0, 0), (4, 30, 0, 0), (5, 0, 0, 0)]
     columns = f"season int, week int, {TARGET} double, completions double, attempts double"
-    features = in_time_order(form.with_form(one_player(spark, [(2024, *g) for g in games], columns)))
+    weekly = one_player(spark, [(2024, *game) for game in games], columns)
+    features = in_time_order(form.with_form(weekly))
     assert features["rolling_avg_pts_3"] == [None, 10, 10, 15, 25]
     assert features["comp_pct_season_avg"][2] == 10 / 30
     assert features["ypa_roll3"] == features["td_rate"] == features["int_rate"] == [0] * 5
@@ -101,7 +102,7 @@ def test_the_worst_report_counts_and_anything_unknown_is_healthy(spark, tmp_path
 )
 def test_reports_are_matched_by_the_preferred_id_column(spark, ids, code):
     weekly = spark.range(1).selectExpr("'P' AS player_id", "2024 AS season", "1 AS week")
-    reports = spark.range(1).selectExpr("2024 AS season", "1 AS week", "'Out' AS report_status", *ids)
+    reports = weekly.selectExpr("season", "week", "'Out' AS report_status", *ids)
     assert rows_of(with_injury_status(weekly, reports), "injury_encoded") == [(code,)]
 
 
@@ -174,7 +175,7 @@ def test_each_team_has_its_own_next_game_in_the_middle_of_a_week(spark):
         small_table(spark, lines, "recent_team string, season int, week int"),
         small_table(spark, games, "team string, season int, week int"),
     )
-    assert rows_of(following, "team", "week") == [("bye", 6), ("done", 1), ("early", 6), ("late", 5)]
+    assert dict(rows_of(following, "team", "week")) == {"bye": 6, "done": 1, "early": 6, "late": 5}
 
 
 def test_adjusting_excuses_a_defense_that_faced_the_better_player(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The CSV and JSON hand-over files. The awkward and corrupt texts here are made up for the tests."""
+"""The CSV and JSON hand-over files. The awkward and corrupt texts are made up for the tests."""
 
 import itertools
 import json
@@ -61,12 +61,13 @@ def test_unreadable_documents_give_no_rows(spark, tmp_path):
 
 def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path):
     metrics = """{"QB": {"Ridge": {"mae": 9}}, "RB": {"KNN": {"mae": 9}, "KNN": {}},
-                  "Q\\u0042": {"KNN": {"r2": 9}, "KNN": {"mae": 9, "mae": 2e0, "rmse": 9, "rmse": null}}}"""
+                  "Q\\u0042": {"KNN": {"r2": 9},
+                               "KNN": {"mae": 9, "mae": 2e0, "rmse": 9, "rmse": null}}}"""
     weights = '{"QB": {"z": 9, "gone": 9, "a": 1, "z": 1, "gone": null}}'
     data_dir = write_inputs(tmp_path, past_runs=[past_run(1, metrics, weights)])
 
     table = reporting.metrics_table(spark, data_dir)
-    assert rows_of(table, "position", "model", "mae", "rmse", "r2") == [("QB", "KNN", 2, None, None)]
+    assert rows_of(table) == [(1, "QB", "KNN", 2, None, None, None, None, None)]
     top = reporting.top_features(spark, data_dir)
     assert rows_of(top, "feature_rank", "feature", "share_pct") == [(1, "z", 50), (2, "a", 50)]
 

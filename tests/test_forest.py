@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.football import POSITION_FEATURES, TARGET
 from panelcast.models import experiment, forest, ridge
-from panelcast.models.splitting import BINS, Bag, Block, Settings, Tree
+from panelcast.models.forest.splitting import BINS, Bag, Block, Settings, Tree
 from panelcast.plans import training
 from panelcast.plans.inputs import build_features
 from tests.support import assert_same_rows, rows_of
@@ -39,7 +39,8 @@ def test_every_node_has_the_best_split_that_an_exhaustive_search_finds(settings)
         def gain(right):
             if min(right.sum(), (~right).sum()) < settings.min_leaf:
                 return 0
-            return labels.var() * len(labels) - sum(labels[s].var() * s.sum() for s in (right, ~right))
+            within = sum(labels[side].var() * side.sum() for side in (right, ~right))
+            return labels.var() * len(labels) - within
 
         feature, cut, child, value = tree.nodes[number]
         assert value == pytest.approx(labels.mean())
@@ -75,11 +76,12 @@ def test_each_tree_draws_its_own_bootstrap_sample():
 def test_trees_are_the_same_whether_rows_are_in_one_shard_or_many(
     league_features, settings, monkeypatch
 ):
-    monkeypatch.setattr(forest, "FAN_IN", 20)
+    monkeypatch.setattr(forest.growth, "FAN_IN", 20)
     tested = experiment.cross_validation(league_features)
     shuffled = tested._replace(rows=tested.rows.repartition(5))
 
-    in_one, in_many = forest.train(tested, settings), forest.train(shuffled, settings, shard_rows=60)
+    in_one = forest.train(tested, settings)
+    in_many = forest.train(shuffled, settings, shard_rows=60)
 
     assert max(len(tree.nodes) for trees in in_one.trees for tree in trees) > 15
     assert rows_of(forest.forecast(in_many)) == rows_of(forest.forecast(in_one))
@@ -122,7 +124,8 @@ def test_held_out_accuracy_is_close_to_ridge_and_beats_the_mean(spark, medium_da
 
 def test_a_tree_is_as_accurate_as_the_one_that_ships_with_spark(holdout):
     rows = holdout.rows.where("position = 'WR'").withColumn("features", array_to_vector("features"))
-    model = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=20).fit(rows.where("season < 2024"))
+    training_rows = rows.where("season < 2024")
+    model = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=20, seed=42).fit(training_rows)
     theirs = model.transform(rows.where("season = 2024"))
     ours = forest.forecast(forest.train(holdout, forest.DECISION_TREE)).where("position = 'WR'")
     assert rmse(ours) < 1.03 * rmse(theirs.selectExpr("label AS actual", "prediction AS predicted"))

@@ -40,7 +40,8 @@ def test_quantiles_are_exact(spark, either_size, cell_limit):
     table = small_table(spark, [*rows, ("single", None), ("empty", None)], "key string, x double")
     wanted = {"least": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "greatest": 1.0}
 
-    found = {row.key: row for row in exact_quantiles(table, ["key"], "x", wanted, cell_limit).collect()}
+    quantiles = exact_quantiles(table, ["key"], "x", wanted, cell_limit)
+    found = {row.key: row for row in quantiles.collect()}
 
     assert found.keys() == groups.keys()
     for key, values in groups.items():
@@ -65,7 +66,8 @@ def test_rows_are_numbered_without_gaps_when_one_key_spans_every_task(spark, eit
 
 
 def test_lookup_keeps_rows_without_a_match_or_a_key(spark):
-    facts = small_table(spark, [("a", 1), ("a", 2), (None, 1), ("a", None)], "club string, week int")
+    rows = [("a", 1), ("a", 2), (None, 1), ("a", None)]
+    facts = small_table(spark, rows, "club string, week int")
     games = small_table(spark, [("a", 1, 9)], "team string, week int, total int")
     joined = lookup(facts, games, {"club": "team", "week": "week"})
     assert rows_of(joined) == [(None, 1, None), ("a", None, None), ("a", 1, 9), ("a", 2, None)]

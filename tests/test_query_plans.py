@@ -6,6 +6,7 @@ import pytest
 
 from panelcast.features import form, matchup
 from panelcast.features.table import unfilled_features
+from panelcast.football import PLAYER_WEEK, TARGET
 from panelcast.operators.ranking import latest
 from panelcast.plans import features, inputs, reporting
 from panelcast.sources.scratch import materialize
@@ -35,7 +36,7 @@ def test_features_stay_in_the_jvm_and_never_pass_through_one_task(spark, league,
 def test_scans_read_only_what_a_job_needs(spark, league, capsys):
     plan = plan_of(features.rolling_points(spark, league), capsys, "formatted")
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    needed = {"stat_id", "player_id", "position", "season", "week", "fantasy_points_ppr", "updated_at"}
+    needed = {*PLAYER_WEEK, TARGET, "position", "stat_id", "updated_at"}
     assert set(re.findall(r"(\w+):", columns)) == needed
     assert re.search(r"PushedFilters: .*In\(position", plan)
 
@@ -50,7 +51,9 @@ def test_all_look_backs_share_one_shuffle_and_one_sort(spark, league, capsys):
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Window [")) == (1, 1, 2)
 
 
-@pytest.mark.parametrize("job", [reporting.best_model, reporting.model_leaderboard, reporting.top_features])
+@pytest.mark.parametrize(
+    "job", [reporting.best_model, reporting.model_leaderboard, reporting.top_features]
+)
 def test_run_reports_parse_each_document_once_and_shuffle_once(spark, league, capsys, job):
     plan = plan_of(job(spark, league), capsys)
     assert (plan.count("from_json"), plan.count("Exchange")) == (1, 1)

@@ -50,7 +50,7 @@ def test_grid_metrics_and_predictions_agree(spark, finished):
     ]
     for row in grid:
         for position in ("QB", "RB", "WR"):
-            rows = predictions[(predictions.model == row.model) & (predictions.position == position)]
+            rows = predictions.groupby(["model", "position"]).get_group((row.model, position))
             error = (rows.predicted - rows.actual).abs().mean()
             assert row[position.lower()] == metrics[position][row.model]["mae"]
             assert row[position.lower()] == pytest.approx(error, abs=5.1e-5)

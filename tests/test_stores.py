@@ -14,7 +14,11 @@ from panelcast.sources.tables import read_table, write_table
 from panelcast.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, defined, file_times, rows_of, run_sql
 
-FAILS_MIDWAY = "if(id = 99, int(raise_error('stopped')), int(id % 3))"
+
+def failing_rows(spark):
+    """A table whose last row cannot be computed."""
+    season = "if(id = 99, int(raise_error('stopped')), int(id % 3)) AS season"
+    return spark.range(100).selectExpr(season, "9 AS stamp", "9 AS value")
 
 
 def test_a_stored_feed_is_reused_without_being_read_or_rewritten(spark, league, tmp_path):
@@ -36,7 +40,7 @@ def test_a_restart_rebuilds_only_what_was_not_finished(spark, league, tmp_path):
     loading.schedule_source(spark, league, tmp_path)
     written = file_times(tmp_path / "stores" / "weekly")
     with pytest.raises(Exception, match="stopped"):
-        write_table(spark.range(100).selectExpr(f"{FAILS_MIDWAY} AS x"), f"{tmp_path}/stores/schedules")
+        write_table(failing_rows(spark), f"{tmp_path}/stores/schedules")
     spark.range(5).write.parquet(f"{tmp_path}/stores/injuries/season=2022")
 
     restart = loading.resume_load(spark, league, tmp_path)
@@ -89,12 +93,14 @@ def test_a_commit_happens_once_or_not_at_all(spark, table):
     commit(table, [(1, 1, 1)], version=0)
     commit(table, [(1, 2, 2)], version=0)
     with pytest.raises(Exception, match="stopped"):
-        table.commit(spark.range(100).selectExpr(f"{FAILS_MIDWAY} AS season", "9 AS stamp", "9 AS value"))
+        table.commit(failing_rows(spark))
     spark.range(1).write.mode("append").parquet(f"{table.path}/commits-1-1-level-0/season=1")
     assert rows_of(table.read()) == [(1, 1, 1)]
 
     commit(table, [(2, 3, 3)], version=1)
     assert rows_of(table.read()) == [(1, 1, 1), (2, 3, 3)]
+    with pytest.raises(ValueError, match="checkpoint"):
+        commit(table, [(3, 4, 4)], version=0)
 
 
 def test_merging_the_same_lines_again_changes_nothing(spark, league, tmp_path):
@@ -110,6 +116,7 @@ def test_a_refreshed_form_store_equals_a_full_computation(spark, league, tmp_pat
     assert refresh.feature_refresh(spark, league, tmp_path).isEmpty()
 
     full = f"""SELECT {", ".join([*PLAYER_WEEK, *FORM_FEATURES])}
-        FROM ({definition("rolling_points")}) NATURAL JOIN ({definition("season_to_date_features")})"""
+        FROM ({definition("rolling_points")})
+        NATURAL JOIN ({definition("season_to_date_features")})"""
     stored = FormStore(spark, f"{tmp_path}/stores/form").features.read()
     assert_same_rows(stored.drop("outcome"), run_sql(league, full))

@@ -42,9 +42,10 @@ def stop_at(monkeypatch, run, table_name, committed):
         if is_fatal:
             raise InterruptedError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch:
         patch.setattr(VersionedTable, "commit", commit)
-        run()
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -111,7 +112,7 @@ def test_live_forecasts_follow_the_news(spark, tmp_path, monkeypatch):
 
     def week_of_lines(week, playing="ABCD"):
         return [
-            line(player, 2024, week, 0.0 if (number + week) % 5 == 0 else 9.0 + number, recent_team=team)
+            line(player, 2024, week, 9.0 + number if (number + week) % 5 else 0.0, recent_team=team)
             for number, (player, team) in enumerate(teams.items())
             if team in playing
         ]
@@ -141,8 +142,9 @@ def test_live_forecasts_follow_the_news(spark, tmp_path, monkeypatch):
     first = issued(0, **tables)
     assert len(first) == 12 and set(zip(first.week, first.cause)) == {(13, "refit")}
     complete = write_inputs(tmp_path / "complete", **tables | {"weekly_stats": lines[:-12]})
-    played = write_inputs(tmp_path / "played", **tables | {"weekly_stats": lines + week_of_lines(13)})
-    coming = defined(played, "unfilled_features").to_pandas().query("week == 13").sort_values("player_id")
+    later = tables | {"weekly_stats": lines + week_of_lines(13)}
+    played = defined(write_inputs(tmp_path / "later", **later), "unfilled_features").to_pandas()
+    coming = played.query("week == 13").sort_values("player_id")
     expected = brute_force.ridge(defined(complete, "engineer_features").to_pandas(), coming)
     assert list(first.predicted) == pytest.approx(expected)
 
@@ -155,5 +157,5 @@ def test_live_forecasts_follow_the_news(spark, tmp_path, monkeypatch):
     assert second.predicted["P0"] < first.predicted["P0"] - 5 and set(second.model_batch) == {0}
 
     third = issued(2, weekly_stats=week_of_lines(13, playing="AB"))
-    assert dict(third.week) == {player: 14 if team in "AB" else 13 for player, team in teams.items()}
+    assert dict(third.week) == {name: 14 if team in "AB" else 13 for name, team in teams.items()}
     assert set(third.model_batch) == {2}
