@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.features import table
 from panelcast.football import HOLDOUT_SEASON
 from panelcast.plans import inputs
+from panelcast.plans.training import full_run
 from panelcast.reports import baselines, dashboard, exploration, forecasts, runs
 from panelcast.reports.selection import Selection
 from panelcast.sources import results
@@ -43,14 +44,18 @@ def dashboard_refresh(
 def run_dashboard(
     spark: SparkSession,
     workspace: str,
+    data_dir: str | None = None,
     positions: Sequence[str] = (),
     models: Sequence[str] = (),
     holdout_season: int = HOLDOUT_SEASON,
 ) -> DataFrame:
     """Store the same tables from the files that a run left in its workspace, for a selection.
 
-    The metrics must be there. A tab whose CSV is missing is left out.
+    A workspace without metrics first gets a full run on ``data_dir``, if that is given. A tab
+    whose CSV is missing is left out.
     """
+    if data_dir is not None:
+        full_run(spark, data_dir, workspace, holdout_season=holdout_season, skip_if_done=True)
     space, selection = Workspace(spark, workspace), Selection(positions, models)
     run = results.load_run(space)
     if run is None:

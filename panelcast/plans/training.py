@@ -17,7 +17,7 @@ from panelcast.reports.runs import mae_grid
 from panelcast.sources import results
 from panelcast.sources.feeds import Feeds
 from panelcast.sources.schemas import PREDICTIONS
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import keep_only, materialize, short_lived
 from panelcast.sources.stores import load_stores
 from panelcast.sources.workspace import Workspace
 
@@ -58,8 +58,9 @@ def full_run(
     if force or not skip_if_done or results.load_run(space) is None:
         weekly, listings, injuries = load_stores(space, data_dir, seasons, force).values()
         feeds = Feeds(weekly.rows, team_schedule(listings.rows), injuries.rows)
-        features = table.export_feature_table(feeds, space.features_csv)
-        _train_and_save(space, features, holdout_season)
+        with short_lived(spark):
+            features = table.export_feature_table(feeds, space.features_csv)
+            _train_and_save(space, features, holdout_season)
     return mae_grid(results.load_run(space)).drop("run_id").orderBy("model_order")
 
 
@@ -70,8 +71,9 @@ def train_all_models(
     holdout_season: int = HOLDOUT_SEASON,
 ) -> DataFrame:
     """Cross-validate, refit and test four regressors per position, and write all their results."""
-    features = inputs.build_features(spark, data_dir)
-    return _train_and_save(Workspace(spark, workspace), features, holdout_season)
+    space = Workspace(spark, workspace)
+    with short_lived(spark):
+        return _train_and_save(space, inputs.build_features(spark, data_dir), holdout_season)
 
 
 def prediction_table(
@@ -151,7 +153,8 @@ def knn_forecast(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
     """Forecast each holdout game from the ten most similar past games at its position."""
-    return knn.forecast(_holdout(spark, data_dir, holdout_season)).select(*_HOLDOUT_FORECAST)
+    forecasts = keep_only(spark, lambda: knn.forecast(_holdout(spark, data_dir, holdout_season)))
+    return forecasts.select(*_HOLDOUT_FORECAST)
 
 
 def approx_knn_forecast(
@@ -159,7 +162,7 @@ def approx_knn_forecast(
 ) -> DataFrame:
     """List ten comparable past games for each holdout game, from a cheaper, inexact search."""
     tested = _holdout(spark, data_dir, holdout_season)
-    return knn.comparable_games(tested, reach=knn.APPROXIMATE_REACH)
+    return keep_only(spark, lambda: knn.comparable_games(tested, reach=knn.APPROXIMATE_REACH))
 
 
 def tree_forecast(

@@ -9,7 +9,7 @@ from panelcast.concurrency import run_together
 from panelcast.football import HOLDOUT_SEASON, TARGET
 from panelcast.reports import baselines, exploration, forecasts, runs
 from panelcast.reports.selection import Selection
-from panelcast.sources.scratch import computed, materialize, small_table
+from panelcast.sources.scratch import computed, materialize, short_lived, small_table
 from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Workspace
 
@@ -81,6 +81,7 @@ def publish(space: Workspace, *sections: Callable[[], Tabs]) -> DataFrame:
         steps = [partial(store, name, tab, r) for tab in tabs for name, r in tabs[tab].items()]
         return run_together(spark, *steps)
 
-    written = run_together(spark, *(partial(store_all, section) for section in sections))
+    with short_lived(spark):
+        written = run_together(spark, *(partial(store_all, section) for section in sections))
     manifest = [entry for entries in written for entry in entries]
     return small_table(spark, manifest, "report string, tab string, n_rows bigint")

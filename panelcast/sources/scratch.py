@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -83,6 +83,15 @@ def materialize(rows: DataFrame, packed: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate tables that it needed."""
+    path = new_folder(spark, "table")
+    with short_lived(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def computed(rows: DataFrame) -> DataFrame:
     """Compute a summary now.
 

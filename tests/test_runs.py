@@ -81,7 +81,7 @@ def test_a_finished_run_can_be_skipped_from_the_command_line(spark, finished, tm
 
 def test_a_run_feeds_its_own_dashboard(spark, finished, tmp_path):
     workspace, _ = finished
-    manifest = reporting.run_dashboard(spark, workspace, ["QB", "WR"], ["KNN"])
+    manifest = reporting.run_dashboard(spark, workspace, "/no/such/folder", ["QB", "WR"], ["KNN"])
     sizes = dict(manifest.select("report", "n_rows").collect())
     assert len(sizes) == 19 and sizes["top_features"] == 10
     assert sizes["metrics_table"] == sizes["error_bounds"] == sizes["position_summary"] == 2
