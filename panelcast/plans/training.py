@@ -16,7 +16,7 @@ from panelcast.plans import inputs
 from panelcast.reports.runs import mae_grid
 from panelcast.sources import results
 from panelcast.sources.feeds import Feeds
-from panelcast.sources.schemas import PREDICTIONS
+from panelcast.sources.schemas import FEATURE_TABLE, PREDICTIONS
 from panelcast.sources.scratch import keep_only, materialize, short_lived
 from panelcast.sources.stores import load_stores
 from panelcast.sources.workspace import Workspace
@@ -76,6 +76,18 @@ def train_all_models(
         return _train_and_save(space, inputs.build_features(spark, data_dir), holdout_season)
 
 
+def train_on_stored_features(
+    spark: SparkSession, workspace: str, holdout_season: int = HOLDOUT_SEASON
+) -> DataFrame:
+    """Run the training stage on the features CSV that an earlier job left in the workspace."""
+    space = Workspace(spark, workspace)
+    features = results.load_features(space)
+    if features is None:
+        raise FileNotFoundError(f"{space.features_csv} is missing; build the features first.")
+    with short_lived(spark):
+        return _train_and_save(space, materialize(features.select(*FEATURE_TABLE)), holdout_season)
+
+
 def prediction_table(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """The three raw feeds, cut down to the rows that the rest of the library works on."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -9,11 +10,17 @@ from panelcast.football import PLAYER_WEEK, POSITIONS, SEASONS, TARGET
 from panelcast.functions.scoring import ppr_points
 from panelcast.operators.columns import with_choices, without_non_finite
 from panelcast.operators.ranking import latest
+from panelcast.sources import files, schemas
+from panelcast.sources.scratch import small_table
+
+log = logging.getLogger(__name__)
 
 # The columns that tell which of two versions of a stat line, or of a game listing, is the newer.
 NEWEST_LINE = ("updated_at", "stat_id")
 NEWEST_LISTING = ("updated_at", "listing_id")
 
+_OPTIONAL_INPUTS = {"schedules": schemas.SCHEDULES, "injuries": schemas.INJURIES}
+
 
 class NoWeeklyData(RuntimeError):
     """There are no stat lines to build on."""
@@ -32,8 +39,15 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``NAME.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(input_path(data_dir, name))
+    """The input table ``NAME.parquet``, which may be one file or a folder of files.
+
+    A schedule or injury feed that is not there counts as empty.
+    """
+    path = input_path(data_dir, name)
+    if name in _OPTIONAL_INPUTS and not files.exists(spark, path):
+        log.warning("%s does not exist; going on without it.", path)
+        return small_table(spark, [], schemas.ddl(_OPTIONAL_INPUTS[name]))
+    return spark.read.parquet(path)
 
 
 def in_seasons(rows: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:

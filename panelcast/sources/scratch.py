@@ -18,7 +18,7 @@ from panelcast.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The largest summary that is held in memory and broadcast.
-PIN_ROWS = 200_000
+PIN_ROWS = 50_000
 PIN_BYTES = 16 * 1024 * 1024
 
 # Parquet's defaults buffer hundreds of rows at a time, which is too much for rows of a megabyte.

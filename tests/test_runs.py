@@ -102,6 +102,13 @@ def test_a_second_run_reuses_the_feeds_and_replaces_the_results(spark, finished,
     assert results.load_predictions(Workspace(spark, workspace)).isEmpty()
 
 
+def test_training_from_the_features_file_gives_the_same_results(spark, finished, tmp_path):
+    shutil.copytree(finished[0] / "features.csv", tmp_path / "features.csv")
+    training.train_on_stored_features(spark, tmp_path)
+    for name in ("metrics", "feature_importance"):
+        assert document(tmp_path, name) == document(finished[0], name)
+
+
 def test_a_run_fails_without_weekly_data(spark, no_rows):
     with pytest.raises(NoWeeklyData):
         training.full_run(spark, no_rows)

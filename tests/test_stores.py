@@ -3,16 +3,19 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from panelcast.concurrency import run_together
 from panelcast.features.store import FORM_FEATURES, FormStore
 from panelcast.football import PLAYER_WEEK
 from panelcast.plans import loading, refresh
 from panelcast.plans.definitions import definition
+from panelcast.sources import files
 from panelcast.sources.feeds import NoWeeklyData
-from panelcast.sources.scratch import materialize, shared_folder, small_table
+from panelcast.sources.scratch import keep_only, materialize, shared_folder, small_table
 from panelcast.sources.tables import read_table, write_table
 from panelcast.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, defined, file_times, rows_of, run_sql
+from tests.support import assert_same_rows, defined, deliver, file_times, line, rows_of, run_sql
 
 
 def failing_rows(spark):
@@ -52,6 +55,25 @@ def test_a_restart_rebuilds_only_what_was_not_finished(spark, league, tmp_path):
         assert_same_rows(read_table(spark, f"{tmp_path}/stores/{store}"), defined(league, name))
 
 
+def test_only_the_weekly_feed_has_to_exist(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        loading.load_all_sources(spark, str(tmp_path / "data"), tmp_path)
+    assert not (tmp_path / "stores").exists()
+    data_dir = deliver(tmp_path / "data", weekly_stats=[line("P", 2024, 3)])
+    assert rows_of(loading.load_all_sources(spark, data_dir)) == [("weekly", 2024, 1, 3, 3)]
+
+
+def test_short_lived_tables_are_removed_and_nothing_else(spark):
+    def build():
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3)))
+        paths.extend(passing.inputFiles())
+        return passing
+
+    paths, lasting = [], materialize(spark.range(2))
+    assert keep_only(spark, build).count() == 3 and lasting.count() == 2
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
