@@ -1,12 +1,14 @@
 """The feature table: every player-week with its 24 model inputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.features import matchup
 from panelcast.features.form import with_form, with_points_form
 from panelcast.features.injuries import with_injury_status
-from panelcast.football import FEATURES, HOLDOUT_SEASON, LOOKBACKS, PLAYER_WEEK, TARGET
+from panelcast.football import FEATURES, HOLDOUT_SEASON, LOOKBACKS, TARGET
 from panelcast.operators.columns import with_absent_as_null
 from panelcast.operators.impute import column_medians, fill_nulls
 from panelcast.sources.csv_files import write_csv
@@ -87,12 +89,21 @@ def holdout_safe_table(feeds: Feeds, holdout_season: int = HOLDOUT_SEASON) -> Da
     return fill_nulls(stored.where(f"{TARGET} IS NOT NULL"), medians)
 
 
-def filled_points(weekly: DataFrame) -> DataFrame:
-    """Season, position and points of the feature table, without building the rest of it."""
-    return median_filled(weekly.select("season", "position", TARGET))
+def score_counts(rows: DataFrame) -> DataFrame:
+    """The number of ``games`` with each score, per season and position.
+
+    Points come in hundredths, so this stays small however many games there are.
+    """
+    return rows.groupBy("season", "position", TARGET).agg(F.expr("count(*) AS games"))
+
+
+def filled_score_counts(weekly: DataFrame) -> DataFrame:
+    """The :func:`score_counts` of the feature table, without building it."""
+    scores = materialize(score_counts(weekly))
+    filled = fill_nulls(scores, column_medians(scores, [TARGET], times="games"))
+    return filled.where(f"{TARGET} IS NOT NULL")
 
 
-def filled_lookbacks(weekly: DataFrame) -> DataFrame:
-    """Points and their four look-backs as in the feature table, without building the rest of it."""
-    form = with_points_form(weekly.select(*PLAYER_WEEK, "position", TARGET))
-    return median_filled(form.select(*PLAYER_WEEK, "position", TARGET, *LOOKBACKS.values()))
+def filled_lookbacks(weekly: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The feature table's four points look-backs and its columns ``keep``, without the rest."""
+    return median_filled(with_points_form(weekly).select(*keep, TARGET, *LOOKBACKS.values()))

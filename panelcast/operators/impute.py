@@ -8,13 +8,16 @@ from panelcast.functions.numeric import exactly, quoted
 from panelcast.operators.quantiles import exact_quantiles
 
 
-def column_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
-    """The exact median of each named column that has any value. One row per column is fetched."""
+def column_medians(rows: DataFrame, names: Sequence[str], times: str = "1") -> dict[str, float]:
+    """The exact median of each named column that has any value. One row per column is fetched.
+
+    ``times`` may name a column that tells how often each row counts.
+    """
     if not names:
         return {}
     cells = ", ".join(f"double({quoted(name)})" for name in names)
-    values = rows.selectExpr(f"posexplode(array({cells})) AS (place, value)")
-    medians = exact_quantiles(values, ["place"], "value", {"median": 0.5})
+    values = rows.selectExpr(f"posexplode(array({cells})) AS (place, value)", f"{times} AS times")
+    medians = exact_quantiles(values, ["place"], "value", {"median": 0.5}, times="times")
     return {names[row.place]: row.median for row in medians.collect()}
 
 

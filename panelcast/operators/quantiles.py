@@ -29,20 +29,23 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     cell_limit: int = CELL_LIMIT,
+    times: str = "1",
 ) -> DataFrame:
     """A row per non-null key with ``n``, its number of values, and a column per named probability.
 
     A quantile is interpolated linearly at place ``p * (n - 1)`` of the sorted values, which must
-    be finite. ``rows`` is read twice, so pass a stored table if it is costly to compute.
+    be finite. ``times`` may name a column that tells how often each row counts. ``rows`` is read
+    twice, so pass a stored table if it is costly to compute.
     """
     keys = list(keys)
-    values = rows.selectExpr(*keys, f"{value} AS _value", "1L AS _rows").where("_value IS NOT NULL")
+    values = rows.selectExpr(*keys, f"{value} AS _value", f"bigint({times}) AS _rows")
+    values = values.where("_value IS NOT NULL")
     cells = computed(_first_cells(values, keys, probabilities))
     crowded = f"_low < _high AND _size > {cell_limit}"
     if not cells.where(crowded).isEmpty():
         # Several more passes are due, so keep what they need: the distinct values of these cells.
         inside = _inside(values, keys, computed(cells.select(*keys, "_low", "_high").distinct()))
-        values = materialize(inside.groupBy(*keys, "_value").agg(F.expr("count(*) AS _rows")))
+        values = materialize(inside.groupBy(*keys, "_value").agg(F.expr("sum(_rows) AS _rows")))
         while not cells.where(crowded).isEmpty():
             cells = computed(_narrower_cells(values, keys, cells, cell_limit))
     cells = _narrower_cells(values, keys, cells, cell_limit)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.features import table
-from panelcast.football import HOLDOUT_SEASON
+from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK
 from panelcast.plans import inputs
 from panelcast.plans.training import full_run
 from panelcast.reports import baselines, dashboard, exploration, forecasts, runs
@@ -16,8 +16,8 @@ from panelcast.sources.scratch import materialize
 from panelcast.sources.workspace import Workspace
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table.filled_points(inputs.read_player_weeks(spark, data_dir))
+def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table.filled_score_counts(inputs.read_player_weeks(spark, data_dir))
 
 
 def dashboard_refresh(
@@ -78,22 +78,22 @@ def dataset_overview(
 
 def position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize weekly points per position."""
-    return exploration.position_summary(_points(spark, data_dir))
+    return exploration.position_summary(_scores(spark, data_dir))
 
 
 def season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each position's mean points move from season to season."""
-    return exploration.season_trend(_points(spark, data_dir))
+    return exploration.season_trend(_scores(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each position's weekly points on 55 shared bins."""
-    return exploration.score_histogram(_points(spark, data_dir))
+    return exploration.score_histogram(_scores(spark, data_dir))
 
 
 def score_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact box plot of each position's weekly points."""
-    return exploration.score_box_stats(_points(spark, data_dir))
+    return exploration.score_box_stats(_scores(spark, data_dir))
 
 
 def approx_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def naive_window_mae(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
     """Measure how well each look-back mean alone forecasts the holdout season."""
-    lookbacks = table.filled_lookbacks(inputs.read_player_weeks(spark, data_dir))
+    weekly = inputs.read_player_weeks(spark, data_dir)
+    lookbacks = table.filled_lookbacks(weekly, ["season", "position"])
     return baselines.lookback_errors(lookbacks, holdout_season)
 
 
@@ -135,7 +136,7 @@ def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_lift_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much the past forecasts beat each look-back on the same games."""
-    lookbacks = table.filled_lookbacks(inputs.read_player_weeks(spark, data_dir))
+    lookbacks = table.filled_lookbacks(inputs.read_player_weeks(spark, data_dir), PLAYER_WEEK)
     return baselines.model_lift(inputs.read_forecasts(spark, data_dir), lookbacks)
 
 

@@ -37,7 +37,7 @@ def _train_and_save(space: Workspace, features: DataFrame, holdout_season: int)
         partial(results.save_importances, space, outcome.importances),
     )
     results.save_metrics(space, outcome.metrics)
-    return outcome.metrics
+    return outcome.metrics.orderBy("position", "model")
 
 
 def full_run(
@@ -112,8 +112,8 @@ def segment_eligibility(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
     """Decide which positions have enough training rows to be modeled."""
-    points = table.filled_points(inputs.read_player_weeks(spark, data_dir))
-    return folds.eligibility(points, holdout_season)
+    scores = table.filled_score_counts(inputs.read_player_weeks(spark, data_dir))
+    return folds.eligibility(scores, holdout_season)
 
 
 def chronological_index(

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from panelcast.concurrency import run_together
+from panelcast.features.table import score_counts
 from panelcast.football import HOLDOUT_SEASON, TARGET
 from panelcast.reports import baselines, exploration, forecasts, runs
 from panelcast.reports.selection import Selection
@@ -50,14 +51,15 @@ def forecast_tabs(predictions: DataFrame) -> Tabs:
 def feature_tabs(all_rows: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> Tabs:
     """The tabs that rest on the feature table."""
     features = all_rows.where(f"{TARGET} IS NOT NULL")
+    scores = materialize(score_counts(features))
     lookback_errors = computed(baselines.lookback_errors(features, holdout_season))
     return {
         "EDA": {
             "dataset_overview": partial(exploration.overview, all_rows, holdout_season),
-            "position_summary": partial(exploration.position_summary, features),
-            "score_histogram": partial(exploration.score_histogram, features),
-            "score_box_stats": partial(exploration.score_box_stats, features),
-            "season_trend": partial(exploration.season_trend, features),
+            "position_summary": partial(exploration.position_summary, scores),
+            "score_histogram": partial(exploration.score_histogram, scores),
+            "score_box_stats": partial(exploration.score_box_stats, scores),
+            "season_trend": partial(exploration.season_trend, scores),
             "feature_correlation": partial(exploration.feature_correlation, features),
         },
         "Rolling Window": {

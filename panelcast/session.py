@@ -4,9 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One run compiles far more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the cluster or the caller sets them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,10 +24,6 @@ DEFAULT_SETTINGS = {
     # Stat lines compress to a few bytes each, so even a small file or block is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # One run compiles far more than the 100 generated classes that Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs several JVM calls per expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -29,4 +34,8 @@ def build_session(
     builder = SparkSession.builder.appName("panelcast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

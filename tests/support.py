@@ -134,7 +134,9 @@ def deliver(folder: Path, **tables: Iterable[Mapping]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), table / f"{next(_ids)}.parquet")
+        # A running stream must never see half a file, and it ignores hidden ones.
+        pq.write_table(arrow_table(name, rows), table / "_arriving")
+        (table / "_arriving").rename(table / f"{next(_ids)}.parquet")
     return str(folder)
 
 

@@ -9,6 +9,7 @@ from panelcast.features.table import unfilled_features
 from panelcast.football import PLAYER_WEEK, TARGET
 from panelcast.operators.ranking import latest
 from panelcast.plans import features, inputs, reporting
+from panelcast.session import DEFAULT_SETTINGS, build_session
 from panelcast.sources.scratch import materialize
 
 
@@ -74,3 +75,13 @@ def test_a_team_with_a_third_of_all_rows_is_split_over_tasks(without_broadcasts,
     assert len(rated.collect()) == 60_000
     plan = plan_of(rated, capsys)
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("Join") == 3
+
+
+def test_session_defaults_yield_to_explicit_settings(spark):
+    name = "spark.sql.files.openCostInBytes"
+    assert spark.conf.get(name) == DEFAULT_SETTINGS[name]
+    spark.conf.set(name, "1m")
+    try:
+        assert build_session().conf.get(name) == "1m"
+    finally:
+        spark.conf.set(name, DEFAULT_SETTINGS[name])

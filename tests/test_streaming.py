@@ -1,5 +1,8 @@
 """Streams give the batch result for any arrival order and batching, and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -71,6 +74,23 @@ def test_shuffled_batches_with_stops_give_the_defined_result(
     assert_same_rows(run(), defined(str(data), name))
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    data_dir = deliver(tmp_path / "data", injuries=[report("P", 2024, 1, "Limited")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_worst_status, spark, data_dir, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path / "data", injuries=[report("P", 2024, 1, "Out")])
+            while query.isActive and sum(step.numInputRows for step in query.recentProgress) < 2:
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [("P", 2024, 1, 0, 2)]
+
+
 def test_a_correction_takes_back_what_the_earlier_version_added(spark, tmp_path):
     first = line("P", 2024, 1, 10.0, opponent_team="A")
     corrected = line("P", 2024, 1, 7.0, opponent_team="B", position="RB")
