@@ -20,11 +20,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def season_range(text: str) -> range:
+    """Seasons given as '2019' or '2010-2025'."""
     first, _, last = text.partition("-")
     return range(int(first), int(last or first) + 1)
 
 
 def moment(text: str) -> datetime:
+    """A date or time in ISO format, taken as UTC unless it has an offset."""
     parsed = datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
@@ -47,6 +49,7 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="panelcast", description="Run one forecasting job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():

@@ -9,6 +9,7 @@ from panelcast.features import matchup
 from panelcast.features.form import with_form, with_points_form
 from panelcast.features.injuries import with_injury_status
 from panelcast.football import FEATURES, HOLDOUT_SEASON, LOOKBACKS, TARGET
+from panelcast.functions.numeric import quoted
 from panelcast.operators.columns import with_absent_as_null
 from panelcast.operators.impute import column_medians, fill_nulls
 from panelcast.sources.csv_files import write_csv
@@ -47,7 +48,7 @@ def unfilled_features(
         )
     )
     stats = [name for name in weekly.columns if name not in FEATURE_TABLE] if keep_stats else []
-    return features.selectExpr(*FEATURE_TABLE, *(f"`{name}`" for name in stats))
+    return features.selectExpr(*FEATURE_TABLE, *map(quoted, stats))
 
 
 def store_with_medians(

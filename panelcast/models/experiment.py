@@ -179,6 +179,7 @@ def cross_validation(
 
 
 def split_name() -> Column:
+    """The column ``split``: 'train' or 'holdout'."""
     return F.expr(f"if(era = {HOLDOUT_ERA}, 'holdout', 'train') AS split")
 
 

@@ -16,9 +16,6 @@ from panelcast.sources.scratch import computed, for_join, materialize
 # narrower cells. Either way it bounds the rows that meet in a window.
 CELL_LIMIT = 1_000_000
 
-# For the one-pass alternative, ``percentile_approx``: a rank is off by at most 1 in this many rows.
-SKETCH_ACCURACY = 4_000
-
 # Never decreases with the value, and covers all doubles with fewer than 100,000 cells.
 _COARSE_CELL = "floor(signum(_value) * log1p(abs(_value)) * 64)"
 

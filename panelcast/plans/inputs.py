@@ -36,11 +36,13 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    """The three cleaned feeds as lazy plans."""
     readers = (read_player_weeks, read_team_schedule, read_injuries)
     return Feeds(*run_together(spark, *(partial(read, spark, data_dir) for read in readers)))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, materialized."""
     return feature_table(read_feeds(spark, data_dir))
 
 

@@ -7,7 +7,8 @@ from panelcast.football import TARGET
 from panelcast.operators.accuracy import forecast_errors, to_decimals, with_relative_mae
 from panelcast.operators.columns import without_non_finite
 from panelcast.operators.histogram import histogram
-from panelcast.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
+from panelcast.operators.quantiles import exact_quantiles
+from panelcast.operators.sketches import sketch_groups, sketched_quantile
 
 GROUP = ("season", "position", "model")
 ERROR_QUANTILE = 0.95
@@ -53,8 +54,8 @@ def error_bounds(forecasts: DataFrame) -> DataFrame:
 
 def sketched_error_bounds(forecasts: DataFrame) -> DataFrame:
     """As :func:`error_bounds`, in a single pass, with the percentile from a fixed-size sketch."""
-    quantile = F.percentile_approx("abs_error", ERROR_QUANTILE, SKETCH_ACCURACY).alias("error_p95")
-    groups = scored(forecasts).groupBy(*GROUP)
+    quantile = sketched_quantile("abs_error", ERROR_QUANTILE).alias("error_p95")
+    groups = sketch_groups(scored(forecasts), *GROUP)
     return groups.agg(F.expr("count(*) AS n"), quantile, F.expr(_AXIS_MAX))
 
 

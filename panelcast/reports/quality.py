@@ -13,9 +13,9 @@ from panelcast.football import PLAYER_WEEK, POSITIONS, STATUS_CODES, TARGET
 from panelcast.functions.numeric import exactly
 from panelcast.functions.scoring import ppr_points
 from panelcast.operators.impute import column_medians
-from panelcast.operators.quantiles import SKETCH_ACCURACY
+from panelcast.operators.sketches import sketch_groups, sketched_distinct, sketched_quantile
 from panelcast.sources.feeds import Feeds
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, small_table
 
 
 class FeedRules(NamedTuple):
@@ -36,9 +36,6 @@ FEED_RULES = {
 # Feeds publish points in hundredths.
 POINTS_TOLERANCE = 0.005
 
-# 2^14 registers per distinct-count sketch, for a standard error below 1%.
-_SKETCH_BITS = 14
-
 
 def feed_faults(feed: DataFrame, rules: FeedRules) -> DataFrame:
     """Per season: repeated rows, and among the distinct rows each kind of fault.
@@ -78,16 +75,11 @@ def season_extent(rows: DataFrame) -> DataFrame:
 
 def sketched_season_sizes(lines: DataFrame) -> DataFrame:
     """Delivered lines per season, and sketched counts of their players, player-weeks and teams."""
-
-    def distinct(value: str, name: str) -> str:
-        sketch = f"hll_sketch_agg({value}, {_SKETCH_BITS})"
-        return f"coalesce(hll_sketch_estimate({sketch}), 0) AS {name}"
-
-    return lines.groupBy("season").agg(
+    return sketch_groups(lines, "season").agg(
         F.expr("count(*) AS n_rows"),
-        F.expr(distinct("xxhash64(player_id)", "n_players")),
-        F.expr(distinct("xxhash64(player_id, week)", "n_player_weeks")),
-        F.expr(distinct("nvl2(recent_team, xxhash64(recent_team), null)", "n_teams")),
+        sketched_distinct("player_id").alias("n_players"),
+        sketched_distinct("player_id", "week").alias("n_player_weeks"),
+        sketched_distinct("recent_team").alias("n_teams"),
     )
 
 
@@ -121,24 +113,28 @@ def join_coverage(feeds: Feeds) -> DataFrame:
     return joined.groupBy("season", "position").agg(*counts)
 
 
-def _fill_report(unfilled: DataFrame, median: dict[str, str]) -> DataFrame:
-    entries = ", ".join(
-        f"""struct('{name}' AS feature, count({name}) AS n_values,
-                   count(*) - count({name}) AS n_missing, {median[name]} AS fill_value)"""
-        for name in FILLED_COLUMNS
-    )
-    return unfilled.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
-
-
 def fill_report(unfilled: DataFrame) -> DataFrame:
     """For each feature and the points: values present, values missing, and the exact median."""
     stored = materialize(unfilled.select(*FILLED_COLUMNS))
-    medians = column_medians(stored, FILLED_COLUMNS)
-    literals = {name: exactly(value) for name, value in medians.items()}
-    return _fill_report(stored, dict.fromkeys(FILLED_COLUMNS, "double(null)") | literals)
+    medians = {name: exactly(x) for name, x in column_medians(stored, FILLED_COLUMNS).items()}
+    entries = ", ".join(
+        f"""struct('{name}' AS feature,
+                   count({name}) AS n_values,
+                   count(*) - count({name}) AS n_missing,
+                   {medians.get(name, "double(null)")} AS fill_value)"""
+        for name in FILLED_COLUMNS
+    )
+    return stored.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
 
 
 def sketched_fill_report(unfilled: DataFrame) -> DataFrame:
     """As :func:`fill_report`, in a single pass, with the medians from fixed-size sketches."""
-    sketches = {n: f"percentile_approx({n}, 0.5, {SKETCH_ACCURACY})" for n in FILLED_COLUMNS}
-    return _fill_report(unfilled, sketches)
+    values = unfilled.select(F.posexplode(F.array(*FILLED_COLUMNS)).alias("place", "value"))
+    summaries = sketch_groups(values, "place").agg(
+        F.expr("count(value) AS n_values"),
+        F.expr("count(*) - count(value) AS n_missing"),
+        sketched_quantile("value", 0.5).alias("fill_value"),
+    )
+    spark = unfilled.sparkSession
+    names = small_table(spark, enumerate(FILLED_COLUMNS), "place int, feature string")
+    return names.join(summaries, "place", "left").drop("place").fillna(0, ["n_values", "n_missing"])

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from panelcast.football import FEATURES, TARGET
+from panelcast.functions.numeric import quoted
 
 BOX_SCORE = (
     "completions",
@@ -93,4 +94,4 @@ FEATURE_TABLE = {**PLAYER_GAME, TARGET: "double", **dict.fromkeys(FEATURES, "dou
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as the schema string that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
