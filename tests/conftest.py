@@ -1,5 +1,8 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from panelcast.cli import JOBS
 from panelcast.plans.inputs import build_features
 from panelcast.session import build_session
 from tests.league import untidy_league
@@ -24,6 +27,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def start_jobs(spark):
+    """Starts jobs on a data folder, a few at a time, and gives their future results by name."""
+    pool = ThreadPoolExecutor(6)
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    yield lambda data_dir, *names: {name: pool.submit(run, name, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def league_tables():
     return untidy_league()
@@ -54,3 +69,8 @@ def medium_data():
 @pytest.fixture(scope="session")
 def league_features(spark, league):
     return build_features(spark, league)
+
+
+@pytest.fixture(scope="session")
+def medium_features(spark, medium_data):
+    return build_features(spark, medium_data)

@@ -10,7 +10,6 @@ from panelcast.football import POSITION_FEATURES, TARGET
 from panelcast.models import experiment, forest, ridge
 from panelcast.models.forest.splitting import BINS, Bag, Block, Settings, Tree
 from panelcast.plans import training
-from panelcast.plans.inputs import build_features
 from tests.support import assert_same_rows, rows_of
 
 FEW_TREES = Settings(trees=5, max_depth=4, min_leaf=5, bootstrap=True)
@@ -110,8 +109,8 @@ def test_a_planted_step_is_recovered_and_gets_all_the_importance(league_features
 
 
 @pytest.fixture(scope="module")
-def holdout(spark, medium_data):
-    return experiment.holdout(build_features(spark, medium_data))
+def holdout(medium_features):
+    return experiment.holdout(medium_features)
 
 
 def test_held_out_accuracy_is_close_to_ridge_and_beats_the_mean(spark, medium_data, holdout):
