@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same in every process."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
     return file_system.exists(target)

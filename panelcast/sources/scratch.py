@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from panelcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The largest summary that is held in memory and broadcast.
 PIN_ROWS = 50_000
@@ -31,6 +33,8 @@ _PACKED_ROWS = {
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_writes: Counter[SparkSession] = Counter()
+_writes_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -71,25 +75,50 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside this block free their shuffle files as soon as they end.
+
+    Otherwise the files stay on the executors' disks until a garbage collection happens to notice
+    them. A session that has its own value for the setting keeps it.
+    """
+    with _writes_lock:
+        ours = _writes[spark] > 0 or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _writes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if ours:
+                _writes[spark] -= 1
+                if not _writes[spark]:
+                    del _writes[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+def _store(rows: DataFrame, path: str, packed: bool = False) -> DataFrame:
+    spark = rows.sparkSession
+    with releasing_shuffles(spark):
+        rows.write.options(**(_PACKED_ROWS if packed else {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, packed: bool = False) -> DataFrame:
     """Compute a table once and read it back, which cuts its lineage.
 
     Parquet lets each later pass read only the columns that it needs. ``packed`` tells that a row
     holds a large binary value.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.options(**(_PACKED_ROWS if packed else {})).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, "table"), packed)
 
 
 def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the intermediate tables that it needed."""
     path = new_folder(spark, "table")
     with short_lived(spark):
-        rows = build()
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        return _store(build(), path)
 
 
 def computed(rows: DataFrame) -> DataFrame:
