@@ -13,11 +13,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from panelcast.operators.batches import split_by, to_matrix
 
+# The summaries of a group are merged in this many tasks first, and only then in one.
+MERGE_LANES = 512
+
 _VECTOR_FIELDS = ("mean", "low", "high", "scatter")
 
 
@@ -94,4 +98,6 @@ def vector_moments(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFra
         )
 
     partial = rows.select(*keys, vector).mapInArrow(summarize, schema)
-    return partial.repartition(*keys).mapInArrow(merge, schema)
+    laned = partial.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+    by_lane = laned.repartition(*keys, "lane").mapInArrow(merge, schema)
+    return by_lane.repartition(*keys).mapInArrow(merge, schema)

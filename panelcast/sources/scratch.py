@@ -122,15 +122,12 @@ def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 
 
 def computed(rows: DataFrame) -> DataFrame:
-    """Compute a summary now.
-
-    It is held in memory if it proves to be within ``PIN_ROWS`` and ``PIN_BYTES``, and is
-    materialized otherwise.
-    """
-    head = rows.limit(PIN_ROWS + 1).toArrow()
+    """Materialize a summary, and hold it in memory if within ``PIN_ROWS`` and ``PIN_BYTES``."""
+    stored = materialize(rows)
+    head = stored.coalesce(1).limit(PIN_ROWS + 1).toArrow()
     if head.num_rows > PIN_ROWS or head.nbytes > PIN_BYTES:
-        return materialize(rows)
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+        return stored
+    return rows.sparkSession.createDataFrame(head, stored.schema)
 
 
 def for_join(summary: DataFrame) -> DataFrame:
