@@ -1,20 +1,23 @@
 """Regression trees and random forests for all the fits of an experiment at once.
 
-Training rows are binned to one byte per feature and packed into blocks. Trees grow a level at a
-time: each task tallies its shard of rows into histograms, and a shuffle by tree adds these up and
-picks the splits (Panda et al., "PLANET", VLDB 2009). A fit that is a single shard has nothing to
-add up, so its trees are spread over tasks and grown without that shuffle.
+Training rows are binned to one byte per feature and dealt by a hash to shards of bounded size. All
+trees grow together, a level per job: each task tallies its shard into histograms, and a shuffle by
+tree adds these up and picks the splits (Panda et al., "PLANET", VLDB 2009). A last job of the same
+kind adds up the labels in every leaf.
 
-Labels are snapped to a binary grid fine enough to be harmless and coarse enough to make every sum
-exact. The trees therefore do not depend on row order, partitioning or retried tasks.
+Labels are never rounded, and no node's sums are derived from another's. One wild label therefore
+bears only on the nodes that hold it.
 """
 
-from panelcast.models.forest.binning import bin_edges
+from panelcast.models.forest.binning import Shards, shard_rows
 from panelcast.models.forest.ensemble import (
     DECISION_TREE,
     RANDOM_FOREST,
+    Forests,
     forecast,
+    from_table,
     importances,
+    to_table,
     train,
 )
 from panelcast.models.forest.splitting import Settings
@@ -22,9 +25,13 @@ from panelcast.models.forest.splitting import Settings
 __all__ = [
     "DECISION_TREE",
     "RANDOM_FOREST",
+    "Forests",
     "Settings",
-    "bin_edges",
+    "Shards",
     "forecast",
+    "from_table",
     "importances",
+    "shard_rows",
+    "to_table",
     "train",
 ]

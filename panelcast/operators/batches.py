@@ -43,6 +43,11 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Like :func:`each_row`, for rows so large that only one at a time should be copied."""
+    return each_row(batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+
+
 def one_row(schema: pa.Schema, **values) -> pa.RecordBatch:
     """A batch of one row, null in the columns that are not named."""
     return pa.RecordBatch.from_pylist([values], schema)

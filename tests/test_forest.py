@@ -6,9 +6,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from panelcast.football import POSITION_FEATURES, TARGET
+from panelcast.football import PLAYER_WEEK, POSITION_FEATURES, TARGET
 from panelcast.models import experiment, forest, ridge
-from panelcast.models.forest.splitting import BINS, Bag, Block, Settings, Tree
+from panelcast.models.forest import splitting
+from panelcast.models.forest.binning import binned
+from panelcast.models.forest.splitting import BINS, NO_CUT, Block, Settings
 from panelcast.plans import training
 from tests.support import assert_same_rows, rows_of
 
@@ -28,11 +30,14 @@ def random_block(size):
 
 @pytest.mark.parametrize("settings", [forest.DECISION_TREE, forest.RANDOM_FOREST, FEW_TREES])
 def test_every_node_has_the_best_split_that_an_exhaustive_search_finds(settings):
-    bag = Bag(random_block(1500), settings, 0)
-    tree, parents = Tree.seedling(3), np.empty(0)
-    while tree.growing:
-        parents = tree.split(tree.histogram([bag]), parents, settings)
-    removed = np.zeros(3)
+    sample = [random_block(1500).sample(settings, 0)]
+    levels, credited, removed = [], np.zeros(3), np.zeros(3)
+    while len(levels) < settings.max_depth and len(splitting.open_nodes(levels)):
+        cells = splitting.histogram(levels, sample, 3)
+        splits, gains = splitting.best_splits(levels, cells, settings.min_leaf)
+        levels.append(splits)
+        credited += gains
+    leaves = splitting.leaf_tallies(levels, sample, 3)
 
     def check(number, bins, labels, depth):
         def gain(right):
@@ -41,28 +46,30 @@ def test_every_node_has_the_best_split_that_an_exhaustive_search_finds(settings)
             within = sum(labels[side].var() * side.sum() for side in (right, ~right))
             return labels.var() * len(labels) - within
 
-        feature, cut, child, value = tree.nodes[number]
-        assert value == pytest.approx(labels.mean())
         best = max(gain(column > edge) for column in bins.T for edge in range(BINS))
-        if child == number:
+        if depth == len(levels) or levels[depth][number]["cut"] == NO_CUT:
             assert depth == settings.max_depth or best < 1e-6
+            leaf = leaves[number << (len(levels) - depth)]
+            assert (leaf.real, leaf.imag) == (len(labels), labels.sum())
             return
+        feature, cut, *_ = levels[depth][number]
         right = bins[:, feature] > cut
-        assert depth < settings.max_depth and gain(right) == pytest.approx(best)
+        assert gain(right) == pytest.approx(best)
         removed[feature] += best
-        check(child, bins[~right], labels[~right], depth + 1)
-        check(child + 1, bins[right], labels[right], depth + 1)
+        check(2 * number, bins[~right], labels[~right], depth + 1)
+        check(2 * number + 1, bins[right], labels[right], depth + 1)
 
-    times = bag.tallies.real.astype(int)
-    check(0, bag.bins.repeat(times, axis=0), (bag.tallies.imag / times).repeat(times), 0)
-    np.testing.assert_allclose(tree.gain, removed)
+    ((bins, tallies),) = sample
+    times = tallies.real.astype(int)
+    check(0, bins.repeat(times, axis=0), (tallies.imag / times).repeat(times), 0)
+    np.testing.assert_allclose(credited, removed)
 
 
 def test_each_tree_draws_its_own_bootstrap_sample():
     block = random_block(20_000)._replace(labels=np.arange(20_000.0))
 
     def times_drawn(number):
-        tallies = Bag(block, forest.RANDOM_FOREST, number).tallies
+        _, tallies = block.sample(forest.RANDOM_FOREST, number)
         return np.bincount((tallies.imag / tallies.real).astype(int), tallies.real, 20_000)
 
     draws = np.array([times_drawn(number) for number in range(20)])
@@ -75,16 +82,35 @@ def test_each_tree_draws_its_own_bootstrap_sample():
 def test_trees_are_the_same_whether_rows_are_in_one_shard_or_many(
     league_features, settings, monkeypatch
 ):
-    monkeypatch.setattr(forest.growth, "FAN_IN", 20)
+    monkeypatch.setattr(forest.growth, "FAN_IN", 4)
     tested = experiment.cross_validation(league_features)
     shuffled = tested._replace(rows=tested.rows.repartition(5))
+    shards = forest.shard_rows(shuffled, size=30)
 
     in_one = forest.train(tested, settings)
-    in_many = forest.train(shuffled, settings, shard_rows=60)
+    in_many = forest.train(shuffled, settings, shards)
 
-    assert max(len(tree.nodes) for trees in in_one.trees for tree in trees) > 15
-    assert rows_of(forest.forecast(in_many)) == rows_of(forest.forecast(in_one))
-    assert rows_of(forest.importances(in_many)) == rows_of(forest.importances(in_one))
+    assert max(shards.counts) > 4
+    assert max((np.hstack(trees.levels)["cut"][0] != NO_CUT).sum() for trees in in_one.trees) > 7
+    for one, many in zip(in_one.trees, in_many.trees):
+        np.testing.assert_array_equal(np.hstack(many.levels), np.hstack(one.levels))
+    assert_same_rows(forest.forecast(in_many), forest.forecast(in_one), 1e-12)
+    assert_same_rows(forest.importances(in_many), forest.importances(in_one), 1e-12)
+
+
+def test_one_wild_label_leaves_the_means_of_the_other_leaves_intact(league_features):
+    wild = league_features.where("position = 'WR' AND season = 2022").first()
+    is_wild = F.struct(*PLAYER_WEEK) == F.struct(*(F.lit(wild[n]).alias(n) for n in PLAYER_WEEK))
+    spoiled = league_features.withColumn(TARGET, F.when(is_wild, 1e15).otherwise(F.col(TARGET)))
+    tested = experiment.holdout(spoiled.where("position = 'WR'"))
+
+    grown = forest.train(tested, forest.DECISION_TREE)
+
+    rows, (tree,) = tested.rows.where("season < 2024").toPandas(), grown.trees
+    bins = binned(np.stack(rows.features), grown.edges[0])
+    means = rows.label.groupby(splitting.descend([level[0] for level in tree.levels], bins)).mean()
+    assert (means > 1e12).sum() == 1 and len(means) > 5
+    np.testing.assert_allclose(tree.values[0, means.index], means, rtol=1e-14)
 
 
 def test_holdout_rows_do_not_shape_the_trees(league_features):
@@ -121,6 +147,25 @@ def test_held_out_accuracy_is_close_to_ridge_and_beats_the_mean(spark, medium_da
     assert rmse(training.forest_forecast(spark, medium_data)) < min(1.02 * ridge_error, mean_error)
 
 
+def test_the_leading_feature_is_one_that_goes_with_the_points(spark, medium_data, medium_features):
+    ranked = training.forest_importance(spark, medium_data).toPandas()
+    history = medium_features.where("season < 2024").toPandas()
+    for position, rows in history.groupby("position"):
+        own = ranked[ranked.position == position].sort_values("importance_rank")
+        strength = rows[list(POSITION_FEATURES[position])].corrwith(rows[TARGET]).abs()
+        assert strength[own.feature.iloc[0]] >= 0.7 * strength.max()
+        assert own.importance.is_monotonic_decreasing and own.importance.min() >= 0
+        assert own.importance.sum() == pytest.approx(1)
+
+
+def test_trees_stay_close_to_ridge_in_the_folds_and_on_the_holdout(spark, medium_data):
+    metrics = training.train_all_models(spark, medium_data).toPandas()
+    errors = metrics.set_index(["model", "position"])[["mae", "cv_mae_mean"]]
+    assert len(errors) == 16
+    assert (errors.loc["Decision Tree"] <= 1.2 * errors.loc["Ridge"]).all(axis=None)
+    assert (errors.loc["Random Forest"] <= 1.1 * errors.loc["Ridge"]).all(axis=None)
+
+
 def test_a_tree_is_as_accurate_as_the_one_that_ships_with_spark(holdout):
     rows = holdout.rows.where("position = 'WR'").withColumn("features", array_to_vector("features"))
     training_rows = rows.where("season < 2024")
