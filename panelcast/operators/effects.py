@@ -2,134 +2,106 @@
 
 A sweep gives each player the best effect for the current opponents, then the other way about. It
 shrinks the error by a factor known from the row counts, which proves when the effects are close
-enough. A group of bounded size is swept inside one task; a larger one by a Spark job per sweep.
+enough. The rows stay partitioned by player, who has few. An opponent may have any number of them,
+because its side of a sweep is a partial aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import exactly
-from panelcast.sources.scratch import computed, for_join, materialize
+from panelcast.sources.scratch import computed, for_join, materialize, pin
 
-# The largest group that one task may solve.
-GROUP_ROWS = 500_000
 MAX_SWEEPS = 5_000
 
+# So many sweeps run as one query before the effects are stored and tested.
+SWEEPS_PER_TEST = 4
+
 
 def opponent_effects(
-    meetings: DataFrame,
-    keys: Sequence[str],
-    penalty: float,
-    tolerance: float = 1e-8,
-    group_rows: int = GROUP_ROWS,
+    meetings: DataFrame, keys: Sequence[str], penalty: float, tolerance: float = 1e-8
 ) -> DataFrame:
     """Fit ``value = base + player effect + opponent effect`` separately for each key.
 
     ``meetings`` has the keys, ``player``, ``opponent`` and ``value``, none of them null. ``base``
     is the key's mean value, and the effects minimize the squared error plus ``penalty`` times
     their own squares. Returns the keys, ``opponent``, ``n``, ``mean``, ``base`` and ``effect``.
-    Every effect is within ``tolerance``, relative to the largest if that is over 1.
+    Every effect is within ``tolerance``, relative to the largest of its key if that is over 1.
     """
     keys, stored = list(keys), materialize(meetings)
-    groups = computed(
-        stored.groupBy(*keys).agg(
-            F.expr("avg(value) AS base"), F.expr(f"count(*) > {group_rows} AS is_large")
-        )
+    bases = stored.groupBy(*keys).agg(F.expr("avg(value) AS base"))
+    opponents = computed(
+        stored.groupBy(*keys, "opponent")
+        .agg(F.expr("count(*) AS n"), F.expr("avg(value) AS mean"))
+        .join(pin(bases), keys)
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    rows = stored.join(for_join(groups), keys)
-    effects = _in_tasks(rows.where("NOT is_large"), keys, penalty, tolerance)
-    if groups.where("is_large").isEmpty():
-        return effects
-    return effects.unionByName(_across_tasks(rows.where("is_large"), keys, penalty, tolerance))
-
-
-def _settled(moved: float, largest: float, shrink: float, tolerance: float) -> bool:
-    """Whether all further sweeps together can move no effect by more than the tolerance."""
-    return moved * shrink <= tolerance * (1 - shrink) * max(largest, 1)
-
-
-def _in_tasks(rows: DataFrame, keys: list[str], penalty: float, tolerance: float) -> DataFrame:
-    def solve(group: pd.DataFrame) -> pd.DataFrame:
-        by_opponent = group.groupby([*keys, "base", "opponent"])
-        player, opponent = pd.factorize(group.player)[0], by_opponent.ngroup().to_numpy()
-        surplus = (group.value - group.base).to_numpy()
-        games, faced = np.bincount(player) + penalty, np.bincount(opponent) + penalty
-        shrink = (1 - penalty / games.max()) * (1 - penalty / faced.max())
-
-        effect = np.zeros(len(faced))
-        for _ in range(MAX_SWEEPS):
-            strength = np.bincount(player, surplus - effect[opponent]) / games
-            previous, effect = effect, np.bincount(opponent, surplus - strength[player]) / faced
-            if _settled(np.abs(effect - previous).max(), np.abs(effect).max(), shrink, tolerance):
-                summary = by_opponent.value.agg(n="size", mean="mean")
-                return summary.reset_index().assign(effect=effect)
-        raise ArithmeticError(f"The effects did not settle within {MAX_SWEEPS} sweeps.")
-
-    result = rows.selectExpr(*keys, "opponent", "0L AS n", "0D AS mean", "base", "0D AS effect")
-    return rows.groupBy(*keys).applyInPandas(solve, result.schema)
-
-
-def _across_tasks(rows: DataFrame, keys: list[str], penalty: float, tolerance: float) -> DataFrame:
-    """Solve groups of any size.
-
-    Rows are partitioned by player, who has few. An opponent may have any number of them, because
-    its side of a sweep is a partial aggregation.
-    """
-    opponent = [*keys, "opponent"]
-    totals = rows.groupBy(*opponent, "base").agg(
-        F.expr("count(*) AS n"), F.expr("avg(value) AS mean")
-    )
-    opponents = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
 
     by_player = Window.partitionBy("player", *keys)
-    numbered = (
-        rows.join(opponents.select(*opponent, "id", "n"), opponent)
+    rows = (
+        stored.join(for_join(opponents), [*keys, "opponent"])
         .selectExpr("player", *keys, "id", "n", "value - base AS surplus")
         .withColumn("games", F.count("*").over(by_player))
         .persist()
     )
     try:
-        effects = _sweep(numbered, by_player, opponents, penalty, tolerance)
+        effects = _solve(rows, keys, opponents, penalty, tolerance)
     finally:
-        numbered.unpersist()
+        rows.unpersist()
     return opponents.join(effects, "id").drop("id")
 
 
-def _sweep(
-    rows: DataFrame, by_player: WindowSpec, opponents: DataFrame, penalty: float, tolerance: float
+def _solve(
+    rows: DataFrame, keys: list[str], opponents: DataFrame, penalty: float, tolerance: float
 ) -> DataFrame:
     """The ``effect`` of every opponent ``id``.
 
     Each sweep starts from a Chebyshev extrapolation of the last ones (Golub and Varga, 1961),
     which saves about two thirds of them.
     """
-    damping = exactly(penalty)
-    shrink = rows.selectExpr(f"max(n / (n + {damping}) * games / (games + {damping}))").first()[0]
-    stretch, spread, weight = 2 / (2 - shrink), shrink / (2 - shrink), 1.0
-
+    damping, by_player = exactly(penalty), Window.partitionBy("player", *keys)
+    largest = f"coalesce(max(n / (n + {damping}) * games / (games + {damping})), 0)"
+    shrink = rows.selectExpr(largest).first()[0]
     strength = F.sum(F.expr("surplus - guess")).over(by_player) / F.expr(f"games + {damping}")
-    swept = [
-        F.expr(f"sum(surplus - strength) / (count(*) + {damping}) AS effect"),
-        F.expr("max(guess) AS previous"),
-        F.expr("max(previous) AS older"),
-    ]
-    state = opponents.selectExpr("id", "0D AS guess", "0D AS previous")
-    for sweep in range(MAX_SWEEPS):
-        ahead = f"previous + {exactly(stretch)} * (effect - previous)"
-        state = materialize(
-            rows.join(state.select("id", "guess", "previous"), "id")
+    ahead = f"previous + {exactly(2 / (2 - shrink))} * (effect - previous)"
+    # All further sweeps together move an effect by at most shrink / (1 - shrink) times the last.
+    unsettled = F.expr(
+        f"""max(abs(effect - previous)) * {exactly(shrink)}
+            > {exactly(tolerance * (1 - shrink))} * greatest(max(abs(effect)), 1)"""
+    )
+
+    def sweep(state: DataFrame, weight: float) -> DataFrame:
+        # The state has a row per opponent, so it is as small as they were found to be.
+        guesses = state.select("id", "guess", "previous")
+        return (
+            rows.join(F.broadcast(guesses) if opponents.isLocal() else guesses, "id")
             .withColumn("strength", strength)
-            .groupBy("id")
-            .agg(*swept)
+            .groupBy("id", *keys)
+            .agg(
+                F.expr(f"sum(surplus - strength) / (count(*) + {damping}) AS effect"),
+                F.expr("max(guess) AS previous"),
+                F.expr("max(previous) AS older"),
+            )
             .selectExpr("*", f"older + {exactly(weight)} * ({ahead} - older) AS guess")
-            .drop("older")
         )
-        moved, largest = state.selectExpr("max(abs(effect - previous))", "max(abs(effect))").first()
-        if _settled(moved, largest, shrink, tolerance):
+
+    state, weights = opponents.selectExpr("id", "0D AS guess", "0D AS previous"), _weights(shrink)
+    for _ in range(0, MAX_SWEEPS, SWEEPS_PER_TEST):
+        for weight in islice(weights, SWEEPS_PER_TEST):
+            state = sweep(state, weight)
+        state = materialize(state)
+        if state.groupBy(*keys).agg(unsettled.alias("open")).where("open").isEmpty():
             return state.select("id", "effect")
-        weight = 1 / (1 - spread**2 * (2 if sweep == 0 else weight) / 4)
     raise ArithmeticError(f"The effects did not settle within {MAX_SWEEPS} sweeps.")
+
+
+def _weights(shrink: float) -> Iterator[float]:
+    spread = shrink / (2 - shrink)
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - spread**2 * weight / 4)
+        yield weight

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.accuracy import forecast_errors
-from panelcast.operators.effects import GROUP_ROWS, opponent_effects
+from panelcast.operators.effects import opponent_effects
 from panelcast.operators.histogram import histogram
 from panelcast.operators.impute import column_medians, fill_nulls
 from panelcast.operators.joins import lookup
@@ -101,8 +101,7 @@ def test_error_measures(spark):
     assert [errors[key][-1] for key in ("one row", "flat, hit", "flat, missed")] == [None, 1, 0]
 
 
-@pytest.mark.parametrize("group_rows", [GROUP_ROWS, 100], ids=["in tasks", "across tasks"])
-def test_opponent_effects_solve_the_penalized_least_squares(spark, group_rows):
+def test_opponent_effects_solve_the_penalized_least_squares(spark, either_size):
     random = np.random.default_rng(2)
     meetings = pd.DataFrame(
         {
@@ -114,7 +113,7 @@ def test_opponent_effects_solve_the_penalized_least_squares(spark, group_rows):
     meetings["value"] = meetings.player - meetings.opponent + random.normal(size=901)
 
     table = spark.createDataFrame(meetings)
-    effects = opponent_effects(table, ["season"], 10.0, group_rows=group_rows).toPandas()
+    effects = opponent_effects(table, ["season"], 10.0).toPandas()
 
     for season, rows in meetings.groupby("season"):
         opponents = pd.get_dummies(rows.opponent, dtype=float)
