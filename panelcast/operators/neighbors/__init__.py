@@ -3,7 +3,8 @@
 Examples are partitioned into cells with k-means centers, and crowded cells again into smaller ones.
 Each query first searches its own cell, which gives a radius that its true neighbors cannot exceed.
 It then visits just those other cells whose border lies within that radius, and a last shuffle
-merges what it found (Lu, Shen, Chen and Ooi, VLDB 2012).
+merges what it found (Lu, Shen, Chen and Ooi, VLDB 2012). Inside a cell, it is compared only with
+the small leaves whose bounding boxes lie within that radius.
 """
 
 from panelcast.operators.neighbors.cells import Space
