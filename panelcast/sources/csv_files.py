@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators.columns import without_non_finite
 from panelcast.sources import files
 from panelcast.sources.schemas import ddl
 
@@ -23,6 +24,8 @@ _DIALECT = {
 # Text may hold line breaks, so a reader cannot split a file. This bounds the work of its tasks.
 _ROWS_PER_FILE = 500_000
 
+_HEADER_BYTES = 1024 * 1024
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by CSV files, each with a header line.
@@ -30,21 +33,30 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Null and empty text are both written as an empty field.
     """
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.options(**files.MARK_FINISHED).csv(path, mode="overwrite")
 
 
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame | None:
-    """Read a CSV file or folder by its header; None if it does not exist.
+    """Read a plain CSV file or a finished folder by its header; None if there is neither.
 
     Columns get their type from ``types``, and are text if it does not name them. Without ``types``
-    they are inferred, at the cost of one more pass.
+    they are inferred, at the cost of one more pass. NaN and infinities become null. The lines of a
+    plain file may end in LF or CRLF.
     """
-    if not files.exists(spark, path):
+    if not files.is_finished(spark, path):
         return None
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    dialect = _DIALECT | {"lineSep": _line_ending(spark, path)}
+    reader = spark.read.options(**dialect, multiLine=True, mode="FAILFAST")
     if types is None:
-        return reader.csv(path, inferSchema=True)
+        return without_non_finite(reader.csv(path, inferSchema=True))
     header = reader.csv(path).columns or types
-    return reader.csv(path, schema=ddl({name: types.get(name, "string") for name in header}))
+    columns = {name: types.get(name, "string") for name in header}
+    return without_non_finite(reader.csv(path, schema=ddl(columns)))
+
+
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How the header line of a plain file ends. Folders are written with LF."""
+    start = files.read_start(spark, path, _HEADER_BYTES) if files.is_file(spark, path) else b""
+    return "\r\n" if start.partition(b"\n")[0].endswith(b"\r") else "\n"

@@ -1,10 +1,15 @@
 """Small marker files and listings on whichever Hadoop file system a path belongs to."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Makes a writer leave the marker that ``is_finished`` looks for, even where a cluster turns it off.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,6 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def locate_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """A :func:`qualified` path as pyarrow's file system and path, for tasks, which have no JVM."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
     return file_system.exists(target)
@@ -27,6 +39,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(target)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a plain file, or a folder that Spark wrote to the end."""
+    return is_file(spark, path) or exists(spark, f"{path}/_SUCCESS")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder; none if it does not exist."""
     file_system, target = _locate(spark, folder)
@@ -47,6 +64,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file."""
+    file_system, target = _locate(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, target = _locate(spark, path)
     stream = file_system.create(target, True)

@@ -4,6 +4,7 @@ import itertools
 import json
 
 import numpy as np
+import pytest
 
 from panelcast.plans import exports, reporting
 from panelcast.sources import results
@@ -40,6 +41,26 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert table.dtypes == [("name", "string"), ("week", "int"), ("points", "double")]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("types", [None, {"week": "int", "predicted": "double"}])
+def test_a_plain_file_keeps_names_and_types_and_nan_is_null(spark, tmp_path, ending, types):
+    lines = ["name,week,predicted", '"A, B",1,2.5', '"two\nlines",2,NaN', "C,3,", ""]
+    (tmp_path / "plain.csv").write_bytes(ending.join(lines).encode())
+    table = read_csv(spark, str(tmp_path / "plain.csv"), types)
+    assert table.dtypes == [("name", "string"), ("week", "int"), ("predicted", "double")]
+    assert rows_of(table) == [("A, B", 1, 2.5), ("C", 3, None), ("two\nlines", 2, None)]
+
+
+def test_an_unfinished_folder_is_no_data(spark, tmp_path):
+    folder = str(tmp_path / "out.csv")
+    write_csv(spark.range(3), folder)
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(spark.range(3).selectExpr("int(raise_error('stopped ' || id)) AS id"), folder)
+    assert read_csv(spark, folder) is None
+    (tmp_path / "out.csv" / "part-0.csv").write_text("id\n1\n")
+    assert read_csv(spark, folder, {"id": "int"}) is None
+
+
 def test_missing_results_are_no_data_and_no_error(spark):
     space = Workspace(spark)
     loaders = (results.load_features, results.load_predictions, results.load_run)
