@@ -106,13 +106,16 @@ def with_form(weekly: DataFrame) -> DataFrame:
 
 
 def current_form(weekly: DataFrame) -> DataFrame:
-    """One row per player: the points look-backs as they stand for the next game."""
+    """One row per player: the points look-backs as they stand for the next game.
+
+    ``weekly`` need only have each player's recent games, beside the number of ``all_games``.
+    """
     backwards = Window.partitionBy("player_id").orderBy(F.desc("season"), F.desc("week"))
     aged = weekly.withColumns(
         {"age": F.row_number().over(backwards), "newest_season": F.max("season").over(backwards)}
     )
     return aged.groupBy("player_id").agg(
-        F.expr("count(*) AS games"),
+        F.expr("max(all_games) AS games"),
         F.expr("max(season) AS last_season"),
         F.expr("min_by(week, age) AS last_week"),
         *(F.expr(f"avg(if(age <= {n}, {TARGET}, null)) AS avg_pts_{n}") for n in POINTS_WINDOWS),

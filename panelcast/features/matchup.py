@@ -13,6 +13,7 @@ from panelcast.operators.effects import opponent_effects
 from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows, latest
 from panelcast.sources.feeds import NEWEST_LISTING
+from panelcast.sources.scratch import materialize
 
 TEAM_WEEK = ("season", "week", "team")
 TEAM_SCHEDULE = (*TEAM_WEEK, "opponent_team", "vegas_total", "implied_team_total", "home")
@@ -91,8 +92,12 @@ def ratings_ahead(allowed: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def with_defense(games: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
-    """Add the opponent's rating against the player's position, by default from ``games`` itself."""
+    """Add the opponent's rating against the player's position.
+
+    By default the ratings come from ``games`` itself, which is materialized to be read twice.
+    """
     if ratings is None:
+        games = materialize(games)
         ratings = defense_ratings(points_allowed(games))
     return lookup(
         games,

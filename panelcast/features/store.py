@@ -18,12 +18,15 @@ CHANGE_TOLERANCE = 1e-9
 
 
 def player_week_table(
-    spark: SparkSession, path: str, names: Sequence[str] = tuple(WEEKLY_STATS)
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] = tuple(WEEKLY_STATS),
+    bucket_by: str | None = None,
 ) -> VersionedTable:
     """A table of the newest version of each player-week, with its key and the columns ``names``."""
     kept = {*PLAYER_WEEK, *NEWEST_LINE, *names}
     columns = {name: kind for name, kind in WEEKLY_STATS.items() if name in kept}
-    return VersionedTable(spark, path, columns, PLAYER_WEEK, NEWEST_LINE)
+    return VersionedTable(spark, path, columns, PLAYER_WEEK, NEWEST_LINE, bucket_by)
 
 
 def merge_lines(table: VersionedTable, stats: DataFrame) -> DataFrame:
@@ -41,10 +44,12 @@ class FormStore:
     """Each player-week's points look-backs, beside the points that they were computed from."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.points = player_week_table(spark, f"{path}/points", [TARGET])
+        self.points = player_week_table(spark, f"{path}/points", [TARGET], "player_id")
         columns = {name: WEEKLY_STATS[name] for name in PLAYER_WEEK}
         columns |= {"outcome": "string", **dict.fromkeys(FORM_FEATURES, "double")}
-        self.features = VersionedTable(spark, f"{path}/features", columns, PLAYER_WEEK)
+        self.features = VersionedTable(
+            spark, f"{path}/features", columns, PLAYER_WEEK, bucket_by="player_id"
+        )
 
     def refresh(self, stats: DataFrame) -> DataFrame:
         """Take in raw stat lines, and return the feature rows that they insert or update.

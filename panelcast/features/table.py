@@ -8,47 +8,38 @@ from pyspark.sql import functions as F
 from panelcast.features import matchup
 from panelcast.features.form import with_form, with_points_form
 from panelcast.features.injuries import with_injury_status
-from panelcast.football import FEATURES, HOLDOUT_SEASON, LOOKBACKS, TARGET
+from panelcast.football import FEATURES, HEALTHY, HOLDOUT_SEASON, LOOKBACKS, PLAYER_WEEK, TARGET
 from panelcast.functions.numeric import quoted
 from panelcast.operators.columns import with_absent_as_null
 from panelcast.operators.impute import column_medians, fill_nulls
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.feeds import Feeds
-from panelcast.sources.schemas import FEATURE_TABLE
+from panelcast.sources.schemas import FEATURE_INPUTS, FEATURE_TABLE
 from panelcast.sources.scratch import materialize
 
 FILLED_COLUMNS = (*FEATURES, TARGET)
 
 
-def unfilled_features(
-    feeds: Feeds, keep_stats: bool = False, ratings: DataFrame | None = None
-) -> DataFrame:
-    """The features as one lazy plan, null wherever history, a game or a line is missing.
+def unfilled_features(feeds: Feeds, ratings: DataFrame | None = None) -> DataFrame:
+    """The features, null wherever history, a game or a line is missing.
 
-    ``keep_stats`` appends the other weekly columns. ``ratings`` stands in for the defense ratings
-    when the feeds hold only some of the players.
+    Each feed is read once, into a narrow table of games from which both the defense ratings and
+    the look-backs follow. ``ratings`` stands in for those ratings when the feeds hold only some of
+    the players.
     """
     weekly = with_absent_as_null(feeds.weekly, {"player_name": "string", "snap_pct": "double"})
-    if ratings is None:
-        games = matchup.with_game(weekly, feeds.team_schedule)
-        ratings = matchup.defense_ratings(matchup.points_allowed(games))
+    narrow = weekly.select(*(name for name in FEATURE_INPUTS if name in weekly.columns))
     # The injury join reuses the partitioning of the player-weeks. The look-backs come last, because
     # they double the width of the rows.
-    features = (
-        with_injury_status(weekly, feeds.injuries)
-        .transform(matchup.with_game, feeds.team_schedule)
-        .transform(matchup.with_defense, ratings)
-        .transform(with_form)
-        .withColumns(
-            {
-                "snap_pct": F.expr("coalesce(snap_pct, 0D)"),
-                "home": F.expr("double(home)"),
-                "injury_encoded": F.expr("double(injury_encoded)"),
-            }
-        )
+    games = matchup.with_game(with_injury_status(narrow, feeds.injuries), feeds.team_schedule)
+    features = with_form(matchup.with_defense(games, ratings)).withColumns(
+        {
+            "snap_pct": F.expr("coalesce(snap_pct, 0D)"),
+            "home": F.expr("double(home)"),
+            "injury_encoded": F.expr(f"double(coalesce(injury_encoded, {HEALTHY}))"),
+        }
     )
-    stats = [name for name in weekly.columns if name not in FEATURE_TABLE] if keep_stats else []
-    return features.selectExpr(*FEATURE_TABLE, *map(quoted, stats))
+    return features.select(*FEATURE_TABLE)
 
 
 def store_with_medians(
@@ -72,16 +63,23 @@ def median_filled(unfilled: DataFrame, keep_unscored: bool = False) -> DataFrame
     return filled if keep_unscored else filled.where(f"{TARGET} IS NOT NULL")
 
 
-def feature_table(feeds: Feeds, keep_stats: bool = False) -> DataFrame:
+def feature_table(feeds: Feeds) -> DataFrame:
     """The features that the models train on, with medians pooled over all seasons."""
-    return median_filled(unfilled_features(feeds, keep_stats))
+    return median_filled(unfilled_features(feeds))
 
 
-def export_feature_table(feeds: Feeds, path: str) -> DataFrame:
-    """Build the feature table and replace the CSV at ``path``, which also gets the weekly stats."""
-    features = feature_table(feeds, keep_stats=True)
-    write_csv(features, path)
-    return features.selectExpr(*FEATURE_TABLE)
+def export_feature_table(feeds: Feeds, path: str, stored: bool = False) -> DataFrame:
+    """Build the feature table and replace the CSV at ``path``, which also gets the weekly stats.
+
+    Those columns, long notes among them, are joined on last. That reads the player-weeks again, so
+    they are materialized unless they are ``stored`` already.
+    """
+    weekly = feeds.weekly if stored else materialize(feeds.weekly)
+    features = feature_table(feeds._replace(weekly=weekly))
+    stats = weekly.drop(*(name for name in FEATURE_TABLE if name not in PLAYER_WEEK))
+    columns = dict.fromkeys([*FEATURE_TABLE, *stats.columns])
+    write_csv(features.join(stats, list(PLAYER_WEEK)).selectExpr(*map(quoted, columns)), path)
+    return features
 
 
 def holdout_safe_table(feeds: Feeds, holdout_season: int = HOLDOUT_SEASON) -> DataFrame:

@@ -1,5 +1,7 @@
 """Features for games that have not been played yet."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from panelcast.features.table import store_with_medians, unfilled_features
 from panelcast.football import TARGET
 from panelcast.operators.columns import with_absent_as_null
 from panelcast.operators.impute import fill_nulls
-from panelcast.operators.joins import lookup, matching
+from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows, latest
 from panelcast.sources.feeds import Feeds
+from panelcast.sources.scratch import materialize
 
 # What is carried over from a player's last game to the next.
 _CARRIED = {
@@ -73,13 +76,16 @@ def next_team_games(this_season: DataFrame, schedule: DataFrame) -> DataFrame:
     return first_rows(schedule.join(played, "team").where(later), ["team"], ["season", "week"], 1)
 
 
-def features_of(appearances: DataFrame, feeds: Feeds, allowed: DataFrame) -> DataFrame:
-    """Unfilled features of ``next_appearances``, from the history of just the players in them.
+def features_of(
+    appearances: DataFrame, feeds: Feeds, allowed_by: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Unfilled features of ``next_appearances``; ``feeds`` need only have their last games.
 
-    ``allowed`` has the points that the defenses have allowed so far.
+    ``allowed_by`` gives the points that some defenses have allowed lately.
     """
     faced = matchup.against_defenses(matchup.with_game(appearances, feeds.team_schedule))
-    ratings = matchup.ratings_ahead(allowed, faced.select(*matchup.DEFENSE_WEEK).distinct())
-    careers = matching(feeds.weekly, appearances.select("player_id"))
-    extended = feeds._replace(weekly=careers.unionByName(appearances, allowMissingColumns=True))
-    return latest(unfilled_features(extended, ratings=ratings), ["player_id"], ["season", "week"])
+    defenses = materialize(faced.select(*matchup.DEFENSE_WEEK).distinct())
+    ratings = matchup.ratings_ahead(allowed_by(defenses), defenses)
+    extended = feeds.weekly.unionByName(appearances, allowMissingColumns=True)
+    features = unfilled_features(feeds._replace(weekly=extended), ratings)
+    return latest(features, ["player_id"], ["season", "week"])

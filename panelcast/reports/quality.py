@@ -92,13 +92,12 @@ def scoring_check(weekly: DataFrame) -> DataFrame:
 
 def join_coverage(feeds: Feeds) -> DataFrame:
     """Per season and position, how many player-weeks each join of the feature stage misses."""
-    weekly = feeds.weekly.withColumn("own_opponent", F.col("opponent_team"))
-    games = matchup.with_game(weekly, feeds.team_schedule)
-    ratings = matchup.defense_ratings(matchup.points_allowed(games))
+    weekly = feeds.weekly.select(*PLAYER_WEEK, "position", "recent_team", "opponent_team", TARGET)
     joined = (
-        weekly.join(worst_status(feeds.injuries), list(PLAYER_WEEK), "left")
+        weekly.withColumn("own_opponent", F.col("opponent_team"))
+        .join(worst_status(feeds.injuries), list(PLAYER_WEEK), "left")
         .transform(matchup.with_game, feeds.team_schedule)
-        .transform(matchup.with_defense, ratings)
+        .transform(matchup.with_defense)
     )
     conditions = {
         "n_rows": "true",

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 NEWEST_LINE = ("updated_at", "stat_id")
 NEWEST_LISTING = ("updated_at", "listing_id")
 
-_OPTIONAL_INPUTS = {"schedules": schemas.SCHEDULES, "injuries": schemas.INJURIES}
+OPTIONAL_INPUTS = {"schedules": schemas.SCHEDULES, "injuries": schemas.INJURIES}
 
 
 class NoWeeklyData(RuntimeError):
@@ -44,9 +44,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A schedule or injury feed that is not there counts as empty.
     """
     path = input_path(data_dir, name)
-    if name in _OPTIONAL_INPUTS and not files.exists(spark, path):
+    if name in OPTIONAL_INPUTS and not files.exists(spark, path):
         log.warning("%s does not exist; going on without it.", path)
-        return small_table(spark, [], schemas.ddl(_OPTIONAL_INPUTS[name]))
+        return small_table(spark, [], schemas.ddl(OPTIONAL_INPUTS[name]))
     return spark.read.parquet(path)
 
 

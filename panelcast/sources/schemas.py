@@ -89,6 +89,9 @@ PREDICTIONS = {
     "predicted": "double",
 }
 
+# The weekly columns that the features are made of.
+FEATURE_INPUTS = (*PLAYER_GAME, *BOX_SCORE, "target_share", "snap_pct", TARGET)
+
 FEATURE_TABLE = {**PLAYER_GAME, TARGET: "double", **dict.fromkeys(FEATURES, "double")}
 
 

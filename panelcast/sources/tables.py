@@ -11,25 +11,34 @@ from panelcast.sources import files
 # Written after the data. It marks the table as complete, and keeps the columns of an empty one.
 MARKER = "_schema.json"
 
+BUCKET = "key_bucket"
+
 
 def write_table(rows: DataFrame, path: str, by_season: bool = True) -> DataFrame:
     """Replace the table at ``path`` and return it as stored.
 
-    A table with seasons gets one folder per season. The rebalance keeps files near the advisory
-    partition size: it spreads a large season over many tasks and joins small ones.
+    A table gets one folder per ``BUCKET`` if it has that column, and else one per season. The
+    rebalance keeps files near the advisory partition size: it spreads a large folder over many
+    tasks and joins small ones.
     """
-    spark, schema, marker = rows.sparkSession, rows.schema, f"{path}/{MARKER}"
-    if files.exists(spark, marker):
-        files.write_text(spark, marker, "")
-    if by_season and "season" in schema.names:
-        writer = rows.hint("rebalance", "season").write.partitionBy("season")
+    spark, schema = rows.sparkSession, rows.schema
+    withdraw_table(spark, path)
+    folder = BUCKET if BUCKET in schema.names else "season" if by_season else None
+    if folder in schema.names:
+        writer = rows.hint("rebalance", folder).write.partitionBy(folder)
     else:
         writer = rows.write
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    files.write_text(spark, marker, schema.json())
+    files.write_text(spark, f"{path}/{MARKER}", schema.json())
     return _scan(spark, path, schema)
 
 
+def withdraw_table(spark: SparkSession, path: str) -> None:
+    """Make the table at ``path`` count as not stored, until it is written again."""
+    if files.exists(spark, f"{path}/{MARKER}"):
+        files.write_text(spark, f"{path}/{MARKER}", "")
+
+
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """The schema of the table at ``path``; None if it was never written to the end."""
     try:

@@ -5,19 +5,21 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import matching
 from panelcast.operators.ranking import latest
 from panelcast.sources import files
 from panelcast.sources.schemas import ddl
-from panelcast.sources.scratch import small_table
-from panelcast.sources.tables import read_table, stored_schema, write_table
+from panelcast.sources.scratch import computed, for_join, small_table
+from panelcast.sources.tables import BUCKET, read_table, stored_schema, write_table
 
 # This many folders of one level are merged into one of the next.
 MERGE_WIDTH = 4
 
+# The buckets of a table are part of its stored layout, so their number must never change.
+BUCKETS = 32
+
 _FOLDER = re.compile(r"/commits-(\d+)-(\d+)-level-(\d+)$")
 
 
@@ -35,6 +37,9 @@ class VersionedTable:
     the ``newest`` columns wins, then the one committed last. Folders are merged in levels, which
     keeps their number, and the rewrites of any one row, logarithmic in the number of commits.
 
+    Rows are filed by season, or by a hash of the key column ``bucket_by`` in a table that is read
+    by that column. A read of some keys opens only their seasons or buckets.
+
     There must be one writer at a time. Nothing is ever deleted; see :meth:`superseded`.
     """
 
@@ -45,9 +50,10 @@ class VersionedTable:
         columns: Mapping[str, str],
         keys: Sequence[str] = (),
         newest: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
         self.spark, self.path, self.columns = spark, path, columns
-        self.keys, self.newest = keys, newest
+        self.keys, self.newest, self.bucket_by = keys, newest, bucket_by
 
     def last_version(self) -> int:
         """The number of the newest commit; -1 before the first."""
@@ -65,10 +71,10 @@ class VersionedTable:
             return
         while len(tail := spans[-MERGE_WIDTH:]) == MERGE_WIDTH and tail[0].level == tail[-1].level:
             merged = _Span(tail[0].first, tail[-1].last, tail[0].level + 1)
-            write_table(self._settled(self._scan(tail)), self._folder(merged))
+            self._write(self._scan(tail), merged)
             spans[-MERGE_WIDTH:] = [merged]
         stamped = rows.selectExpr(*self.columns, f"{version}L AS _version")
-        write_table(self._settled(stamped), self._folder(_Span(version, version, 0)))
+        self._write(stamped, _Span(version, version, 0))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match a row of ``only`` in its key columns."""
@@ -76,10 +82,6 @@ class VersionedTable:
         rows = self._scan(spans, only)
         return (self._settled(rows) if len(spans) > 1 else rows).drop("_version")
 
-    def all_versions(self) -> DataFrame:
-        """The current rows and some that they replaced. Unlike :meth:`read`, needs no shuffle."""
-        return self._scan(self._live_spans()).drop("_version")
-
     def last_commit(self) -> DataFrame:
         """The rows that the newest commit brought, whether or not they won."""
         return self._scan(self._live_spans()[-1:]).drop("_version")
@@ -120,11 +122,27 @@ class VersionedTable:
         parts = (read_table(self.spark, self._folder(span)) for span in spans)
         rows = reduce(DataFrame.unionByName, parts)
         if only is None:
-            return rows
-        if "season" in only.columns:
-            seasons = only.select("season").distinct().collect()
-            rows = rows.where(F.col("season").isin([row.season for row in seasons]))
-        return matching(rows, only)
+            return rows.drop(BUCKET)
+        only = computed(only.distinct())
+        if self.bucket_by in only.columns:
+            rows = rows.where(F.col(BUCKET).isin(_values(only, self._bucket())))
+        elif "season" in only.columns:
+            rows = rows.where(F.col("season").isin(_values(only, F.col("season"))))
+        rows = rows.drop(BUCKET)
+        return rows.join(for_join(only), only.columns, "left_semi").select(*rows.columns)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("int")
+
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        rows = self._settled(rows)
+        filed = rows.withColumn(BUCKET, self._bucket()) if self.bucket_by else rows
+        write_table(filed, self._folder(span))
 
     def _settled(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.newest, "_version"]) if self.keys else rows
+
+
+def _values(rows: DataFrame, folder: Column) -> list:
+    """The seasons or buckets that some rows lie in."""
+    return rows.agg(F.collect_set(folder)).first()[0]

@@ -1,19 +1,25 @@
 """Next-game forecasts that are issued afresh whenever something about a player changes."""
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
+from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together
-from panelcast.features import upcoming
+from panelcast.features import matchup, upcoming
+from panelcast.features.form import POINTS_WINDOWS
 from panelcast.features.table import store_with_medians, unfilled_features
-from panelcast.football import PLAYER_WEEK, TARGET
+from panelcast.football import MIN_TRAINING_ROWS, PLAYER_WEEK, POSITIONS, TARGET
 from panelcast.models import experiment, ridge
 from panelcast.operators.impute import fill_nulls
 from panelcast.operators.joins import lookup
 from panelcast.sources import schemas
 from panelcast.sources.feeds import Feeds
+from panelcast.sources.recent import RecentRows
 from panelcast.sources.scratch import materialize, small_table
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.runner import Arrivals
@@ -23,17 +29,18 @@ from panelcast.streaming.sinks import (
     PlayerWeeks,
     TeamSchedule,
     affected_weeks,
+    replace_weeks,
 )
 
-_STATS = (*schemas.PLAYER_GAME, *schemas.BOX_SCORE, "target_share", "snap_pct", TARGET)
+# A week that does not directly follow a begun one must have this share of the usual lines.
+BEGUN_SHARE = 0.25
 
-_MODEL = {
-    **ridge.MODEL_COLUMNS,
-    "model_batch": "bigint",
-    "open_season": "int",
-    "open_week": "int",
-    "medians": "map<string, double>",
-}
+# A model is stale once more than this share of its training rows came or changed after its fit.
+STALE_SHARE = 0.001
+
+_MODEL = {**ridge.MODEL_COLUMNS, "model_batch": "bigint", "medians": "map<string, double>"}
+_SIZES = {"position": "string", "season": "int", "week": "int", "n_lines": "bigint"}
+_PROGRESS = {"season": "int", "week": "int", "late_rows": "map<string, bigint>", "refit": "boolean"}
 _LOG = {
     "batch_id": "bigint",
     "player_id": "string",
@@ -48,12 +55,33 @@ _LOG = {
 }
 
 
+class Week(NamedTuple):
+    season: int
+    week: int
+
+    @property
+    def earlier(self) -> str:
+        """The condition for rows before this week."""
+        return f"(season < {self.season} OR (season = {self.season} AND week < {self.week}))"
+
+
+def open_week(lines: Mapping[Week, int]) -> Week:
+    """The latest week that has really begun, so that a few lines dated far ahead move nothing."""
+    enough, latest = BEGUN_SHARE * median(lines.values()), None
+    for week in sorted(lines):
+        if lines[week] >= enough or latest == (week.season, week.week - 1):
+            latest = week
+    return latest
+
+
 class LiveForecasts:
     """A log of forecasts, beside the three feeds and the ridge models that they came from.
 
-    The latest week with a stat line is open, and those before it are complete. The models are
-    refitted on the complete weeks whenever the open week moves on, and every active player is then
-    forecast again. In between, a player gets a new forecast only for one of these causes:
+    The weeks before the :func:`open_week` are complete, and lines after it wait for their week.
+    The models are refitted on the complete weeks when the open week moves, and when late rows of
+    any feed make some position's model stale or give it its first. So the order of arrival does
+    not matter. Every active player is then forecast again. In between, a batch reads only the
+    seasons that it touches and the open one, and a player gets a new forecast for these causes:
 
     - 'stats': a line arrived for the player, or for the team, whose next game may have changed;
     - 'injury': a report on the player arrived for the next game;
@@ -62,11 +90,23 @@ class LiveForecasts:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.lines = PlayerWeeks(spark, path, _STATS)
+        self.lines = PlayerWeeks(spark, path, schemas.FEATURE_INPUTS)
         self.schedule = TeamSchedule(spark, path)
         self.reports = InjuryReports(spark, path)
         self.feeds = (self.lines, self.schedule, self.reports)
         self.defenses = Defenses(spark, path)
+        self.recent_lines = RecentRows(
+            self.lines.table, f"{path}/recent_lines", ["player_id"], max(POINTS_WINDOWS)
+        )
+        self.recent_defenses = RecentRows(
+            self.defenses.table,
+            f"{path}/recent_defenses",
+            ["team", "position"],
+            matchup.DEFENSE_WINDOW,
+            "n_players > 0",
+        )
+        self.sizes = VersionedTable(spark, f"{path}/week_sizes", _SIZES, list(_SIZES)[:-1])
+        self.progress = VersionedTable(spark, f"{path}/progress", _PROGRESS)
         self.models = VersionedTable(spark, f"{path}/models", _MODEL, ["position"])
         self.log = VersionedTable(spark, f"{path}/forecast_log", _LOG)
 
@@ -76,24 +116,87 @@ class LiveForecasts:
     def apply(self, version: int, *batches: DataFrame) -> None:
         commits = (partial(feed.apply, version, rows) for feed, rows in zip(self.feeds, batches))
         run_together(self.spark, *commits)
-        feeds = Feeds(*(feed.current() for feed in self.feeds))
-        weeks = affected_weeks(self.lines.table, self.schedule.table)
-        self.defenses.update(version, self.lines.table, feeds.team_schedule, weeks)
-
-        open_week = upcoming.last_week(self.lines.table.all_versions())
-        if open_week is not None and (models := self._models_for(open_week, feeds, version)):
-            this_season = feeds.weekly.where(f"season = {open_week.season}")
-            games = upcoming.next_team_games(this_season, feeds.team_schedule)
-            active = upcoming.next_appearances(this_season, games)
-            refitted = models[0].model_batch == version
-            due = active.withColumn("cause", F.lit("refit")) if refitted else self._due(active)
-            self._issue(materialize(due), feeds, models, version)
+        progress, *_ = run_together(
+            self.spark,
+            partial(self._advance, version),
+            partial(self._update_defenses, version),
+            partial(self.recent_lines.update, version),
+        )
+        if progress is None:
+            return
+        week = Week(progress.season, progress.week)
+        if progress.refit and self.models.last_version() < version:
+            self._refit(week, version)
+        if models := self.models.last_commit().collect():
+            self._issue(week, models, version)
 
     def current(self) -> DataFrame:
         return self.log.read()
 
-    def _issue(self, due: DataFrame, feeds: Feeds, models: list[Row], version: int) -> None:
-        unfilled = upcoming.features_of(due.drop("cause"), feeds, self.defenses.current())
+    def _update_defenses(self, version: int) -> None:
+        weeks = affected_weeks(self.lines.table, self.schedule.table)
+        schedule = self.schedule.table.read(weeks).select(*matchup.TEAM_SCHEDULE)
+        self.defenses.update(version, self.lines.table, schedule, weeks)
+        self.recent_defenses.update(version)
+
+    def _advance(self, version: int) -> Row | None:
+        """Commit the open week, each position's late rows since the fit, and whether to refit."""
+        weeks = affected_weeks(self.lines.table)
+        counted = self.lines.table.read(weeks).groupBy(*self.sizes.keys)
+        replace_weeks(self.sizes, weeks, counted.agg(F.expr("count(*) AS n_lines")), version)
+        # The calendar bounds these rows.
+        sizes = self.sizes.read().where("n_lines > 0").collect()
+        if sizes and self.progress.last_version() < version:
+            step = self._next_progress(sizes, self.progress.last_commit().first())
+            self.progress.commit(small_table(self.spark, [step], schemas.ddl(_PROGRESS)), version)
+        return self.progress.last_commit().first()
+
+    def _next_progress(self, sizes: Sequence[Row], before: Row | None) -> tuple:
+        lines, complete = Counter(), Counter()
+        for size in sizes:
+            lines[Week(size.season, size.week)] += size.n_lines
+        week = open_week(lines)
+        if before is None or week != (before.season, before.week):
+            return *week, {}, True
+
+        for size in sizes:
+            complete[size.position] += size.n_lines * ((size.season, size.week) < week)
+        stats, *others = (feed.table.last_commit().where(week.earlier) for feed in self.feeds)
+        late = Counter(before.late_rows)
+        late.update(dict(stats.groupBy("position").count().collect()))
+        late.update(dict.fromkeys(POSITIONS, sum(rows.count() for rows in others)))
+        modeled = {row.position for row in self.models.last_commit().select("position").collect()}
+        refit = any(
+            position not in modeled or late[position] > STALE_SHARE * rows
+            for position, rows in complete.items()
+            if rows >= MIN_TRAINING_ROWS and late[position]
+        )
+        return *week, {} if refit else dict(late), refit
+
+    def _refit(self, week: Week, version: int) -> None:
+        weekly, schedule, reports = (feed.current() for feed in self.feeds)
+        complete = Feeds(weekly.where(week.earlier), schedule, reports)
+        stored, medians = store_with_medians(unfilled_features(complete))
+        history = fill_nulls(stored, medians).where(f"{TARGET} IS NOT NULL")
+        fitted = ridge.train(experiment.all_history(history)).collect()
+        rows = [(*model, version, medians) for model in fitted]
+        self.models.commit(small_table(self.spark, rows, schemas.ddl(_MODEL)), version)
+
+    def _issue(self, week: Week, models: list[Row], version: int) -> None:
+        weekly, schedule, reports = (
+            feed.current().where(f"season >= {week.season}") for feed in self.feeds
+        )
+        this_season = weekly.where(f"season = {week.season} AND week <= {week.week}")
+        active = upcoming.next_appearances(
+            this_season, upcoming.next_team_games(this_season, schedule)
+        )
+        refitted = models[0].model_batch == version
+        due = active.withColumn("cause", F.lit("refit")) if refitted else self._due(active)
+        due = materialize(due)
+
+        careers = self.recent_lines.of(due).where(f"NOT {upcoming.after(week)}")
+        feeds = Feeds(careers, schedule, reports)
+        unfilled = upcoming.features_of(due.drop("cause"), feeds, self.recent_defenses.of)
         rows = experiment.unplayed_rows(fill_nulls(unfilled, models[0].medians))
         forecasts = (
             ridge.predict(rows, small_table(self.spark, models, schemas.ddl(_MODEL)))
@@ -102,20 +205,6 @@ class LiveForecasts:
         )
         self.log.commit(forecasts, version)
 
-    def _models_for(self, open_week: Row, feeds: Feeds, version: int) -> list[Row]:
-        """A row per position with enough history, fitted now unless this week's are on file."""
-        season, week = open_week
-        on_file = self.models.read().where(f"open_season = {season} AND open_week = {week}")
-        if models := on_file.collect():
-            return models
-        complete = feeds.weekly.where(f"season < {season} OR week < {week}")
-        stored, medians = store_with_medians(unfilled_features(feeds._replace(weekly=complete)))
-        history = fill_nulls(stored, medians).where(f"{TARGET} IS NOT NULL")
-        fitted = ridge.train(experiment.all_history(history)).collect()
-        rows = [(*model, version, season, week, medians) for model in fitted]
-        self.models.commit(small_table(self.spark, rows, schemas.ddl(_MODEL)), version)
-        return [Row(*_MODEL)(*row) for row in rows]
-
     def _due(self, active: DataFrame) -> DataFrame:
         """The appearances that the newest batch bears on, with the first ``cause`` that applies."""
         lines, listings, reports = (feed.table.last_commit() for feed in self.feeds)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.sources import files, schemas
-from panelcast.sources.feeds import input_path
+from panelcast.sources.feeds import OPTIONAL_INPUTS, input_path
 from panelcast.sources.scratch import short_lived
 
 INPUT_COLUMNS: Mapping[str, Mapping[str, str]] = {
@@ -61,8 +61,9 @@ class Arrivals(NamedTuple):
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         path = input_path(self.data_dir, table)
-        if files.is_file(self.spark, path):
-            # A file stream takes a folder or a pattern, so name the single file by a pattern.
+        awaited = table in OPTIONAL_INPUTS and not files.exists(self.spark, path)
+        if awaited or files.is_file(self.spark, path):
+            # A file stream takes a folder that exists, or a pattern, which may match nothing yet.
             path = re.sub(r"(.)$", r"[\1]", path)
         return reader.parquet(path)
 

@@ -20,6 +20,7 @@ from panelcast.operators.columns import without_non_finite
 from panelcast.operators.joins import lookup, matching
 from panelcast.sources import schemas
 from panelcast.sources.feeds import NEWEST_LISTING, game_listings, in_seasons, stat_lines
+from panelcast.sources.recent import RecentRows
 from panelcast.sources.scratch import computed
 from panelcast.sources.versioned import VersionedTable
 from panelcast.streaming.runner import Arrivals
@@ -136,11 +137,12 @@ class PlayerForm(PlayerWeeks):
             "season_avg_pts": "double",
         }
         self.summary = VersionedTable(spark, f"{path}/form", columns, ["player_id"])
+        self.recent = RecentRows(self.table, f"{path}/recent", ["player_id"], max(POINTS_WINDOWS))
 
     def apply(self, version: int, lines: DataFrame) -> None:
         super().apply(version, lines)
-        careers = self.table.read(self.table.affected("player_id"))
-        self.summary.commit(current_form(careers), version)
+        self.recent.update(version)
+        self.summary.commit(current_form(self.recent.last_updated()), version)
 
     def current(self) -> DataFrame:
         return self.summary.read()
@@ -154,7 +156,7 @@ def affected_weeks(*tables: VersionedTable) -> DataFrame | None:
     return computed(reduce(DataFrame.union, weeks).distinct())
 
 
-def _replace_weeks(
+def replace_weeks(
     summary: VersionedTable, weeks: DataFrame | None, fresh: DataFrame, version: int
 ) -> None:
     """Commit the groups of ``weeks`` that changed. One that is gone keeps only its key."""
@@ -181,7 +183,7 @@ class Defenses:
     ) -> None:
         games = schedule if weeks is None else matching(schedule, weeks)
         allowed = matchup.points_allowed(matchup.with_game(lines.read(weeks), games))
-        _replace_weeks(self.table, weeks, allowed, version)
+        replace_weeks(self.table, weeks, allowed, version)
 
     def current(self) -> DataFrame:
         return self.table.read().where("n_players > 0")
@@ -235,7 +237,7 @@ class ForecastErrors:
             F.expr(f"avg(abs(predicted - {TARGET})) AS mae"),
             F.expr(f"avg(predicted - {TARGET}) AS bias"),
         )
-        _replace_weeks(self.summary, weeks, errors, version)
+        replace_weeks(self.summary, weeks, errors, version)
 
     def current(self) -> DataFrame:
         return self.summary.read().where("n > 0")

@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from panelcast.cli import JOBS
 from panelcast.plans.inputs import build_features
@@ -39,6 +40,20 @@ def start_jobs(spark):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Gathers the formatted plan of every table that is written during the test."""
+    plans, writer_of = [], DataFrame.write.fget
+
+    def write(rows):
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+        return writer_of(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(write))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def league_tables():
     return untidy_league()

@@ -10,7 +10,7 @@ from panelcast.football import PLAYER_WEEK, TARGET
 from panelcast.operators.ranking import latest
 from panelcast.plans import features, inputs, reporting
 from panelcast.session import DEFAULT_SETTINGS, build_session
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import PIN_ROWS, computed, materialize
 
 
 def plan_of(frame, capsys, mode="simple"):
@@ -29,9 +29,32 @@ def without_broadcasts(spark):
     return session
 
 
-def test_features_stay_in_the_jvm_and_never_pass_through_one_task(spark, league, capsys):
-    plan = plan_of(unfilled_features(inputs.read_feeds(spark, league)), capsys)
-    assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
+def test_features_stay_in_the_jvm_and_never_pass_through_one_task(spark, league, written_plans):
+    materialize(unfilled_features(inputs.read_feeds(spark, league)))
+    plans = "".join(written_plans)
+    assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plans)
+
+
+def test_features_read_each_feed_once_and_notes_skip_their_shuffles(
+    without_broadcasts, league, written_plans
+):
+    features.engineer_features(without_broadcasts, league)
+    plans = "".join(written_plans)
+    for feed in ("weekly_stats", "schedules", "injuries"):
+        assert len(re.findall(rf"Location: .*/{feed}\.parquet", plans)) == 1
+    with_notes = re.findall(r"\) Exchange\nInput .*\bnote#.*\nArguments: \w+\((.*?), \d+\)", plans)
+    assert [re.sub(r"#\d+", "", keys) for keys in with_notes] == [", ".join(PLAYER_WEEK)] * 2
+
+
+def test_a_summary_is_computed_once_even_if_it_is_too_large_to_hold(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        calls.add(1)
+        return batches
+
+    rows = spark.range(PIN_ROWS + 1, numPartitions=1).mapInArrow(counted, "id long")
+    assert computed(rows).count() == PIN_ROWS + 1 and calls.value == 1
 
 
 def test_scans_read_only_what_a_job_needs(spark, league, capsys):
@@ -71,7 +94,8 @@ def test_a_team_with_a_third_of_all_rows_is_split_over_tasks(without_broadcasts,
         "id", *week, "string(id % 2000) AS team", "string(id) AS opponent_team"
     )
     schedule = latest(materialize(listings), matchup.TEAM_WEEK, ["id"])
-    rated = matchup.with_defense(matchup.with_game(materialize(weekly), schedule))
+    games = matchup.with_game(materialize(weekly), schedule)
+    rated = matchup.with_defense(games, matchup.defense_ratings(matchup.points_allowed(games)))
     assert len(rated.collect()) == 60_000
     plan = plan_of(rated, capsys)
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("Join") == 3

@@ -1,5 +1,6 @@
 """Streams give the batch result for any arrival order and batching, and across stops."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -179,3 +180,74 @@ def test_live_forecasts_follow_the_news(spark, tmp_path, monkeypatch):
     third = issued(2, weekly_stats=week_of_lines(13, playing="AB"))
     assert dict(third.week) == {name: 14 if team in "AB" else 13 for name, team in teams.items()}
     assert set(third.model_batch) == {2}
+
+
+def squad_lines(position, weeks, season=2024):
+    """Twelve players of one position in four teams."""
+    return [
+        line(f"{position}{n}", season, week, n + n * week % 7, position=position, recent_team=team)
+        for week in weeks
+        for n, team in enumerate("ABCD" * 3)
+    ]
+
+
+FIXTURES = [listing(2024, week, *sides) for week in range(1, 16) for sides in ("AB", "CD")]
+PASSERS, RUNNERS = (squad_lines(position, range(1, 13)) for position in ("QB", "RB"))
+STRAY = line("QB0", 2025, 40, 1.0, recent_team="A")
+
+
+def newest_forecasts(spark, folder, *deliveries):
+    data_dir = deliver(folder / "data", schedules=FIXTURES)
+    for lines in deliveries:
+        deliver(folder / "data", weekly_stats=lines)
+        time.sleep(0.01)
+    log = jobs.stream_live_forecasts(spark, data_dir, folder, files_per_batch=1)
+    return {row.player_id: (row.week, round(row.predicted, 6)) for row in sorted(log.collect())}
+
+
+def test_live_forecasts_end_the_same_in_any_order_of_arrival(spark, tmp_path):
+    orders = {
+        "at once": [PASSERS + RUNNERS],
+        "by position": [PASSERS, RUNNERS],
+        "newest first": [PASSERS[-12:] + RUNNERS[-12:], PASSERS[:-12] + RUNNERS[20:], RUNNERS[:20]],
+        "stray week": [PASSERS[:120] + RUNNERS[:120] + [STRAY], PASSERS[120:] + RUNNERS[120:]],
+    }
+    with ThreadPoolExecutor() as pool:
+        at_once, *others = pool.map(
+            lambda name: newest_forecasts(spark, tmp_path / name[:2], *orders[name]), orders
+        )
+    assert len(at_once) == 24 and {week for week, _ in at_once.values()} == {13}
+    assert others == [at_once] * 3
+
+
+def test_live_forecasts_start_without_the_optional_feeds_and_take_them_when_they_come(
+    spark, tmp_path
+):
+    data_dir = deliver(tmp_path / "data", weekly_stats=PASSERS)
+    assert jobs.stream_live_forecasts(spark, data_dir, tmp_path).isEmpty()
+    deliver(tmp_path / "data", schedules=FIXTURES)
+    assert jobs.stream_live_forecasts(spark, data_dir, tmp_path).count() == 12
+
+
+@pytest.mark.parametrize("job", [jobs.stream_player_form, jobs.stream_live_forecasts])
+def test_a_batch_of_one_line_prunes_every_scan_of_the_history(spark, tmp_path, request, job):
+    older = squad_lines("QB", range(1, 4), 2022) + squad_lines("QB", range(1, 7), 2023)
+    deliver(tmp_path / "data", injuries=[report("QB0", 2023, 1, "Out")], schedules=FIXTURES)
+    data_dir = deliver(tmp_path / "data", weekly_stats=older + PASSERS[:-1])
+    job(spark, data_dir, tmp_path)
+    deliver(tmp_path / "data", weekly_stats=PASSERS[-1:])
+    plans = request.getfixturevalue("written_plans")
+
+    job(spark, data_dir, tmp_path)
+
+    scans = re.findall(r"Location: .*/(\w+)/commits-0-0-.*\n(PartitionFilters)?", "".join(plans))
+    assert "player_weeks" in dict(scans)
+    assert [table for table, pruned in scans if not pruned] == []
+
+
+def test_form_reaches_back_over_short_seasons_and_takes_late_corrections(spark, tmp_path):
+    career = [line("P", season, 1, season - 2010.0) for season in range(2012, 2022)]
+    for lines in (career, [line("P", 2017, 1, 50.0), line("P", 2010, 1, 99.0)]):
+        data_dir = deliver(tmp_path / "data", weekly_stats=lines)
+        form = jobs.stream_player_form(spark, data_dir, tmp_path)
+    assert rows_of(form) == [("P", 11, 2021, 1, 11, 10, (50 + 8 + 9 + 10 + 11) / 5, 11)]
