@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.features import form, injuries, matchup, table
+from panelcast.features import as_known, form, injuries, matchup, table
 from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK, TARGET
 from panelcast.plans import inputs
 from panelcast.reports import quality
+from panelcast.sources.feeds import game_listings, read_input, stat_lines
 from panelcast.sources.workspace import Workspace
 
 
@@ -30,6 +31,13 @@ def next_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return coming.drop(TARGET)
 
 
+def point_in_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the feature values that rows published after a game's day began have changed."""
+    lines = stat_lines(read_input(spark, data_dir, "weekly_stats"))
+    listings = game_listings(read_input(spark, data_dir, "schedules"))
+    return as_known.changed_features(lines, listings, inputs.read_injuries(spark, data_dir))
+
+
 def ppr_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each player-week from its stats, and flag where the feed scored it differently."""
     return quality.scoring_check(inputs.read_player_weeks(spark, data_dir))
@@ -101,8 +109,9 @@ def defense_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defense_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player-week the rating of its opponent's defense against its position."""
-    rated = matchup.with_defense(inputs.read_games(spark, data_dir))
-    return rated.select(*PLAYER_WEEK, "position", "opponent_team", "opp_def_fp_roll4")
+    games = inputs.read_games(spark, data_dir)
+    narrow = games.select(*PLAYER_WEEK, "position", "opponent_team", TARGET)
+    return matchup.with_defense(narrow).drop(TARGET)
 
 
 def adjusted_defense_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +125,7 @@ def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate those medians in one pass, without storing the features."""
+    """Estimate those medians in one pass over the features."""
     return quality.sketched_fill_report(table.unfilled_features(inputs.read_feeds(spark, data_dir)))
 
 
