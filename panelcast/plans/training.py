@@ -10,7 +10,7 @@ from panelcast.concurrency import run_together
 from panelcast.features import table
 from panelcast.features.matchup import team_schedule
 from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK, SEASONS
-from panelcast.models import evaluation, experiment, folds, forest, knn, ridge
+from panelcast.models import evaluation, experiment, folds, forest, knn, ridge, store
 from panelcast.operators.ranking import number_rows
 from panelcast.plans import inputs
 from panelcast.reports.runs import mae_grid
@@ -19,6 +19,7 @@ from panelcast.sources.feeds import Feeds
 from panelcast.sources.schemas import FEATURE_TABLE, PREDICTIONS
 from panelcast.sources.scratch import keep_only, materialize, short_lived
 from panelcast.sources.stores import load_stores
+from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Workspace
 
 _HOLDOUT_FORECAST = (*PLAYER_WEEK, "position", "actual", "predicted")
@@ -29,8 +30,9 @@ def _holdout(spark: SparkSession, data_dir: str, holdout_season: int) -> experim
 
 
 def _train_and_save(space: Workspace, features: DataFrame, holdout_season: int) -> DataFrame:
-    """The metrics are written last, so that their document marks a finished run."""
+    """The metrics go first and are written last, so that their document marks a finished run."""
     outcome = evaluation.compare_models(features, holdout_season)
+    results.withdraw_metrics(space)
     run_together(
         space.spark,
         partial(results.save_predictions, space, outcome.predictions),
@@ -58,8 +60,9 @@ def full_run(
     if force or not skip_if_done or results.load_run(space) is None:
         weekly, listings, injuries = load_stores(space, data_dir, seasons, force).values()
         feeds = Feeds(weekly.rows, team_schedule(listings.rows), injuries.rows)
+        results.withdraw_metrics(space)
         with short_lived(spark):
-            features = table.export_feature_table(feeds, space.features_csv)
+            features = table.export_feature_table(feeds, space.features_csv, stored=True)
             _train_and_save(space, features, holdout_season)
     return mae_grid(results.load_run(space)).drop("run_id").orderBy("model_order")
 
@@ -100,6 +103,43 @@ def prediction_table(
     return forecasts.select(*PREDICTIONS)
 
 
+def _save_models(space: Workspace, features: DataFrame, holdout_season: int) -> None:
+    trained = experiment.holdout(features, holdout_season)
+    evaluation.report_skipped(trained)
+    with short_lived(space.spark):
+        store.save_models(trained, space.path("models"))
+
+
+def _score_later_games(space: Workspace, features: DataFrame, holdout_season: int) -> DataFrame:
+    later = features.where(f"season > {holdout_season}")
+    forecasts = store.score_with_saved(space.spark, space.path("models"), later)
+    columns = (*PLAYER_WEEK, "position", "model", "actual", "predicted")
+    return write_table(forecasts.select(*columns), space.path("scored"))
+
+
+def saved_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    holdout_season: int = HOLDOUT_SEASON,
+) -> DataFrame:
+    """Fit and store every model, then load them and forecast the games since the holdout season."""
+    space = Workspace(spark, workspace)
+    with short_lived(spark):
+        features = inputs.build_features(spark, data_dir)
+        _save_models(space, features, holdout_season)
+        return _score_later_games(space, features, holdout_season)
+
+
+def score_with_saved_models(
+    spark: SparkSession, data_dir: str, workspace: str, holdout_season: int = HOLDOUT_SEASON
+) -> DataFrame:
+    """Forecast the games since the holdout season with the models stored in the workspace."""
+    space = Workspace(spark, workspace)
+    with short_lived(spark):
+        return _score_later_games(space, inputs.build_features(spark, data_dir), holdout_season)
+
+
 def feature_matrix(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
