@@ -34,13 +34,14 @@ def moment(text: str) -> datetime:
 # How each parameter that a job may have is given on the command line.
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
-    "landing_dir": {"help": "folder of downloaded files, as FEED/LEAGUE/SEASON*.csv"},
+    "landing_dir": {"help": "folder of downloaded CSV files, with a subfolder per feed"},
     "workspace": {"help": "folder for stores and results; without it they last only for this run"},
     "seasons": {"type": season_range, "metavar": "FIRST-LAST", "help": "seasons to load"},
     "holdout_season": {"type": int, "help": "season to test on; earlier ones train"},
     "force": {"action": "store_true", "help": "rebuild feeds that are already stored"},
     "skip_if_done": {"action": "store_true", "help": "do nothing if the metrics exist"},
     "cutoff": {"type": moment, "help": "merge what was published from then on (UTC by default)"},
+    "name": {"help": "name under which the selection is stored"},
     "positions": {"nargs": "*", "help": "positions to show; none means all"},
     "models": {"nargs": "*", "help": "models to show; none means all"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},

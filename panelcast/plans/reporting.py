@@ -1,18 +1,21 @@
 """Jobs that compute the dashboard's tables, one at a time or all together."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import run_together
 from panelcast.features import table
 from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK
+from panelcast.operators.columns import stack_labeled
 from panelcast.plans import inputs
 from panelcast.plans.training import full_run
 from panelcast.reports import baselines, dashboard, exploration, forecasts, runs
-from panelcast.reports.selection import Selection
+from panelcast.reports.selection import STANDARD_SELECTIONS, Selection
 from panelcast.sources import results
-from panelcast.sources.schemas import FEATURE_TABLE
-from panelcast.sources.scratch import materialize
+from panelcast.sources.schemas import FEATURE_TABLE, PREDICTIONS, ddl
+from panelcast.sources.scratch import materialize, short_lived, small_table
 from panelcast.sources.workspace import Workspace
 
 
@@ -33,40 +36,75 @@ def dashboard_refresh(
         features = table.median_filled(unfilled, keep_unscored=True)
         return dashboard.feature_tabs(features, holdout_season)
 
-    return dashboard.publish(
-        Workspace(spark, workspace),
+    reports = dashboard.publish(
+        spark,
+        partial(Workspace(spark, workspace).path, "reports"),
         feature_tabs,
         lambda: dashboard.forecast_tabs(inputs.read_forecasts(spark, data_dir)),
         lambda: dashboard.run_tabs(inputs.read_runs(spark, data_dir)),
     )
+    return dashboard.manifest(spark, reports)
+
+
+def _publish_run(
+    space: Workspace, selections: Mapping[str, Selection], holdout_season: int
+) -> dict[str, list[dashboard.Report]]:
+    """Store each selection's reports on the run in a workspace, whose files are parsed once."""
+    spark, run = space.spark, results.load_run(space)
+    if run is None:
+        raise FileNotFoundError(f"{space.metrics_json} is missing; train the models first.")
+
+    def parsed(rows: DataFrame | None, columns: Mapping[str, str]) -> DataFrame:
+        return materialize(rows.select(*columns)) if rows else small_table(spark, [], ddl(columns))
+
+    def publish(name: str, selection: Selection) -> list[dashboard.Report]:
+        return dashboard.publish(
+            spark,
+            lambda report: space.path("dashboard", report, f"selection={name}"),
+            lambda: dashboard.feature_tabs(features, holdout_season, selection),
+            lambda: dashboard.forecast_tabs(selection.apply(predictions)),
+            lambda: dashboard.run_tabs(run, selection),
+        )
+
+    with short_lived(spark):
+        features = parsed(results.load_features(space), FEATURE_TABLE)
+        predictions = parsed(results.load_predictions(space), PREDICTIONS)
+        steps = (partial(publish, *entry) for entry in selections.items())
+        return dict(zip(selections, run_together(spark, *steps)))
 
 
 def run_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    holdout_season: int = HOLDOUT_SEASON,
+) -> DataFrame:
+    """Do a full run unless one is finished, and give every cell of the dashboard on its files.
+
+    The reports are stored for each of the ``STANDARD_SELECTIONS``. A missing features, predictions
+    or importances file counts as no data.
+    """
+    space = Workspace(spark, workspace)
+    full_run(spark, data_dir, space.root, holdout_season=holdout_season, skip_if_done=True)
+    cells = {
+        name: reduce(DataFrame.union, map(dashboard.cells, reports))
+        for name, reports in _publish_run(space, STANDARD_SELECTIONS, holdout_season).items()
+    }
+    return stack_labeled("selection", cells)
+
+
+def dashboard_selection(
     spark: SparkSession,
     workspace: str,
-    data_dir: str | None = None,
+    name: str,
     positions: Sequence[str] = (),
     models: Sequence[str] = (),
     holdout_season: int = HOLDOUT_SEASON,
 ) -> DataFrame:
-    """Store the same tables from the files that a run left in its workspace, for a selection.
-
-    A workspace without metrics first gets a full run on ``data_dir``, if that is given. A tab
-    whose CSV is missing is left out.
-    """
-    if data_dir is not None:
-        full_run(spark, data_dir, workspace, holdout_season=holdout_season, skip_if_done=True)
-    space, selection = Workspace(spark, workspace), Selection(positions, models)
-    run = results.load_run(space)
-    if run is None:
-        raise FileNotFoundError(f"{space.metrics_json} is missing; train the models first.")
-    sections = [lambda: dashboard.run_tabs(run, selection)]
-    if (predictions := results.load_predictions(space)) is not None:
-        sections.append(lambda: dashboard.forecast_tabs(materialize(selection.apply(predictions))))
-    if (features := results.load_features(space)) is not None:
-        chosen = selection.apply(features.selectExpr(*FEATURE_TABLE))
-        sections.append(lambda: dashboard.feature_tabs(materialize(chosen), holdout_season))
-    return dashboard.publish(space, *sections)
+    """Add a named selection of positions and models to a finished run's dashboard."""
+    selections = {name: Selection(positions, models)}
+    reports = _publish_run(Workspace(spark, workspace), selections, holdout_season)
+    return dashboard.manifest(spark, reports[name])
 
 
 def dataset_overview(
@@ -159,7 +197,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each model tends to forecast too high or too low."""
-    return forecasts.diagnostics(inputs.read_forecasts(spark, data_dir))
+    return forecasts.diagnostics(forecasts.summary(inputs.read_forecasts(spark, data_dir)))
 
 
 def error_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

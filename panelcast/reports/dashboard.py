@@ -1,9 +1,12 @@
 """The five dashboard tabs, and the job step that stores the tables behind them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from panelcast.concurrency import run_together
 from panelcast.features.table import score_counts
@@ -12,10 +15,39 @@ from panelcast.reports import baselines, exploration, forecasts, runs
 from panelcast.reports.selection import Selection
 from panelcast.sources.scratch import computed, materialize, short_lived, small_table
 from panelcast.sources.tables import write_table
-from panelcast.sources.workspace import Workspace
 
 # Reports by tab and name. They are built on demand, because some take passes over the data to plan.
 Tabs = dict[str, dict[str, Callable[[], DataFrame]]]
+Section = Callable[[], Tabs]
+
+# The columns that identify a row of each report.
+REPORT_KEYS = {
+    "metrics_table": ("run_id", "position", "model"),
+    "model_leaderboard": ("run_id", "model"),
+    "best_model": ("run_id", "scope", "model"),
+    "cv_vs_holdout": ("run_id", "position", "model"),
+    "importance_share": ("run_id", "position", "feature"),
+    "top_features": ("run_id", "position", "feature_rank"),
+    "prediction_diagnostics": forecasts.GROUP,
+    "error_bounds": forecasts.GROUP,
+    "residual_histogram": (*forecasts.GROUP, "bin"),
+    "actual_predicted_histogram": (*forecasts.GROUP, "series", "bin"),
+    "dataset_overview": (),
+    "position_summary": ("position",),
+    "score_histogram": ("position", "bin"),
+    "score_box_stats": ("position",),
+    "season_trend": ("season", "position"),
+    "feature_correlation": ("position", "feature_a", "feature_b"),
+    "naive_window_mae": ("position", "lookback"),
+    "best_window": ("position",),
+    "window_mae_matrix": ("position",),
+}
+
+
+class Report(NamedTuple):
+    name: str
+    tab: str
+    rows: DataFrame
 
 
 def run_tabs(run_documents: DataFrame, selection: Selection = Selection()) -> Tabs:
@@ -38,19 +70,25 @@ def run_tabs(run_documents: DataFrame, selection: Selection = Selection()) -> Ta
 
 def forecast_tabs(predictions: DataFrame) -> Tabs:
     """The tab that rests on the holdout forecasts."""
+    groups = computed(forecasts.summary(predictions))
+    reports = {
+        "error_bounds": forecasts.error_bounds,
+        "residual_histogram": forecasts.residual_histogram,
+        "actual_predicted_histogram": forecasts.overlaid_histogram,
+    }
     return {
         "Predictions": {
-            "prediction_diagnostics": partial(forecasts.diagnostics, predictions),
-            "error_bounds": partial(forecasts.error_bounds, predictions),
-            "residual_histogram": partial(forecasts.residual_histogram, predictions),
-            "actual_predicted_histogram": partial(forecasts.overlaid_histogram, predictions),
+            "prediction_diagnostics": partial(forecasts.diagnostics, groups),
+            **{name: partial(report, predictions, groups) for name, report in reports.items()},
         }
     }
 
 
-def feature_tabs(all_rows: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> Tabs:
-    """The tabs that rest on the feature table."""
-    features = all_rows.where(f"{TARGET} IS NOT NULL")
+def feature_tabs(
+    all_rows: DataFrame, holdout_season: int = HOLDOUT_SEASON, selection: Selection = Selection()
+) -> Tabs:
+    """The tabs that rest on the feature table. The overview ignores the selection."""
+    features = selection.apply(all_rows).where(f"{TARGET} IS NOT NULL")
     scores = materialize(score_counts(features))
     lookback_errors = computed(baselines.lookback_errors(features, holdout_season))
     return {
@@ -70,20 +108,44 @@ def feature_tabs(all_rows: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> T
     }
 
 
-def publish(space: Workspace, *sections: Callable[[], Tabs]) -> DataFrame:
-    """Replace the table ``reports/NAME`` of every report, and list them with their stored sizes."""
-    spark = space.spark
+def publish(spark: SparkSession, path_of: Callable[[str], str], *sections: Section) -> list[Report]:
+    """Replace the table of every report at the path for its name, and return them as stored."""
 
-    def store(name: str, tab: str, report: Callable[[], DataFrame]) -> tuple[str, str, int]:
-        stored = write_table(report(), space.path("reports", name), by_season=False)
-        return name, tab, stored.count()
+    def store(name: str, tab: str, report: Callable[[], DataFrame]) -> Report:
+        return Report(name, tab, write_table(report(), path_of(name), by_season=False))
 
-    def store_all(section: Callable[[], Tabs]) -> list[tuple[str, str, int]]:
+    def store_all(section: Section) -> list[Report]:
         tabs = section()
         steps = [partial(store, name, tab, r) for tab in tabs for name, r in tabs[tab].items()]
         return run_together(spark, *steps)
 
     with short_lived(spark):
         written = run_together(spark, *(partial(store_all, section) for section in sections))
-    manifest = [entry for entries in written for entry in entries]
-    return small_table(spark, manifest, "report string, tab string, n_rows bigint")
+    return [report for reports in written for report in reports]
+
+
+def manifest(spark: SparkSession, reports: Sequence[Report]) -> DataFrame:
+    """The reports with their stored sizes."""
+    sizes = run_together(spark, *(report.rows.count for report in reports))
+    entries = [(report.name, report.tab, size) for report, size in zip(reports, sizes)]
+    return small_table(spark, entries, "report string, tab string, n_rows bigint")
+
+
+def cells(report: Report) -> DataFrame:
+    """A row for each value of a report, so that reports of any shape fit one table."""
+    keys = REPORT_KEYS[report.name]
+
+    def cell(field: StructField) -> Column:
+        is_number, value = isinstance(field.dataType, NumericType), F.col(field.name)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            (value if is_number else F.lit(None)).cast("double").alias("number_value"),
+            (F.lit(None) if is_number else value).cast("string").alias("text_value"),
+        )
+
+    return report.rows.select(
+        F.lit(report.tab).alias("tab"),
+        F.lit(report.name).alias("report"),
+        F.concat_ws("|", *keys).alias("row_key"),
+        F.inline(F.array(*(cell(field) for field in report.rows.schema if field.name not in keys))),
+    )

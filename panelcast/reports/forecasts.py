@@ -31,25 +31,32 @@ def scored(forecasts: DataFrame) -> DataFrame:
     return with_residuals(forecasts).where("residual IS NOT NULL")
 
 
-def diagnostics(forecasts: DataFrame) -> DataFrame:
-    """Mean error, bias, and the percentage of forecasts that were too high."""
-    return (
-        scored(forecasts)
-        .groupBy(*GROUP)
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(abs_error) AS mae"),
-            F.expr("avg(residual) AS bias"),
-            F.expr("100 * count_if(predicted > actual) / count(*) AS over_pct"),
-        )
+def summary(forecasts: DataFrame) -> DataFrame:
+    """All that one pass tells about each group. Reports on the same forecasts can share it."""
+    measures = (
+        "count(*) AS n",
+        "avg(abs_error) AS mae",
+        "avg(residual) AS bias",
+        "100 * count_if(predicted > actual) / count(*) AS over_pct",
+        "min(residual) AS least_residual",
+        "max(residual) AS greatest_residual",
+        "min(least(actual, predicted)) AS least_points",
+        "max(greatest(actual, predicted)) AS greatest_points",
+        _AXIS_MAX,
     )
+    return scored(forecasts).groupBy(*GROUP).agg(*map(F.expr, measures))
 
 
-def error_bounds(forecasts: DataFrame) -> DataFrame:
+def diagnostics(groups: DataFrame) -> DataFrame:
+    """From a :func:`summary`: mean error, bias, and the percentage of forecasts that were high."""
+    return groups.select(*GROUP, "n", "mae", "bias", "over_pct")
+
+
+def error_bounds(forecasts: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """The exact 95th percentile of the error, and an axis limit that fits all points."""
-    rows = scored(forecasts)
-    quantiles = exact_quantiles(rows, GROUP, "abs_error", {"error_p95": ERROR_QUANTILE})
-    return quantiles.join(rows.groupBy(*GROUP).agg(F.expr(_AXIS_MAX)), list(GROUP))
+    limits = (groups or summary(forecasts)).select(*GROUP, "axis_max")
+    wanted = {"error_p95": ERROR_QUANTILE}
+    return exact_quantiles(scored(forecasts), GROUP, "abs_error", wanted).join(limits, list(GROUP))
 
 
 def sketched_error_bounds(forecasts: DataFrame) -> DataFrame:
@@ -59,15 +66,22 @@ def sketched_error_bounds(forecasts: DataFrame) -> DataFrame:
     return groups.agg(F.expr("count(*) AS n"), quantile, F.expr(_AXIS_MAX))
 
 
-def residual_histogram(forecasts: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
+def residual_histogram(
+    forecasts: DataFrame, groups: DataFrame | None = None, bins: int = RESIDUAL_BINS
+) -> DataFrame:
     """The residuals of each group on its own bins."""
-    return histogram(scored(forecasts), "residual", bins, panels=GROUP)
+    bounds = (groups or summary(forecasts)).select(*GROUP, "least_residual", "greatest_residual")
+    return histogram(scored(forecasts), "residual", bins, GROUP, bounds=bounds)
 
 
-def overlaid_histogram(forecasts: DataFrame, bins: int = OVERLAY_BINS) -> DataFrame:
+def overlaid_histogram(
+    forecasts: DataFrame, groups: DataFrame | None = None, bins: int = OVERLAY_BINS
+) -> DataFrame:
     """The actual and the predicted points of each group on shared bins."""
+    bounds = (groups or summary(forecasts)).select(*GROUP, "least_points", "greatest_points")
     both = "stack(2, 'Actual', actual, 'Predicted', predicted) AS (series, points)"
-    return histogram(scored(forecasts).selectExpr(*GROUP, both), "points", bins, GROUP, ["series"])
+    points = scored(forecasts).selectExpr(*GROUP, both)
+    return histogram(points, "points", bins, GROUP, ["series"], bounds=bounds)
 
 
 def accuracy(forecasts: DataFrame, weekly: DataFrame) -> DataFrame:

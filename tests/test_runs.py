@@ -7,6 +7,7 @@ import pytest
 
 from panelcast import cli
 from panelcast.football import MODELS, POSITION_FEATURES
+from panelcast.models import evaluation, experiment, store
 from panelcast.plans import reporting, training
 from panelcast.sources import results
 from panelcast.sources.feeds import NoWeeklyData
@@ -79,14 +80,88 @@ def test_a_finished_run_can_be_skipped_from_the_command_line(spark, finished, tm
     assert file_times(workspace) == written
 
 
-def test_a_run_feeds_its_own_dashboard(spark, finished, tmp_path):
-    workspace, _ = finished
-    manifest = reporting.run_dashboard(spark, workspace, "/no/such/folder", ["QB", "WR"], ["KNN"])
-    sizes = dict(manifest.select("report", "n_rows").collect())
-    assert len(sizes) == 19 and sizes["top_features"] == 10
-    assert sizes["metrics_table"] == sizes["error_bounds"] == sizes["position_summary"] == 2
+def dashboard_cells(spark, workspace):
+    rows = reporting.run_dashboard(spark, "/no/such/folder", workspace).collect()
+    cells = {(row.selection, row.report, row.row_key, row.column_name): row[-2:] for row in rows}
+    assert len(cells) == len(rows)
+    return cells
+
+
+def test_the_dashboard_agrees_with_the_files_of_its_run(spark, league, finished, tmp_path):
+    workspace = shutil.copytree(finished[0], tmp_path / "shown")
+    written, metrics = file_times(workspace / "results"), document(workspace, "metrics")
+    predictions = results.load_predictions(Workspace(spark, workspace)).toPandas()
+
+    cells = dashboard_cells(spark, workspace)
+
+    assert file_times(workspace / "results") == written
+    assert len({key[:2] for key in cells}) == 2 * 19
+    for (position, model), rows in predictions.groupby(["position", "model"]):
+        mae = metrics[position][model]["mae"]
+        assert cells["all", "metrics_table", f"0|{position}|{model}", "mae"] == (mae, None)
+        bias, _ = cells["all", "prediction_diagnostics", f"2024|{position}|{model}", "bias"]
+        assert bias == pytest.approx((rows.predicted - rows.actual).mean())
+        narrow = ("narrow", "error_bounds", f"2024|{position}|{model}", "n") in cells
+        assert narrow == (position in ("RB", "WR") and model in ("Ridge", "KNN"))
+    means = {m: (metrics["RB"][m]["mae"] + metrics["WR"][m]["mae"]) / 2 for m in ("KNN", "Ridge")}
+    leader = ("narrow", "model_leaderboard", f"0|{min(means, key=means.get)}")
+    assert cells[*leader, "avg_mae"][0] == pytest.approx(min(means.values()))
+    assert (cells[*leader, "medal"], cells[*leader, "qb"]) == ((None, "1st"), (None, None))
+    assert cells["narrow", "dataset_overview", "", "n_positions"] == (4, None)
+    for name in ("score_box_stats", "season_trend", "feature_correlation"):
+        stored = read_table(spark, f"{workspace}/dashboard/{name}/selection=all")
+        assert_same_rows(stored, defined(league, name))
+
+
+def test_missing_files_leave_their_reports_empty(spark, finished, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        reporting.dashboard_selection(spark, tmp_path, "passers")
+    shutil.copytree(finished[0] / "results/metrics.json", tmp_path / "results/metrics.json")
+    manifest = reporting.dashboard_selection(spark, tmp_path, "passers", ["QB"], ["KNN", "Ridge"])
+    assert manifest.count() == 19
+    assert rows_of(manifest.where("n_rows > 0"), "report", "n_rows") == [
+        ("best_model", 4),
+        ("cv_vs_holdout", 2),
+        ("dataset_overview", 1),
+        ("metrics_table", 2),
+        ("model_leaderboard", 2),
+    ]
+
+
+def test_a_stopped_second_run_is_not_skipped(spark, finished, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError("stopped by the test")
+
+    workspace = shutil.copytree(finished[0], tmp_path / "again")
+    monkeypatch.setattr(training.evaluation, "compare_models", stop)
+    for skip_if_done in (False, True):
+        with pytest.raises(InterruptedError):
+            training.full_run(spark, "/no/such/folder", workspace, skip_if_done=skip_if_done)
+
+
+def test_saved_models_score_as_they_did_before_they_were_stored(
+    spark, league, league_features, tmp_path, monkeypatch
+):
+    trained = experiment.holdout(league_features)
+    later = experiment.unplayed_rows(league_features.where("season > 2024"))
+    rows = trained.rows.where("season < 2024").union(later)
+    fresh, _ = evaluation.forecast_with_all(trained._replace(rows=rows))
+
+    scored = training.saved_model_scoring(spark, league, tmp_path).toArrow()
+
+    assert scored.num_rows == 4 * later.where("position != 'TE'").count() > 0
+    assert_same_rows(scored, fresh.select(*scored.column_names))
+    with monkeypatch.context() as patch:
+        for module in (store.ridge, store.forest):
+            patch.delattr(module, "train")
+        assert_same_rows(training.score_with_saved_models(spark, league, tmp_path), scored)
+
+    unwritable = spark.sql("SELECT int(raise_error('stop')) AS era")
+    monkeypatch.setattr(store.ridge, "train", lambda _: unwritable)
+    with pytest.raises(Exception, match="stop"):
+        store.save_models(trained._replace(fits=[]), f"{tmp_path}/models")
     with pytest.raises(FileNotFoundError):
-        reporting.run_dashboard(spark, tmp_path)
+        store.score_with_saved(spark, f"{tmp_path}/models", league_features)
 
 
 def test_a_second_run_reuses_the_feeds_and_replaces_the_results(spark, finished, tmp_path):
