@@ -68,24 +68,23 @@ def pack_documents(
     elsewhere = F.when(F.col("copy") > 0, F.spark_partition_id())
     return (
         pieces.withColumn("draw", F.xxhash64("tag", "piece", "copy", elsewhere))
-        .withColumn("group", F.pmod("draw", F.lit(groups)))
+        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
         .drop("tag", "copy")
-        .groupBy("group")
-        .applyInArrow(
-            lambda pieces: _place(pieces, capacity), f"{_PIECES}, sequence_id long, offset long"
-        )
+        .repartitionById(groups, "group")
+        .mapInArrow(partial(_place, capacity), f"{_PIECES}, sequence_id long, offset long")
     )
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
     """A row per sequence of :func:`pack_documents`: its ``ids``, ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
@@ -127,7 +126,11 @@ def _cut(
         )
 
 
-def _place(pieces: pa.Table, capacity: int) -> pa.Table:
+def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the one group that a task gets."""
+    if not (batches := list(batches)):
+        return
+    pieces = pa.Table.from_batches(batches)
     order = np.argsort(pieces["draw"].to_numpy(), kind="stable")
     lengths = pieces["length"].to_numpy()[order].tolist()
     sequence, offset = np.zeros((2, len(order)), np.int64)
@@ -137,5 +140,5 @@ def _place(pieces: pa.Table, capacity: int) -> pa.Table:
         for item in items:
             sequence[order[item]], offset[order[item]] = number, filled
             filled += lengths[item]
-    placed = pieces.drop_columns(["draw", "group"])
-    return placed.append_column("sequence_id", [sequence]).append_column("offset", [offset])
+    placed = pieces.drop_columns(["draw", "group"]).append_column("sequence_id", [sequence])
+    yield from placed.append_column("offset", [offset]).to_batches()
