@@ -14,7 +14,7 @@ from panelcast.sources.scratch import small_table
 from tests.support import assert_same_rows
 
 # Null, empty, blank and short texts, and spaces of Unicode that do not part words.
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "ONE", " a\u00a0b\u2003c\x1cd ", "😀 é\x00 ß", "123"]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "ONE", " a\xa0b\u2003c\x1cd ", "😀 é\x00 ß", "123"]
 
 # Names that operators use for their results or for columns of their own.
 CLASHING = "_found _key _spans _doc _block _offset _sketches key tag id doc size kept a.b `".split()

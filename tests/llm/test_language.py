@@ -114,7 +114,8 @@ def test_a_bounded_model_keeps_the_commonest_grams(spark, labelled):
 
 def test_empty_tables(spark, labelled):
     assert identify_language(documents(spark, []), learn_languages(labelled)).collect() == []
-    found = by_id(identify_language(documents(spark, ["a", "1"]), learn_languages(labelled.limit(0))))
+    no_language = learn_languages(labelled.limit(0))
+    found = by_id(identify_language(documents(spark, ["a", "1"]), no_language))
     assert [(row.lang_pred, row.score) for row in found.values()] == [("und", 0)] * 2
     assert (found[0].accepted, found[1].accepted) == (True, False)
 

@@ -44,7 +44,7 @@ def mined(spark, examples):
 def test_mined_rules_equal_brute_force(examples, mined):
     expected = {}
     for size in (1, 2, 3):
-        for tokens in {frozenset(some) for parts, _ in examples for some in combinations(parts, size)}:
+        for tokens in {frozenset(some) for has, _ in examples for some in combinations(has, size)}:
             labels = [label for parts, label in examples if tokens <= set(parts)]
             frequent = sum(labels) >= 0.01 * (1 + sum(label for _, label in examples))
             if frequent and sum(labels) / len(labels) >= 0.9:
@@ -61,7 +61,7 @@ def test_mined_rules_equal_brute_force(examples, mined):
 def test_listed_rules_come_first_and_the_longest_wins(spark, listed, mined):
     long_host = "a." * 50_000 + "net"
     cases = {
-        "http://WWW.Example.NET/en/1?q=/de/": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "http://W.Example.NET/en/1?q=/de/": ("w.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),

@@ -16,7 +16,7 @@ from tests.support import rows_of
 
 COLUMNS = "page_id long, url string, html string"
 
-# Made-up pages. Some imitate record boundaries or header fields, to show that they cannot forge one.
+# Made-up pages. Some imitate record boundaries or header fields, which they must not forge.
 PAGES = [
     (9, "https://a.example/9", "é" * 50),
     (2, "https://a.example/2", "é" * 50),
@@ -47,7 +47,8 @@ def test_round_trip(index):
         (5, "revisit", 2),
         (9, "revisit", 2),
     ]
-    found, listed = by_id(warc.resolve_revisits(records, "payload"), "page_id"), by_id(index, "page_id")
+    found = by_id(warc.resolve_revisits(records, "payload"), "page_id")
+    listed = by_id(index, "page_id")
     assert len(found) == len(PAGES)
     for page_id, url, html in PAGES:
         payload = (html or "").encode()
