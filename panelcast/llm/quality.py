@@ -1,6 +1,6 @@
 """Heuristic quality rules: a table of thresholds, compiled into one Spark projection."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from panelcast.llm.rows import annotate, let, text_of
 from panelcast.llm.words import WORD, words_of
 
 SYMBOL = r"[#*$%&|<>]"
+_WORD_WITHOUT_LETTER = r"(?<!\S)[^\s\p{L}]++(?!\S)"
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -83,7 +84,7 @@ def apply_rules(
     ``signals`` is a struct of ``COUNTS`` and ``RATIOS``, any of which a rule can bound. A value
     that equals its bound passes. Lines are split at line feeds and count if they have a word.
     ``n_repeat_words`` counts the words in runs of three that occur twice or more in the text.
-    ``stop_words`` are lower case, and those of all languages in ``STOP_WORDS`` by default.
+    ``stop_words``, by default all of ``STOP_WORDS``, count in lower, title and upper case.
 
     A null text is an empty one, whose counts and ratios are all 0. Texts of any length are read
     whole. Rows do not affect each other, so repeated rows get the same result and an empty table
@@ -99,7 +100,8 @@ def apply_rules(
         failed = F.filter(names.cast("array<string>"), lambda name: name.isNotNull())
         return F.struct(signals.alias("signals"), failed.alias("failed"))
 
-    counts = _counts(text_of(text_column), sorted(set(stop_words)))
+    spellings = {case(word) for word in stop_words for case in (str.lower, str.title, str.upper)}
+    counts = _counts(text_of(text_column), sorted(spellings))
     return annotate(
         docs,
         let(let(counts, _with_ratios), judged),
@@ -118,13 +120,13 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(stop_words))),
-            "n_letter_words": _matching(words, r"\p{L}"),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
+            "n_letter_words": F.size(words) - F.regexp_count(text, F.lit(_WORD_WITHOUT_LETTER)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": _matching(lines, r"^\s*[-*•‣◦]\s"),
-            "n_ellipsis_lines": _matching(lines, r"(\.\.\.|…)\s*$"),
+            "n_ellipsis_lines": _matching(lines, r"[.…](?<=\.\.\.|…)\s*+$"),
         }
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
@@ -137,23 +139,40 @@ def _matching(texts: Column, pattern: str) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal runs of three words together, so long texts cost n log n."""
+    """Sorting brings equal runs of three words together, so long texts cost n log n.
 
-    def run(first: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", first, words[place + 1], words[place + 2])
-        return F.struct(F.hash(phrase).alias("hash"), phrase.alias("phrase"), place.alias("place"))
+    All runs are sorted as plain numbers, a hash above a place. Only the few that share their hash
+    are then sorted by their words, which is far slower.
+    """
+
+    def run_at(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
 
-    def covered(runs: Column) -> Column:
-        def twice(one: Column, rank: Column) -> Column:
-            before, after = (F.get(runs, rank + step)["phrase"] for step in (-1, 1))
-            return (one["phrase"] == before) | (one["phrase"] == after)
+    def hashed(_: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(*run_at(place)).cast("long"), 32) + place
 
-        starts = F.filter(runs, twice)["place"]
-        places = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(place)).alias("phrase"), place.alias("place"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, run)), covered)
+    suspects = _twins(F.transform(firsts, hashed), lambda number: F.shiftright(number, 32))
+    starts = _twins(F.transform(suspects, spelled), lambda run: run["phrase"])["place"]
+    places = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, by which they sort, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda one, rank: (key(one) == key(F.get(ordered, rank - 1)))
+            | (key(one) == key(F.get(ordered, rank + 1))),
+        )
+
+    return let(F.sort_array(values), beside_a_twin)
 
 
 def _with_ratios(counts: Column) -> Column:
