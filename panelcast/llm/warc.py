@@ -8,7 +8,7 @@ Tasks reach the files through pyarrow, so the folder must be on a file system th
 that all executors share: HDFS, S3, GCS or a common mount.
 """
 
-import re
+import math
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,7 +19,6 @@ from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,6 +43,7 @@ INDEX = pa.schema(_DESCRIPTION | {"file": pa.string(), "offset": pa.int64(), "le
 RECORDS = pa.schema(_DESCRIPTION | {"payload": pa.binary()})
 
 _MEGABYTE = 1024 * 1024
+_TASK_BYTES = 128 * _MEGABYTE
 _BATCH_ROWS = 5_000
 
 
@@ -124,15 +124,18 @@ def read_records(
 ) -> DataFrame:
     """The records that some rows of an index point to, one per row, as ``RECORDS``.
 
-    The rows are dealt out by stretches of their files and sorted. Records that lie at most
+    The rows are sorted by file and offset, and each task gets a stretch. Records that lie at most
     ``max_gap`` bytes apart are fetched in one read of up to ``max_read`` bytes. All columns come
     from the archives, and a record that is damaged or contradicts its digest fails the read. A
     revisit has a null payload; see :func:`resolve_revisits`. Rows without a location give nothing.
     """
+    places = selected.select("file", "offset", "length").dropna()
+    # Spark would size the tasks by these small rows, and not by the bytes that they stand for.
+    size = places.agg(F.sum("length")).first()[0] or 1
+    cores = selected.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / _TASK_BYTES), min(cores, math.ceil(size / max_read)))
     return (
-        selected.select("file", "offset", "length")
-        .dropna()
-        .repartition("file", F.expr(f"offset div {max_read}"))
+        places.repartitionByRange(tasks, "file", "offset")
         .sortWithinPartitions("file", "offset")
         .mapInArrow(partial(_read, max_gap, max_read), from_arrow_schema(RECORDS))
     )
@@ -168,13 +171,6 @@ def coalesced(
         yield group
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a qualified Hadoop path."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for row in rows:
@@ -199,7 +195,7 @@ def _write_file(
     pages: Iterator[dict], folder: str, moment: str, file_bytes: int, level: int
 ) -> Iterator[dict]:
     """Write pages until the file is full. It gets its name only when it is complete."""
-    system, path = _locate(folder)
+    system, path = files.locate_in_task(folder)
     system.create_dir(path)
     name = f"{uuid.uuid4().hex}.warc.gz"
     info = {
@@ -244,20 +240,20 @@ def _capture(page: dict, moment: str) -> tuple[dict, bytes]:
     head = warc_records.http_head(len(page["payload"]))
     if not original:
         return fields, head + page["payload"]
-    reference = {
+    pointer = {
         "WARC-Profile": warc_records.REVISIT_PROFILE,
         "WARC-Refers-To": warc_records.record_id(original["page_id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": warc_records.target_uri(original["url"]),
         "WARC-Refers-To-Date": moment,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return fields | reference, head
+    return fields | pointer, head
 
 
 def _described(record: warc_records.Record) -> dict:
     digest = record.payload_digest
     if record.stated_digest not in (None, digest):
-        raise ValueError(f"The payload of {record.fields.get('warc-record-id')} has another digest.")
+        raise ValueError(f"Record {record.fields.get('warc-record-id')} contradicts its digest.")
     return {
         "page_id": record.number("page-id"),
         "url": record.fields.get("warc-target-uri"),
@@ -271,7 +267,7 @@ def _read(
     max_gap: int, max_read: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def records(file: str, entries: Iterable[dict]) -> Iterator[dict]:
-        system, path = _locate(file)
+        system, path = files.locate_in_task(file)
         ranges = ((entry["offset"], entry["offset"] + entry["length"]) for entry in entries)
         with system.open_input_file(path) as archive:
             for group in coalesced(ranges, max_gap, max_read):
@@ -279,8 +275,7 @@ def _read(
                 data = memoryview(archive.read_at(group[-1][1] - first, first))
                 for start, end in group:
                     record = warc_records.decompress(data[start - first : end - first])
-                    row = _described(record)
-                    yield row | {"payload": None if row["record_type"] == "revisit" else record.payload}
+                    yield _described(record) | {"payload": record.payload}
 
     for file, entries in groupby(each_row(batches), itemgetter("file")):
         yield from _in_batches(records(file, entries), RECORDS)
@@ -288,7 +283,7 @@ def _read(
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in map(itemgetter("file"), each_row(batches)):
-        system, path = _locate(file)
+        system, path = files.locate_in_task(file)
         with system.open_input_stream(path, compression=None) as stream:
             entries = (
                 _described(warc_records.parse(data)) | {"file": file, "offset": at, "length": size}

@@ -25,18 +25,19 @@ class Record:
     block: bytes
 
     @property
-    def payload(self) -> bytes:
-        """The block without its HTTP head, if it has one."""
+    def payload(self) -> bytes | None:
+        """The block without its HTTP head, if it has one. A revisit has no payload."""
+        if self.fields.get("warc-type") == "revisit":
+            return None
         if self.fields.get("content-type", "").startswith("application/http"):
             return self.block.partition(_BREAK)[2]
         return self.block
 
     @property
     def payload_digest(self) -> str | None:
-        """The payload's SHA-256 in hex. A revisit has no payload, so its header is believed."""
-        if self.fields.get("warc-type") != "revisit":
-            return hashlib.sha256(self.payload).hexdigest()
-        return self.stated_digest
+        """The payload's SHA-256 in hex; for a revisit, the one that its header states."""
+        payload = self.payload
+        return self.stated_digest if payload is None else hashlib.sha256(payload).hexdigest()
 
     @property
     def stated_digest(self) -> str | None:
