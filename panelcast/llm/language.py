@@ -1,5 +1,6 @@
 """Language identification: a text is in the language whose byte model compresses it best."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,8 @@ from panelcast.sources.scratch import materialize, short_lived
 
 UNDETERMINED = "und"
 
+_GRAMS_PER_LANE = 500
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -59,8 +62,11 @@ def learn_languages(
         allowance = max_grams // max(1, counts.select("lang").distinct().count())
         if not allowance:
             raise ValueError("There are more languages than max_grams.")
-        commonest = first_rows(counts, ["lang"], [F.desc("count"), "gram"], allowance)
-        return LanguageModel(order, commonest.toArrow())
+        # A language's grams are ranked in random lanes, so that no task gets all of them.
+        lanes = math.ceil(allowance / _GRAMS_PER_LANE)
+        laned = counts.withColumn("lane", F.pmod(F.xxhash64("gram"), F.lit(lanes)))
+        kept = first_rows(laned, ["lang", "lane"], [F.desc("count"), "gram"], allowance // lanes)
+        return LanguageModel(order, kept.drop("lane").toArrow())
 
 
 def identify_language(
