@@ -1,6 +1,6 @@
 """Connected components of a graph of any size."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import lookup
@@ -15,28 +15,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     and Tarjan, 2019). The links never get more numerous, and they end as stars after a number of
     passes that grows only with the logarithm of a component's size.
     """
-    edges = materialize(_ordered(links).distinct())
+    edges = materialize(_ordered(links))
     while True:
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        lifted = lookup(
-            lookup(edges, parents, ["high"]),
-            parents.toDF("low", "low_parent"),
-            ["low"],
-        ).selectExpr(
+        with_parents = lookup(
+            lookup(edges, parents, ["high"]), parents.toDF("low", "low_parent"), ["low"]
+        )
+        lifted = with_parents.selectExpr(
             "if(low = parent, high, parent) AS a",
             "coalesce(low_parent, low) AS b",
             "low != parent OR low_parent IS NOT NULL AS moved",
         )
-        progress = Observation()
-        edges = materialize(
-            _ordered(lifted, "moved")
-            .groupBy("high", "low")
-            .agg(F.max("moved").alias("moved"))
-            .observe(progress, F.count_if("moved").alias("moves"))
-            .drop("moved")
-        )
-        if edges.isEmpty() or not progress.get["moves"]:
-            return edges.toDF("node", "root")
+        stored = materialize(_ordered(lifted, "moved"))
+        edges = stored.drop("moved")
+        if stored.where("moved").isEmpty():
+            return edges.distinct().toDF("node", "root")
 
 
 def _ordered(links: DataFrame, *more: str) -> DataFrame:

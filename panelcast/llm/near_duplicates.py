@@ -30,6 +30,8 @@ from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.scratch import keep_only, materialize
 
+BLOCK_SIZE = 128
+
 # A tile pairs two blocks of a bucket. ``band`` is the bucket's, or -1 for a single chosen pair.
 _TILE = ["bucket", "low", "high"]
 _PLACE = [*_TILE, "band", "block", "node", "component"]
@@ -39,7 +41,7 @@ _PLACE_TYPES = "bucket long, low int, high int, band int, block int, node long,
 def group_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
-    block_size: int = 512,
+    block_size: int = BLOCK_SIZE,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -89,7 +91,7 @@ def drop_near_duplicates(
     return distinct.join(kept, key, "left_semi").drop(key)
 
 
-def _groups(texts: DataFrame, similarity: Similarity, block_size: int = 512) -> DataFrame:
+def _groups(texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each document's ``key``, its set's ``size``, and the ``first`` document of its component."""
     sketches = materialize(
         texts.mapInArrow(
