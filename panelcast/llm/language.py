@@ -12,15 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.ppm import MAX_ORDER, ContextTree, gram_slices
-from panelcast.llm.rows import annotate, column, text_of
-from panelcast.operators.batches import split_by
+from panelcast.llm.rows import annotate, column, run_once, text_of
+from panelcast.llm.words import prefer_small_batches
+from panelcast.operators.batches import enlarged, split_by
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.scratch import materialize, short_lived
 
 UNDETERMINED = "und"
 
+_BEST = "struct<lang: string, score: double, bits: double>"
 _GRAMS_PER_LANE = 500
 
+# A task adds up about this many counts before it hands them to Spark.
+_COUNTS_HELD = 400_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -50,6 +55,7 @@ def learn_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}.")
+    prefer_small_batches(docs.sparkSession)
     labelled = docs.select(
         column(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text")
     ).where("lang IS NOT NULL AND text != ''")
@@ -88,10 +94,10 @@ def identify_language(
     rows get the same result, an empty table stays empty, and the new columns replace any of the
     same name.
     """
+    prefer_small_batches(docs.sparkSession)
     order, languages = model.order, model.languages
     shared = docs.sparkSession.sparkContext.broadcast({"counts": model.counts})
 
-    @F.arrow_udf("lang string, score double, bits double")
     def best_language(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value between tasks, and so builds its trees once.
         state = shared.value
@@ -112,18 +118,23 @@ def identify_language(
             "accepted": has_letter & F.coalesce(convincing, F.lit(True)),
         }
 
-    nothing = F.lit(None).cast(best_language.returnType)
-    return annotate(docs, best_language(text) if languages else nothing, results)
+    best = run_once(best_language, _BEST)(text) if languages else F.lit(None).cast(_BEST)
+    return annotate(docs, best, results)
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for (lang,), rows in split_by(batch, ["lang"]):
-            slices = [pc.value_counts(grams) for grams, _ in gram_slices(rows["text"], order)]
-            counted = pa.Table.from_struct_array(pa.concat_arrays(slices))
-            totals = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            columns = {"gram": totals["values"], "count": totals["counts_sum"]}
-            yield from pa.table({"lang": pa.repeat(lang, len(totals))} | columns).to_batches()
+    def by_slice() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (lang,), rows in split_by(batch, ["lang"]):
+                for grams, _ in gram_slices(rows["text"], order):
+                    gram, count = pc.value_counts(grams).flatten()
+                    named = {"lang": pa.repeat(lang, len(gram)), "gram": gram, "count": count}
+                    yield pa.record_batch(named)
+
+    for counts in enlarged(by_slice(), _COUNTS_HELD):
+        groups = pa.table(counts).group_by(["lang", "gram"], use_threads=False)
+        totals = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        yield from totals.to_batches()
 
 
 def _context_trees(counts: pa.Table, order: int) -> dict[str, ContextTree]:

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from panelcast.llm.components import connected_components
 from panelcast.llm.minhash import Similarity
 from panelcast.llm.rows import LAST_ID, annotate_from, identity, text_of, unused_name
-from panelcast.llm.words import chunks, run_starts
+from panelcast.llm.words import chunks, prefer_small_batches, run_starts
 from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.scratch import keep_only, materialize
@@ -93,6 +93,7 @@ def drop_near_duplicates(
 
 def _groups(texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each document's ``key``, its set's ``size``, and the ``first`` document of its component."""
+    prefer_small_batches(texts.sparkSession)
     sketches = materialize(
         texts.mapInArrow(
             partial(_sketch, similarity),
@@ -305,7 +306,7 @@ def _suspects(
 
 def _links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The confirmed links that join two components of a tile: fewer than it has rows."""
-    for rows in _whole_tiles(chunks(batches, "shingles", 16 * 1024 * 1024)):
+    for rows in _whole_tiles(batches):
         tiles, linked = _Tiles(rows, similarity), []
         sets = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in rows["shingles"]]
         for lefts, rights in tiles.surviving_pairs():

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from panelcast.llm import bins
 from panelcast.llm.rows import column, identity, text_of
 from panelcast.llm.tokens import Encoder
-from panelcast.llm.words import chunks, offsets_of
+from panelcast.llm.words import BATCH_BYTES, chunks, offsets_of, prefer_small_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CHUNK_BYTES = 6 * 1024 * 1024
 
 # What a row costs a group besides its text, so that tiny documents make no huge group.
 _ROW_BYTES = 128
@@ -50,6 +49,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
+    prefer_small_batches(docs.sparkSession)
     text = text_of(text_column)
     texts = docs.select(
         column(id_column).cast("long").alias("doc_id"),
@@ -99,7 +99,7 @@ def _cut(
     if "encoder" not in state:
         state["encoder"] = Encoder(state["definition"])
     seen = Counter()
-    for batch in chunks(batches, "text", _CHUNK_BYTES):
+    for batch in chunks(batches, "text", 2 * BATCH_BYTES):
         ids, offsets = state["encoder"].encode(batch["text"])
         ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
         sizes = np.diff(offsets) + 1
@@ -124,6 +124,7 @@ def _cut(
                 "copy": np.array(copies)[doc],
             }
         )
+    pa.default_memory_pool().release_unused()
 
 
 def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

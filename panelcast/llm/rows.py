@@ -42,6 +42,14 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def run_once(function: Callable, returns: str) -> Callable[..., Column]:
+    """An Arrow function that runs once per row, even if a later filter uses its result.
+
+    Spark copies a deterministic function into such a filter, with a Python worker of its own.
+    """
+    return F.arrow_udf(function, returns).asNondeterministic()
+
+
 def annotate(rows: DataFrame, finding: Column, results: Results) -> DataFrame:
     """Compute ``finding`` once per row and add the columns that ``results`` makes of it.
 

@@ -24,8 +24,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.rows import annotate, annotate_from, column, identity, text_of, unused_name
-from panelcast.llm.words import Words, chunks, ranges, run_starts, scrambled, sequence_hashes
+from panelcast.llm.rows import (
+    annotate,
+    annotate_from,
+    column,
+    identity,
+    run_once,
+    text_of,
+    unused_name,
+)
+from panelcast.llm.words import (
+    Words,
+    chunks,
+    prefer_small_batches,
+    ranges,
+    run_starts,
+    scrambled,
+    sequence_hashes,
+)
 from panelcast.operators.joins import lookup
 from panelcast.sources.scratch import keep_only, materialize
 
@@ -34,7 +50,7 @@ _SEEDS = "key long, id long, tag long, start int, end int, anchor int, words str
 _MATCHES = "id long, tag long, start int, end int"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
-_SEED_WORDS = 1_000_000
+_SEED_WORDS = 400_000
 
 
 def remove_repeats(
@@ -63,6 +79,7 @@ def remove_repeats(
     anchor_words = max(1, 2 * length // 5) if anchor_words is None else anchor_words
     if not 1 <= anchor_words <= length:
         raise ValueError("anchor_words must lie between 1 and length.")
+    prefer_small_batches(docs.sparkSession)
     winnower = Winnower(length, anchor_words)
     text = text_of(text_column)
     document = identity(id_column, text)
@@ -82,7 +99,7 @@ def remove_repeats(
 
     spans = unused_name(docs, "_spans")
     matched = annotate_from(docs, document, matches, lambda found: {spans: found["spans"]})
-    cut = F.arrow_udf(
+    cut = run_once(
         _cut, "text string, n_words long, n_removed long, repeats array<struct<start:int, end:int>>"
     )
     return annotate(

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm import warc_records
 from panelcast.llm.rows import annotate_from, column, text_of
-from panelcast.llm.words import chunks
+from panelcast.llm.words import chunks, prefer_small_batches
 from panelcast.operators.batches import each_row
 from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows
@@ -73,6 +73,7 @@ def write_archives(
     empty index and no file. Other columns are not read.
     """
     spark = pages.sparkSession
+    prefer_small_batches(spark)
     folder = files.qualified(spark, folder)
     payload = text_of(html_column).cast("binary")
     captures = pages.select(

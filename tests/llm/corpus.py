@@ -65,9 +65,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.select(*result.columns[: expected.num_columns]), expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_native(rows: DataFrame) -> str:
     """No Python runs in the plan, which is returned."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     assert not re.search("Python|Pandas|Arrow", plan)
     return plan
 

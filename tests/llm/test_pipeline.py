@@ -43,6 +43,7 @@ def docs(spark, texts):
 def run_stage(spark, name, docs):
     result = STAGES[name](spark, docs, "")
     assert result.dtypes == docs.dtypes
+    assert corpus.plan_of(result).count("ArrowEvalPython") <= 1
     corpus.assert_clashes_survive(rows := result.collect())
     return rows
 
