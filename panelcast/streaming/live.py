@@ -79,8 +79,8 @@ class LiveForecasts:
 
     The weeks before the :func:`open_week` are complete, and lines after it wait for their week.
     The models are refitted on the complete weeks when the open week moves, and when late rows of
-    any feed make some position's model stale or give it its first. So the order of arrival does
-    not matter. Every active player is then forecast again. In between, a batch reads only the
+    any feed make some position's model stale or give it its first. So history may arrive in any
+    order. Every active player is then forecast again. In between, a batch reads only the
     seasons that it touches and the open one, and a player gets a new forecast for these causes:
 
     - 'stats': a line arrived for the player, or for the team, whose next game may have changed;
