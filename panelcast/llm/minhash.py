@@ -8,6 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from panelcast.llm.words import Words, offsets_of, ranges, run_starts, scrambled, sequence_hashes
 
@@ -91,7 +92,7 @@ class Similarity:
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def reached(self, shared: int | np.ndarray, union: int | np.ndarray) -> bool | np.ndarray:
+    def reached[Count: (int, np.ndarray, Column)](self, shared: Count, union: Count) -> Count:
         """Whether ``shared / union`` reaches the threshold, in whole numbers."""
         return shared * self._exact_threshold.denominator >= union * self._exact_threshold.numerator
 

@@ -4,11 +4,14 @@
 2. Nodes whose signatures agree in a band share a bucket.
 3. Each node is tried against one neighbor: the most central node that it shares most buckets with.
    That joins a large group of near copies with one comparison per member.
-4. Buckets that still hold several components are cut into tiles of bounded size, in which every
+4. A large group, or a common passage, crowds a bucket in many bands with much the same members.
+   Crowded buckets with the same center become one, and members with too many shingles of their
+   own to be anyone's near copy leave it.
+5. Buckets that still hold several components are cut into tiles of bounded size, in which every
    pair from different components is a candidate. Members of a bucket's largest component are never
    paired with each other.
 
-In steps 3 and 4 alike, signatures are compared batch by batch until the posterior rules a pair out,
+In steps 3 and 5 alike, signatures are compared batch by batch until the posterior rules a pair out,
 and the survivors are confirmed on their full sets. Pairs exist only inside a task, which returns
 just the links that join two components.
 """
@@ -32,7 +35,7 @@ from panelcast.sources.scratch import keep_only, materialize
 
 BLOCK_SIZE = 128
 
-# A tile pairs two blocks of a bucket. ``band`` is the bucket's, or -1 for a single chosen pair.
+# A tile pairs two blocks of a bucket. ``band`` is the bucket's, or -1 if it stands for several.
 _TILE = ["bucket", "low", "high"]
 _PLACE = [*_TILE, "band", "block", "node", "component"]
 _PLACE_TYPES = "bucket long, low int, high int, band int, block int, node long, component long"
@@ -111,14 +114,21 @@ def _groups(texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SI
         lookup(texts, candidates.drop("digest"), ["doc"], "inner")
         .mapInArrow(
             partial(_with_shingles, similarity),
-            "node long, size long, signature binary, shingles binary",
+            "node long, size long, signature binary, shingles array<long>",
         )
         .transform(first_rows, ["node"], ["node"], 1),
         packed=True,
     )
 
+    members = materialize(_with_centers(members))
     roots = connected_components(_confirmed(_central_pairs(members), sets, similarity))
-    tiles = _tiles(materialize(_with_component(members, roots)), block_size)
+    members = materialize(_with_component(members, roots))
+    crowded = F.col("crowd") > block_size
+    crowds = members.where(crowded).selectExpr(
+        "xxhash64(center) AS bucket", "-1 AS band", "node", "component"
+    )
+    hopeful = materialize(_hopeful(materialize(crowds.distinct()), sets, similarity))
+    tiles = _tiles(members.where(~crowded).select(crowds.columns).union(hopeful), block_size)
     suspects = _in_tiles(tiles, sets.drop("shingles")).mapInArrow(
         partial(_suspects, similarity), _PLACE_TYPES
     )
@@ -153,8 +163,8 @@ def _with_shingles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         shingles, offsets = similarity.shingle_sets(batch["text"])
-        packed = pa.array([one.tobytes() for one in np.split(shingles, offsets[1:-1])])
-        yield batch.select(["node", "size", "signature"]).append_column("shingles", packed)
+        sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+        yield batch.select(["node", "size", "signature"]).append_column("shingles", sets)
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,11 +184,10 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _central_pairs(members: DataFrame) -> DataFrame:
-    """For each node, a tile with just that node and the center of most of its buckets.
+def _with_centers(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``center``: the member with the most company in all its buckets.
 
-    A bucket's center is the member with the most company in all its buckets. Where texts are
-    edits of one original, that is the original or close to it.
+    Where texts are edits of one original, that is the original or close to it.
     """
     company = members.groupBy("node").agg(F.sum("crowd").alias("company"))
     centers = (
@@ -186,9 +195,13 @@ def _central_pairs(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.max(F.struct("company", "node")).alias("center"))
     )
+    return lookup(members, centers, ["bucket"])
+
+
+def _central_pairs(members: DataFrame) -> DataFrame:
+    """For each node, a tile with just that node and the center of most of its buckets."""
     pairs = (
-        lookup(members, centers, ["bucket"])
-        .where("node != center.node")
+        members.where("node != center.node")
         .groupBy("node", "center")
         .count()
         .groupBy(F.col("node").alias("bucket"))
@@ -200,6 +213,32 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that an exact bound does not rule out as near copies of another component.
+
+    A shingle is private to a component if all of its nodes here have it and no other node does.
+    The private shingles of both sides are missing from the intersection of any such pair.
+    """
+    nodes = members.select("node", "component").distinct()
+    holders = ["component", "holders"]
+    private = (
+        lookup(nodes, sets.select("node", "shingles"), ["node"], "inner")
+        .select("component", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("component"), F.count("*"), F.min("component") == F.max("component"))
+        .toDF("shingle", *holders, "exclusive")
+        .where("exclusive")
+        .groupBy(*holders)
+        .agg(F.count("*").alias("private"))
+        .join(nodes.groupBy("component").agg(F.count("*").alias("holders")), holders)
+    )
+    known = lookup(members, materialize(private), ["component"]).fillna({"private": 0})
+    fewest = known.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    bounded = lookup(lookup(known, fewest, ["bucket"]), sets.select("node", "size"), ["node"])
+    possible = similarity.reached(F.expr("size - private"), F.expr("size + fewest"))
+    return bounded.where(possible).select(members.columns)
+
+
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Deal each bucket with several components to tiles, so that any two of them meet in one.
 
@@ -308,7 +347,7 @@ def _links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     """The confirmed links that join two components of a tile: fewer than it has rows."""
     for rows in _whole_tiles(batches):
         tiles, linked = _Tiles(rows, similarity), []
-        sets = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in rows["shingles"]]
+        sets = [one.values.to_numpy().view(np.uint64) for one in rows["shingles"]]
         for lefts, rights in tiles.surviving_pairs():
             for left, right in zip(lefts.tolist(), rights.tolist()):
                 apart = tiles.component[left] != tiles.component[right]
