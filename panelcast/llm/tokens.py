@@ -2,6 +2,7 @@
 
 import os
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,7 @@ from panelcast.llm.words import Words, offsets_of
 MEMORY_BYTES = 96 * 1024 * 1024
 
 _TEXTS_PER_CALL = 2_000
-_WORDS_PER_CALL = 200
-
-# Letters, digits, punctuation and symbols, none of which a tokenizer takes for white space.
-_PLAIN_WORD = r"^[\pL\pN\pP\pS]+$"
+_WORDS_PER_CALL = 100
 _PROBE = " It's\n\n4.5 €,\tnaïve\r\n(word) \x0b\x0c word "
 
 
@@ -36,8 +34,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), self._directly([])
         whole, apart = (self._directly(texts).flatten() for texts in ([_PROBE], _PROBE.split()))
-        self.by_words = whole.equals(apart) and self._tokenizer.pre_tokenizer is not None
-        self._added = [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
+        self.by_words = whole.equals(apart)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the offsets of the texts."""
@@ -59,27 +56,17 @@ class Encoder:
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
         return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths)), np.concatenate(ids))
 
-    def _in_bulk(self, words: list[str]) -> pa.LargeListArray:
-        """The ids of plain words. Many pass the tokenizer's steps at once, at half the cost."""
-        normalizer, tokenize = self._tokenizer.normalizer, self._tokenizer.model.tokenize
-        lengths, ids = [np.zeros(0, np.int64)], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            joined = " ".join(some)
-            text = normalizer.normalize_str(joined) if normalizer else joined
-            starts = offsets_of(np.array([len(word) + 1 for word in text.split(" ")]))
-            if len(starts) != len(some) + 1 or any(one in joined + text for one in self._added):
-                apart = self._directly(some)
-                lengths.append(apart.value_lengths().to_numpy())
-                ids += apart.values.to_pylist()
-                continue
-            pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
-            tokens = [tokenize(piece) for piece, _ in pieces]
-            first_pieces = np.searchsorted([span[0] for _, span in pieces], starts)
-            lengths.append(np.diff(offsets_of(np.array(list(map(len, tokens))))[first_pieces]))
-            ids += [token.id for token in chain.from_iterable(tokens)]
-        offsets = offsets_of(np.concatenate(lengths))
-        return pa.LargeListArray.from_arrays(offsets, np.array(ids, np.uint32))
+    def _together(self, words: list[str]) -> pa.LargeListArray:
+        """The ids of words, encoded many to a text and told apart by the places of their tokens."""
+        starts = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        places, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = " ".join(words[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+            places.append(np.fromiter(map(itemgetter(0), encoding.offsets), int) + starts[first])
+        offsets = np.concatenate(places).searchsorted(starts - 1)
+        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
 
     def _remembered(self, vocabulary: pa.Array) -> pa.LargeListArray:
         """The ids of distinct words. Frequent words turn up early, and so are remembered."""
@@ -88,13 +75,10 @@ class Encoder:
         place = np.full(len(vocabulary), -1)
         place[wanted[known]] = np.arange(len(known))
         missing = np.flatnonzero(place < 0)
-        is_plain = np.asarray(pc.match_substring_regex(vocabulary.take(missing), _PLAIN_WORD))
-        missing = np.concatenate([missing[is_plain], missing[~is_plain]])
         place[missing] = len(known) + np.arange(len(missing))
 
         new_words = vocabulary.take(missing).cast(pa.string())
-        texts, plain = _strings(new_words), is_plain.sum()
-        new_ids = pa.concat_arrays([self._in_bulk(texts[:plain]), self._directly(texts[plain:])])
+        new_ids = self._together(_strings(new_words))
         ids = pa.concat_arrays([self._ids.take(known), new_ids]).take(place)
         if self._words.nbytes + self._ids.nbytes < MEMORY_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
@@ -105,4 +89,4 @@ class Encoder:
 def _strings(texts: pa.Array) -> list[str]:
     """Python strings, with bytes that are not UTF-8 replaced."""
     raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return [text.decode(errors="replace") for text in raw]
+    return [text.decode("utf-8", "replace") for text in raw]
