@@ -57,7 +57,7 @@ def remove_repeats(
     docs: DataFrame,
     length: int = 50,
     anchor_words: int | None = None,
-    crowd: int = 5_000,
+    crowd: int = 500,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
