@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import bins
+from panelcast.llm.memory import BATCH_BYTES, chunks, prefer_small_batches
 from panelcast.llm.rows import column, identity, text_of
 from panelcast.llm.tokens import Encoder
-from panelcast.llm.words import BATCH_BYTES, chunks, offsets_of, prefer_small_batches
+from panelcast.llm.words import offsets_of
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -124,7 +125,6 @@ def _cut(
                 "copy": np.array(copies)[doc],
             }
         )
-    pa.default_memory_pool().release_unused()
 
 
 def _place(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

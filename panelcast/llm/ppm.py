@@ -14,7 +14,7 @@ from panelcast.llm.words import offsets_of, run_starts
 
 MAX_ORDER = 6
 
-_SLICE_BYTES = 1024 * 1024
+_SLICE_BYTES = 512 * 1024
 
 
 def gram_slices(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

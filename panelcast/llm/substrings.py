@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm.memory import chunks, prefer_small_batches
 from panelcast.llm.rows import (
     annotate,
     annotate_from,
@@ -33,15 +34,7 @@ from panelcast.llm.rows import (
     text_of,
     unused_name,
 )
-from panelcast.llm.words import (
-    Words,
-    chunks,
-    prefer_small_batches,
-    ranges,
-    run_starts,
-    scrambled,
-    sequence_hashes,
-)
+from panelcast.llm.words import Words, ranges, run_starts, scrambled, sequence_hashes
 from panelcast.operators.joins import lookup
 from panelcast.sources.scratch import keep_only, materialize
 
