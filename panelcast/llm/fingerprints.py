@@ -23,7 +23,7 @@ TABLES = 3
 WIDTH = 8
 GROWTH = 4
 
-# Sweeps of peeling over all attempts. A million differing paragraphs take about 30.
+# Sweeps of peeling over all attempts. An attempt takes a few, and each is four times as wide.
 _SWEEPS = 128
 
 # Only occupied cells are stored, so even the widest tables cost no more than their digests.

@@ -109,41 +109,47 @@ def _groups(texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SI
             "node", F.monotonically_increasing_id()
         )
     )
-    members = materialize(_shared_buckets(nodes, similarity))
+    members = materialize(_with_centers(materialize(_shared_buckets(nodes, similarity))))
     candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    sets = materialize(
-        lookup(texts, candidates.drop("digest"), ["doc"], "inner")
-        .mapInArrow(
-            partial(_with_shingles, similarity),
-            "node long, size long, signature binary, shingles array<long>",
-        )
-        .transform(first_rows, ["node"], ["node"], 1),
-        packed=True,
+    roots = _components(members, _full_sets(texts, candidates, similarity), similarity, block_size)
+
+    grouped = _with_component(nodes.select("node", "digest", "doc"), roots)
+    firsts = grouped.groupBy("component").agg(F.min("doc").alias("first"))
+    by_digest = lookup(grouped, firsts, ["component"]).select("digest", "first")
+    documents = sketches.select("doc", "size", "digest").distinct()
+    return lookup(documents, by_digest, ["digest"]).select(
+        F.col("doc").alias("key"), "size", F.coalesce("first", "doc").alias("first")
+    )
+
+
+def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Some nodes with their shingles, which are too large to keep for all."""
+    sets = lookup(texts, nodes.drop("digest"), ["doc"], "inner").mapInArrow(
+        partial(_with_shingles, similarity),
+        "node long, size long, signature binary, shingles array<long>",
     )
+    return materialize(first_rows(sets, ["node"], ["node"], 1), packed=True)
+
 
-    members = materialize(_with_centers(members))
+def _components(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """The ``root`` of each linked ``node``: steps 3 to 5."""
     roots = connected_components(_confirmed(_central_pairs(members), sets, similarity))
     members = materialize(_with_component(members, roots))
+
     crowded = F.col("crowd") > block_size
     crowds = members.where(crowded).selectExpr(
         "xxhash64(center) AS bucket", "-1 AS band", "node", "component"
     )
     hopeful = materialize(_hopeful(materialize(crowds.distinct()), sets, similarity))
+
     tiles = _tiles(members.where(~crowded).select(crowds.columns).union(hopeful), block_size)
     suspects = _in_tiles(tiles, sets.drop("shingles")).mapInArrow(
         partial(_suspects, similarity), _PLACE_TYPES
     )
     links = materialize(_confirmed(suspects, sets, similarity))
-    if not links.isEmpty():
-        roots = connected_components(links.union(roots))
-
-    grouped = _with_component(nodes.select("node", "digest", "doc"), roots)
-    firsts = grouped.groupBy("component").agg(F.min("doc").alias("first"))
-    by_digest = lookup(grouped, firsts, ["component"]).select("digest", "first")
-    documents = sketches.select("doc", "size", "digest").distinct()
-    return lookup(documents, by_digest, ["digest"]).select(
-        F.col("doc").alias("key"), "size", F.coalesce("first", "doc").alias("first")
-    )
+    return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
