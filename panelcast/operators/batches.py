@@ -4,6 +4,20 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 5 * 1024 * 1024
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand tasks ``BATCH_BYTES`` at a time, unless the session has its own limit.
+
+    Batches of large rows fill Spark's default of 64 MB. Both sides hold several copies of a batch,
+    and a Python worker keeps that memory while it waits for its next task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
