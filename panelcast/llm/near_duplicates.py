@@ -139,12 +139,8 @@ def _components(
     members = materialize(_with_component(members, roots))
 
     crowded = F.col("crowd") > block_size
-    crowds = members.where(crowded).selectExpr(
-        "xxhash64(center) AS bucket", "-1 AS band", "node", "component"
-    )
-    hopeful = materialize(_hopeful(materialize(crowds.distinct()), sets, similarity))
-
-    tiles = _tiles(members.where(~crowded).select(crowds.columns).union(hopeful), block_size)
+    crowds = _thinned(members.where(crowded), sets, similarity, block_size)
+    tiles = _tiles(members.where(~crowded).select(crowds.columns).union(crowds), block_size)
     suspects = _in_tiles(tiles, sets.drop("shingles")).mapInArrow(
         partial(_suspects, similarity), _PLACE_TYPES
     )
@@ -220,6 +216,19 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Merge crowded buckets by their center, and thin out those that hold many components."""
+    merged = members.selectExpr("xxhash64(center) AS bucket", "-1 AS band", "node", "component")
+    crowds = materialize(merged.distinct())
+    variety = crowds.groupBy("bucket").agg(F.count_distinct("component").alias("components"))
+    known = materialize(lookup(crowds, variety, ["bucket"]))
+    mixed = F.col("components") > block_size
+    thinned = _hopeful(known.where(mixed), sets, similarity).union(known.where(~mixed))
+    return materialize(thinned.select(crowds.columns))
+
+
 def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that an exact bound does not rule out as near copies of another component.
 
