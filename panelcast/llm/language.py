@@ -11,10 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.memory import prefer_small_batches
 from panelcast.llm.ppm import MAX_ORDER, ContextTree, gram_slices
 from panelcast.llm.rows import annotate, column, run_once, text_of
-from panelcast.operators.batches import enlarged, split_by
+from panelcast.operators.batches import enlarged, prefer_small_batches, split_by
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.scratch import materialize, short_lived
 

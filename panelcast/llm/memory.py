@@ -7,27 +7,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 from panelcast.llm.words import run_starts
 
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 5 * 1024 * 1024
-
 # Tasks work on about this much text at a time, which bounds the arrays that they derive from it.
 CHUNK_BYTES = 2 * 1024 * 1024
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Hand tasks ``BATCH_BYTES`` at a time, unless the session has its own limit.
-
-    Batches of texts fill Spark's default of 64 MB. Both sides hold several copies of a batch, and
-    a Python worker keeps that memory while it waits for its next task.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def chunks(
     batches: Iterable[pa.RecordBatch], name: str, size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

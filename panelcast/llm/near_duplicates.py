@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.memory import chunks, prefer_small_batches
+from panelcast.llm.memory import chunks
 from panelcast.llm.minhash import Similarity
 from panelcast.llm.rows import LAST_ID, annotate_from, identity, text_of, unused_name
 from panelcast.llm.words import run_starts
+from panelcast.operators.batches import prefer_small_batches
 from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows
 from panelcast.sources.scratch import keep_only, materialize

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import bins
-from panelcast.llm.memory import BATCH_BYTES, chunks, prefer_small_batches
+from panelcast.llm.memory import chunks
 from panelcast.llm.rows import column, identity, text_of
 from panelcast.llm.tokens import Encoder
 from panelcast.llm.words import offsets_of
+from panelcast.operators.batches import BATCH_BYTES, prefer_small_batches
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 

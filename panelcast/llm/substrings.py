@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.memory import chunks, prefer_small_batches
+from panelcast.llm.memory import chunks
 from panelcast.llm.rows import (
     annotate,
     annotate_from,
@@ -35,6 +35,7 @@ from panelcast.llm.rows import (
     unused_name,
 )
 from panelcast.llm.words import Words, ranges, run_starts, scrambled, sequence_hashes
+from panelcast.operators.batches import prefer_small_batches
 from panelcast.operators.joins import lookup
 from panelcast.sources.scratch import keep_only, materialize
 

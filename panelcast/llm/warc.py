@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm import warc_records
-from panelcast.llm.memory import chunks, prefer_small_batches
+from panelcast.llm.memory import chunks
 from panelcast.llm.rows import annotate_from, column, text_of
-from panelcast.operators.batches import each_row
+from panelcast.operators.batches import each_row, prefer_small_batches
 from panelcast.operators.joins import lookup
 from panelcast.operators.ranking import first_rows
 from panelcast.sources import files
