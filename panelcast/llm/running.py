@@ -1,14 +1,43 @@
-"""Running totals in a random order, within groups of any size."""
+"""Places and running totals in a random order, within groups of any size."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.rows import unused_name
+from panelcast.sources.scratch import materialize
 
 # Each group is cut into 2 ** BLOCK_BITS blocks.
 BLOCK_BITS = 10
 
 
+def with_place(rows: DataFrame, name: str, group: Column, draw: Column) -> DataFrame:
+    """Add ``name``: each row's place in its non-null group, from 0, in the order of ``draw``.
+
+    The rows are sorted into slices of even size and stored, and only the slices' sizes meet. Equal
+    draws are ordered by the partition that they came from. So any number of copies spreads over
+    the slices, and a task that is run again sends every row the same way.
+    """
+    own, order = [f"own_{place}" for place in range(len(rows.columns))], ["group", "draw", "origin"]
+    counters = {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    sliced = materialize(
+        rows.select("*", group, draw, F.spark_partition_id())
+        .toDF(*own, *order)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns(counters)
+        .drop("draw", "origin")
+    )
+    through = F.sum("size").over(Window.partitionBy("group").orderBy("slice"))
+    offsets = materialize(
+        sliced.groupBy("group", "slice")
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+        .select("group", "slice", (through - F.col("size") - F.col("first")).alias("offset"))
+    )
+    place = unused_name(rows, "_place")
+    placed = sliced.join(offsets, ["group", "slice"]).select(*own, F.expr("serial + offset"))
+    return placed.toDF(*rows.columns, place).withColumn(name, F.col(place)).drop(place)
+
+
 def with_total_before(
     rows: DataFrame, name: str, group: Column, draw: Column, amount: Column
 ) -> DataFrame:

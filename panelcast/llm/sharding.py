@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from panelcast.llm.rows import column, let
-from panelcast.llm.running import with_total_before
+from panelcast.llm.running import with_place
 
 # A number of equal shards, the weights of shards 0, 1, ..., or weights by shard number.
 Shards = int | Sequence[float] | Mapping[int, float]
@@ -48,7 +48,8 @@ def assign_shards(
 
     The shard depends only on the key, the shards and the seed. Slots follow a hash of the row's
     plain columns, so a shard is shuffled, and in the same way however the input is partitioned.
-    No task has to number a whole shard. ``rows`` is read twice.
+    No task has to number a whole shard, or all copies of a row. ``rows`` is read twice, and stored
+    in the shared folder.
 
     Null is a key like any other. Rows with the same key share a shard, and each gets a slot of its
     own, even if wholly repeated. Other columns may hold anything, and an empty table stays empty.
@@ -61,7 +62,7 @@ def assign_shards(
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
     draw = F.xxhash64(F.lit(seed), *plain)
-    return with_total_before(placed, "slot", F.col("shard"), draw, F.lit(1))
+    return with_place(placed, "slot", F.col("shard"), draw)
 
 
 def moved_rows(
