@@ -30,8 +30,10 @@ _HEADER_BYTES = 1024 * 1024
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by CSV files, each with a header line.
 
-    Null and empty text are both written as an empty field.
+    Null and empty text are both written as an empty field. A path that holds anything but an
+    earlier output is refused.
     """
+    files.check_replaceable(rows.sparkSession, path)
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
     writer.options(**files.MARK_FINISHED).csv(path, mode="overwrite")
 

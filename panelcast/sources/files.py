@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # Makes a writer leave the marker that ``is_finished`` looks for, even where a cluster turns it off.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What a write leaves in its folder, finished or not: data files, partitions, markers and staging.
+_WRITTEN = re.compile(r"part-\d+.*|\w+=.*|_SUCCESS|_schema\.json|_temporary|\.spark-staging-.*")
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -52,6 +55,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.listStatus(target)]
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless the path is free, or a folder that holds only what an earlier write left."""
+    names = (child.rpartition("/")[2] for child in children(spark, path))
+    if foreign := next((name for name in names if not _WRITTEN.fullmatch(name)), None):
+        raise FileExistsError(f"Cannot replace {path}: {foreign} is not the output of a job.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if there is no such file."""
     file_system, target = _locate(spark, path)

@@ -19,9 +19,10 @@ def write_table(rows: DataFrame, path: str, by_season: bool = True) -> DataFrame
 
     A table gets one folder per ``BUCKET`` if it has that column, and else one per season. The
     rebalance keeps files near the advisory partition size: it spreads a large folder over many
-    tasks and joins small ones.
+    tasks and joins small ones. A path that holds anything but a table is refused.
     """
     spark, schema = rows.sparkSession, rows.schema
+    files.check_replaceable(spark, path)
     withdraw_table(spark, path)
     folder = BUCKET if BUCKET in schema.names else "season" if by_season else None
     if folder in schema.names:

@@ -9,7 +9,9 @@ import pytest
 from panelcast.plans import exports, reporting
 from panelcast.sources import results
 from panelcast.sources.csv_files import read_csv, write_csv
+from panelcast.sources.documents import write_documents
 from panelcast.sources.scratch import small_table
+from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Workspace
 from tests.support import past_run, rows_of, write_inputs
 
@@ -61,6 +63,16 @@ def test_an_unfinished_folder_is_no_data(spark, tmp_path):
     assert read_csv(spark, folder, {"id": "int"}) is None
 
 
+@pytest.mark.parametrize("write", [write_csv, write_documents, write_table])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("mine")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(small_table(spark, [("{}",)], "document string"), str(path))
+    assert list(tmp_path.iterdir()) == [notes] and notes.read_text() == "mine"
+
+
 def test_missing_results_are_no_data_and_no_error(spark):
     space = Workspace(spark)
     loaders = (results.load_features, results.load_predictions, results.load_run)
