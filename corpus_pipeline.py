@@ -5,15 +5,21 @@ but the last return rows with the columns of their input; the last returns packe
 
 Nulls in any column, empty and very long texts, ties, repeated rows and empty tables are handled as
 each operator describes. Extra columns pass through unchanged, whatever their names.
+
+Run it as ``python corpus_pipeline.py --data-dir TABLES --workspace RESULTS``, or with spark-submit.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import language, mixing, packing, queries, substrings
 from panelcast.llm.near_duplicates import drop_near_duplicates
+from panelcast.session import build_session
+from panelcast.sources import files
 from panelcast.sources.scratch import new_folder, releasing_shuffles, short_lived
 from panelcast.sources.tables import read_table, write_table
 
@@ -82,25 +88,51 @@ def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataF
     """Apply all stages to the ``documents`` of a folder, and return the packed pieces.
 
     Each stage's result is written as Parquet under ``workspace`` and read back for the next. A
-    second run on the same workspace resumes after the stages that are complete. Without one, the
-    results go to scratch space and last until the application ends.
+    second run on the same workspace resumes after the stages that are complete. Nothing there is
+    replaced: a stage that is run again writes to ``NAME-2``, ``NAME-3`` and so on. Without a
+    workspace, the results go to scratch space and last until the application ends.
     """
     workspace = workspace or new_folder(spark, "corpus")
     docs, resuming = queries.read_documents(spark, sf_dir), True
     for name, stage in STAGES:
-        path = f"{workspace}/{name}"
-        stored = read_table(spark, path) if resuming else None
+        last, unused = _attempts(spark, f"{workspace}/{name}")
+        stored = read_table(spark, last) if resuming else None
         resuming = stored is not None
         if not resuming:
             with short_lived(spark), releasing_shuffles(spark):
-                stored = write_table(stage(spark, docs, sf_dir), path, by_season=False)
+                stored = write_table(stage(spark, docs, sf_dir), unused, by_season=False)
         docs = stored
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the size of what it packed."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--workspace", required=True, help="folder for the result of each stage")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names it")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(options.master), options.data_dir, options.workspace)
+    sizes = pieces.agg(F.count("*"), F.count_distinct("sequence_id"), F.sum("length")).first()
+    print(f"{sizes[0]} pieces in {sizes[1]} sequences, {sizes[2] or 0} tokens")
+
+
+def _attempts(spark: SparkSession, first: str) -> tuple[str, str]:
+    """The folder of a stage's latest attempt, or ``first`` if it has none, and that of the next."""
+    last = unused = first
+    numbers = count(2)
+    while files.exists(spark, unused):
+        last, unused = unused, f"{first}-{next(numbers)}"
+    return last, unused
+
+
 def _through(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step with the extra columns set aside, out of reach of the columns that it adds."""
     extra = [name for name in docs.columns if name not in DOCUMENT_COLUMNS]
     aside = {name: f"extra_{place}" for place, name in enumerate(extra)}
     names = [aside.get(name, name) for name in docs.columns]
     return step(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

@@ -84,7 +84,7 @@ def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_each_stage_reads_the_one_before_and_a_second_run_resumes(spark, small_data, tmp_path):
+def test_each_stage_reads_the_last_and_a_second_run_resumes(spark, small_data, tmp_path, capsys):
     pieces = corpus_pipeline.run(spark, small_data, str(tmp_path)).collect()
     ids = {row.doc_id for row in queries.read_documents(spark, small_data).collect()}
     for name in STAGES:
@@ -94,5 +94,12 @@ def test_each_stage_reads_the_one_before_and_a_second_run_resumes(spark, small_d
 
     before = file_times(tmp_path / "source_mixing")
     (tmp_path / "sequence_packing" / "_schema.json").write_text("")
+    unfinished = file_times(tmp_path / "sequence_packing")
     assert len(corpus_pipeline.run(spark, small_data, str(tmp_path)).collect()) == len(pieces)
     assert file_times(tmp_path / "source_mixing") == before
+    assert file_times(tmp_path / "sequence_packing") == unfinished
+
+    finished = file_times(tmp_path)
+    corpus_pipeline.main(["--data-dir", small_data, "--workspace", str(tmp_path)])
+    assert capsys.readouterr().out.startswith(f"{len(pieces)} pieces")
+    assert file_times(tmp_path) == finished
