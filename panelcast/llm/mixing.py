@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from panelcast.llm.routing import Pattern, capped_targets, cheapest_flow
-from panelcast.llm.rows import annotate_from, column, identity, let, text_of
+from panelcast.llm.rows import annotate_from, column, identity, text_of
 from panelcast.llm.running import with_total_before
 from panelcast.llm.words import word_count
 from panelcast.operators.joins import lookup
@@ -27,9 +28,6 @@ from panelcast.sources.scratch import keep_only, materialize, small_table
 # Weights by source, or a function that gives them for the sources in order, null last.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Mapping[str | None, float]]
 
-# So many documents after a selection's end are tried for closing the gap to its goal.
-_SPARES = 256
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -68,6 +66,11 @@ def mix_sources(
     be unable to meet all their targets; ``routed`` then shows the shortfall. Documents are taken
     whole, and the same ones on every run with the same ``seed``.
 
+    A selection skips a document that does not fit and tries all later ones. If a gap remains, the
+    smallest document left out is traded for taken ones, where that comes closer. Repeated rows go
+    together, so a source of a few long or much repeated texts can still miss what is ``routed`` to
+    it; ``size`` times ``copies`` is what the mix really takes.
+
     ``source_column`` holds a source or an array of them. The flow is solved on one row per pattern,
     in ``cost_steps`` steps per pass; more than ``max_patterns`` patterns raise an error.
 
@@ -151,43 +154,64 @@ def _supply(units: DataFrame, max_patterns: int) -> dict[Pattern, int]:
 
 
 def _copies(units: DataFrame, seed: int) -> DataFrame:
-    """Each document's whole ``epochs``, and one more if it is among the first ``extra`` words."""
-    draw = F.xxhash64(F.lit(seed), "key")
-    placed = materialize(with_total_before(units, "before", F.col("pattern"), draw, F.col("words")))
-    beyond = placed.where("extra > 0 AND words > 0 AND before + words > extra")
-    spares = (
-        first_rows(beyond, ["pattern"], ["before"], _SPARES)
-        .groupBy("pattern", "extra")
-        .agg(F.sort_array(F.collect_list(F.struct("before", "words", "key"))).alias("spares"))
-    )
-    gap = F.col("extra") - F.col("spares")[0]["before"]
-    added = spares.select(F.explode(_filling(F.col("spares"), gap)).alias("key"))
-    return lookup(placed, added.withColumn("added", F.lit(True)), ["key"]).selectExpr(
+    """Each document's whole ``epochs``, and one more if it is selected for the ``extra`` words."""
+    selected = _selection(units.where("extra > 0 AND words > 0"), F.xxhash64(F.lit(seed), "key"))
+    return lookup(units, selected.withColumn("selected", F.lit(True)), ["key"]).selectExpr(
         "key",
         "size",
-        """if(words > 0 AND epochs IS NOT NULL,
-              epochs + int(before + words <= extra OR added IS NOT NULL), 0) AS copies""",
+        "if(words > 0 AND epochs IS NOT NULL, epochs + int(selected IS NOT NULL), 0) AS copies",
     )
 
 
-def _filling(spares: Column, gap: Column) -> Column:
-    """The keys of the spares that still fit the gap, and of one more if that comes closer."""
+def _selection(units: DataFrame, draw: Column) -> DataFrame:
+    """The keys of the units that fill each pattern's ``extra`` words.
 
-    def state(gap: Column, keys: Column) -> Column:
-        return F.struct(gap.alias("gap"), keys.alias("keys"))
+    Every unit left out then overshoots. The smallest is added all the same if that comes closer,
+    once the last drawn units that fit its excess are given back.
+    """
+    units = units.select("pattern", "key", "words", F.col("extra").alias("gap"))
+    taken = _filling(units, draw)
+    smallest = first_rows(units.join(taken, "key", "left_anti"), ["pattern"], ["words", "key"], 1)
+    trades = materialize(
+        _with_total(smallest, taken, "filled")
+        .where("filled < gap")
+        .selectExpr("pattern", "key", "gap - filled AS missing", "filled + words - gap AS gap")
+    )
+    returnable = lookup(taken, trades.select("pattern", "gap"), ["pattern"], "inner")
+    returned = _filling(returnable, F.bitwise_not(draw))
+    closer = materialize(_with_total(trades, returned, "back").where("gap - back < missing"))
+    given_back = returned.join(closer, "pattern", "left_semi")
+    return taken.join(given_back, "key", "left_anti").select("key").union(closer.select("key"))
 
-    def take(so_far: Column, spare: Column) -> Column:
-        taken = state(so_far["gap"] - spare["words"], F.array_append(so_far["keys"], spare["key"]))
-        return F.when(spare["words"] <= so_far["gap"], taken).otherwise(so_far)
 
-    def close(so_far: Column) -> Column:
-        keys = so_far["keys"]
-        rest = F.filter(spares, lambda spare: ~F.array_contains(keys, spare["key"]))
-        return let(
-            F.array_min(F.transform(rest, lambda spare: spare.dropFields("before"))),
-            lambda least: F.when(
-                least["words"] < 2 * so_far["gap"], F.array_append(keys, least["key"])
-            ).otherwise(keys),
+def _filling(units: DataFrame, draw: Column) -> DataFrame:
+    """The units that still fit their pattern's ``gap`` when all are tried in the order of ``draw``.
+
+    A pass takes units up to the first that does not fit, and so at least one. The next goes on
+    with all that fit the smaller gap, until there are none.
+    """
+    taken, fits = [], F.expr("before + words <= gap")
+    while True:
+        fitting = units.where("words <= gap")
+        placed = materialize(
+            with_total_before(fitting, "before", F.col("pattern"), draw, F.col("words"))
         )
+        taken.append(placed.where(fits).select("pattern", "key", "words"))
+        gaps = (
+            placed.where(~fits)
+            .groupBy("pattern")
+            .agg(F.max(F.expr("gap - before")).alias("gap"), F.min("words").alias("least"))
+            .where("least <= gap")
+            .drop("least")
+            .collect()
+        )
+        if not gaps:
+            return reduce(DataFrame.union, taken)
+        still_open = small_table(units.sparkSession, gaps, "pattern array<string>, gap long")
+        units = lookup(placed.where(~fits).drop("before", "gap"), still_open, ["pattern"], "inner")
+
 
-    return F.aggregate(spares, state(gap, F.slice(spares["key"], 1, 0)), take, close)
+def _with_total(rows: DataFrame, units: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the words of the ``units`` that have the row's pattern."""
+    totals = units.groupBy("pattern").agg(F.sum("words").alias(name))
+    return lookup(rows, totals, ["pattern"]).fillna(0, [name])

@@ -77,6 +77,20 @@ def test_selection_follows_the_seed_and_not_the_partitioning(spark):
     assert first == again != other
 
 
+@pytest.mark.parametrize("share", [0.5, 0.8])
+def test_a_much_repeated_row_or_a_long_text_at_the_cut_leaves_no_gap(spark, share):
+    """Each is a third of its source, so 0.5 can be reached without it and 0.8 only with it."""
+    rows, sources = [], "abcdefghijkl"
+    for place, source in enumerate(sources):
+        rows += [(number, "w " * 10, source) for number in range(4_000)]
+        rows += [(-1, "w " * 10, source)] * 2_000 if place % 2 else [(-1, "w " * 20_000, source)]
+    mix = mix_sources(small_table(spark, rows, COLUMNS), cycled_weights([1]), share=share)
+    taken = Counter()
+    for row in mix.documents.drop("text").collect():
+        taken[row.source] += row.size * row.copies
+    assert dict(taken) == dict.fromkeys(sources, share * 60_000)
+
+
 def test_odd_long_and_repeated_rows_and_clashing_columns(spark):
     rows = [(None, text, None) for text in ODD_TEXTS] + [(1, "a b c", "twice")] * 2
     rows += [(2, None, "blank"), (3, "w " * 300_000, "Long"), (3, "x y", "é")]
