@@ -2,13 +2,15 @@
 
 import math
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.rows import annotate_from, column, let, text_of
-from panelcast.operators.joins import lookup
+from panelcast.operators.joins import lookup, matching
 from panelcast.sources.scratch import keep_only, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -61,9 +63,10 @@ def mine_rules(
     unwanted URLs that have it, and ``confidence`` their share of all that do. Rules below
     ``min_confidence`` go, and so do those that only add tokens to another rule.
 
-    An unwanted URL proposes combinations of its ``max_tokens`` most telling tokens. Without that
-    bound, one long and frequent URL would have exponentially many; with it there are at most
-    ``2 ** max_tokens / min_support``. A rule's tokens are listed rarest first.
+    A token that is a rule by itself joins no combination. An unwanted URL with over ``max_tokens``
+    other frequent tokens would give FP-growth exponentially many, so its combinations are grown
+    level by level, as long as they can still become a rule. The rules are the same for any
+    ``max_tokens``. A rule's tokens are listed rarest first.
 
     Rows with a null label teach nothing, a null URL has no tokens, and repeated rows count each
     time. Without unwanted URLs there are no rules. Other columns are not read.
@@ -79,7 +82,8 @@ def mine_rules(
             .withColumn("example", F.monotonically_increasing_id())
         )
         least = max(min_count, math.ceil(min_support * examples.where("unwanted").count()))
-        combinations = materialize(_frequent_combinations(examples, least, max_tokens))
+        proposed = _candidates(examples, least, min_confidence, max_tokens)
+        combinations = materialize(reduce(DataFrame.union, proposed).distinct())
         confident = materialize(
             _matches(examples, combinations)
             .groupBy("tokens")
@@ -175,20 +179,82 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_combinations(examples: DataFrame, least: int, max_tokens: int) -> DataFrame:
+def _candidates(
+    examples: DataFrame, least: int, min_confidence: float, max_tokens: int
+) -> Iterator[DataFrame]:
+    """Tables of frequent ``tokens`` that between them hold every rule.
+
+    A combination either occurs in a long basket, or has all of its support in the short ones.
+    """
+    confident = F.expr("support / covered") >= min_confidence
     occurrences = examples.select("example", "unwanted", F.explode("has").alias("token"))
     frequent = materialize(
         occurrences.groupBy("token")
         .agg(F.count_if("unwanted").alias("support"), F.count("*").alias("covered"))
         .where(F.col("support") >= least)
+        .withColumn("tokens", F.array("token"))
+    )
+    yield frequent.where(confident).select("tokens")
+
+    weak = frequent.where(~confident)
+    baskets = materialize(_baskets(occurrences.where("unwanted"), weak))
+    short = baskets.where(F.size("has") <= max_tokens)
+    share = min(1.0, (least - 0.5) / max(1, short.count()))
+    itemsets = FPGrowth(itemsCol="has", minSupport=share).fit(short).freqItemsets
+    yield itemsets.select(F.sort_array("items")["token"].alias("tokens"))
+
+    long = baskets.where(F.size("has") > max_tokens)
+    if not long.isEmpty():
+        singles = materialize(matching(weak, long.select(F.explode("has.token").alias("token"))))
+        distinct = materialize(
+            _baskets(occurrences, singles)
+            .groupBy(F.col("has.token").alias("has"))
+            .agg(F.count_if("unwanted").alias("support"), F.count("*").alias("covered"))
+            .withColumn("long", (F.col("support") > 0) & (F.size("has") > max_tokens))
+        )
+        growing = singles
+        while not growing.isEmpty():
+            level = materialize(_next_level(distinct, growing, least))
+            yield level.where(confident).select("tokens")
+            growing = level.where(~confident)
+
+
+def _baskets(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Which of the ``tokens`` each example ``has``, rarest first."""
+    return (
+        lookup(occurrences, tokens, ["token"], "inner")
+        .groupBy("example", "unwanted")
+        .agg(F.sort_array(F.collect_list(F.struct("covered", "token"))).alias("has"))
+        .drop("example")
     )
-    telling = F.struct((-F.col("support") / F.col("covered")).alias("rank"), "covered", "token")
-    baskets = materialize(
-        lookup(occurrences.where("unwanted"), frequent, ["token"], "inner")
-        .groupBy("example")
-        .agg(F.slice(F.sort_array(F.collect_list(telling)), 1, max_tokens).alias("best"))
-        .select(F.transform("best", lambda one: one.dropFields("rank")).alias("items"))
+
+
+def _next_level(baskets: DataFrame, growing: DataFrame, least: int) -> DataFrame:
+    """The frequent combinations in long baskets that have one token more than those ``growing``.
+
+    Each of their tokens must shut out a wanted URL that the others let in. Otherwise the
+    combination, and any that contains it, is at least as confident without that token. So tokens
+    that always occur together are never combined.
+    """
+    later = F.expr("slice(has, array_position(has, element_at(tokens, -1)) + 1, size(has))")
+    counted = (
+        _matches(baskets, growing.select("tokens"))
+        .withColumn("added", F.explode(later))
+        .groupBy(F.array_append("tokens", F.col("added")).alias("tokens"))
+        .agg(
+            F.sum("support").alias("support"),
+            F.sum("covered").alias("covered"),
+            F.bool_or("long").alias("long"),
+        )
+        .where(F.col("long") & (F.col("support") >= least))
+    )
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    return (
+        counted.withColumn("part", F.explode(parts))
+        .join(growing.selectExpr("tokens AS part", "covered - support AS let_in"), "part")
+        .where("covered - support < let_in")
+        .groupBy("tokens", "support", "covered")
+        .agg(F.count("*").alias("needed"))
+        .where("needed = size(tokens)")
+        .drop("needed")
     )
-    share = min(1.0, (least - 0.5) / max(1, baskets.count()))
-    itemsets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    return itemsets.select(F.sort_array("items")["token"].alias("tokens"))

@@ -87,10 +87,26 @@ def test_listed_rules_come_first_and_the_longest_wins(spark, listed, mined):
     corpus.assert_clashes_survive(found)
 
 
-def test_a_long_frequent_url_gives_few_rules(spark):
+def test_a_long_frequent_url_gives_a_rule_per_token(spark):
     url = "http://7/" + "/".join("x" * length for length in range(1, 60))
     rules = mine_rules(small_table(spark, [(url, True)] * 20, LABELLED)).collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 8
+    assert [len(rule.tokens) for rule in rules] == [1] * 59
+
+
+@pytest.mark.parametrize("max_tokens", [2, 8])
+def test_combinations_behind_a_long_template_are_all_mined(spark, max_tokens):
+    """Neither the short nor the long URLs alone have 'free' and 'cash' often enough."""
+    template = "?" + "&".join("x" * length for length in range(1, 41))
+    rows = [("free/cash", True), ("free/cash" + template, True)] * 3
+    rows += [("win/big/now" + template, True)] * 6 + [(template, True)] * 20
+    for path in ("free", "cash", "win/big", "win/now", "big/now"):
+        rows += [(path, False)] * 20 + [(path + template, False)] * 2
+    labelled = small_table(spark, [(f"://7/{path}", label) for path, label in rows], LABELLED)
+    rules = mine_rules(labelled, max_tokens=max_tokens).collect()
+    assert sorted(map(tuple, rules)) == [
+        (["path:big", "path:now", "path:win"], 6, 1.0),
+        (["path:cash", "path:free"], 6, 1.0),
+    ]
 
 
 def test_empty_tables(spark, listed):
