@@ -1,26 +1,27 @@
 """Language identification: a text is in the language whose byte model compresses it best."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.ppm import MAX_ORDER, ContextTree, gram_slices
-from panelcast.llm.rows import annotate, column, run_once, text_of
-from panelcast.operators.batches import enlarged, prefer_small_batches, split_by
-from panelcast.operators.ranking import first_rows
-from panelcast.sources.scratch import materialize, short_lived
+from panelcast.llm.rows import annotate, annotate_from, column, let, run_once, text_of
+from panelcast.operators.batches import enlarged, from_matrix, prefer_small_batches, split_by
+from panelcast.sources.scratch import keep_only, materialize, small_table
 
 UNDETERMINED = "und"
 
-_BEST = "struct<lang: string, score: double, bits: double>"
-_GRAMS_PER_LANE = 500
+_BRANCH = "int(shiftright(gram, 8) & 255)"
+
+# Code lengths are multiples of this, so that their sums and ties do not depend on the order.
+_BIT_STEP = 2.0**-28
 
 # A task adds up about this many counts before it hands them to Spark.
 _COUNTS_HELD = 400_000
@@ -28,14 +29,32 @@ _COUNTS_HELD = 400_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """How often (``count``) each ``gram`` of ``order`` + 1 bytes occurred in each ``lang``."""
+    """How often (``count``) each ``gram`` of ``order`` + 1 bytes occurred in each ``lang``.
+
+    The matrices have a row per language and a column per byte. ``roots`` has the byte's count, and
+    ``part_of`` the part of the model that holds the branch of contexts which end in that byte.
+    """
 
     order: int
-    counts: pa.Table
+    counts: DataFrame
+    languages: list[str]
+    roots: np.ndarray
+    part_of: np.ndarray
 
     @property
-    def languages(self) -> list[str]:
-        return sorted(pc.unique(self.counts["lang"]).to_pylist())
+    def parts(self) -> int:
+        return int(self.part_of.max(initial=-1)) + 1
+
+    def part(self, number: int) -> pa.Table:
+        """The counts in one part of the model."""
+        owned = np.argwhere(self.part_of == number).tolist()
+        branches = small_table(
+            self.counts.sparkSession,
+            ((self.languages[place], branch) for place, branch in owned),
+            "lang string, branch int",
+        )
+        counts = self.counts.withColumn("branch", F.expr(_BRANCH))
+        return counts.join(branches, branches.columns, "left_semi").drop("branch").toArrow()
 
 
 def learn_languages(
@@ -47,10 +66,10 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the byte contexts of every whole text that has a language.
 
-    Rows whose text or language is null teach nothing, and repeated rows count each time. So that
-    every task can hold the model, it has at most ``max_grams`` grams: each language keeps an equal
-    number of its commonest, and codes the rest through escapes. An empty table gives a model of no
-    language.
+    Rows whose text or language is null teach nothing, and repeated rows count each time. Every gram
+    is kept, in scratch space. So that tasks can hold the model, it is divided into parts of at most
+    ``max_grams`` grams; only a single branch, which is never split, can make a part larger. An
+    empty table gives a model of no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}.")
@@ -58,20 +77,18 @@ def learn_languages(
     labelled = docs.select(
         column(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text")
     ).where("lang IS NOT NULL AND text != ''")
-    with short_lived(docs.sparkSession):
-        counts = materialize(
-            labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
-            .groupBy("lang", "gram")
-            .agg(F.sum("count").alias("count"))
-        )
-        allowance = max_grams // max(1, counts.select("lang").distinct().count())
-        if not allowance:
-            raise ValueError("There are more languages than max_grams.")
-        # A language's grams are ranked in random lanes, so that no task gets all of them.
-        lanes = math.ceil(allowance / _GRAMS_PER_LANE)
-        laned = counts.withColumn("lane", F.pmod(F.xxhash64("gram"), F.lit(lanes)))
-        kept = first_rows(laned, ["lang", "lane"], [F.desc("count"), "gram"], allowance // lanes)
-        return LanguageModel(order, kept.drop("lane").toArrow())
+    counts = materialize(
+        labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
+        .groupBy("lang", "gram")
+        .agg(F.sum("count").alias("count"))
+    )
+    names = counts.select("lang").distinct().limit(max_grams + 1).collect()
+    if len(names) > max_grams:
+        raise ValueError("There are more languages than max_grams.")
+    languages = sorted(lang for (lang,) in names)
+    roots = _by_byte(counts, languages, "gram & 255", F.sum("count"))
+    sizes = _by_byte(counts, languages, _BRANCH, F.count("*"))
+    return LanguageModel(order, counts, languages, roots, _divide(sizes, max_grams))
 
 
 def identify_language(
@@ -87,6 +104,7 @@ def identify_language(
     bits, the first by name in a tie. ``score`` is that language's posterior probability when all
     are equally likely beforehand. A text is accepted if the score is above ``min_score`` and it
     takes fewer than ``max_bits_per_byte``; text in an unknown script is not compressed at all.
+    The texts are coded in one pass per part of the model, with the same result for any division.
 
     A text that is null or has no letter is ``und``, with score 0, and is not accepted. A model of
     no language calls all texts ``und``, but has no grounds to reject one with a letter. Repeated
@@ -94,31 +112,31 @@ def identify_language(
     same name.
     """
     prefer_small_batches(docs.sparkSession)
-    order, languages = model.order, model.languages
-    shared = docs.sparkSession.sparkContext.broadcast({"counts": model.counts})
-
-    def best_language(texts: pa.Array) -> pa.Array:
-        # A worker keeps a broadcast value between tasks, and so builds its trees once.
-        state = shared.value
-        if "trees" not in state:
-            state["trees"] = _context_trees(state["counts"], order)
-        return _choose(texts, state["trees"], order)
-
     text = text_of(text_column)
     has_letter = text.rlike(r"\p{L}")
 
-    def results(found: Column) -> dict[str, Column]:
-        rate = F.try_divide(found["bits"], F.octet_length(text))
-        convincing = (found["score"] > min_score) & (rate < max_bits_per_byte)
+    def results(bits: Column) -> dict[str, Column]:
+        fewest = F.array_min(bits)
+        names = F.lit(model.languages).cast("array<string>")
+        lang = F.get(names, F.array_position(bits, fewest).cast("int") - 1)
+        odds = let(fewest, lambda best: F.transform(bits, lambda one: F.pow(2.0, best - one)))
+        score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, one: total + one)
+        rate = F.try_divide(fewest, F.octet_length(text))
+        convincing = (score > min_score) & (rate < max_bits_per_byte)
         return {
-            "lang_pred": F.coalesce(F.when(has_letter, found["lang"]), F.lit(UNDETERMINED)),
-            "score": F.coalesce(F.when(has_letter, found["score"]), F.lit(0.0)),
+            "lang_pred": F.coalesce(F.when(has_letter, lang), F.lit(UNDETERMINED)),
+            "score": F.coalesce(F.when(has_letter, score), F.lit(0.0)),
             "bits_per_byte": rate,
             "accepted": has_letter & F.coalesce(convincing, F.lit(True)),
         }
 
-    best = run_once(best_language, _BEST)(text) if languages else F.lit(None).cast(_BEST)
-    return annotate(docs, best, results)
+    if not model.parts:
+        return annotate(docs, F.lit(None).cast("array<double>"), results)
+    if model.parts == 1:
+        return annotate(docs, _bits(text, _share(model, 0)), results)
+    key = F.unhex(F.sha2(text, 256))
+    totals = keep_only(docs.sparkSession, lambda: _bits_of_all_parts(docs, key, text, model))
+    return annotate_from(docs, key, totals, lambda found: results(found["bits"]))
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,25 +154,93 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield from totals.to_batches()
 
 
-def _context_trees(counts: pa.Table, order: int) -> dict[str, ContextTree]:
-    trees = {
-        lang: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order)
+def _by_byte(counts: DataFrame, languages: list[str], byte: str, total: Column) -> np.ndarray:
+    matrix = np.zeros((len(languages), 256))
+    rows = dict(zip(languages, matrix))
+    for lang, place, value in counts.groupBy("lang", F.expr(byte)).agg(total).collect():
+        rows[lang][place] = value
+    return matrix
+
+
+def _divide(sizes: np.ndarray, max_grams: int) -> np.ndarray:
+    """The part of each branch. Those that a language never had go with its first."""
+    part_of, part, filled = np.zeros(sizes.shape, int), 0, 0
+    for parts, grams in zip(part_of, sizes):
+        known = np.flatnonzero(grams)
+        for branch in known:
+            if filled and filled + grams[branch] > max_grams:
+                part, filled = part + 1, 0
+            parts[branch], filled = part, filled + grams[branch]
+        parts[grams == 0] = parts[known[0]]
+    return part_of
+
+
+def _share(model: LanguageModel, part: int) -> Broadcast:
+    return model.counts.sparkSession.sparkContext.broadcast(
+        {
+            "order": model.order,
+            "counts": model.part(part),
+            "places": {lang: place for place, lang in enumerate(model.languages)},
+            "roots": model.roots,
+            "owned": model.part_of == part,
+        }
+    )
+
+
+def _bits_of_all_parts(
+    docs: DataFrame, key: Column, text: Column, model: LanguageModel
+) -> DataFrame:
+    """Each distinct text's ``key`` and ``bits``. One part of the model is in memory at a time."""
+    passes = []
+    for part in range(model.parts):
+        shared = _share(model, part)
+        coded = docs.select(key.alias("key"), _bits(text, shared).alias("bits"))
+        passes.append(materialize(coded.dropDuplicates(["key"])))
+        shared.destroy()
+    total = F.aggregate(
+        F.collect_list("bits"),
+        F.array_repeat(F.lit(0.0), len(model.languages)),
+        lambda so_far, bits: F.zip_with(so_far, bits, lambda one, other: one + other),
+    )
+    return reduce(DataFrame.union, passes).groupBy("key").agg(total.alias("bits"))
+
+
+def _bits(text: Column, shared: Broadcast) -> Column:
+    """Per language, the bits of those bytes of the text that the shared part of a model codes."""
+
+    def code(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value between tasks, and so builds its trees once.
+        state = shared.value
+        order = state["order"]
+        if "trees" not in state:
+            state["trees"] = _context_trees(state["counts"], state["places"], state["roots"], order)
+        return _code(texts, state["trees"], state["owned"], order)
+
+    return run_once(code, "array<double>")(text)
+
+
+def _context_trees(
+    counts: pa.Table, places: dict[str, int], roots: np.ndarray, order: int
+) -> dict[int, ContextTree]:
+    return {
+        places[lang]: ContextTree(
+            rows["gram"].to_numpy(), rows["count"].to_numpy(), order, roots[places[lang]]
+        )
         for (lang,), rows in split_by(counts, ["lang"])
     }
-    return dict(sorted(trees.items()))
 
 
-def _choose(texts: pa.Array, trees: dict[str, ContextTree], order: int) -> pa.Array:
-    bits = np.zeros((len(texts), len(trees)))
+def _code(
+    texts: pa.Array, trees: dict[int, ContextTree], owned: np.ndarray, order: int
+) -> pa.Array:
+    bits = np.zeros((len(texts), len(owned)))
     for grams, text in gram_slices(texts, order):
         # With frozen counts a gram always takes the same bits, so each distinct one is coded once.
         coded = pa.array(grams).dictionary_encode()
         distinct, kinds = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         starts = np.flatnonzero(np.diff(text, prepend=-1))
-        for place, tree in enumerate(trees.values()):
-            lengths = tree.code_lengths(distinct).take(kinds)
-            bits[text[starts], place] += np.add.reduceat(lengths, starts)
-    fewest = bits.min(axis=1)
-    score = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-    lang = pa.array(list(trees)).take(bits.argmin(axis=1))
-    return pa.StructArray.from_arrays([lang, score, fewest], ["lang", "score", "bits"])
+        for place, tree in trees.items():
+            own, lengths = owned[place, (distinct >> 8) & 255], np.zeros(len(distinct))
+            lengths[own] = np.rint(tree.code_lengths(distinct[own]) / _BIT_STEP) * _BIT_STEP
+            bits[text[starts], place] += np.add.reduceat(lengths.take(kinds), starts)
+    return from_matrix(bits).cast(pa.list_(pa.float64()))

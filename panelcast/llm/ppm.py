@@ -58,13 +58,20 @@ class ContextTree:
     whose count is the number of different bytes that did. Those bytes are then excluded from the
     next shorter context, and so on down to a uniform choice. The probabilities of the 256 bytes add
     up to 1 in every context, so the lengths are those of an ideal arithmetic coder.
+
+    A *branch* is all contexts that end in the same byte. A tree of some whole branches codes their
+    grams just as the full tree does, given the ``root``: the full counts of the 256 bytes.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, order: int, root: np.ndarray | None = None
+    ) -> None:
         self.levels: list[_Level] = []
         for depth in range(order + 1):
             short, kind = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
             seen = np.bincount(kind, counts)
+            if not depth and root is not None:
+                short, seen = np.flatnonzero(root), root[root > 0]
             starts = np.flatnonzero(run_starts(short >> 8))
             above = np.zeros(len(short))
             if depth:

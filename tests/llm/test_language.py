@@ -105,11 +105,18 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert (row.lang_pred, row.score) == ("gb", 0.5)
 
 
-def test_a_bounded_model_keeps_the_commonest_grams(spark, labelled):
+def test_a_model_in_bounded_parts_codes_with_every_gram(spark, labelled):
     model = learn_languages(labelled, max_grams=40)
-    assert len(model.counts) == 40
-    found = by_id(identify_language(documents(spark, [ENGLISH, GERMAN]), model))
+    texts = [ENGLISH, GERMAN, "the quick garden", "日本語の文章"]
+    docs = corpus.with_clashes(documents(spark, [*texts, ENGLISH, None, ""]), "bits")
+    found = by_id(identify_language(docs, model))
     assert (found[0].lang_pred, found[1].lang_pred) == ("en", "de")
+    for number, text in enumerate(map(str.encode, texts)):
+        trainings = [ENGLISH.encode()] * 2, [GERMAN.encode()]
+        bits = min(plain_code_length(training, text, 3) for training in trainings)
+        assert found[number].bits_per_byte == pytest.approx(bits / len(text))
+    assert found == by_id(identify_language(docs, learn_languages(labelled)))
+    assert model.parts > 1 and all(len(model.part(part)) <= 40 for part in range(model.parts))
 
 
 def test_empty_tables(spark, labelled):
