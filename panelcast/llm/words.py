@@ -1,5 +1,6 @@
 """Words, which are runs of anything but ASCII white space, as Spark columns and inside tasks."""
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,18 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by numeric keys, so that no key is split between two."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last = np.flatnonzero(run_starts(*(rows[name].to_numpy() for name in keys)))[-1]
+        if last:
+            yield rows.slice(0, last)
+        held = [rows.slice(last)]
+    yield from held
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
