@@ -127,3 +127,57 @@ FROM parts LEFT JOIN rules
     ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
 GROUP BY ALL
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           regexp_extract_all(unnest(regexp_split_to_array(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang,
+                 unnest(flatten([[words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]
+                                 FOR size IN range(1, 6)])) AS phrase
+          FROM pieces)
+    GROUP BY ALL HAVING f >= 100
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), absorbed AS (
+    SELECT lang, f,
+           unnest(flatten([[phrase[i:i + size - 1] FOR i IN range(1, len(phrase) - size + 2)]
+                           FOR size IN range(2, len(phrase))])) AS phrase
+    FROM counts
+), cuts AS (
+    SELECT lang, phrase, f AS a, unnest(range(1, len(phrase))) AS k
+    FROM counts ANTI JOIN absorbed USING (lang, phrase, f)
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.phrase, ' ') AS phrase, a, head.f AS l, tail.f AS r, n,
+           (1000 * a::HUGEINT * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = cuts.phrase[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = cuts.phrase[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""
+
+CHAT_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), chats AS (
+    SELECT conv_id,
+           count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS learned
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256,
+       length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+FROM chats
+"""

@@ -1,11 +1,25 @@
-"""The operators, with production settings, on the whole ``documents`` or ``pages`` of a folder."""
+"""The operators, with production settings, on the whole tables of a folder."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import language, mixing, packing, quality, sharding, substrings, urls, warc
+from panelcast.llm import (
+    chat,
+    collocations,
+    language,
+    mixing,
+    packing,
+    quality,
+    sharding,
+    spelling,
+    substrings,
+    urls,
+    warc,
+)
+from panelcast.llm.chat_layouts import as_records
+from panelcast.llm.de_bruijn import build_graph
 from panelcast.llm.minhash import Similarity
 from panelcast.llm.near_duplicates import group_near_duplicates
 from panelcast.llm.rows import text_of
@@ -17,6 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 SHARDS = 40
 SOURCE_WEIGHTS = mixing.cycled_weights([5, 2, 1])
+PHRASES_PER_LANGUAGE = 2000
 
 # Host, path and verdict of the rules that overrule the mined ones.
 URL_RULES = (
@@ -35,6 +50,10 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The vocabulary to pack with, in ``folder`` or else in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -140,3 +159,22 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = urls.judge_urls(pages, listed, urls.mine_rules(labelled))
     mined_rule = F.array_join("mined_rule", " ").alias("mined_rule")
     return judged.select("page_id", "host", "path", "rule", "verdict", mined_rule)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 most cohesive phrases of two to five words with 100 occurrences."""
+    graph = build_graph(read_documents(spark, data_dir), longest=5, min_count=100)
+    best = collocations.best_phrases(collocations.score_phrases(graph), PHRASES_PER_LANGUAGE)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, its training text and the spans of the assistant's turns."""
+    records = as_records(read_conversations(spark, data_dir), "conv_id", "turn")
+    return chat.format_chats(chat.gather_turns(records))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeated word of seven letters or more, the far commoner word that it may stand for."""
+    words = spelling.letter_runs(read_documents(spark, data_dir), spelling.MIN_LENGTH)
+    return spelling.group_variants(spelling.count_words(words))

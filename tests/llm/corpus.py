@@ -59,7 +59,7 @@ def by_id(rows: DataFrame, name: str = "doc_id") -> dict:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     connection = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "conversations"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     expected = connection.sql(sql).to_arrow_table()
     assert_same_rows(result.select(*result.columns[: expected.num_columns]), expected)
