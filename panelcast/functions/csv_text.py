@@ -11,6 +11,19 @@ from pyspark.sql import functions as F
 _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
+# How other tools spell a missing value.
+NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+
+# What a value of each type looks like, narrowest type first.
+_SHAPES = {
+    "int": r"[+-]?[0-9]++",
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|(?i)inf(inity)?)",
+    "boolean": r"(?i)true|false",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}.*",
+}
+
 
 def lines(text: str) -> Column:
     """The non-empty lines, ended by LF, CRLF or the end of the text."""
@@ -30,11 +43,39 @@ def fields(line: Column) -> Column:
 
     ended = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        ended.rlike(rf"\A(?:{_FIELD},)*+\z"),
+        ~opens_quote(line),
         F.transform(F.regexp_extract_all(ended, F.lit(rf"\G({_FIELD}),"), 1), unquoted),
     )
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & ~F.concat(line, F.lit(",")).rlike(rf"\A(?:{_FIELD},)*+\z")
+
+
+def stays_in_quotes(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends inside one."""
+    return ~line.contains('"') | opens_quote(F.concat(F.lit('"'), line))
+
+
+def narrowest_type(field: str) -> str:
+    """SQL for the name of the narrowest type of the text ``field``; null if it is missing."""
+    cases = " ".join(
+        rf"WHEN {field} RLIKE r'\A({shape})\z' AND try_cast({field} AS {kind}) IS NOT NULL "
+        f"THEN '{kind}'"
+        for kind, shape in _SHAPES.items()
+    )
+    missing = f"coalesce({field}, '') IN {NULL_SPELLINGS}"
+    return f"CASE WHEN {missing} THEN null {cases} ELSE 'string' END"
+
+
+def cast(field: str, kind: str) -> str:
+    """SQL for the text ``field`` as a value of SQL type ``kind``; null if it is missing."""
+    if kind == "string":
+        return typed(field, kind)
+    return f"cast(if({field} IN {NULL_SPELLINGS}, null, {field}) AS {kind})"
+
+
 def typed(field: str, kind: str) -> str:
     """SQL for the text ``field`` as a value of SQL type ``kind``; null if it is not plainly one."""
     if kind == "string":

@@ -1,15 +1,21 @@
-"""CSV hand-over files that give back the values written to them."""
+"""CSV hand-over files that give back the values written to them, and CSV tables of other tools."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelcast.functions import csv_text
 from panelcast.operators.columns import without_non_finite
+from panelcast.operators.joins import lookup
 from panelcast.sources import files
-from panelcast.sources.schemas import ddl
+from panelcast.sources.csv_records import read_records
+from panelcast.sources.scratch import computed, for_join
 
-# RFC 4180 quoting with nothing trimmed. Naming the line separator keeps the parser from rewriting
-# the line breaks inside quoted text.
+# The most differently named columns of the files that are read together.
+MAX_COLUMNS = 10_000
+
+# RFC 4180 quoting with nothing trimmed.
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -21,10 +27,8 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Text may hold line breaks, so a reader cannot split a file. This bounds the work of its tasks.
-_ROWS_PER_FILE = 500_000
-
-_HEADER_BYTES = 1024 * 1024
+# Types that can stand in for each other, narrowest first.
+_FAMILIES = (("int", "bigint", "double"), ("boolean",), ("date", "timestamp"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -34,31 +38,78 @@ def write_csv(rows: DataFrame, path: str) -> None:
     earlier output is refused.
     """
     files.check_replaceable(rows.sparkSession, path)
-    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.options(**files.MARK_FINISHED).csv(path, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, **files.MARK_FINISHED, emptyValue="")
+    writer.csv(path, mode="overwrite")
 
 
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame | None:
-    """Read a plain CSV file or a finished folder by its header; None if there is neither.
+    """Read a plain CSV file or a finished folder by its headers; None if there is neither.
 
-    Columns get their type from ``types``, and are text if it does not name them. Without ``types``
-    they are inferred, at the cost of one more pass. NaN and infinities become null. The lines of a
-    plain file may end in LF or CRLF.
+    A large file is read by many tasks, and quoted fields may hold line breaks. The files of a
+    folder are stacked by column name. Columns get their type from ``types``, and are text if it
+    does not name them. Without ``types`` they are inferred from all values, in one more pass.
+
+    An empty field is null. Outside text, so are NaN, infinities and spellings such as ``NA``. A
+    record that does not fit its header fails the job, with an error that tells where it is.
     """
     if not files.is_finished(spark, path):
         return None
-    dialect = _DIALECT | {"lineSep": _line_ending(spark, path)}
-    reader = spark.read.options(**dialect, multiLine=True, mode="FAILFAST")
-    if types is None:
-        return without_non_finite(reader.csv(path, inferSchema=True))
-    header = reader.csv(path).columns or types
-    columns = {name: types.get(name, "string") for name in header}
-    return without_non_finite(reader.csv(path, schema=ddl(columns)))
-
-
-def _line_ending(spark: SparkSession, path: str) -> str:
-    """How the header line of a plain file ends. Folders are written with LF."""
-    start = files.read_start(spark, path, _HEADER_BYTES) if files.is_file(spark, path) else b""
-    return "\r\n" if start.partition(b"\n")[0].endswith(b"\r") else "\n"
+    records = read_records(spark, path)
+    headers = computed(records.headers())
+    names = _column_names(headers) or list(types or ())
+
+    listed = F.lit(names).cast("array<string>")
+    places = F.transform(listed, lambda name: F.array_position("header", name).cast("int") - 1)
+    layouts = for_join(headers).select("path", places.alias("places"), F.size("header").alias("n"))
+    complaint = "format_string('Record %d of %s does not fit its header.', record_no, path)"
+    cells = (
+        lookup(records.rows.where("record_no > 0"), layouts, ["path"], "inner")
+        .withColumn("fields", csv_text.fields(F.col("text")))
+        .withColumn("fields", F.expr(f"if(size(fields) = n, fields, raise_error({complaint}))"))
+    )
+    kinds = _inferred(cells, names) if types is None else [types.get(n, "string") for n in names]
+    values = (csv_text.cast(f"get(fields, places[{i}])", kind) for i, kind in enumerate(kinds))
+    return without_non_finite(cells.selectExpr(*values).toDF(*distinct_names(names)))
+
+
+def distinct_names(headers: Iterable[str]) -> list[str]:
+    """A name that is empty, or differs from an earlier one only in case, gets underscores added."""
+    names, taken = [], {""}
+    for name in headers:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def fetch_columns(columns: DataFrame) -> list:
+    """The sorted rows of a table with one row per column of some files."""
+    found = sorted(columns.limit(MAX_COLUMNS + 1).collect())
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The files have more than {MAX_COLUMNS} different columns.")
+    return found
+
+
+def _column_names(headers: DataFrame) -> list[str]:
+    """The names of all headers, each at the earliest place that it has in one."""
+    names = headers.select(F.posexplode("header").alias("place", "name"))
+    earliest = names.groupBy("name").agg(F.min("place").alias("place"))
+    return [row.name for row in fetch_columns(earliest.select("place", "name"))]
+
+
+def _inferred(cells: DataFrame, names: Sequence[str]) -> list[str]:
+    """The narrowest type that holds all values of each column; double if it has none."""
+    values = cells.selectExpr("posexplode(transform(places, i -> get(fields, i))) AS (i, text)")
+    kinds = values.selectExpr("i", csv_text.narrowest_type("text")).distinct()
+    seen = [set() for _ in names]
+    for place, kind in kinds.collect():
+        seen[place] |= {kind} - {None}
+
+    def widest(found: set[str]) -> str:
+        family = next((family for family in _FAMILIES if found <= set(family)), None)
+        return max(found, key=family.index, default="double") if family else "string"
+
+    return list(map(widest, seen))

@@ -11,6 +11,7 @@ from panelcast.functions.scoring import ppr_points
 from panelcast.operators.columns import with_choices, without_non_finite
 from panelcast.operators.ranking import latest
 from panelcast.sources import files, schemas
+from panelcast.sources.csv_files import read_csv
 from panelcast.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
@@ -34,19 +35,23 @@ class Feeds(NamedTuple):
     injuries: DataFrame | None
 
 
-def input_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def input_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.{extension}"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``NAME.parquet``, which may be one file or a folder of files.
+    """The input table ``NAME.parquet`` or else ``NAME.csv``, as one file or a folder of files.
 
     A schedule or injury feed that is not there counts as empty.
     """
     path = input_path(data_dir, name)
-    if name in OPTIONAL_INPUTS and not files.exists(spark, path):
-        log.warning("%s does not exist; going on without it.", path)
-        return small_table(spark, [], schemas.ddl(OPTIONAL_INPUTS[name]))
+    if not files.exists(spark, path):
+        table = read_csv(spark, input_path(data_dir, name, "csv"), schemas.INPUT_COLUMNS.get(name))
+        if table is not None:
+            return table
+        if name in OPTIONAL_INPUTS:
+            log.warning("%s does not exist; going on without it.", path)
+            return small_table(spark, [], schemas.ddl(OPTIONAL_INPUTS[name]))
     return spark.read.parquet(path)
 
 

@@ -74,16 +74,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_start(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first ``size`` bytes of a file."""
-    file_system, target = _locate(spark, path)
-    stream = file_system.open(target)
-    try:
-        return bytes(stream.readNBytes(size))
-    finally:
-        stream.close()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, target = _locate(spark, path)
     stream = file_system.create(target, True)

@@ -89,6 +89,14 @@ PREDICTIONS = {
     "predicted": "double",
 }
 
+INPUT_COLUMNS: Mapping[str, Mapping[str, str]] = {
+    "weekly_stats": WEEKLY_STATS,
+    "schedules": SCHEDULES,
+    "injuries": INJURIES,
+    "season_files": SEASON_FILES,
+    "past_forecasts": PREDICTIONS,
+}
+
 # The weekly columns that the features are made of.
 FEATURE_INPUTS = (*PLAYER_GAME, *BOX_SCORE, "target_share", "snap_pct", TARGET)
 
