@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.football import HEALTHY, PLAYER_WEEK
 from panelcast.functions.scoring import status_code
+from panelcast.operators.columns import with_absent_as_null
 
 # The names that the reports use for the player, in order of preference.
 ID_COLUMNS = ("gsis_id", "player_id")
@@ -20,6 +21,11 @@ def worst_status(reports: DataFrame) -> DataFrame:
     )
 
 
+def reported_statuses(reports: DataFrame) -> DataFrame:
+    """As :func:`worst_status`, but empty if the reports have no column for the player."""
+    return worst_status(with_absent_as_null(reports, {"player_id": "string"}))
+
+
 def with_injury_status(weekly: DataFrame, reports: DataFrame | None) -> DataFrame:
     """Add ``injury_encoded``. Players count as healthy unless a report names them."""
     if reports is None or set(ID_COLUMNS).isdisjoint(reports.columns):

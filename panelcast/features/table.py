@@ -27,12 +27,22 @@ def unfilled_features(feeds: Feeds, ratings: DataFrame | None = None) -> DataFra
     the look-backs follow. ``ratings`` stands in for those ratings when the feeds hold only some of
     the players.
     """
-    weekly = with_absent_as_null(feeds.weekly, {"player_name": "string", "snap_pct": "double"})
-    narrow = weekly.select(*(name for name in FEATURE_INPUTS if name in weekly.columns))
+    narrow = feature_inputs(feeds.weekly)
     # The injury join reuses the partitioning of the player-weeks. The look-backs come last, because
     # they double the width of the rows.
     games = matchup.with_game(with_injury_status(narrow, feeds.injuries), feeds.team_schedule)
-    features = with_form(matchup.with_defense(games, ratings)).withColumns(
+    return as_feature_table(with_form(matchup.with_defense(games, ratings)))
+
+
+def feature_inputs(weekly: DataFrame) -> DataFrame:
+    """Just the columns of the player-weeks that the features are made of."""
+    weekly = with_absent_as_null(weekly, {"player_name": "string", "snap_pct": "double"})
+    return weekly.select(*(name for name in FEATURE_INPUTS if name in weekly.columns))
+
+
+def as_feature_table(rows: DataFrame) -> DataFrame:
+    """The columns of the feature table, from player-weeks that have all their features."""
+    features = rows.withColumns(
         {
             "snap_pct": F.expr("coalesce(snap_pct, 0D)"),
             "home": F.expr("double(home)"),

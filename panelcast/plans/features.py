@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.features import as_known, form, injuries, matchup, table
-from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK, TARGET
+from panelcast.features import as_known, by_player, form, injuries, matchup, table
+from panelcast.football import FEATURES, HOLDOUT_SEASON, PLAYER_WEEK, TARGET
 from panelcast.plans import inputs
 from panelcast.reports import quality
 from panelcast.sources.feeds import game_listings, read_input, stat_lines
@@ -18,6 +18,34 @@ def engineer_features(
     return table.export_feature_table(feeds, Workspace(spark, workspace).features_csv)
 
 
+def bucketed_features(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    force: bool = False,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Build the same feature table from stores bucketed by player, which are kept for reuse."""
+    space = Workspace(spark, workspace)
+    stores = by_player.load_player_stores(space, data_dir, force=force, buckets=buckets)
+    schedule = inputs.read_team_schedule(spark, data_dir)
+    return table.median_filled(by_player.unfilled_features(stores, schedule))
+
+
+def bucketed_form(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    force: bool = False,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Give each player-week its look-backs and injury status from those stores, with no shuffle."""
+    space = Workspace(spark, workspace)
+    stores = by_player.load_player_stores(space, data_dir, force=force, buckets=buckets)
+    rows = by_player.form_and_health(stores).drop("snap_pct")
+    return rows.select(*PLAYER_WEEK, *(name for name in FEATURES if name in rows.columns))
+
+
 def holdout_safe_features(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins by hash, and so without sorting the wide side, where every partition proves small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets windows rely on the order in which bucketed stores were written.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Stat lines compress to a few bytes each, so even a small file or block is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -1,10 +1,12 @@
 """The folder in which jobs leave their stores and results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources import editions
 from panelcast.sources.scratch import new_folder
 from panelcast.sources.tables import read_table, write_table
 
@@ -33,6 +35,17 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    @contextmanager
+    def new_edition(self, name: str) -> Iterator["Workspace"]:
+        """A place for outputs that together replace those under ``name`` when the block ends."""
+        with editions.new_edition(self.spark, self.path(name)) as folder:
+            yield Workspace(self.spark, folder)
+
+    def edition(self, name: str) -> "Workspace | None":
+        """The outputs that are in force under ``name``; None if no run has finished there."""
+        folder = editions.current_edition(self.spark, self.path(name))
+        return Workspace(self.spark, folder) if folder else None
+
     def store(self, name: str, build: Callable[[], DataFrame], force: bool = False) -> Stored:
         """The table stored under ``name``; ``build`` runs only if there is none, or if forced.
 
