@@ -20,6 +20,7 @@ from panelcast.models.forest.ensemble import (
     to_table,
     train,
 )
+from panelcast.models.forest.explanation import explain, influence
 from panelcast.models.forest.splitting import Settings
 
 __all__ = [
@@ -28,9 +29,11 @@ __all__ = [
     "Forests",
     "Settings",
     "Shards",
+    "explain",
     "forecast",
     "from_table",
     "importances",
+    "influence",
     "shard_rows",
     "to_table",
     "train",
