@@ -97,12 +97,12 @@ def feature_names() -> Column:
     return F.expr(f"CASE position {' '.join(cases)} END")
 
 
-def design_rows(features: DataFrame, era: Column) -> DataFrame:
+def design_rows(features: DataFrame, era: Column, missing: str = "0D") -> DataFrame:
     """Rows of the feature table in the shape that an experiment holds."""
     return features.select(
         *ROW_IDENTITY,
         era.alias("era"),
-        feature_vector().alias("features"),
+        feature_vector(missing).alias("features"),
         F.expr(f"{TARGET} AS label"),
     )
 
@@ -132,10 +132,12 @@ def has_enough_rows(fit: Fit) -> bool:
     return fit.train.n >= MIN_TRAINING_ROWS
 
 
-def holdout_rows(features: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> DataFrame:
+def holdout_rows(
+    features: DataFrame, holdout_season: int = HOLDOUT_SEASON, missing: str = "0D"
+) -> DataFrame:
     """The training seasons as one era and the holdout as the next; later seasons are left out."""
     era = F.expr(f"if(season < {holdout_season}, -1, {HOLDOUT_ERA})")
-    return design_rows(features.where(f"season <= {holdout_season}"), era)
+    return design_rows(features.where(f"season <= {holdout_season}"), era, missing)
 
 
 def holdout(features: DataFrame, holdout_season: int = HOLDOUT_SEASON) -> Experiment:
