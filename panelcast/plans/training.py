@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from panelcast.concurrency import run_together
 from panelcast.features import table
 from panelcast.features.matchup import team_schedule
-from panelcast.football import HOLDOUT_SEASON, PLAYER_WEEK, SEASONS
-from panelcast.models import evaluation, experiment, folds, forest, knn, ridge, store
+from panelcast.football import HOLDOUT_SEASON, MODELS, PLAYER_WEEK, SEASONS
+from panelcast.models import completion, evaluation, experiment, folds, forest, knn, ridge, store
+from panelcast.models.estimators import Estimators, forecast_with_estimators
 from panelcast.operators.ranking import number_rows
 from panelcast.plans import inputs
 from panelcast.reports.runs import mae_grid
@@ -29,9 +30,11 @@ def _holdout(spark: SparkSession, data_dir: str, holdout_season: int) -> experim
     return experiment.holdout(inputs.build_features(spark, data_dir), holdout_season)
 
 
-def _train_and_save(space: Workspace, features: DataFrame, holdout_season: int) -> DataFrame:
+def _train_and_save(
+    space: Workspace, features: DataFrame, holdout_season: int, own: Estimators | None = None
+) -> DataFrame:
     """The metrics go first and are written last, so that their document marks a finished run."""
-    outcome = evaluation.compare_models(features, holdout_season)
+    outcome = evaluation.compare_models(features, holdout_season, own)
     results.withdraw_metrics(space)
     run_together(
         space.spark,
@@ -50,11 +53,13 @@ def full_run(
     holdout_season: int = HOLDOUT_SEASON,
     force: bool = False,
     skip_if_done: bool = False,
+    estimators: Estimators | None = None,
 ) -> DataFrame:
     """Load the feeds, build features, train and test every model, and return the holdout errors.
 
     Stored feeds are reused unless ``force`` is set; features and results are always replaced. With
-    ``skip_if_done``, a workspace that already has its metrics is left as it is.
+    ``skip_if_done``, a workspace that already has its metrics is left as it is. ``estimators``
+    are trained and reported beside the built-in four.
     """
     space = Workspace(spark, workspace)
     if force or not skip_if_done or results.load_run(space) is None:
@@ -63,8 +68,9 @@ def full_run(
         results.withdraw_metrics(space)
         with short_lived(spark):
             features = table.export_feature_table(feeds, space.features_csv, stored=True)
-            _train_and_save(space, features, holdout_season)
-    return mae_grid(results.load_run(space)).drop("run_id").orderBy("model_order")
+            _train_and_save(space, features, holdout_season, estimators)
+    grid = mae_grid(results.load_run(space), [*MODELS, *(estimators or ())])
+    return grid.drop("run_id").orderBy("model_order")
 
 
 def train_all_models(
@@ -79,6 +85,32 @@ def train_all_models(
         return _train_and_save(space, inputs.build_features(spark, data_dir), holdout_season)
 
 
+def train_estimators(
+    spark: SparkSession,
+    data_dir: str,
+    estimators: Estimators,
+    workspace: str | None = None,
+    holdout_season: int = HOLDOUT_SEASON,
+) -> DataFrame:
+    """Cross-validate, refit and test your own named regressors, and return each fold's errors.
+
+    They meet the same folds and holdout as the built-in four. Their metrics document, predictions
+    CSV and table ``folds`` replace those of the last such run, as a new edition of ``own_models``.
+    """
+    with short_lived(spark), Workspace(spark, workspace).new_edition("own_models") as edition:
+        folded = experiment.cross_validation(inputs.build_features(spark, data_dir), holdout_season)
+        evaluation.report_skipped(folded)
+        forecasts = forecast_with_estimators(folded, estimators)
+        errors = evaluation.errors_by_fit(forecasts, folded, list(estimators))
+        stored, *_ = run_together(
+            spark,
+            partial(write_table, errors, edition.path("folds")),
+            partial(results.save_metrics, edition, evaluation.model_metrics(forecasts, folded)),
+            partial(results.save_predictions, edition, evaluation.held_out(forecasts)),
+        )
+    return stored.orderBy("position", "model", "fold")
+
+
 def train_on_stored_features(
     spark: SparkSession, workspace: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
@@ -148,6 +180,27 @@ def feature_matrix(
     return rows.select(*PLAYER_WEEK, "position", experiment.split_name(), "features", "label")
 
 
+def _rows_with_gaps(spark: SparkSession, data_dir: str, holdout_season: int) -> DataFrame:
+    unfilled = table.unfilled_features(inputs.read_feeds(spark, data_dir))
+    return completion.rows_with_gaps(unfilled, holdout_season)
+
+
+def completed_feature_matrix(
+    spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
+) -> DataFrame:
+    """Lay out the rows that have points, with gaps filled by a low-rank model, not by medians."""
+    rows = completion.completed_rows(_rows_with_gaps(spark, data_dir, holdout_season))
+    split = experiment.split_name()
+    return rows.select(*PLAYER_WEEK, "position", split, "features", "label", "n_filled")
+
+
+def imputation_backtest(
+    spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
+) -> DataFrame:
+    """Compare that model with the median on hidden cells of the holdout, feature by feature."""
+    return completion.backtest(_rows_with_gaps(spark, data_dir, holdout_season))
+
+
 def segment_eligibility(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:
@@ -246,6 +299,21 @@ def forest_importance(
     return importances
 
 
+def forecast_explanations(
+    spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
+) -> DataFrame:
+    """Split each of the forest's holdout forecasts into the points that every feature adds."""
+    grown = forest.train(_holdout(spark, data_dir, holdout_season), forest.RANDOM_FOREST)
+    return forest.explain(grown).drop("era")
+
+
+def feature_influence(
+    spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
+) -> DataFrame:
+    """Rank the features by the points by which they move the forest's holdout forecasts."""
+    return forest.influence(forecast_explanations(spark, data_dir, holdout_season))
+
+
 def ridge_time_series_cv(
     spark: SparkSession, data_dir: str, holdout_season: int = HOLDOUT_SEASON
 ) -> DataFrame:

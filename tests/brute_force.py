@@ -59,6 +59,12 @@ def ridge(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     return solution[0] + scaled(train, test) @ solution[1:]
 
 
+def least_squares(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
+    mean = train[TARGET].mean()
+    weights, *_ = np.linalg.lstsq(scaled(train, train), train[TARGET] - mean, rcond=1e-9)
+    return mean + scaled(train, test) @ weights
+
+
 def distances(train: pd.DataFrame, test: pd.DataFrame) -> np.ndarray:
     known = scaled(train, train)
     return np.array([np.linalg.norm(known - row, axis=1) for row in scaled(train, test)])
