@@ -1,18 +1,21 @@
 """Jobs that check the raw feeds, store them, and keep the stores up to date."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import run_together
 from panelcast.features.matchup import team_schedule
 from panelcast.football import HOLDOUT_SEASON, SEASONS
 from panelcast.operators.columns import stack_labeled
 from panelcast.reports import quality
-from panelcast.sources.feeds import read_input, stat_lines
-from panelcast.sources.scratch import computed
+from panelcast.sources import recovery
+from panelcast.sources.feeds import player_weeks, read_input, stat_lines
+from panelcast.sources.scratch import computed, materialize, short_lived
 from panelcast.sources.stores import load_store, load_stores
+from panelcast.sources.tables import write_table
 from panelcast.sources.workspace import Workspace
 
 
@@ -97,6 +100,33 @@ def source_cache_refresh(
     return reduce(DataFrame.union, log)
 
 
+def player_id_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    seasons: Sequence[int] = SEASONS,
+    max_distance: int = recovery.MAX_DISTANCE,
+) -> DataFrame:
+    """Link the lines that have no player id to known players, by name within their team.
+
+    A new edition of ``recovery`` replaces the last. Its table ``linked`` has the recovered lines as
+    the feed would have had them, and ``unresolved`` the others with their outcome.
+    """
+    with short_lived(spark), Workspace(spark, workspace).new_edition("recovery") as edition:
+        stats = read_input(spark, data_dir, "weekly_stats")
+        orphans = materialize(recovery.orphan_lines(stats, seasons))
+        weekly = player_weeks(stats, seasons)
+        lines = materialize(recovery.link_players(orphans, weekly, max_distance))
+        findings = ("outcome", "player_id", "distance", "n_nearest")
+        tables = {
+            "outcomes": lines.select("stat_id", "season", "week", *findings),
+            "linked": lines.where("outcome = 'linked'").select(stats.columns),
+            "unresolved": lines.where("outcome != 'linked'"),
+        }
+        writes = (partial(write_table, rows, edition.path(name)) for name, rows in tables.items())
+        return run_together(spark, *writes)[0]
+
+
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per feed and season the rows that would break a join or a look-back."""
     faults = {
