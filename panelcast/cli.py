@@ -2,18 +2,30 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from panelcast.plans import exports, features, ingest, loading, refresh, reporting, training
+from panelcast.plans import (
+    assessment,
+    exports,
+    features,
+    ingest,
+    loading,
+    refresh,
+    reporting,
+    training,
+)
 from panelcast.session import build_session
 from panelcast.streaming import jobs as streaming
 
+_MODULES = (training, loading, ingest, features, refresh, reporting, assessment, exports, streaming)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (training, loading, ingest, features, refresh, reporting, exports, streaming)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -35,11 +47,17 @@ def moment(text: str) -> datetime:
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "landing_dir": {"help": "folder of downloaded CSV files, with a subfolder per feed"},
+    "line_breaks": {"action": "store_true", "help": "let quoted fields span lines"},
     "workspace": {"help": "folder for stores and results; without it they last only for this run"},
     "seasons": {"type": season_range, "metavar": "FIRST-LAST", "help": "seasons to load"},
     "holdout_season": {"type": int, "help": "season to test on; earlier ones train"},
     "force": {"action": "store_true", "help": "rebuild feeds that are already stored"},
     "skip_if_done": {"action": "store_true", "help": "do nothing if the metrics exist"},
+    "buckets": {"type": int, "help": "buckets of a new store; by default it follows the size"},
+    "estimators": {"metavar": "MODULE:FUNCTION", "help": "gives your own regressors by name"},
+    "coverage": {"type": float, "help": "chance that an interval should hold"},
+    "max_distance": {"type": int, "help": "most edits between two spellings of a name"},
+    "max_weeks_late": {"type": int, "help": "ignore rows further behind the newest week"},
     "cutoff": {"type": moment, "help": "merge what was published from then on (UTC by default)"},
     "name": {"help": "name under which the selection is stored"},
     "positions": {"nargs": "*", "help": "positions to show; none means all"},
@@ -70,7 +88,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, master, output = (options.pop(name) for name in ("job", "master", "output"))
-    result = JOBS[job](build_session(master), **options)
+    spark = build_session(master)
+    if "estimators" in options:
+        # MLlib's estimators can only be made once there is a session.
+        options["estimators"] = pkgutil.resolve_name(options["estimators"])()
+    result = JOBS[job](spark, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -95,6 +95,13 @@ def report(player: str | None, season: int, week: int, status: str | None) -> di
     }
 
 
+def forecast(
+    player: str | None, season: int, week: int, actual: float | None, predicted: float, **more
+) -> dict:
+    game = {"player_id": player, "season": season, "week": week, "position": "QB"}
+    return game | {"model": "KNN", "actual": actual, "predicted": predicted} | more
+
+
 def season_file(file_id: int, feed: str, body: str | None, season: int = 2020) -> dict:
     return {
         "file_id": file_id,

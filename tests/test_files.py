@@ -117,3 +117,17 @@ def test_each_season_has_one_document_that_names_every_position(spark, tmp_path)
     assert [path.parent.name for path in written] == ["season=2022", "season=2023"]
     metrics = {"Néw one": {"mae": 2, "rmse": 2, "relative_mae": 0}}
     assert json.loads(written[0].read_text()) == {"QB": {}, "RB": metrics, "WR": {}, "TE": {}}
+
+
+def test_mean_importances_are_written_heaviest_first(spark, tmp_path):
+    weights = ['{"QB": {"a": 0.25, "b": 0.75}, "K": {"a": 1}}', '{"QB": {"a": 0.5, "c": 0.5}}', "{"]
+    runs = [past_run(number, None, text) for number, text in enumerate(weights)]
+    data_dir = write_inputs(tmp_path / "data", past_runs=runs)
+
+    found = exports.importances_json_export(spark, data_dir, tmp_path)
+
+    expected = [("b", 0.75), ("c", 0.5), ("a", 0.375)]
+    ranked = rows_of(found, "importance_rank", "feature", "importance")
+    assert [row[1:] for row in ranked] == expected
+    (written,) = tmp_path.glob("exports/importances/season=2023/part-*")
+    assert list(json.loads(written.read_text())["QB"].items()) == expected
