@@ -1,7 +1,7 @@
 """Next-game forecasts that are issued afresh whenever something about a player changes."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from statistics import median
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from panelcast.concurrency import run_together
 from panelcast.features import matchup, upcoming
 from panelcast.features.form import POINTS_WINDOWS
 from panelcast.features.table import store_with_medians, unfilled_features
-from panelcast.football import MIN_TRAINING_ROWS, PLAYER_WEEK, POSITIONS, TARGET
+from panelcast.football import PLAYER_WEEK, TARGET
 from panelcast.models import experiment, ridge
 from panelcast.operators.impute import fill_nulls
 from panelcast.operators.joins import lookup
@@ -32,15 +32,12 @@ from panelcast.streaming.sinks import (
     replace_weeks,
 )
 
-# A week that does not directly follow a begun one must have this share of the usual lines.
+# A week that follows no begun one, by number or by the schedule, needs this share of usual lines.
 BEGUN_SHARE = 0.25
 
-# A model is stale once more than this share of its training rows came or changed after its fit.
-STALE_SHARE = 0.001
-
 _MODEL = {**ridge.MODEL_COLUMNS, "model_batch": "bigint", "medians": "map<string, double>"}
 _SIZES = {"position": "string", "season": "int", "week": "int", "n_lines": "bigint"}
-_PROGRESS = {"season": "int", "week": "int", "late_rows": "map<string, bigint>", "refit": "boolean"}
+_PROGRESS = {"season": "int", "week": "int", "refit": "boolean"}
 _LOG = {
     "batch_id": "bigint",
     "player_id": "string",
@@ -65,11 +62,15 @@ class Week(NamedTuple):
         return f"(season < {self.season} OR (season = {self.season} AND week < {self.week}))"
 
 
-def open_week(lines: Mapping[Week, int]) -> Week:
-    """The latest week that has really begun, so that a few lines dated far ahead move nothing."""
+def open_week(lines: Mapping[Week, int], listed_after: Callable[[Week], Week | None]) -> Week:
+    """The latest week that has really begun, so that a few lines dated far ahead move nothing.
+
+    One line begins the week that the schedule lists next, even if that opens a new season.
+    """
     enough, latest = BEGUN_SHARE * median(lines.values()), None
     for week in sorted(lines):
-        if lines[week] >= enough or latest == (week.season, week.week - 1):
+        follows = latest == (week.season, week.week - 1)
+        if lines[week] >= enough or follows or (latest and week == listed_after(latest)):
             latest = week
     return latest
 
@@ -78,10 +79,10 @@ class LiveForecasts:
     """A log of forecasts, beside the three feeds and the ridge models that they came from.
 
     The weeks before the :func:`open_week` are complete, and lines after it wait for their week.
-    The models are refitted on the complete weeks when the open week moves, and when late rows of
-    any feed make some position's model stale or give it its first. So history may arrive in any
-    order. Every active player is then forecast again. In between, a batch reads only the
-    seasons that it touches and the open one, and a player gets a new forecast for these causes:
+    The models are refitted on the complete weeks when the open week moves, and whenever any feed
+    brings a row for a complete week. So history may arrive in any order. Every active player is
+    then forecast again. In between, a batch reads only the seasons that it touches and the open
+    one, and a player gets a new forecast for these causes:
 
     - 'stats': a line arrived for the player, or for the team, whose next game may have changed;
     - 'injury': a report on the player arrived for the next game;
@@ -140,7 +141,7 @@ class LiveForecasts:
         self.recent_defenses.update(version)
 
     def _advance(self, version: int) -> Row | None:
-        """Commit the open week, each position's late rows since the fit, and whether to refit."""
+        """Commit the open week, and whether to refit."""
         weeks = affected_weeks(self.lines.table)
         counted = self.lines.table.read(weeks).groupBy(*self.sizes.keys)
         replace_weeks(self.sizes, weeks, counted.agg(F.expr("count(*) AS n_lines")), version)
@@ -152,26 +153,18 @@ class LiveForecasts:
         return self.progress.last_commit().first()
 
     def _next_progress(self, sizes: Sequence[Row], before: Row | None) -> tuple:
-        lines, complete = Counter(), Counter()
+        lines = Counter()
         for size in sizes:
             lines[Week(size.season, size.week)] += size.n_lines
-        week = open_week(lines)
-        if before is None or week != (before.season, before.week):
-            return *week, {}, True
-
-        for size in sizes:
-            complete[size.position] += size.n_lines * ((size.season, size.week) < week)
-        stats, *others = (feed.table.last_commit().where(week.earlier) for feed in self.feeds)
-        late = Counter(before.late_rows)
-        late.update(dict(stats.groupBy("position").count().collect()))
-        late.update(dict.fromkeys(POSITIONS, sum(rows.count() for rows in others)))
-        modeled = {row.position for row in self.models.last_commit().select("position").collect()}
-        refit = any(
-            position not in modeled or late[position] > STALE_SHARE * rows
-            for position, rows in complete.items()
-            if rows >= MIN_TRAINING_ROWS and late[position]
-        )
-        return *week, {} if refit else dict(late), refit
+        week = open_week(lines, self._listed_after)
+        moved = before is None or week != (before.season, before.week)
+        late = (feed.table.last_commit().where(week.earlier) for feed in self.feeds)
+        return *week, moved or not all(rows.isEmpty() for rows in late)
+
+    def _listed_after(self, week: Week) -> Week | None:
+        later = self.schedule.current().where(upcoming.after(week)).select(*Week._fields)
+        first = later.orderBy(*Week._fields).first()
+        return first and Week(*first)
 
     def _refit(self, week: Week, version: int) -> None:
         weekly, schedule, reports = (feed.current() for feed in self.feeds)
