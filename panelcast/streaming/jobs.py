@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.plans.inputs import read_team_schedule
 from panelcast.sources.workspace import Workspace
 from panelcast.streaming import sinks
+from panelcast.streaming.drift import DriftAlarms
 from panelcast.streaming.landing import SeasonFiles
 from panelcast.streaming.live import LiveForecasts
 from panelcast.streaming.runner import Pace, follow
@@ -104,6 +105,20 @@ def stream_forecast_errors(
     return follow(spark, data_dir, sink, Pace(files_per_batch, interval))
 
 
+def stream_drift_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    max_weeks_late: int | None = None,
+) -> DataFrame:
+    """Chart each model's weekly bias per position, and raise one alarm when its level shifts."""
+    home = _home(spark, workspace, "drift_alarms")
+    sink = DriftAlarms(spark, home, max_weeks_late=max_weeks_late)
+    return follow(spark, data_dir, sink, Pace(files_per_batch, interval), "update")
+
+
 def stream_live_forecasts(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,6 @@
 """Reading input tables as streams, and feeding their micro-batches to a sink."""
 
 import re
-from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple, Protocol
 
@@ -12,14 +11,6 @@ from panelcast.sources import files, schemas
 from panelcast.sources.feeds import OPTIONAL_INPUTS, input_path
 from panelcast.sources.scratch import short_lived
 
-INPUT_COLUMNS: Mapping[str, Mapping[str, str]] = {
-    "weekly_stats": schemas.WEEKLY_STATS,
-    "schedules": schemas.SCHEDULES,
-    "injuries": schemas.INJURIES,
-    "season_files": schemas.SEASON_FILES,
-    "past_forecasts": schemas.PREDICTIONS,
-}
-
 
 class Pace(NamedTuple):
     """How a stream runs. By default it takes in whatever has arrived and then stops.
@@ -55,7 +46,7 @@ class Arrivals(NamedTuple):
     pace: Pace
 
     def of(self, table: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schemas.ddl(INPUT_COLUMNS[table]))
+        reader = self.spark.readStream.schema(schemas.ddl(schemas.INPUT_COLUMNS[table]))
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if self.pace.files_per_batch:
@@ -68,8 +59,13 @@ class Arrivals(NamedTuple):
         return reader.parquet(path)
 
 
-def follow(spark: SparkSession, data_dir: str, sink: Sink, pace: Pace = Pace()) -> DataFrame:
-    """Run a sink from where its checkpoint left off, and return its result when the stream ends."""
+def follow(
+    spark: SparkSession, data_dir: str, sink: Sink, pace: Pace = Pace(), mode: str = "append"
+) -> DataFrame:
+    """Run a sink from where its checkpoint left off, and return its result when the stream ends.
+
+    A sink whose input is an aggregate takes the ``mode`` 'update', and gets the changed groups.
+    """
     streams = sink.inputs(Arrivals(spark, data_dir, pace))
     sides = [f"side_{number}" for number in range(len(streams))]
     # One query over the union gives all inputs a single checkpoint and a single order of batches.
@@ -85,7 +81,7 @@ def follow(spark: SparkSession, data_dir: str, sink: Sink, pace: Pace = Pace())
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = together.writeStream.option("checkpointLocation", f"{sink.path}/checkpoint")
-    query = writer.trigger(**trigger).foreachBatch(apply).start()
+    query = writer.outputMode(mode).trigger(**trigger).foreachBatch(apply).start()
     try:
         query.awaitTermination()
     finally:

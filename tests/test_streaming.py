@@ -32,6 +32,7 @@ STREAMS = {
     "stream_points_allowed": (["weekly_stats"], "points_allowed"),
     "stream_forecast_errors": (["past_forecasts", "weekly_stats"], "errors"),
     "stream_season_files": (["season_files"], "files"),
+    "stream_drift_alarms": (["past_forecasts"], "chart"),
 }
 
 
@@ -220,6 +221,32 @@ def test_live_forecasts_end_the_same_in_any_order_of_arrival(spark, tmp_path):
     assert others == [at_once] * 3
 
 
+def test_one_late_correction_among_thousands_and_a_seasons_first_game_both_count(spark, tmp_path):
+    def lines(season, weeks, teams):
+        return [
+            line(f"{team}{n}", season, week, n % 9 + n * week % 7, recent_team=team)
+            for week in weeks
+            for team in teams
+            for n in range(4 if team in "AB" else 80)
+        ]
+
+    def issued(batch_id, **arrivals):
+        log = jobs.stream_live_forecasts(spark, deliver(tmp_path / "data", **arrivals), tmp_path)
+        return {row.player_id: row for row in log.where(f"batch_id = {batch_id}").collect()}
+
+    history = lines(2024, range(1, 16), "ABCD")
+    next_season = [listing(2025, week, *sides) for week in (1, 2) for sides in ("AB", "CD")]
+    first = issued(0, weekly_stats=history, schedules=FIXTURES + next_season)
+    corrected = issued(1, weekly_stats=[line("C0", 2024, 2, 500.0, recent_team="C")])
+    assert len(history) > 2000 and corrected.keys() == first.keys()
+    assert corrected["A0"].model_batch == 1
+    assert abs(corrected["A0"].predicted - first["A0"].predicted) > 0.01
+
+    opened = issued(2, weekly_stats=lines(2025, [1], "AB"))
+    assert {(row.season, row.week, row.model_batch) for row in opened.values()} == {(2025, 2, 2)}
+    assert len(opened) == 8
+
+
 def test_live_forecasts_start_without_the_optional_feeds_and_take_them_when_they_come(
     spark, tmp_path
 ):
