@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.de_bruijn import PhraseGraph, first_words
 from panelcast.operators.joins import lookup
-from panelcast.operators.ranking import first_rows
+from panelcast.operators.ranking import number_rows
 from panelcast.sources.scratch import materialize
 
-# A language's best phrases are picked in this many lanes first, and only then in one.
-RANK_LANES = 256
-
 _SCORE = "(CAST(a AS decimal(38, 0)) * n * 1000) DIV (CAST(l AS decimal(38, 0)) * r)"
 
 
@@ -61,7 +58,4 @@ def best_phrases(scored: DataFrame, count: int) -> DataFrame:
     Of equal scores the more frequent phrase comes first, and then the lesser in byte order.
     """
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    laned = scored.withColumn("lane", F.pmod(F.xxhash64("phrase"), F.lit(RANK_LANES)))
-    shortlist = first_rows(laned, ["lang", "lane"], order, count).drop("lane")
-    ranked = first_rows(shortlist, ["lang"], order, count, rank="rank")
-    return ranked.withColumn("rank", F.col("rank").cast("long"))
+    return number_rows(scored, ["lang"], order, "rank", start=1).where(F.col("rank") <= count)

@@ -171,41 +171,42 @@ def _crowded_buckets(texts: DataFrame, longest: int, bucket_bytes: int) -> np.nd
 def _deal(
     longest: int, crowded: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The distinct runs of each chunk with their weights, as one block of lines per bucket."""
+    """The distinct runs of each chunk with their weights, in a row per prefix that they go by."""
     buckets = crowded.value.shape[1]
     for batch in chunks(batches, "text"):
         for (lang,), rows in split_by(batch, ["lang"]):
             runs = Runs.of(rows["text"], longest)
-            cells = _first_free_cells(runs, crowded.value)
-            for first in range(0, len(cells), _RUNS_HELD):
-                starts = np.arange(first, min(first + _RUNS_HELD, len(cells)))
+            depths, prefixes = _shortest_free_prefixes(runs, crowded.value)
+            for first in range(0, len(depths), _RUNS_HELD):
+                starts = np.arange(first, min(first + _RUNS_HELD, len(depths)))
                 lines, weights, places = runs.distinct(starts)
-                order = np.argsort(cells[places])
-                sorted_cells = cells[places[order]]
-                bounds = np.append(np.flatnonzero(run_starts(sorted_cells)), len(order))
-                row, bucket = np.divmod(sorted_cells[bounds[:-1]], buckets)
+                order = np.argsort(prefixes[places])
+                depth, prefix = depths[places[order]], prefixes[places[order]]
+                opens = run_starts(depth, prefix)
+                bounds = np.append(np.flatnonzero(opens), len(order))
                 blocks = pa.ListArray.from_arrays(bounds, lines.take(order))
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, len(blocks)),
-                        "depth": row + 1,
-                        "bucket": bucket,
+                        "depth": depth[opens],
+                        "bucket": (prefix[opens] % buckets).astype(np.int64),
                         "runs": pc.binary_join(blocks, "\n"),
                         "weights": pa.ListArray.from_arrays(bounds, weights[order]),
                     }
                 )
 
 
-def _first_free_cells(runs: Runs, crowded: np.ndarray) -> np.ndarray:
-    """For each run, the place in ``crowded`` of its shortest prefix whose bucket has room."""
-    depths, buckets = crowded.shape
-    cells, waiting = np.zeros(len(runs.lengths), np.int64), np.arange(len(runs.lengths))
-    for row, hashes in enumerate(runs.prefix_hashes(depths)):
-        cells[waiting] = row * buckets + (hashes[waiting] % buckets).astype(np.int64)
-        waiting = waiting[crowded.take(cells[waiting])]
+def _shortest_free_prefixes(runs: Runs, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run, the length and the hash of its shortest prefix whose bucket has room."""
+    waiting = np.arange(len(runs.lengths))
+    depths, prefixes = np.zeros(len(waiting), np.int64), np.zeros(len(waiting), np.uint64)
+    for full, hashes in zip(crowded, runs.prefix_hashes(len(crowded))):
+        depths[waiting] += 1
+        prefixes[waiting] = hashes[waiting]
+        waiting = waiting[full[prefixes[waiting] % len(full)]]
         if not len(waiting):
             break
-    return cells
+    return depths, prefixes
 
 
 def _bucket_counts(blocks: pa.Table, min_count: int) -> pa.Table:
