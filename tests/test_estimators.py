@@ -85,7 +85,7 @@ def test_folds_and_files_equal_numpy_and_a_second_run_replaces_them(
     assert results.load_predictions(second) is None
 
 
-def test_boosted_trees_equal_fits_made_fold_by_fold(spark, league_features, features):
+def test_boosted_trees_equal_fits_made_fold_by_fold(spark, league_features):
     boosting = GBTRegressor(maxIter=2, maxDepth=2, minInstancesPerNode=8, seed=1)
     names = list(POSITION_FEATURES["WR"])
 
@@ -93,10 +93,11 @@ def test_boosted_trees_equal_fits_made_fold_by_fold(spark, league_features, feat
         known, asked = (vectors(spark, rows[names].values, rows[TARGET]) for rows in (train, test))
         return np.ravel(boosting.fit(known).transform(asked).select("prediction").collect())
 
-    folded = experiment.cross_validation(league_features.where("position = 'WR'"))
+    receivers = league_features.where("position = 'WR'")
+    folded = experiment.cross_validation(receivers)
     forecasts = forecast_with_estimators(folded, {"GBT": boosting})
 
-    expected = plain_folds(features[features.position == "WR"], "GBT", by_hand)
+    expected = plain_folds(receivers.toPandas(), "GBT", by_hand)
     assert_same_rows(evaluation.errors_by_fit(forecasts, folded, ["GBT"]), expected, 1e-7)
 
 

@@ -99,8 +99,8 @@ def test_the_job_equals_plain_python_and_a_second_run_replaces_its_tables(spark,
 
     known = [version(f"P{n}", name, week) for n, name in enumerate(names) for week in [1, 2, 3] * 4]
     orphans = [version(None, name, 5) for name in names * 20]
-    known += [line(name, 2024, 1, player_name=name, recent_team="AAA") for name in ("A.Roe", "B.Roe")]
-    orphans += [line(None, 2024, 2, player_name=name, recent_team="AAA") for name in ("Roe", "a.ro")]
+    known += [line(name, 2024, 1, player_name=name, recent_team="A") for name in ("A.Roe", "B.Roe")]
+    orphans += [line(None, 2024, 2, player_name=name, recent_team="A") for name in ("Roe", "a.ro")]
     data_dir = write_inputs(tmp_path / "data", weekly_stats=known + orphans + orphans[:50])
 
     found = player_id_recovery(spark, data_dir, tmp_path)
