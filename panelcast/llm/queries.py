@@ -33,6 +33,9 @@ SHARDS = 40
 SOURCE_WEIGHTS = mixing.cycled_weights([5, 2, 1])
 PHRASES_PER_LANGUAGE = 2000
 
+# Labels that come from lists have no noise, so a rule that misses by more has guessed wrongly.
+URL_CONFIDENCE = 0.99
+
 # Host, path and verdict of the rules that overrule the mined ones.
 URL_RULES = (
     ("net", "/", urls.BLOCK),
@@ -151,12 +154,16 @@ def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = Non
     return warc.resolve_revisits(materialize(records), "payload_bytes")
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, its verdict by ``URL_RULES``, or else by rules mined from spam-labelled hosts."""
+def url_filter(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Per page, its verdict by ``URL_RULES``, or else by rules mined from labelled URLs.
+
+    ``labelled`` has a ``url`` and whether it is ``unwanted``. By default the pages get weak labels.
+    """
     pages = read_pages(spark, data_dir)
-    labelled = pages.select("url", urls.has_spam_host(text_of("url")).alias("unwanted"))
     listed = small_table(spark, URL_RULES, "host string, path string, verdict string")
-    judged = urls.judge_urls(pages, listed, urls.mine_rules(labelled))
+    labelled = urls.weak_labels(pages, listed) if labelled is None else labelled
+    mined = urls.mine_rules(labelled, min_confidence=URL_CONFIDENCE)
+    judged = urls.judge_urls(pages, listed, mined)
     mined_rule = F.array_join("mined_rule", " ").alias("mined_rule")
     return judged.select("page_id", "host", "path", "rule", "verdict", mined_rule)
 

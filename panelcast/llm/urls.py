@@ -2,21 +2,22 @@
 
 import math
 import string
-from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.rows import annotate_from, column, let, text_of
-from panelcast.operators.joins import lookup, matching
+from panelcast.operators.joins import lookup
 from panelcast.sources.scratch import keep_only, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words that mark the hosts of gambling, pill, adult and advertising sites.
-SPAM_WORDS = ("ads", "adserver", "bets", "betting", "casino", "pills", "poker", "porn", "viagra")
+# Words that mark the hosts of gambling, pill, adult, advertising and link-farm sites.
+SPAM_WORDS = "ads adserver adult bets betting casino pills poker porn spam viagra".split()
+
+# A frequent basket with more items has over a billion frequent combinations.
+MAX_BASKET_ITEMS = 30
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
@@ -42,9 +43,16 @@ def tokens_of(url: Column) -> Column:
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
 
-def has_spam_host(url: Column) -> Column:
-    """A weak label for crawls that nobody has reviewed: whether the host has a ``SPAM_WORDS``."""
-    return F.arrays_overlap(tokens_of(url), F.lit([f"host:{word}" for word in SPAM_WORDS]))
+def weak_labels(pages: DataFrame, listed: DataFrame, url_column: str = "url") -> DataFrame:
+    """The ``url`` of every page and whether it is ``unwanted``, for crawls that nobody reviewed.
+
+    It is if its ``listed`` rule blocks it, or if its host has one of the ``SPAM_WORDS``.
+    """
+    urls = pages.select(text_of(url_column).alias("key"))
+    deciding = _fitting(urls.distinct(), listed).groupBy("key").agg(F.max("listed").alias("listed"))
+    spam = F.arrays_overlap(tokens_of(F.col("key")), F.lit([f"host:{word}" for word in SPAM_WORDS]))
+    unwanted = spam | F.col("listed.verdict").eqNullSafe(BLOCK)
+    return lookup(urls, deciding, ["key"]).select("key", unwanted).toDF("url", "unwanted")
 
 
 def mine_rules(
@@ -52,7 +60,6 @@ def mine_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.9,
     min_count: int = 5,
-    max_tokens: int = 8,
     url_column: str = "url",
     label_column: str = "unwanted",
 ) -> DataFrame:
@@ -63,10 +70,10 @@ def mine_rules(
     unwanted URLs that have it, and ``confidence`` their share of all that do. Rules below
     ``min_confidence`` go, and so do those that only add tokens to another rule.
 
-    A token that is a rule by itself joins no combination. An unwanted URL with over ``max_tokens``
-    other frequent tokens would give FP-growth exponentially many, so its combinations are grown
-    level by level, as long as they can still become a rule. The rules are the same for any
-    ``max_tokens``. A rule's tokens are listed rarest first.
+    Tokens that occur in just the same unwanted URLs are mined as one item. Apart they would catch
+    no more of those, only more of the others: ``free`` with ``bets`` spares the free textbooks. It
+    also makes one item of a long tracking template. No basket is cut, so if a frequent one still
+    has over ``MAX_BASKET_ITEMS``, an error asks for more support. Tokens are listed rarest first.
 
     Rows with a null label teach nothing, a null URL has no tokens, and repeated rows count each
     time. Without unwanted URLs there are no rules. Other columns are not read.
@@ -82,8 +89,7 @@ def mine_rules(
             .withColumn("example", F.monotonically_increasing_id())
         )
         least = max(min_count, math.ceil(min_support * examples.where("unwanted").count()))
-        proposed = _candidates(examples, least, min_confidence, max_tokens)
-        combinations = materialize(reduce(DataFrame.union, proposed).distinct())
+        combinations = materialize(_frequent_combinations(examples, least))
         confident = materialize(
             _matches(examples, combinations)
             .groupBy("tokens")
@@ -179,82 +185,28 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    examples: DataFrame, least: int, min_confidence: float, max_tokens: int
-) -> Iterator[DataFrame]:
-    """Tables of frequent ``tokens`` that between them hold every rule.
-
-    A combination either occurs in a long basket, or has all of its support in the short ones.
-    """
-    confident = F.expr("support / covered") >= min_confidence
+def _frequent_combinations(examples: DataFrame, least: int) -> DataFrame:
+    """The ``tokens`` of every set of items that ``least`` unwanted examples have."""
     occurrences = examples.select("example", "unwanted", F.explode("has").alias("token"))
-    frequent = materialize(
+    holders = "bit_xor(xxhash64(example)) FILTER (WHERE unwanted) AS holders"
+    # An item spells out its tokens, each after its number of examples, which sorts them by rarity.
+    spelled = "array_join(sort_array(collect_list(format_string('%019d=%s', covered, token))), ' ')"
+    items = (
         occurrences.groupBy("token")
-        .agg(F.count_if("unwanted").alias("support"), F.count("*").alias("covered"))
+        .agg(*map(F.expr, ["count_if(unwanted) AS support", "count(*) AS covered", holders]))
         .where(F.col("support") >= least)
-        .withColumn("tokens", F.array("token"))
-    )
-    yield frequent.where(confident).select("tokens")
-
-    weak = frequent.where(~confident)
-    baskets = materialize(_baskets(occurrences.where("unwanted"), weak))
-    short = baskets.where(F.size("has") <= max_tokens)
-    share = min(1.0, (least - 0.5) / max(1, short.count()))
-    itemsets = FPGrowth(itemsCol="has", minSupport=share).fit(short).freqItemsets
-    yield itemsets.select(F.sort_array("items")["token"].alias("tokens"))
-
-    long = baskets.where(F.size("has") > max_tokens)
-    if not long.isEmpty():
-        singles = materialize(matching(weak, long.select(F.explode("has.token").alias("token"))))
-        distinct = materialize(
-            _baskets(occurrences, singles)
-            .groupBy(F.col("has.token").alias("has"))
-            .agg(F.count_if("unwanted").alias("support"), F.count("*").alias("covered"))
-            .withColumn("long", (F.col("support") > 0) & (F.size("has") > max_tokens))
-        )
-        growing = singles
-        while not growing.isEmpty():
-            level = materialize(_next_level(distinct, growing, least))
-            yield level.where(confident).select("tokens")
-            growing = level.where(~confident)
-
-
-def _baskets(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Which of the ``tokens`` each example ``has``, rarest first."""
-    return (
-        lookup(occurrences, tokens, ["token"], "inner")
-        .groupBy("example", "unwanted")
-        .agg(F.sort_array(F.collect_list(F.struct("covered", "token"))).alias("has"))
-        .drop("example")
+        .groupBy("support", "holders")
+        .agg(F.min("token").alias("token"), F.expr(spelled).alias("item"))
     )
-
-
-def _next_level(baskets: DataFrame, growing: DataFrame, least: int) -> DataFrame:
-    """The frequent combinations in long baskets that have one token more than those ``growing``.
-
-    Each of their tokens must shut out a wanted URL that the others let in. Otherwise the
-    combination, and any that contains it, is at least as confident without that token. So tokens
-    that always occur together are never combined.
-    """
-    later = F.expr("slice(has, array_position(has, element_at(tokens, -1)) + 1, size(has))")
-    counted = (
-        _matches(baskets, growing.select("tokens"))
-        .withColumn("added", F.explode(later))
-        .groupBy(F.array_append("tokens", F.col("added")).alias("tokens"))
-        .agg(
-            F.sum("support").alias("support"),
-            F.sum("covered").alias("covered"),
-            F.bool_or("long").alias("long"),
-        )
-        .where(F.col("long") & (F.col("support") >= least))
-    )
-    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    return (
-        counted.withColumn("part", F.explode(parts))
-        .join(growing.selectExpr("tokens AS part", "covered - support AS let_in"), "part")
-        .where("covered - support < let_in")
-        .groupBy("tokens", "support", "covered")
-        .agg(F.count("*").alias("needed"))
-        .where("needed = size(tokens)")
-        .drop("needed")
+    baskets = materialize(
+        lookup(occurrences.where("unwanted"), items, ["token"], "inner")
+        .groupBy("example")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
+    widest = F.max(F.when(F.col("count") >= least, F.size("items")))
+    count, width = baskets.groupBy("items").count().agg(F.sum("count"), widest).first()
+    if (width or 0) > MAX_BASKET_ITEMS:
+        raise ValueError(f"{width} separate items often occur together; raise min_support.")
+    itemsets = FPGrowth(minSupport=min(1.0, (least - 0.5) / (count or 1))).fit(baskets).freqItemsets
+    counted = "sort_array(split(array_join(items, ' '), ' '))"
+    return itemsets.selectExpr(f"transform({counted}, t -> substring_index(t, '=', -1)) AS tokens")

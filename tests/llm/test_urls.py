@@ -4,16 +4,18 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.ml.fpm import FPGrowthModel
 
 from panelcast.llm import queries
 from panelcast.llm.definitions import LISTED_URL_RULES_SQL
-from panelcast.llm.urls import judge_urls, mine_rules
+from panelcast.llm.urls import judge_urls, mine_rules, weak_labels
 from panelcast.sources.scratch import small_table
 from tests.llm import corpus
 from tests.llm.corpus import by_id
 from tests.support import given_data
 
 LABELLED = "url string, unwanted boolean"
+SPAM_HOSTS = ("casino", "-bets", "pills", "ads-", "spam-", "adult-")
 
 
 @pytest.fixture(scope="module")
@@ -87,14 +89,20 @@ def test_listed_rules_come_first_and_the_longest_wins(spark, listed, mined):
     corpus.assert_clashes_survive(found)
 
 
-def test_a_long_frequent_url_gives_a_rule_per_token(spark):
+def test_a_long_frequent_url_is_one_item(spark):
     url = "http://7/" + "/".join("x" * length for length in range(1, 60))
     rules = mine_rules(small_table(spark, [(url, True)] * 20, LABELLED)).collect()
-    assert [len(rule.tokens) for rule in rules] == [1] * 59
+    assert [len(rule.tokens) for rule in rules] == [59]
 
 
-@pytest.mark.parametrize("max_tokens", [2, 8])
-def test_combinations_behind_a_long_template_are_all_mined(spark, max_tokens):
+def test_a_basket_with_too_many_combinations_is_refused_rather_than_cut(spark):
+    paths = ["x" * length for length in range(1, 33)]
+    rows = [(f"://7/{path}", True) for path in [*paths, *["/".join(paths)] * 5]]
+    with pytest.raises(ValueError, match="32 separate items"):
+        mine_rules(small_table(spark, rows, LABELLED))
+
+
+def test_combinations_behind_a_long_template_are_all_mined(spark):
     """Neither the short nor the long URLs alone have 'free' and 'cash' often enough."""
     template = "?" + "&".join("x" * length for length in range(1, 41))
     rows = [("free/cash", True), ("free/cash" + template, True)] * 3
@@ -102,7 +110,7 @@ def test_combinations_behind_a_long_template_are_all_mined(spark, max_tokens):
     for path in ("free", "cash", "win/big", "win/now", "big/now"):
         rows += [(path, False)] * 20 + [(path + template, False)] * 2
     labelled = small_table(spark, [(f"://7/{path}", label) for path, label in rows], LABELLED)
-    rules = mine_rules(labelled, max_tokens=max_tokens).collect()
+    rules = mine_rules(labelled).collect()
     assert sorted(map(tuple, rules)) == [
         (["path:big", "path:now", "path:win"], 6, 1.0),
         (["path:cash", "path:free"], 6, 1.0),
@@ -123,5 +131,26 @@ def test_query_equals_its_sql_and_blocks_only_spam_beyond_it(spark):
     corpus.assert_matches_sql(result, data_dir, LISTED_URL_RULES_SQL)
     verdicts = {host + path: verdict for host, path, verdict in queries.URL_RULES}
     for row in by_id(result, "page_id").values():
-        spam = any(word in row.host for word in ("casino", "-bets", "pills", "ads-"))
+        spam = any(word in row.host for word in SPAM_HOSTS)
         assert row.verdict == verdicts.get(row.rule, "block" if spam else "allow")
+        assert not spam or " " in row.mined_rule
+
+
+def test_rules_hold_on_pages_that_they_were_not_mined_from(spark, listed):
+    pages = queries.read_pages(spark, given_data("sf0.1"))
+    known, unseen = (weak_labels(pages.where(f"page_id % 4 {sign} 0"), listed) for sign in ">=")
+    rules = mine_rules(known, min_confidence=queries.URL_CONFIDENCE)
+    harmless = [(f"http://{name}.example.org/en/", False) for name in ("free-books", "track-meet")]
+    tested = unseen.union(small_table(spark, harmless, LABELLED))
+    judged = judge_urls(tested, listed.limit(0), rules).collect()
+    blocked = [row for row in judged if row.verdict == "block"]
+    assert dict(harmless).keys().isdisjoint(row.url for row in blocked)
+    caught = sum(row.unwanted for row in blocked)
+    assert caught >= 0.98 * len(blocked)
+    assert caught >= 0.98 * sum(row.unwanted for row in judged) > 100
+
+
+def test_every_rule_comes_from_fp_growth(spark, monkeypatch):
+    nothing = small_table(spark, [], "items array<string>, freq long")
+    monkeypatch.setattr(FPGrowthModel, "freqItemsets", nothing)
+    assert queries.url_filter(spark, given_data("sf0.1")).where("mined_rule IS NOT NULL").isEmpty()
