@@ -1,24 +1,31 @@
 """Language identification: a text is in the language whose byte model compresses it best."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import uniform_draw
 from panelcast.llm.ppm import MAX_ORDER, ContextTree, gram_slices
-from panelcast.llm.rows import annotate, annotate_from, column, let, run_once, text_of
+from panelcast.llm.rows import annotate, column, let, run_once, text_of
 from panelcast.operators.batches import enlarged, from_matrix, prefer_small_batches, split_by
-from panelcast.sources.scratch import keep_only, materialize, small_table
+from panelcast.sources.scratch import small_table
 
 UNDETERMINED = "und"
 
-_BRANCH = "int(shiftright(gram, 8) & 255)"
+# About this much labelled text is learned from. A model has at most one gram per byte of it.
+SAMPLE_BYTES = 16 * 1024 * 1024
+
+# Every text is coded once per language, so a column with more labels is taken for a mistake.
+MAX_LANGUAGES = 10_000
+
+# The sample grows in steps of 2 ** (1 / _STEPS), and so passes its size by some 2%.
+_STEPS = 32
 
 # Code lengths are multiples of this, so that their sums and ties do not depend on the order.
 _BIT_STEP = 2.0**-28
@@ -29,47 +36,27 @@ _COUNTS_HELD = 400_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """How often (``count``) each ``gram`` of ``order`` + 1 bytes occurred in each ``lang``.
-
-    The matrices have a row per language and a column per byte. ``roots`` has the byte's count, and
-    ``part_of`` the part of the model that holds the branch of contexts which end in that byte.
-    """
+    """How often (``count``) each ``gram`` of ``order`` + 1 bytes occurred in each ``lang``."""
 
     order: int
-    counts: DataFrame
-    languages: list[str]
-    roots: np.ndarray
-    part_of: np.ndarray
+    counts: pa.Table
 
     @property
-    def parts(self) -> int:
-        return int(self.part_of.max(initial=-1)) + 1
-
-    def part(self, number: int) -> pa.Table:
-        """The counts in one part of the model."""
-        owned = np.argwhere(self.part_of == number).tolist()
-        branches = small_table(
-            self.counts.sparkSession,
-            ((self.languages[place], branch) for place, branch in owned),
-            "lang string, branch int",
-        )
-        counts = self.counts.withColumn("branch", F.expr(_BRANCH))
-        return counts.join(branches, branches.columns, "left_semi").drop("branch").toArrow()
+    def languages(self) -> list[str]:
+        return sorted(self.counts["lang"].unique().to_pylist())
 
 
 def learn_languages(
     docs: DataFrame,
     order: int = 3,
-    max_grams: int = 1_000_000,
+    sample_bytes: int = SAMPLE_BYTES,
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> LanguageModel:
-    """Count the byte contexts of every whole text that has a language.
+    """Count the byte contexts of the :func:`training_sample`, and keep every one of them.
 
-    Rows whose text or language is null teach nothing, and repeated rows count each time. Every gram
-    is kept, in scratch space. So that tasks can hold the model, it is divided into parts of at most
-    ``max_grams`` grams; only a single branch, which is never split, can make a part larger. An
-    empty table gives a model of no language.
+    Rows whose text or language is null teach nothing, and a repeated text counts once. An empty
+    table gives a model of no language. No other column is read.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}.")
@@ -77,18 +64,42 @@ def learn_languages(
     labelled = docs.select(
         column(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text")
     ).where("lang IS NOT NULL AND text != ''")
-    counts = materialize(
-        labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
+    counts = (
+        training_sample(labelled, sample_bytes)
+        .mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    names = counts.select("lang").distinct().limit(max_grams + 1).collect()
-    if len(names) > max_grams:
-        raise ValueError("There are more languages than max_grams.")
-    languages = sorted(lang for (lang,) in names)
-    roots = _by_byte(counts, languages, "gram & 255", F.sum("count"))
-    sizes = _by_byte(counts, languages, _BRANCH, F.count("*"))
-    return LanguageModel(order, counts, languages, roots, _divide(sizes, max_grams))
+    return LanguageModel(order, counts.toArrow())
+
+
+def training_sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """Distinct whole texts, with an equal share of about ``sample_bytes`` for each ``lang``.
+
+    A language's texts are taken in the order of their hashes until its share is full, so even the
+    rarest is learned, and a rerun takes the same ones.
+    """
+    step = F.floor(_STEPS * F.log2(uniform_draw("text") + 2.0**-53))
+    before = "sum(bytes) OVER (PARTITION BY lang ORDER BY step) - bytes AS before"
+    ladders = (
+        labelled.select("lang", F.xxhash64("text"), step, F.octet_length("text"))
+        .toDF("lang", "digest", "step", "bytes")
+        .distinct()
+        .groupBy("lang", "step")
+        .agg(F.sum("bytes").alias("bytes"))
+        .selectExpr("lang", "step", before)
+        .groupBy("lang")
+        .agg(F.expr("collect_list((step, before))"))
+        .take(MAX_LANGUAGES + 1)
+    )
+    if len(ladders) > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+    last_steps = [
+        (lang, max(step for step, before in ladder if before * len(ladders) <= sample_bytes))
+        for lang, ladder in ladders
+    ]
+    limits = F.broadcast(small_table(labelled.sparkSession, last_steps, "lang string, last long"))
+    return labelled.join(limits, "lang").where(step <= F.col("last")).drop("last").distinct()
 
 
 def identify_language(
@@ -96,6 +107,7 @@ def identify_language(
     model: LanguageModel,
     min_score: float = 0.5,
     max_bits_per_byte: float = 8.0,
+    wanted: Collection[str] | None = None,
     text_column: str = "text",
 ) -> DataFrame:
     """Every row with its ``lang_pred``, ``score``, ``bits_per_byte`` and ``accepted``.
@@ -104,7 +116,7 @@ def identify_language(
     bits, the first by name in a tie. ``score`` is that language's posterior probability when all
     are equally likely beforehand. A text is accepted if the score is above ``min_score`` and it
     takes fewer than ``max_bits_per_byte``; text in an unknown script is not compressed at all.
-    The texts are coded in one pass per part of the model, with the same result for any division.
+    If ``wanted`` lists languages, it must also be in one of them. All texts are coded in one pass.
 
     A text that is null or has no letter is ``und``, with score 0, and is not accepted. A model of
     no language calls all texts ``und``, but has no grounds to reject one with a letter. Repeated
@@ -123,6 +135,8 @@ def identify_language(
         score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, one: total + one)
         rate = F.try_divide(fewest, F.octet_length(text))
         convincing = (score > min_score) & (rate < max_bits_per_byte)
+        if wanted is not None:
+            convincing &= lang.isin(*wanted)
         return {
             "lang_pred": F.coalesce(F.when(has_letter, lang), F.lit(UNDETERMINED)),
             "score": F.coalesce(F.when(has_letter, score), F.lit(0.0)),
@@ -130,13 +144,9 @@ def identify_language(
             "accepted": has_letter & F.coalesce(convincing, F.lit(True)),
         }
 
-    if not model.parts:
+    if not model.languages:
         return annotate(docs, F.lit(None).cast("array<double>"), results)
-    if model.parts == 1:
-        return annotate(docs, _bits(text, _share(model, 0)), results)
-    key = F.unhex(F.sha2(text, 256))
-    totals = keep_only(docs.sparkSession, lambda: _bits_of_all_parts(docs, key, text, model))
-    return annotate_from(docs, key, totals, lambda found: results(found["bits"]))
+    return annotate(docs, _bits(docs.sparkSession, text, model), results)
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,93 +164,32 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield from totals.to_batches()
 
 
-def _by_byte(counts: DataFrame, languages: list[str], byte: str, total: Column) -> np.ndarray:
-    matrix = np.zeros((len(languages), 256))
-    rows = dict(zip(languages, matrix))
-    for lang, place, value in counts.groupBy("lang", F.expr(byte)).agg(total).collect():
-        rows[lang][place] = value
-    return matrix
-
-
-def _divide(sizes: np.ndarray, max_grams: int) -> np.ndarray:
-    """The part of each branch. Those that a language never had go with its first."""
-    part_of, part, filled = np.zeros(sizes.shape, int), 0, 0
-    for parts, grams in zip(part_of, sizes):
-        known = np.flatnonzero(grams)
-        for branch in known:
-            if filled and filled + grams[branch] > max_grams:
-                part, filled = part + 1, 0
-            parts[branch], filled = part, filled + grams[branch]
-        parts[grams == 0] = parts[known[0]]
-    return part_of
-
-
-def _share(model: LanguageModel, part: int) -> Broadcast:
-    return model.counts.sparkSession.sparkContext.broadcast(
-        {
-            "order": model.order,
-            "counts": model.part(part),
-            "places": {lang: place for place, lang in enumerate(model.languages)},
-            "roots": model.roots,
-            "owned": model.part_of == part,
-        }
-    )
-
-
-def _bits_of_all_parts(
-    docs: DataFrame, key: Column, text: Column, model: LanguageModel
-) -> DataFrame:
-    """Each distinct text's ``key`` and ``bits``. One part of the model is in memory at a time."""
-    passes = []
-    for part in range(model.parts):
-        shared = _share(model, part)
-        coded = docs.select(key.alias("key"), _bits(text, shared).alias("bits"))
-        passes.append(materialize(coded.dropDuplicates(["key"])))
-        shared.destroy()
-    total = F.aggregate(
-        F.collect_list("bits"),
-        F.array_repeat(F.lit(0.0), len(model.languages)),
-        lambda so_far, bits: F.zip_with(so_far, bits, lambda one, other: one + other),
-    )
-    return reduce(DataFrame.union, passes).groupBy("key").agg(total.alias("bits"))
-
-
-def _bits(text: Column, shared: Broadcast) -> Column:
-    """Per language, the bits of those bytes of the text that the shared part of a model codes."""
+def _bits(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
+    """The bits that the text takes in each language."""
+    shared, order = spark.sparkContext.broadcast({"counts": model.counts}), model.order
 
     def code(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value between tasks, and so builds its trees once.
         state = shared.value
-        order = state["order"]
         if "trees" not in state:
-            state["trees"] = _context_trees(state["counts"], state["places"], state["roots"], order)
-        return _code(texts, state["trees"], state["owned"], order)
+            by_language = dict(split_by(state["counts"], ["lang"]))
+            state["trees"] = [
+                ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order)
+                for rows in map(by_language.get, sorted(by_language))
+            ]
+        return _code(texts, state["trees"], order)
 
     return run_once(code, "array<double>")(text)
 
 
-def _context_trees(
-    counts: pa.Table, places: dict[str, int], roots: np.ndarray, order: int
-) -> dict[int, ContextTree]:
-    return {
-        places[lang]: ContextTree(
-            rows["gram"].to_numpy(), rows["count"].to_numpy(), order, roots[places[lang]]
-        )
-        for (lang,), rows in split_by(counts, ["lang"])
-    }
-
-
-def _code(
-    texts: pa.Array, trees: dict[int, ContextTree], owned: np.ndarray, order: int
-) -> pa.Array:
-    bits = np.zeros((len(texts), len(owned)))
+def _code(texts: pa.Array, trees: list[ContextTree], order: int) -> pa.Array:
+    bits = np.zeros((len(texts), len(trees)))
     for grams, text in gram_slices(texts, order):
         # With frozen counts a gram always takes the same bits, so each distinct one is coded once.
         coded = pa.array(grams).dictionary_encode()
         distinct, kinds = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         starts = np.flatnonzero(np.diff(text, prepend=-1))
-        for place, tree in trees.items():
-            own, lengths = owned[place, (distinct >> 8) & 255], np.zeros(len(distinct))
-            lengths[own] = np.rint(tree.code_lengths(distinct[own]) / _BIT_STEP) * _BIT_STEP
+        for place, tree in enumerate(trees):
+            lengths = np.rint(tree.code_lengths(distinct) / _BIT_STEP) * _BIT_STEP
             bits[text[starts], place] += np.add.reduceat(lengths.take(kinds), starts)
     return from_matrix(bits).cast(pa.list_(pa.float64()))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm import queries
-from panelcast.llm.language import identify_language, learn_languages
+from panelcast.llm.language import identify_language, learn_languages, training_sample
 from panelcast.llm.ppm import ContextTree, gram_slices
 from panelcast.sources.scratch import small_table
 from tests.llm import corpus
@@ -95,7 +95,7 @@ def test_odd_long_and_foreign_texts(spark, labelled):
         assert found[number].score == pytest.approx(float(accepted))
     assert not found[len(cases)].accepted
     text = next(iter(cases)).encode()
-    bits = plain_code_length([ENGLISH.encode()] * 2, text, 3)
+    bits = plain_code_length([ENGLISH.encode()], text, 3)
     assert found[0].bits_per_byte == pytest.approx(bits / len(text))
 
 
@@ -105,18 +105,27 @@ def test_a_tie_goes_to_the_first_name(spark):
     assert (row.lang_pred, row.score) == ("gb", 0.5)
 
 
-def test_a_model_in_bounded_parts_codes_with_every_gram(spark, labelled):
-    model = learn_languages(labelled, max_grams=40)
-    texts = [ENGLISH, GERMAN, "the quick garden", "日本語の文章"]
-    docs = corpus.with_clashes(documents(spark, [*texts, ENGLISH, None, ""]), "bits")
-    found = by_id(identify_language(docs, model))
-    assert (found[0].lang_pred, found[1].lang_pred) == ("en", "de")
-    for number, text in enumerate(map(str.encode, texts)):
-        trainings = [ENGLISH.encode()] * 2, [GERMAN.encode()]
-        bits = min(plain_code_length(training, text, 3) for training in trainings)
-        assert found[number].bits_per_byte == pytest.approx(bits / len(text))
-    assert found == by_id(identify_language(docs, learn_languages(labelled)))
-    assert model.parts > 1 and all(len(model.part(part)) <= 40 for part in range(model.parts))
+def test_only_wanted_languages_are_accepted(spark, labelled):
+    docs = documents(spark, [ENGLISH, GERMAN, None])
+    found = by_id(identify_language(docs, learn_languages(labelled), wanted=["de", "fr"]))
+    assert [found[number].accepted for number in range(3)] == [False, True, False]
+
+
+def test_the_sample_is_bounded_and_leaves_out_no_language(spark):
+    rows = [("en", f"{number:050}") for number in range(20_000)] + [("en", "x" * 50)] * 10_000
+    rows += [("rare", "one"), ("rare", "two"), ("long", "y" * 100_000)]
+    sample = training_sample(small_table(spark, rows, "lang string, text string"), 60_000)
+    sizes = dict(sample.groupBy("lang").agg(F.sum(F.length("text"))).collect())
+    assert 20_000 <= sizes.pop("en") < 22_000 and sizes == {"rare": 6, "long": 100_000}
+
+
+def test_a_small_sample_is_accurate_and_all_texts_are_coded_in_one_pass(spark, medium_data):
+    docs = queries.read_documents(spark, medium_data)
+    model = learn_languages(docs.where("doc_id % 2 = 0"), sample_bytes=400_000)
+    found = identify_language(docs.where("doc_id % 2 = 1"), model)
+    plan = corpus.plan_of(found)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert np.mean([row.lang_pred == row.lang for row in found.collect()]) >= 0.97
 
 
 def test_empty_tables(spark, labelled):
