@@ -5,8 +5,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-MAX_SWEEPS = 12
-
 
 def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """The items, by their place in ``lengths``, in as few bins as the search finds."""
@@ -72,9 +70,9 @@ def improve(bins: list[list[int]], capacity: int) -> list[list[int]]:
         sum(2 * length > capacity for held in bins for length in held),
     )
     bins = [list(held) for held in bins]
-    for _ in range(MAX_SWEEPS):
+    while len(bins) > fewest:
         underfull = sorted((held for held in bins if sum(held) < capacity), key=sum, reverse=True)
-        if len(bins) <= fewest or not _sweep(underfull, capacity):
+        if not _sweep(underfull, capacity):
             break
         bins = [held for held in bins if held]
     return bins
