@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from panelcast.llm.rows import column, let
+from panelcast.llm.rows import column, let, unused_name
 from panelcast.llm.running import with_place
 
 # A number of equal shards, the weights of shards 0, 1, ..., or weights by shard number.
@@ -78,12 +78,14 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 200_000) ->
     """Write what :func:`assign_shards` returns to a new folder, as ``shard=S/part=P`` files.
 
     A part holds ``rows_per_file`` consecutive slots in order, and is the unit of work of a task.
+    A table that has a column ``part`` of its own keeps it, and its files go under ``part_=P``.
     """
+    part = unused_name(sharded, "part")
     (
-        sharded.withColumn("part", F.expr(f"slot div {int(rows_per_file)}"))
-        .repartition("shard", "part")
-        .sortWithinPartitions("shard", "part", "slot")
-        .write.partitionBy("shard", "part")
+        sharded.withColumn(part, F.expr(f"slot div {int(rows_per_file)}"))
+        .repartition("shard", part)
+        .sortWithinPartitions("shard", part, "slot")
+        .write.partitionBy("shard", part)
         .parquet(path)
     )
 
