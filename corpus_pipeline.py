@@ -10,7 +10,8 @@ Run it as ``python corpus_pipeline.py --data-dir TABLES --workspace RESULTS``, o
 """
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,16 @@ from panelcast.sources.tables import read_table, write_table
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the texts that are in none of them.
 
-    Null texts and texts without a letter go too. Without any label, only those go.
+    If ``wanted`` lists some languages, the texts in all others go as well, whatever their labels.
+    So do null texts and texts without a letter. Without any label, only those go.
     """
-    model = language.learn_languages(docs)
-    return _through(docs, lambda rows: language.identify_language(rows, model).where("accepted"))
+    judge = partial(language.identify_language, model=language.learn_languages(docs), wanted=wanted)
+    return _through(docs, lambda rows: judge(rows).where("accepted"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,13 +88,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    workspace: str | None = None,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, and return the packed pieces.
 
     Each stage's result is written as Parquet under ``workspace`` and read back for the next. A
     second run on the same workspace resumes after the stages that are complete. Nothing there is
     replaced: a stage that is run again writes to ``NAME-2``, ``NAME-3`` and so on. Without a
-    workspace, the results go to scratch space and last until the application ends.
+    workspace, the results go to scratch space and last until the application ends. ``languages``
+    are those to keep; by default, all that the labels name.
     """
     workspace = workspace or new_folder(spark, "corpus")
     docs, resuming = queries.read_documents(spark, sf_dir), True
@@ -99,8 +109,9 @@ def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataF
         stored = read_table(spark, last) if resuming else None
         resuming = stored is not None
         if not resuming:
+            options = {"wanted": languages} if stage is keep_known_languages else {}
             with short_lived(spark), releasing_shuffles(spark):
-                stored = write_table(stage(spark, docs, sf_dir), unused, by_season=False)
+                stored = write_table(stage(spark, docs, sf_dir, **options), unused, by_season=False)
         docs = stored
     return docs
 
@@ -110,9 +121,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--workspace", required=True, help="folder for the result of each stage")
+    parser.add_argument("--languages", nargs="+", help="languages to keep; by default all")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     options = parser.parse_args(arguments)
-    pieces = run(build_session(options.master), options.data_dir, options.workspace)
+    spark = build_session(options.master)
+    pieces = run(spark, options.data_dir, options.workspace, options.languages)
     sizes = pieces.agg(F.count("*"), F.count_distinct("sequence_id"), F.sum("length")).first()
     print(f"{sizes[0]} pieces in {sizes[1]} sequences, {sizes[2] or 0} tokens")
 
