@@ -8,6 +8,7 @@ from panelcast.llm import queries
 from panelcast.sources.scratch import materialize, small_table
 from tests.llm import corpus
 from tests.llm.corpus import prose, words
+from tests.llm.test_language import ENGLISH, GERMAN
 from tests.support import file_times
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +54,13 @@ def test_texts_without_a_language_go(spark, docs):
     assert kept == Counter([*range(15), 5, None])
 
 
+def test_an_unwanted_language_goes_with_or_without_its_label(spark):
+    labels = [(ENGLISH, "en"), (GERMAN, "de"), ("the garden", None), ("der garten", None)]
+    rows = [(number, text, lang, None, None) for number, (text, lang) in enumerate(labels)]
+    kept = STAGES["language_id"](spark, small_table(spark, rows, COLUMNS), "", wanted=["en"])
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
+
+
 def test_one_document_of_each_group_stays(spark, docs):
     kept = Counter(row.doc_id for row in run_stage(spark, "near_dedup", docs))
     assert kept == Counter({*range(18), None} - {10, 11})
