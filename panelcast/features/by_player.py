@@ -55,6 +55,7 @@ def load_player_stores(
     """The stores of a workspace; the feeds are read only if there are none, or if forced.
 
     The two are replaced together. By default the number of buckets follows the size of the feed.
+    A feed without rows is an error, so that no empty store is left to be reused.
     """
     spark = space.spark
     if not force and (stored := space.edition(_HOME)):

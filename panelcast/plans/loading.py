@@ -112,7 +112,7 @@ def player_id_recovery(
     A new edition of ``recovery`` replaces the last. Its table ``linked`` has the recovered lines as
     the feed would have had them, and ``unresolved`` the others with their outcome.
     """
-    with short_lived(spark), Workspace(spark, workspace).new_edition("recovery") as edition:
+    with Workspace(spark, workspace).new_edition("recovery") as edition, short_lived(spark):
         stats = read_input(spark, data_dir, "weekly_stats")
         orphans = materialize(recovery.orphan_lines(stats, seasons))
         weekly = player_weeks(stats, seasons)

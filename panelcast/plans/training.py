@@ -97,7 +97,7 @@ def train_estimators(
     They meet the same folds and holdout as the built-in four. Their metrics document, predictions
     CSV and table ``folds`` replace those of the last such run, as a new edition of ``own_models``.
     """
-    with short_lived(spark), Workspace(spark, workspace).new_edition("own_models") as edition:
+    with Workspace(spark, workspace).new_edition("own_models") as edition, short_lived(spark):
         folded = experiment.cross_validation(inputs.build_features(spark, data_dir), holdout_season)
         evaluation.report_skipped(folded)
         forecasts = forecast_with_estimators(folded, estimators)

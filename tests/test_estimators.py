@@ -10,17 +10,18 @@ from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
+from panelcast import cli
 from panelcast.examples.own_models import regressors
-from panelcast.football import POSITION_FEATURES, TARGET
+from panelcast.football import MODELS, POSITION_FEATURES, TARGET
 from panelcast.models import evaluation, experiment
 from panelcast.models.estimators import forecast_with_estimators
 from panelcast.models.stages import LeastSquares
-from panelcast.plans.training import train_estimators
+from panelcast.plans.training import full_run, train_estimators
 from panelcast.sources import results
 from panelcast.sources.scratch import small_table
 from panelcast.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import assert_same_rows, defined, rows_of
+from tests.support import assert_same_rows, defined, line, rows_of, write_inputs
 
 FOLD_COLUMNS = ["position", "model", "fold", "n_train", "n_scored", "mae", "rmse", "r2"]
 
@@ -67,9 +68,9 @@ def test_folds_and_files_equal_numpy_and_a_second_run_replaces_them(
     assert "Skipping TE" in caplog.text
     first = Workspace(spark, tmp_path).edition("own_models")
     document = json.loads(results.load_run(first).first().metrics_json)
-    passers = expected[expected.position == "QB"]
+    spread = expected.query("position == 'QB' and fold < 5").mae.std(ddof=0)
     assert document["TE"] == {} and len(document["QB"][name]) == 8
-    assert document["QB"][name]["cv_mae_std"] == pytest.approx(passers.mae[:5].std(ddof=0), abs=1e-4)
+    assert document["QB"][name]["cv_mae_std"] == pytest.approx(spread, abs=1e-4)
     predictions = results.load_predictions(first).drop("player_name", "model")
     holdout = brute_force.holdout_forecasts(brute_force.least_squares, features)
     assert_same_rows(predictions, holdout, 1e-7)
@@ -151,6 +152,20 @@ def test_what_is_no_estimator_or_has_a_built_in_name_is_refused(passers, league_
         evaluation.compare_models(league_features, own={"KNN": LeastSquares()})
 
 
+def test_the_command_line_finds_estimators_by_name_and_needs_no_workspace(spark, league, tmp_path):
+    options = ["--data-dir", league, "--output", f"{tmp_path}/folds"]
+    cli.main(["train_estimators", *options, "--estimators", f"{__name__}:rules_of_thumb"])
+    assert spark.read.parquet(f"{tmp_path}/folds").where("model = 'Last Game'").count() == 18
+
+
+def test_a_full_run_reports_a_fifth_model_beside_the_four(spark, tmp_path):
+    weeks = [(season, week) for season in (2023, 2024) for week in range(1, 13)]
+    lines = [line(f"P{n}", season, week, float(n)) for n in range(10) for season, week in weeks]
+    data_dir = write_inputs(tmp_path, weekly_stats=lines)
+    grid = full_run(spark, data_dir, estimators=rules_of_thumb()).collect()
+    assert [row.model for row in grid] == [*MODELS, "Last Game"] and grid[-1].qb == 0
+
+
 def test_without_rows_every_position_is_an_empty_object(spark, no_rows, tmp_path):
     assert train_estimators(spark, no_rows, regressors(), tmp_path).collect() == []
     run = results.load_run(Workspace(spark, tmp_path).edition("own_models")).first()

@@ -118,3 +118,9 @@ def test_the_job_equals_plain_python_and_a_second_run_replaces_its_tables(spark,
     left_over = [link[:2] for link in expected if not link[2]]
     assert rows_of(stored("unresolved"), "stat_id", "outcome") == left_over
     assert player_id_recovery(spark, no_rows, tmp_path).collect() == stored("linked").collect() == []
+
+
+def test_without_a_workspace_the_outcomes_outlast_the_job(spark, tmp_path):
+    lines = [line(player, 2024, 1, player_name="A.Roe", recent_team="A") for player in ("P", None)]
+    found = player_id_recovery(spark, write_inputs(tmp_path, weekly_stats=lines))
+    assert rows_of(found, "outcome", "player_id") == [("linked", "P")]
