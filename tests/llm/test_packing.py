@@ -105,3 +105,26 @@ def test_exchanges_empty_bins_that_best_fit_needs():
     chance = random.Random(6)
     thirds = [chance.randrange(1000, 2000) for _ in range(3_000)]
     assert len(bins.pack(thirds, 4096)) < 0.97 * len(bins.best_fit(thirds, 4096))
+
+
+def fewest_bins(lengths, capacity):
+    """The best way to pack each subset, as its number of bins and the fill of the last."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(lengths)):
+        ends = [(*best[subset ^ 1 << i], size) for i, size in enumerate(lengths) if subset >> i & 1]
+        best.append(min((n, f + s) if f + s <= capacity else (n + 1, s) for n, f, s in ends))
+    return best[-1][0]
+
+
+def test_small_cases_nearly_always_get_the_fewest_bins_possible():
+    chance = random.Random(7)
+    cases = [[chance.randrange(15, 60) for _ in range(10)] for _ in range(200)]
+    excess = Counter(len(bins.pack(case, 100)) - fewest_bins(case, 100) for case in cases)
+    assert excess.keys() <= {0, 1} and excess[0] >= 190
+
+
+def test_the_search_goes_on_for_as_long_as_it_improves(monkeypatch):
+    chance, sweeps, sweep = random.Random(0), [], bins._sweep
+    monkeypatch.setattr(bins, "_sweep", lambda *given: sweeps.append(sweep(*given)) or sweeps[-1])
+    bins.pack([chance.randrange(1100, 1601) for _ in range(4_000)], 4096)
+    assert len(sweeps) > 13 and not sweeps[-1]

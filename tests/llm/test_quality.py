@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -84,3 +85,26 @@ def test_verdicts_agree_with_the_labels(spark, medium_data):
     bad = [row.kept for row in judged if not row.quality]
     assert sum(good) >= 0.99 * len(good)
     assert sum(bad) <= 0.1 * len(bad)
+
+
+def plain_counts(text):
+    found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    triples = list(zip(found, found[1:], found[2:]))
+    seen = Counter(triples)
+    repeated = {at + step for at, one in enumerate(triples) if seen[one] > 1 for step in range(3)}
+    return (
+        len(found),
+        sum(map(len, found)),
+        sum(sign in "#*$%&|<>" for sign in text or ""),
+        len(lines) - len(set(lines)),
+        len(repeated),
+        len(found) < 50 or 2 * len(repeated) > len(found),
+    )
+
+
+def test_query_equals_plain_python_on_odd_rows(spark, tmp_path):
+    chance, signs = random.Random(4), [*"abA#<😀\xa0", " ", " ", "\n", "\r\n", "\t"]
+    texts = [*ODD_TEXTS, *("".join(chance.choices(signs, k=n * n)) for n in range(60))]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.quality_rules(spark, str(tmp_path)))
+    assert [found[number][1:7] for number in range(len(texts))] == list(map(plain_counts, texts))

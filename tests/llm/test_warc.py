@@ -117,3 +117,15 @@ def test_empty_table(spark, tmp_path):
 def test_query_equals_its_sql(spark, medium_data):
     result = queries.warc_round_trip(spark, medium_data)
     corpus.assert_matches_sql(result, medium_data, WARC_RECORDS_SQL)
+
+
+def test_query_equals_plain_python_on_odd_rows(spark, tmp_path):
+    bodies = [*corpus.ODD_TEXTS, *(html for _, _, html in PAGES)] * 2
+    rows = [(number, None, html) for number, html in enumerate(bodies)]
+    small_table(spark, rows[::-1], COLUMNS).write.parquet(str(tmp_path / "pages.parquet"))
+    expected = []
+    for number, html in enumerate(bodies):
+        payload, first = (html or "").encode(), bodies.index(html)
+        kind = ("revisit", first) if len(payload) >= 100 and first < number else ("response", None)
+        expected.append((number, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == expected
