@@ -106,7 +106,7 @@ def build_graph(
     counts = materialize(
         texts.mapInArrow(
             partial(_deal, longest, crowded),
-            "lang string, depth long, bucket long, runs string, weights array<long>",
+            "lang string, depth long, bucket long, weight long, runs string",
         )
         .groupBy("lang", "depth", "bucket")
         .applyInArrow(
@@ -171,7 +171,7 @@ def _crowded_buckets(texts: DataFrame, longest: int, bucket_bytes: int) -> np.nd
 def _deal(
     longest: int, crowded: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The distinct runs of each chunk with their weights, in a row per prefix that they go by."""
+    """The distinct runs of each chunk, as the lines of a row per prefix and weight."""
     buckets = crowded.value.shape[1]
     for batch in chunks(batches, "text"):
         for (lang,), rows in split_by(batch, ["lang"]):
@@ -180,9 +180,9 @@ def _deal(
             for first in range(0, len(depths), _RUNS_HELD):
                 starts = np.arange(first, min(first + _RUNS_HELD, len(depths)))
                 lines, weights, places = runs.distinct(starts)
-                order = np.argsort(prefixes[places])
+                order = np.lexsort([weights, prefixes[places]])
                 depth, prefix = depths[places[order]], prefixes[places[order]]
-                opens = run_starts(depth, prefix)
+                opens = run_starts(depth, prefix, weights[order])
                 bounds = np.append(np.flatnonzero(opens), len(order))
                 blocks = pa.ListArray.from_arrays(bounds, lines.take(order))
                 yield pa.record_batch(
@@ -190,8 +190,8 @@ def _deal(
                         "lang": pa.repeat(lang, len(blocks)),
                         "depth": depth[opens],
                         "bucket": (prefix[opens] % buckets).astype(np.int64),
+                        "weight": weights[order[opens]],
                         "runs": pc.binary_join(blocks, "\n"),
-                        "weights": pa.ListArray.from_arrays(bounds, weights[order]),
                     }
                 )
 
@@ -213,7 +213,8 @@ def _bucket_counts(blocks: pa.Table, min_count: int) -> pa.Table:
     """The frequent phrases of a bucket, and all that are shorter than its prefixes."""
     lang, depth = blocks["lang"][0].as_py(), blocks["depth"][0].as_py()
     runs = words_by_line(blocks["runs"].combine_chunks())
-    weights = blocks["weights"].combine_chunks().flatten().to_numpy()
+    lines = pc.count_substring(blocks["runs"], "\n").to_numpy() + 1
+    weights = np.repeat(blocks["weight"].to_numpy(), lines)
     found = []
     for length, starts, counts in flows(runs, weights):
         kept = np.flatnonzero(counts >= (min_count if length >= depth else 1))
