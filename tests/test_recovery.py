@@ -58,7 +58,8 @@ def test_near_texts_equal_a_match_of_all_pairs(spark, max_distance):
     chance, letters = random.Random(max_distance), "abé😀"
     known = {(n % 2, "".join(chance.choices(letters, k=n % 14))) for n in range(200)}
     probes = {(team, misspelled(chance, name, letters)) for team, name in sorted(known) * 2}
-    tables = (small_table(spark, [*rows, (None, "a"), (0, None)], NAMES) for rows in (probes, known))
+    nulls = [(None, "a"), (0, None)]
+    tables = (small_table(spark, [*rows, *nulls], NAMES) for rows in (probes, known))
 
     found = near_texts(*tables, ["team"], "name", max_distance)
 
@@ -84,7 +85,7 @@ def test_a_name_that_a_third_of_all_players_have_takes_one_row(spark):
 
 def test_the_job_equals_plain_python_and_a_second_run_replaces_its_tables(spark, no_rows, tmp_path):
     chance = random.Random(8)
-    names = ["J.Ørvik", "j.ørvik", "T.Ørvik", " K.İlhan ", "ΟΔΥΣ", "A", "Le Roy, Jr.", "\tB.Tab", ""]
+    names = ["J.Ørvik", "j.ørvik", "T.Ørvik", " K.İlhan ", "ΟΔΥΣ", "A", "Roy, Jr.", "\tB.Tab", ""]
 
     def version(player, name, week):
         return line(
@@ -117,7 +118,8 @@ def test_the_job_equals_plain_python_and_a_second_run_replaces_its_tables(spark,
     assert_same_rows(stored("linked"), arrow_table("weekly_stats", whole))
     left_over = [link[:2] for link in expected if not link[2]]
     assert rows_of(stored("unresolved"), "stat_id", "outcome") == left_over
-    assert player_id_recovery(spark, no_rows, tmp_path).collect() == stored("linked").collect() == []
+    assert player_id_recovery(spark, no_rows, tmp_path).collect() == []
+    assert stored("linked").collect() == []
 
 
 def test_without_a_workspace_the_outcomes_outlast_the_job(spark, tmp_path):
