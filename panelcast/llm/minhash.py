@@ -1,9 +1,11 @@
 """Shingle sets, their MinHash signatures, and a sequential Bayesian test on those signatures."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,17 @@ _CHANCE = 1 / 256
 # Signatures are computed for about this many shingles at a time, which fit a processor's cache.
 _BLOCK = 65_536
 
+# Posteriors are computed at the middles of this many equal steps of similarity.
+_STEPS = 4000
+_GRID = (np.arange(_STEPS) + 0.5) / _STEPS
+
+
+def found_in(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each shingle, whether the sorted ``others`` have it."""
+    if not len(others):
+        return np.zeros(len(shingles), bool)
+    return others.take(others.searchsorted(shingles), mode="clip") == shingles
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,17 +78,35 @@ class Similarity:
         With a uniform prior, fewer matches put the upper posterior bound of the similarity below
         the threshold (Satuluri and Parthasarathy, 2012).
         """
-        grid = (np.arange(4000) + 0.5) / 4000
-        agreement = grid + (1 - grid) * _CHANCE
-        similar = grid >= min(self.threshold, grid[-1])
-        least = {}
+        similar = _GRID >= min(self.threshold, _GRID[-1])
+        return {
+            seen: min(seen, int((posterior[:, similar].sum(axis=1) < self.miss_probability).sum()))
+            for seen, posterior in self._posteriors()
+        }
+
+    @cached_property
+    def upper_bounds(self) -> dict[int, np.ndarray]:
+        """By the number of values compared, the upper posterior bound for each count of matches."""
+        bounds = {}
+        for seen, posterior in self._posteriors():
+            above = np.cumsum(posterior[:, ::-1], axis=1)
+            bounds[seen] = np.count_nonzero(above >= self.miss_probability, axis=1) / _STEPS
+            bounds[seen][seen] = 1.0
+        return bounds
+
+    def with_tables(self) -> Self:
+        """With the posterior tables computed, so that they travel to the tasks ready-made."""
+        _ = self.least_matches, self.upper_bounds
+        return self
+
+    def _posteriors(self) -> Iterator[tuple[int, np.ndarray]]:
+        """After each batch, the similarity's distribution on the grid for each count of matches."""
+        agreement = _GRID + (1 - _GRID) * _CHANCE
         for seen in [*range(self.batch, self.hashes, self.batch), self.hashes]:
             matches = np.arange(seen + 1)[:, None]
             log_weight = matches * np.log(agreement) + (seen - matches) * np.log1p(-agreement)
             weight = np.exp(log_weight - log_weight.max(axis=1, keepdims=True))
-            posterior = weight[:, similar].sum(axis=1) / weight.sum(axis=1)
-            least[seen] = min(seen, int((posterior < self.miss_probability).sum()))
-        return least
+            yield seen, weight / weight.sum(axis=1, keepdims=True)
 
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The places of the pairs of signature rows that no batch of comparisons rules out."""
@@ -96,9 +127,13 @@ class Similarity:
         """Whether ``shared / union`` reaches the threshold, in whole numbers."""
         return shared * self._exact_threshold.denominator >= union * self._exact_threshold.numerator
 
+    def leeway(self, sizes: np.ndarray) -> np.ndarray:
+        """Near copies differ in at most the sum of their leeways, which are rounded upward."""
+        return sizes * float((1 - self._exact_threshold) / (1 + self._exact_threshold)) + 1e-6
+
     def confirms(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether two sorted, non-empty shingle sets are near copies."""
-        shared = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
+        shared = np.count_nonzero(found_in(one, other))
         return self.reached(shared, len(one) + len(other) - shared)
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

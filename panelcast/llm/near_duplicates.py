@@ -5,19 +5,23 @@
 3. Each node is tried against one neighbor: the most central node that it shares most buckets with.
    That joins a large group of near copies with one comparison per member.
 4. A large group, or a common passage, crowds a bucket in many bands with much the same members.
-   Crowded buckets with the same center become one, and members with too many shingles of their
+   Crowded buckets with the same center become one. If that has many components, it is templated:
+   it absorbs the buckets that lie mostly inside it, and members with too many shingles of their
    own to be anyone's near copy leave it.
 5. Buckets that still hold several components are cut into tiles of bounded size, in which every
    pair from different components is a candidate. Members of a bucket's largest component are never
    paired with each other.
+6. The blocks of a templated crowd grow with it, up to a bound on their shingles, and its members
+   are compared by how they deviate from their template (see ``templates``).
 
-In steps 3 and 5 alike, signatures are compared batch by batch until the posterior rules a pair out,
+In steps 3, 5 and 6, signatures are compared batch by batch until the posterior rules a pair out,
 and the survivors are confirmed on their full sets. Pairs exist only inside a task, which returns
 just the links that join two components.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ from panelcast.llm.components import connected_components
 from panelcast.llm.memory import chunks
 from panelcast.llm.minhash import Similarity
 from panelcast.llm.rows import LAST_ID, annotate_from, identity, text_of, unused_name
+from panelcast.llm.templates import Deviations
 from panelcast.llm.words import run_starts
 from panelcast.operators.batches import prefer_small_batches
 from panelcast.operators.joins import lookup
@@ -37,7 +42,18 @@ from panelcast.sources.scratch import keep_only, materialize
 
 BLOCK_SIZE = 128
 
-# A tile pairs two blocks of a bucket. ``band`` is the bucket's, or -1 if it stands for several.
+# A templated crowd is spread over this many blocks, and over more only once they are full. There, a
+# node takes up one place of a block for so many shingles, and never less than the least load.
+_SPREAD = 8
+_SHINGLES_PER_PLACE = 8192
+_LEAST_LOAD = 1 / 32
+
+# So many nodes of a templated tile are compared at a time, which fits a processor's cache.
+_STRIP = 32
+
+# A tile pairs two blocks of a bucket. ``band`` is the bucket's, or -1 if it stands for several, or
+# ``_TEMPLATED`` if it also holds many components.
+_TEMPLATED = -2
 _TILE = ["bucket", "low", "high"]
 _PLACE = [*_TILE, "band", "block", "node", "component"]
 _PLACE_TYPES = "bucket long, low int, high int, band int, block int, node long, component long"
@@ -112,7 +128,8 @@ def _groups(texts: DataFrame, similarity: Similarity, block_size: int = BLOCK_SI
     )
     members = materialize(_with_centers(materialize(_shared_buckets(nodes, similarity))))
     candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    roots = _components(members, _full_sets(texts, candidates, similarity), similarity, block_size)
+    sets = _full_sets(texts, candidates, similarity)
+    roots = _components(members, sets, similarity.with_tables(), block_size)
 
     grouped = _with_component(nodes.select("node", "digest", "doc"), roots)
     firsts = grouped.groupBy("component").agg(F.min("doc").alias("first"))
@@ -135,13 +152,11 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 def _components(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
-    """The ``root`` of each linked ``node``: steps 3 to 5."""
+    """The ``root`` of each linked ``node``: steps 3 to 6."""
     roots = connected_components(_confirmed(_central_pairs(members), sets, similarity))
     members = materialize(_with_component(members, roots))
 
-    crowded = F.col("crowd") > block_size
-    crowds = _thinned(members.where(crowded), sets, similarity, block_size)
-    tiles = _tiles(members.where(~crowded).select(crowds.columns).union(crowds), block_size)
+    tiles = _tiles(_merged(members, sets, similarity, block_size), block_size)
     suspects = _in_tiles(tiles, sets.drop("shingles")).mapInArrow(
         partial(_suspects, similarity), _PLACE_TYPES
     )
@@ -217,24 +232,52 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _thinned(
+def _merged(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
-    """Merge crowded buckets by their center, and thin out those that hold many components."""
-    merged = members.selectExpr("xxhash64(center) AS bucket", "-1 AS band", "node", "component")
-    crowds = materialize(merged.distinct())
+    """The members of the buckets that step 4 leaves, each with the ``load`` it puts on a block."""
+    crowded = F.col("crowd") > block_size
+    by_center = ("xxhash64(center) AS bucket", "-1 AS band", "node", "component")
+    crowds = materialize(members.where(crowded).selectExpr(*by_center).distinct())
+    members = members.where(~crowded).select(crowds.columns).union(crowds)
     variety = crowds.groupBy("bucket").agg(F.count_distinct("component").alias("components"))
-    known = materialize(lookup(crowds, variety, ["bucket"]))
-    mixed = F.col("components") > block_size
-    thinned = _hopeful(known.where(mixed), sets, similarity).union(known.where(~mixed))
-    return materialize(thinned.select(crowds.columns))
+    mixed = materialize(variety.where(F.col("components") > block_size))
+    if mixed.isEmpty():
+        return members.withColumn("load", F.lit(1.0))
+
+    homes = materialize(_homes(members, lookup(crowds, mixed, ["bucket"], "inner")))
+    members = lookup(members, homes, ["bucket"])
+    plain = members.where("home IS NULL").drop("home").withColumn("load", F.lit(1.0))
+    at_home = ("home AS bucket", f"{_TEMPLATED} AS band", "node", "component")
+    templated = materialize(members.where("home IS NOT NULL").selectExpr(*at_home).distinct())
+    load = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(_LEAST_LOAD))
+    hopeful = _hopeful(templated, sets, similarity).withColumn("load", load)
+    return materialize(hopeful.select(plain.columns).union(plain))
+
+
+def _homes(members: DataFrame, templated: DataFrame) -> DataFrame:
+    """The buckets that a templated crowd absorbs, each with that crowd as its ``home``.
+
+    A node is at home in the largest such crowd that has it, and a bucket follows most of its
+    members. Its pairs then meet once in the crowd, and not again in every band.
+    """
+    largest = F.max(F.struct("components", "bucket"))["bucket"].alias("home")
+    return (
+        lookup(members, templated.groupBy("node").agg(largest), ["node"])
+        .groupBy("bucket", "home")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "home"))["home"].alias("home"))
+        .where("home IS NOT NULL")
+    )
 
 
 def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that an exact bound does not rule out as near copies of another component.
 
     A shingle is private to a component if all of its nodes here have it and no other node does.
-    The private shingles of both sides are missing from the intersection of any such pair.
+    The private shingles of both sides are missing from the intersection of any such pair. The
+    members are returned with the ``size`` of their sets.
     """
     nodes = members.select("node", "component").distinct()
     holders = ["component", "holders"]
@@ -253,26 +296,36 @@ def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     fewest = known.groupBy("bucket").agg(F.min("private").alias("fewest"))
     bounded = lookup(lookup(known, fewest, ["bucket"]), sets.select("node", "size"), ["node"])
     possible = similarity.reached(F.expr("size - private"), F.expr("size + fewest"))
-    return bounded.where(possible).select(members.columns)
+    return bounded.where(possible).select(*members.columns, "size")
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Deal each bucket with several components to tiles, so that any two of them meet in one.
 
     A small bucket is one block. In a large one, the members outside the main component fill the
-    first blocks, and only those blocks are paired with every block.
+    first blocks, and only those blocks are paired with every block. A block has about
+    ``block_size`` places, of which a member takes up its ``load``.
     """
+
+    def blocks(count: str, load: str) -> str:
+        spread = f"least(ceil(({count}) / {block_size}), {_SPREAD})"
+        return f"int(greatest({spread}, ceil(({load}) / {block_size})))"
+
     buckets = (
         members.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("load").alias("load"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("total"))
+        .agg(
+            F.max(F.struct("count", "component", "load")).alias("main"),
+            F.sum("count").alias("total"),
+            F.sum("load").alias("load"),
+        )
         .where("main.count < total")
         .selectExpr(
             "bucket",
             f"if(total > {block_size}, main.component, NULL) AS main",
-            f"int(ceil((total - main.count) / {block_size})) AS outer_blocks",
-            f"if(total > {block_size}, int(ceil(main.count / {block_size})), 0) AS main_blocks",
+            f"{blocks('total - main.count', 'load - main.load')} AS outer_blocks",
+            f"if(total > {block_size}, {blocks('main.count', 'main.load')}, 0) AS main_blocks",
         )
     )
     blocked = lookup(members, buckets, ["bucket"], "inner").selectExpr(
@@ -326,7 +379,7 @@ class _Tiles:
 
     def surviving_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of rows that may be near copies, at distance 1, 2, ... in their tile."""
-        rows, distance = np.arange(len(self.end)), 0
+        rows, distance = np.flatnonzero(self.band != _TEMPLATED), 0
         while len(rows):
             distance += 1
             rows = rows[rows + distance < self.end[rows]]
@@ -338,6 +391,21 @@ class _Tiles:
                 left = left[self._first_meeting(left, left + distance)]
                 yield left, left + distance
 
+    def templated_pairs(self, sets: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of rows in templated tiles that may be near copies by their deviations."""
+        for start in np.unique(self.start[self.band == _TEMPLATED]):
+            tile = slice(start, self.end[start])
+            deviations, component = Deviations(sets[tile], self.similarity), self.component[tile]
+            first_block = self.block[tile] == self.block[start]
+            lefts = np.flatnonzero(first_block)
+            right = lefts if self.one_block[start] else np.flatnonzero(~first_block)
+            for left in np.split(lefts, range(_STRIP, len(lefts), _STRIP)):
+                candidates = component[left, None] != component[right]
+                if self.one_block[start]:
+                    candidates &= left[:, None] < right
+                ones, others = deviations.survivors(left, right, candidates)
+                yield start + ones, start + others
+
     def _first_meeting(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """A pair that agrees in several bands belongs to the bucket of the first."""
         bands, width = self.similarity.bands, self.similarity.band_width
@@ -352,9 +420,9 @@ class _Tiles:
 def _suspects(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The rows that are part of a surviving pair. Only they need their full sets."""
+    """The rows that need their full sets: those of surviving pairs, and of templated tiles."""
     for rows in _whole_tiles(batches):
-        suspect = np.zeros(len(rows), bool)
+        suspect = rows["band"].to_numpy() == _TEMPLATED
         for left, right in _Tiles(rows, similarity).surviving_pairs():
             suspect[left] = suspect[right] = True
         yield rows.select(_PLACE).filter(pa.array(suspect))
@@ -365,7 +433,7 @@ def _links(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     for rows in _whole_tiles(batches):
         tiles, linked = _Tiles(rows, similarity), []
         sets = [one.values.to_numpy().view(np.uint64) for one in rows["shingles"]]
-        for lefts, rights in tiles.surviving_pairs():
+        for lefts, rights in chain(tiles.surviving_pairs(), tiles.templated_pairs(sets)):
             for left, right in zip(lefts.tolist(), rights.tolist()):
                 apart = tiles.component[left] != tiles.component[right]
                 if apart and similarity.confirms(sets[left], sets[right]):
