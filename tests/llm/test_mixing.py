@@ -5,10 +5,12 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelcast.llm import queries
 from panelcast.llm.mixing import cycled_weights, mix_sources, repeated
 from panelcast.llm.routing import capped_targets, cheapest_flow
+from panelcast.llm.rows import identity, text_of
 from panelcast.sources.scratch import small_table
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, words
@@ -77,6 +79,44 @@ def test_selection_follows_the_seed_and_not_the_partitioning(spark):
     assert first == again != other
 
 
+def fitting(units, gap):
+    """The units (draw and words) that still fit when tried in order, and the gap they leave."""
+    taken = []
+    for draw, size in units:
+        if size <= gap:
+            taken.append((draw, size))
+            gap -= size
+    return taken, gap
+
+
+def selected_one_by_one(units, gap):
+    taken, missing = fitting(units, gap)
+    if not missing:
+        return taken
+    smallest = min(set(units) - set(taken), key=lambda unit: unit[1])
+    returned, excess = fitting(taken[::-1], smallest[1] - missing)
+    return [*(set(taken) - set(returned)), smallest] if excess < missing else taken
+
+
+def test_selection_equals_trying_the_documents_one_by_one(spark):
+    sizes = random.Random(11).sample(range(10, 400), 120)
+    rows = [(number, "w " * size, "abcdefghij"[number % 10]) for number, size in enumerate(sizes)]
+    rows += [(None, "w " * 9, None), (None, "w " * 8, None), (1, None, "a"), (2, "", "b")]
+    rows += [(-1, "w " * 7, "c")] * 60
+    mix = mix_sources(small_table(spark, rows, COLUMNS), cycled_weights([5, 2, 1]), 0.9, seed=3)
+    key = identity("doc_id", text_of("text"), F.to_json(F.array("source")))
+    found = mix.documents.withColumn("draw", F.xxhash64(F.lit(3), key)).collect()
+    assert len(found) == len(rows)
+    for source, routed in mix.sources.select("source", "routed").collect():
+        own, units = [row for row in found if row.source == source], Counter()
+        for row in own:
+            units[row.draw] += len(words(row.text))
+        epochs, extra = divmod(routed, units.total())
+        selected = dict(selected_one_by_one(sorted((+units).items()), extra))
+        for row in own:
+            assert row.copies == (epochs + (row.draw in selected) if words(row.text) else 0)
+
+
 @pytest.mark.parametrize("share", [0.5, 0.8])
 def test_a_much_repeated_row_or_a_long_text_at_the_cut_leaves_no_gap(spark, share):
     """Each is a third of its source, so 0.5 can be reached without it and 0.8 only with it."""
