@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,6 +28,9 @@ from panelcast.sources.scratch import keep_only, materialize, small_table
 # Weights by source, or a function that gives them for the sources in order, null last.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Mapping[str | None, float]]
 
+# Gaps up to this many words are closed in one step, from fewer than 7,500 documents per pattern.
+_NARROW_GAP = 1000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -177,6 +180,8 @@ def _selection(units: DataFrame, draw: Column) -> DataFrame:
         .where("filled < gap")
         .selectExpr("pattern", "key", "gap - filled AS missing", "filled + words - gap AS gap")
     )
+    if trades.isEmpty():
+        return taken.select("key")
     returnable = lookup(taken, trades.select("pattern", "gap"), ["pattern"], "inner")
     returned = _filling(returnable, F.bitwise_not(draw))
     closer = materialize(_with_total(trades, returned, "back").where("gap - back < missing"))
@@ -188,10 +193,11 @@ def _filling(units: DataFrame, draw: Column) -> DataFrame:
     """The units that still fit their pattern's ``gap`` when all are tried in the order of ``draw``.
 
     A pass takes units up to the first that does not fit, and so at least one. The next goes on
-    with all that fit the smaller gap, until there are none.
+    with all that fit the smaller gap, until every gap is narrow enough to close in one step.
     """
     taken, fits = [], F.expr("before + words <= gap")
-    while True:
+    widest = units.agg(F.max("gap")).first()[0] or 0
+    while widest > _NARROW_GAP:
         fitting = units.where("words <= gap")
         placed = materialize(
             with_total_before(fitting, "before", F.col("pattern"), draw, F.col("words"))
@@ -205,10 +211,34 @@ def _filling(units: DataFrame, draw: Column) -> DataFrame:
             .drop("least")
             .collect()
         )
-        if not gaps:
-            return reduce(DataFrame.union, taken)
+        widest = max((row.gap for row in gaps), default=0)
         still_open = small_table(units.sparkSession, gaps, "pattern array<string>, gap long")
         units = lookup(placed.where(~fits).drop("before", "gap"), still_open, ["pattern"], "inner")
+    return reduce(DataFrame.union, taken, materialize(_closing(units, draw)))
+
+
+def _closing(units: DataFrame, draw: Column) -> DataFrame:
+    """What :func:`_filling` takes into narrow gaps.
+
+    Once a unit does not fit, no later one of its size does. So only the first ``gap / words`` of
+    each size can be taken, however many there are.
+    """
+
+    def tried(state: Column, unit: Column) -> Column:
+        gap, taken = state["gap"] - unit["words"], F.array_append(state["taken"], unit)
+        return F.when(gap >= 0, F.struct(gap.alias("gap"), taken.alias("taken"))).otherwise(state)
+
+    of_one_size = Window.partitionBy("pattern", "words").orderBy("draw", "key")
+    queues = (
+        units.where("words <= gap")
+        .withColumn("draw", draw)
+        .withColumn("place", F.row_number().over(of_one_size))
+        .where(f"place <= {_NARROW_GAP} AND place * words <= gap")
+        .groupBy("pattern", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "key", "words"))).alias("queue"))
+    )
+    filled = F.aggregate("queue", F.struct("gap", F.slice("queue", 1, 0).alias("taken")), tried)
+    return queues.select("pattern", F.inline(filled["taken"])).drop("draw")
 
 
 def _with_total(rows: DataFrame, units: DataFrame, name: str) -> DataFrame:
