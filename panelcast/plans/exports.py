@@ -1,4 +1,4 @@
-"""Jobs that write a hand-over file and return what a reader gets from it."""
+"""Jobs that write a hand-over file and return what a reader gets from it, or tell where it is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,9 @@ from panelcast.plans import inputs, reporting
 from panelcast.reports.runs import mean_importances
 from panelcast.sources import documents, results
 from panelcast.sources.csv_files import write_csv
+from panelcast.sources.editions import editions_under
 from panelcast.sources.schemas import FEATURE_TABLE, PREDICTIONS
-from panelcast.sources.scratch import short_lived
+from panelcast.sources.scratch import short_lived, small_table
 from panelcast.sources.workspace import Workspace
 
 _BY_SEASON = {"season": "int"}
@@ -60,3 +61,17 @@ def importances_json_export(
     return documents.importance_entries(stored, "document", keys).selectExpr(
         *keys, "position", "feature", "importance", "place + 1 AS importance_rank"
     )
+
+
+def list_editions(spark: SparkSession, workspace: str) -> DataFrame:
+    """List every edition of a workspace's outputs, with its state and folder.
+
+    Other tools read the current ones. A retention job may remove the superseded ones once no reader
+    is using them, which the library itself never does.
+    """
+    root = Workspace(spark, workspace).root
+    entries = (
+        (one.home.removeprefix(root).lstrip("/"), one.number, one.state, one.folder)
+        for one in editions_under(spark, root)
+    )
+    return small_table(spark, entries, "output string, edition int, state string, folder string")

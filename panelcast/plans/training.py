@@ -336,7 +336,7 @@ def next_game_forecast(
 ) -> DataFrame:
     """Forecast and rank the coming week with ridge models trained on every game played.
 
-    The forecasts replace those of the same week in the table ``forecasts``, and leave other weeks.
+    The forecasts replace those of the same week under ``forecasts``, and leave other weeks.
     """
     played, coming = inputs.build_coming_week(spark, data_dir)
     models = ridge.train(experiment.all_history(played))
@@ -345,6 +345,5 @@ def next_game_forecast(
     )
     best_first = [F.desc("predicted"), "player_id"]
     ranked = number_rows(forecasts, ["position"], best_first, "position_rank", start=1)
-    writer = ranked.write.partitionBy("season", "week").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(Workspace(spark, workspace).path("forecasts"), mode="overwrite")
+    results.save_weekly_forecasts(Workspace(spark, workspace), ranked)
     return ranked

@@ -10,6 +10,7 @@ from panelcast.operators.columns import without_non_finite
 from panelcast.operators.joins import lookup
 from panelcast.sources import files
 from panelcast.sources.csv_records import read_records
+from panelcast.sources.editions import current_edition, new_edition
 from panelcast.sources.scratch import computed, for_join
 
 # The most differently named columns of the files that are read together.
@@ -32,20 +33,18 @@ _FAMILIES = (("int", "bigint", "double"), ("boolean",), ("date", "timestamp"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` by CSV files, each with a header line.
+    """Replace the output at ``path`` by a new edition of CSV files, each with a header line.
 
-    Null and empty text are both written as an empty field. A path that holds anything but an
-    earlier output is refused.
+    Null and empty text are both written as an empty field.
     """
-    files.check_replaceable(rows.sparkSession, path)
-    writer = rows.write.options(**_DIALECT, **files.MARK_FINISHED, emptyValue="")
-    writer.csv(path, mode="overwrite")
+    with new_edition(rows.sparkSession, path) as edition:
+        rows.write.options(**_DIALECT, **files.MARK_FINISHED, emptyValue="").csv(edition)
 
 
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str] | None = None
 ) -> DataFrame | None:
-    """Read a plain CSV file or a finished folder by its headers; None if there is neither.
+    """Read a plain CSV file, a finished folder or an output's current edition; else None.
 
     A large file is read by many tasks, and quoted fields may hold line breaks. The files of a
     folder are stacked by column name. Columns get their type from ``types``, and are text if it
@@ -54,6 +53,7 @@ def read_csv(
     An empty field is null. Outside text, so are NaN, infinities and spellings such as ``NA``. A
     record that does not fit its header fails the job, with an error that tells where it is.
     """
+    path = current_edition(spark, path) or path
     if not files.is_finished(spark, path):
         return None
     records = read_records(spark, path)

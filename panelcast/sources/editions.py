@@ -1,13 +1,14 @@
 """Outputs that are replaced as a whole, by a new edition beside the earlier ones.
 
 Readers take the newest complete edition, so they never see some tables of one run and some of
-another, and a run that stops leaves the last one in force. Nothing is deleted. There must be one
-writer at a time.
+another, and a run that stops leaves the last one in force. Nothing is deleted, so a reader that
+opened an earlier edition can finish. There must be one writer at a time.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,30 +18,70 @@ _EDITION = re.compile(r"/edition-(\d+)$")
 _COMPLETE = "_COMPLETE"
 
 
+class Edition(NamedTuple):
+    """One edition of the output at ``home``. Its ``state`` is current, superseded or unfinished."""
+
+    home: str
+    number: int
+    state: str
+
+    @property
+    def folder(self) -> str:
+        return _folder(self.home, self.number)
+
+
 @contextmanager
 def new_edition(spark: SparkSession, home: str) -> Iterator[str]:
-    """An unused folder, which becomes the current edition if the block ends without an error."""
-    folder = f"{home}/edition-{max(_numbers(spark, home), default=0) + 1}"
+    """An unused folder, which becomes the current edition if the block ends without an error.
+
+    A ``home`` that holds anything but editions is refused, because they would hide it from readers.
+    """
+    held = files.children(spark, home)
+    if foreign := next((path for path in held if not _EDITION.search(path)), None):
+        raise FileExistsError(f"Cannot write to {home}: {foreign} is not an edition of an output.")
+    folder = _folder(home, max(_numbers(held), default=0) + 1)
     yield folder
     files.write_text(spark, f"{folder}/{_COMPLETE}", "")
 
 
 def current_edition(spark: SparkSession, home: str) -> str | None:
     """The folder of the newest complete edition; None if there is none."""
-    newest_first = reversed(_folders(spark, home))
-    return next((one for one in newest_first if files.exists(spark, f"{one}/{_COMPLETE}")), None)
+    return next((one.folder for one in editions_of(spark, home) if one.state == "current"), None)
 
 
 def superseded(spark: SparkSession, home: str) -> list[str]:
     """The folders before the current edition, which may go once no reader is using them."""
-    folders, current = _folders(spark, home), current_edition(spark, home)
-    return folders[: folders.index(current)] if current else []
+    return [one.folder for one in editions_of(spark, home) if one.state == "superseded"]
+
+
+def editions_of(spark: SparkSession, home: str) -> list[Edition]:
+    """The editions of one output, oldest first. An unfinished one may still be being written."""
+
+    def state(number: int) -> str:
+        if number == current:
+            return "current"
+        return "superseded" if number < current else "unfinished"
+
+    def is_complete(number: int) -> bool:
+        return files.exists(spark, f"{_folder(home, number)}/{_COMPLETE}")
+
+    numbers = _numbers(files.children(spark, home))
+    current = next(filter(is_complete, reversed(numbers)), 0)
+    return [Edition(home, number, state(number)) for number in numbers]
+
+
+def editions_under(spark: SparkSession, root: str) -> Iterator[Edition]:
+    """The editions of all outputs at any depth under a folder, without looking inside them."""
+    if found := editions_of(spark, root):
+        yield from found
+        return
+    for name in sorted(files.folder_names(spark, root)):
+        yield from editions_under(spark, f"{root}/{name}")
 
 
-def _numbers(spark: SparkSession, home: str) -> list[int]:
-    names = map(_EDITION.search, files.children(spark, home))
-    return sorted(int(name[1]) for name in names if name)
+def _numbers(paths: list[str]) -> list[int]:
+    return sorted(int(name[1]) for name in map(_EDITION.search, paths) if name)
 
 
-def _folders(spark: SparkSession, home: str) -> list[str]:
-    return [f"{home}/edition-{number}" for number in _numbers(spark, home)]
+def _folder(home: str, number: int) -> str:
+    return f"{home}/edition-{number}"

@@ -10,9 +10,6 @@ from pyspark.sql import SparkSession
 # Makes a writer leave the marker that ``is_finished`` looks for, even where a cluster turns it off.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# What a write leaves in its folder, finished or not: data files, partitions, markers and staging.
-_WRITTEN = re.compile(r"part-\d+.*|\w+=.*|_SUCCESS|_schema\.json|_temporary|\.spark-staging-.*")
-
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -47,19 +44,19 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or exists(spark, f"{path}/_SUCCESS")
 
 
+def _listing(spark: SparkSession, folder: str) -> list:
+    file_system, target = _locate(spark, folder)
+    return list(file_system.listStatus(target)) if file_system.exists(target) else []
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder; none if it does not exist."""
-    file_system, target = _locate(spark, folder)
-    if not file_system.exists(target):
-        return []
-    return [status.getPath().toString() for status in file_system.listStatus(target)]
+    return [one.getPath().toString() for one in _listing(spark, folder)]
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise unless the path is free, or a folder that holds only what an earlier write left."""
-    names = (child.rpartition("/")[2] for child in children(spark, path))
-    if foreign := next((name for name in names if not _WRITTEN.fullmatch(name)), None):
-        raise FileExistsError(f"Cannot replace {path}: {foreign} is not the output of a job.")
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder; none if it does not exist."""
+    return [one.getPath().getName() for one in _listing(spark, folder) if one.isDirectory()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -7,51 +7,51 @@ from pyspark.sql.types import StructType
 
 from panelcast.functions.numeric import quoted
 from panelcast.sources import files
+from panelcast.sources.editions import current_edition, new_edition
 
-# Written after the data. It marks the table as complete, and keeps the columns of an empty one.
-MARKER = "_schema.json"
+# Keeps the order and types of the columns, also those of an empty table.
+SCHEMA_FILE = "_schema.json"
 
 BUCKET = "key_bucket"
 
 
 def write_table(rows: DataFrame, path: str, by_season: bool = True) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored.
+    """Replace the table at ``path`` by a new edition, and return it as stored.
 
     A table gets one folder per ``BUCKET`` if it has that column, and else one per season. The
     rebalance keeps files near the advisory partition size: it spreads a large folder over many
-    tasks and joins small ones. A path that holds anything but a table is refused.
+    tasks and joins small ones. ``rows`` may be derived from the table that they replace.
     """
     spark, schema = rows.sparkSession, rows.schema
-    files.check_replaceable(spark, path)
-    withdraw_table(spark, path)
     folder = BUCKET if BUCKET in schema.names else "season" if by_season else None
     if folder in schema.names:
         writer = rows.hint("rebalance", folder).write.partitionBy(folder)
     else:
         writer = rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    files.write_text(spark, f"{path}/{MARKER}", schema.json())
-    return _scan(spark, path, schema)
+    with new_edition(spark, path) as edition:
+        writer.parquet(edition)
+        files.write_text(spark, f"{edition}/{SCHEMA_FILE}", schema.json())
+    return _scan(spark, edition, schema)
 
 
-def withdraw_table(spark: SparkSession, path: str) -> None:
-    """Make the table at ``path`` count as not stored, until it is written again."""
-    if files.exists(spark, f"{path}/{MARKER}"):
-        files.write_text(spark, f"{path}/{MARKER}", "")
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current edition of the table at ``path``; None if none was written to the end.
+
+    To read an earlier edition, name its folder.
+    """
+    folder, schema = _stored(spark, path)
+    return _scan(spark, folder, StructType.fromJson(json.loads(schema))) if schema else None
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    """The schema of the table at ``path``; None if it was never written to the end."""
-    try:
-        return StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{MARKER}")))
-    except json.JSONDecodeError:
-        return None
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`read_table` finds a table at ``path``."""
+    return bool(_stored(spark, path)[1])
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``; None if it was never written to the end."""
-    schema = stored_schema(spark, path)
-    return None if schema is None else _scan(spark, path, schema)
+def _stored(spark: SparkSession, path: str) -> tuple[str, str]:
+    """A table's folder, and its schema as JSON; that is empty if there is no table."""
+    folder = current_edition(spark, path) or path
+    return folder, files.read_text(spark, f"{folder}/{SCHEMA_FILE}")
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

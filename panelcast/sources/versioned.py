@@ -12,7 +12,7 @@ from panelcast.operators.ranking import latest
 from panelcast.sources import files
 from panelcast.sources.schemas import ddl
 from panelcast.sources.scratch import computed, for_join, small_table
-from panelcast.sources.tables import BUCKET, read_table, stored_schema, write_table
+from panelcast.sources.tables import BUCKET, is_stored, read_table, write_table
 
 # This many folders of one level are merged into one of the next.
 MERGE_WIDTH = 4
@@ -112,7 +112,7 @@ class VersionedTable:
         live = []
         for span in sorted(self._spans(), key=lambda span: (span.first, -span.last)):
             covered = live and span.last <= live[-1].last
-            if not covered and stored_schema(self.spark, self._folder(span)):
+            if not covered and is_stored(self.spark, self._folder(span)):
                 live.append(span)
         return live
 

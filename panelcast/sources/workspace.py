@@ -31,6 +31,7 @@ class Workspace:
         self.predictions_csv = self.path("results", "predictions.csv")
         self.metrics_json = self.path("results", "metrics.json")
         self.importances_json = self.path("results", "feature_importance.json")
+        self.forecasts = self.path("forecasts")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])

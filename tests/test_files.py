@@ -55,12 +55,13 @@ def test_a_plain_file_keeps_names_and_types_and_nan_is_null(spark, tmp_path, end
 
 def test_an_unfinished_folder_is_no_data(spark, tmp_path):
     folder = str(tmp_path / "out.csv")
-    write_csv(spark.range(3), folder)
     with pytest.raises(Exception, match="stopped"):
         write_csv(spark.range(3).selectExpr("int(raise_error('stopped ' || id)) AS id"), folder)
     assert read_csv(spark, folder) is None
-    (tmp_path / "out.csv" / "part-0.csv").write_text("id\n1\n")
-    assert read_csv(spark, folder, {"id": "int"}) is None
+    for place in (tmp_path / "out.csv" / "edition-1", tmp_path / "out.csv"):
+        place.mkdir(parents=True, exist_ok=True)
+        (place / "part-0.csv").write_text("id\n1\n")
+        assert read_csv(spark, folder, {"id": "int"}) is None
 
 
 @pytest.mark.parametrize("write", [write_csv, write_documents, write_table])
@@ -113,7 +114,7 @@ def test_each_season_has_one_document_that_names_every_position(spark, tmp_path)
         data_dir = write_inputs(tmp_path / str(seasons[0]), past_forecasts=map(forecast, seasons))
         exports.metrics_json_export(spark, data_dir, tmp_path)
 
-    written = sorted(tmp_path.glob("exports/metrics/*/part-*"))
+    written = sorted(tmp_path.glob("exports/metrics/edition-2/*/part-*"))
     assert [path.parent.name for path in written] == ["season=2022", "season=2023"]
     metrics = {"Néw one": {"mae": 2, "rmse": 2, "relative_mae": 0}}
     assert json.loads(written[0].read_text()) == {"QB": {}, "RB": metrics, "WR": {}, "TE": {}}
@@ -129,5 +130,5 @@ def test_mean_importances_are_written_heaviest_first(spark, tmp_path):
     expected = [("b", 0.75), ("c", 0.5), ("a", 0.375)]
     ranked = rows_of(found, "importance_rank", "feature", "importance")
     assert [row[1:] for row in ranked] == expected
-    (written,) = tmp_path.glob("exports/importances/season=2023/part-*")
+    (written,) = tmp_path.glob("exports/importances/edition-1/season=2023/part-*")
     assert list(json.loads(written.read_text())["QB"].items()) == expected

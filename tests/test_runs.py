@@ -19,7 +19,7 @@ from tests.support import LAST_DECIMAL, assert_same_rows, defined, file_times, r
 
 
 def document(workspace, name):
-    (path,) = workspace.glob(f"results/{name}.json/part-*")
+    (path,) = max(workspace.glob(f"results/{name}.json/edition-?")).glob("part-*")
     return json.loads(path.read_text())
 
 
@@ -158,10 +158,12 @@ def test_saved_models_score_as_they_did_before_they_were_stored(
 
     unwritable = spark.sql("SELECT int(raise_error('stop')) AS era")
     monkeypatch.setattr(store.ridge, "train", lambda _: unwritable)
-    with pytest.raises(Exception, match="stop"):
-        store.save_models(trained._replace(fits=[]), f"{tmp_path}/models")
+    for name in ("models", "first"):
+        with pytest.raises(Exception, match="stop"):
+            store.save_models(trained._replace(fits=[]), f"{tmp_path}/{name}")
     with pytest.raises(FileNotFoundError):
-        store.score_with_saved(spark, f"{tmp_path}/models", league_features)
+        store.score_with_saved(spark, f"{tmp_path}/first", league_features)
+    assert_same_rows(training.score_with_saved_models(spark, league, tmp_path), scored)
 
 
 def test_a_second_run_reuses_the_feeds_and_replaces_the_results(spark, finished, tmp_path):

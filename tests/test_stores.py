@@ -40,11 +40,10 @@ def test_a_stored_feed_is_reused_without_being_read_or_rewritten(spark, league,
 
 def test_a_restart_rebuilds_only_what_was_not_finished(spark, league, tmp_path):
     loading.weekly_source(spark, league, tmp_path)
-    loading.schedule_source(spark, league, tmp_path)
     written = file_times(tmp_path / "stores" / "weekly")
     with pytest.raises(Exception, match="stopped"):
         write_table(failing_rows(spark), f"{tmp_path}/stores/schedules")
-    spark.range(5).write.parquet(f"{tmp_path}/stores/injuries/season=2022")
+    spark.range(5).write.parquet(f"{tmp_path}/stores/injuries/edition-1/season=2022")
 
     restart = loading.resume_load(spark, league, tmp_path)
 
@@ -116,7 +115,8 @@ def test_a_commit_happens_once_or_not_at_all(spark, table):
     commit(table, [(1, 2, 2)], version=0)
     with pytest.raises(Exception, match="stopped"):
         table.commit(failing_rows(spark))
-    spark.range(1).write.mode("append").parquet(f"{table.path}/commits-1-1-level-0/season=1")
+    stopped = f"{table.path}/commits-1-1-level-0/edition-1"
+    spark.range(1).write.mode("append").parquet(f"{stopped}/season=1")
     assert rows_of(table.read()) == [(1, 1, 1)]
 
     commit(table, [(2, 3, 3)], version=1)
