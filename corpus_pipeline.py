@@ -12,7 +12,6 @@ Run it as ``python corpus_pipeline.py --data-dir TABLES --workspace RESULTS``, o
 import argparse
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from panelcast.llm import language, mixing, packing, queries, substrings
 from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.session import build_session
-from panelcast.sources import files
 from panelcast.sources.scratch import new_folder, releasing_shuffles, short_lived
 from panelcast.sources.tables import read_table, write_table
 
@@ -98,20 +96,20 @@ def run(
 
     Each stage's result is written as Parquet under ``workspace`` and read back for the next. A
     second run on the same workspace resumes after the stages that are complete. Nothing there is
-    replaced: a stage that is run again writes to ``NAME-2``, ``NAME-3`` and so on. Without a
-    workspace, the results go to scratch space and last until the application ends. ``languages``
-    are those to keep; by default, all that the labels name.
+    deleted: a stage that is run again writes a new edition. Without a workspace, the results go to
+    scratch space and last until the application ends. ``languages`` are those to keep; by default,
+    all that the labels name.
     """
     workspace = workspace or new_folder(spark, "corpus")
     docs, resuming = queries.read_documents(spark, sf_dir), True
     for name, stage in STAGES:
-        last, unused = _attempts(spark, f"{workspace}/{name}")
-        stored = read_table(spark, last) if resuming else None
+        path = f"{workspace}/{name}"
+        stored = read_table(spark, path) if resuming else None
         resuming = stored is not None
         if not resuming:
             options = {"wanted": languages} if stage is keep_known_languages else {}
             with short_lived(spark), releasing_shuffles(spark):
-                stored = write_table(stage(spark, docs, sf_dir, **options), unused, by_season=False)
+                stored = write_table(stage(spark, docs, sf_dir, **options), path, by_season=False)
         docs = stored
     return docs
 
@@ -130,15 +128,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"{sizes[0]} pieces in {sizes[1]} sequences, {sizes[2] or 0} tokens")
 
 
-def _attempts(spark: SparkSession, first: str) -> tuple[str, str]:
-    """The folder of a stage's latest attempt, or ``first`` if it has none, and that of the next."""
-    last = unused = first
-    numbers = count(2)
-    while files.exists(spark, unused):
-        last, unused = unused, f"{first}-{next(numbers)}"
-    return last, unused
-
-
 def _through(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run a step with the extra columns set aside, out of reach of the columns that it adds."""
     extra = [name for name in docs.columns if name not in DOCUMENT_COLUMNS]
