@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from panelcast.llm import queries
 from panelcast.sources.scratch import materialize, small_table
+from panelcast.sources.tables import read_table
 from tests.llm import corpus
 from tests.llm.corpus import prose, words
 from tests.llm.test_language import ENGLISH, GERMAN
@@ -96,16 +97,18 @@ def test_each_stage_reads_the_last_and_a_second_run_resumes(spark, small_data, t
     pieces = corpus_pipeline.run(spark, small_data, str(tmp_path)).collect()
     ids = {row.doc_id for row in queries.read_documents(spark, small_data).collect()}
     for name in STAGES:
-        kept = {row.doc_id for row in spark.read.parquet(str(tmp_path / name)).collect()}
+        kept = {row.doc_id for row in read_table(spark, str(tmp_path / name)).collect()}
         assert kept and kept <= ids
         ids = kept
 
     before = file_times(tmp_path / "source_mixing")
-    (tmp_path / "sequence_packing" / "_schema.json").write_text("")
-    unfinished = file_times(tmp_path / "sequence_packing")
+    stopped = tmp_path / "sequence_packing" / "edition-1"
+    (stopped / "_COMPLETE").unlink()
+    unfinished = file_times(stopped)
     assert len(corpus_pipeline.run(spark, small_data, str(tmp_path)).collect()) == len(pieces)
     assert file_times(tmp_path / "source_mixing") == before
-    assert file_times(tmp_path / "sequence_packing") == unfinished
+    assert file_times(stopped) == unfinished
+    assert stopped.with_name("edition-2").exists()
 
     finished = file_times(tmp_path)
     corpus_pipeline.main(["--data-dir", small_data, "--workspace", str(tmp_path)])
