@@ -173,3 +173,28 @@ def test_a_tree_is_as_accurate_as_the_one_that_ships_with_spark(holdout):
     theirs = model.transform(rows.where("season = 2024"))
     ours = forest.forecast(forest.train(holdout, forest.DECISION_TREE)).where("position = 'WR'")
     assert rmse(ours) < 1.03 * rmse(theirs.selectExpr("label AS actual", "prediction AS predicted"))
+
+
+def test_a_load_of_shards_sends_one_tally_per_fit_and_tree(league_features, monkeypatch):
+    monkeypatch.setattr(forest.growth, "FAN_IN", 2)
+    tested = experiment.holdout(league_features.where("position = 'WR'"))
+    size = tested.fits[0].train.n // 6 + 1
+    in_one, in_three = (forest.shard_rows(tested, size, load) for load in (6, 2))
+
+    for shards, loads in ((in_one, 1), (in_three, 3)):
+        tallies = forest.growth._tallies(shards, FEW_TREES, [], splitting.histogram)
+        assert (shards.counts, tallies.count()) == ([6], loads * FEW_TREES.trees)
+    (one,), (three,) = (forest.train(tested, FEW_TREES, s).trees for s in (in_one, in_three))
+    np.testing.assert_array_equal(np.hstack(three.levels), np.hstack(one.levels))
+    np.testing.assert_array_equal(three.weights, one.weights)
+
+
+@pytest.mark.parametrize("width", [2, 3])
+def test_tallies_by_pairs_of_features_equal_those_by_single_ones(width):
+    bins, tallies = random_block(2 * splitting._PAIRED_ROWS).sample(FEW_TREES, 0)
+    bins, levels = np.ascontiguousarray(bins[:, :width]), []
+    small_blocks = list(zip(np.array_split(bins, 4), np.array_split(tallies, 4)))
+    while len(levels) < 8:
+        cells = splitting.histogram(levels, [(bins, tallies)], width)
+        np.testing.assert_array_equal(cells, splitting.histogram(levels, small_blocks, width))
+        levels.append(splitting.best_splits(levels, cells, 100)[0])
