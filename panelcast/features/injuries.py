@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.features.careers import join_weeks
 from panelcast.football import HEALTHY, PLAYER_WEEK
 from panelcast.functions.scoring import status_code
 from panelcast.operators.columns import with_absent_as_null
@@ -30,5 +31,5 @@ def with_injury_status(weekly: DataFrame, reports: DataFrame | None) -> DataFram
     """Add ``injury_encoded``. Players count as healthy unless a report names them."""
     if reports is None or set(ID_COLUMNS).isdisjoint(reports.columns):
         return weekly.withColumn("injury_encoded", F.lit(HEALTHY))
-    joined = weekly.join(worst_status(reports), list(PLAYER_WEEK), "left")
+    joined = join_weeks(weekly, worst_status(reports).dropna(subset=PLAYER_WEEK))
     return joined.fillna({"injury_encoded": HEALTHY})

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.football import TARGET
+from panelcast.features.careers import WEEK_SLOT
+from panelcast.football import TARGET, TIME_ORDER
 from panelcast.functions.lookback import lagged_rolling_mean
 from panelcast.functions.scoring import implied_totals
 from panelcast.operators.columns import with_absent_as_null
 from panelcast.operators.effects import opponent_effects
-from panelcast.operators.joins import lookup
+from panelcast.operators.joins import lookup_in_series
 from panelcast.operators.ranking import first_rows, latest
 from panelcast.sources.feeds import NEWEST_LISTING
 from panelcast.sources.scratch import materialize
@@ -53,10 +54,13 @@ def team_schedule(listings: DataFrame, newest: Sequence[str] = NEWEST_LISTING) -
 
 def with_game(weekly: DataFrame, schedule: DataFrame) -> DataFrame:
     """Add venue and betting lines, null without a game. A listed opponent beats the feed's."""
-    joined = lookup(
+    listed = schedule.withColumnRenamed("opponent_team", "_listed_opponent")
+    joined = lookup_in_series(
         with_absent_as_null(weekly, {"opponent_team": "string"}),
-        schedule.withColumnRenamed("opponent_team", "_listed_opponent"),
-        {"recent_team": "team", "season": "season", "week": "week"},
+        listed,
+        {"recent_team": "team", "season": "season"},
+        WEEK_SLOT,
+        [name for name in listed.columns if name not in TEAM_WEEK],
     )
     opponent = F.coalesce("_listed_opponent", "opponent_team")
     return joined.withColumn("opponent_team", opponent).drop("_listed_opponent")
@@ -97,12 +101,15 @@ def with_defense(games: DataFrame, ratings: DataFrame | None = None) -> DataFram
     By default the ratings come from ``games`` itself, which is materialized to be read twice.
     """
     if ratings is None:
-        games = materialize(games)
-        ratings = defense_ratings(points_allowed(games))
-    return lookup(
+        # Teammates differ in few columns, so side by side they take little room.
+        games = materialize(games.sortWithinPartitions("opponent_team", *TIME_ORDER))
+        ratings = defense_ratings(points_allowed(games).repartition("team"))
+    return lookup_in_series(
         games,
-        ratings.select(*DEFENSE_WEEK, "opp_def_fp_roll4"),
-        {"opponent_team": "team", "position": "position", "season": "season", "week": "week"},
+        ratings,
+        {"opponent_team": "team", "season": "season"},
+        f"concat(position, ' ', {WEEK_SLOT})",
+        ["opp_def_fp_roll4"],
     )
 
 

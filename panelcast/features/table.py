@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.features import matchup
+from panelcast.features.careers import join_weeks
 from panelcast.features.form import with_form, with_points_form
 from panelcast.features.injuries import with_injury_status
 from panelcast.football import FEATURES, HEALTHY, HOLDOUT_SEASON, LOOKBACKS, PLAYER_WEEK, TARGET
@@ -23,15 +24,24 @@ FILLED_COLUMNS = (*FEATURES, TARGET)
 def unfilled_features(feeds: Feeds, ratings: DataFrame | None = None) -> DataFrame:
     """The features, null wherever history, a game or a line is missing.
 
-    Each feed is read once, into a narrow table of games from which both the defense ratings and
-    the look-backs follow. ``ratings`` stands in for those ratings when the feeds hold only some of
-    the players.
+    The stats are only ever shuffled by player. The player-weeks are read a second time for the few
+    columns that meet the schedule and the defenses. ``ratings`` stands in for the defense ratings
+    when the feeds hold only some of the players.
     """
-    narrow = feature_inputs(feeds.weekly)
-    # The injury join reuses the partitioning of the player-weeks. The look-backs come last, because
-    # they double the width of the rows.
-    games = matchup.with_game(with_injury_status(narrow, feeds.injuries), feeds.team_schedule)
-    return as_feature_table(with_form(matchup.with_defense(games, ratings)))
+    lines = feature_inputs(feeds.weekly)
+    own = with_injury_status(with_form(lines.drop("opponent_team")), feeds.injuries)
+    games = game_features(lines, feeds.team_schedule, ratings)
+    return as_feature_table(join_weeks(own, games.repartition("player_id")))
+
+
+def game_features(
+    weekly: DataFrame, schedule: DataFrame, ratings: DataFrame | None = None
+) -> DataFrame:
+    """The key of each player-week with its opponent, venue, betting lines and defense rating."""
+    wanted = (*PLAYER_WEEK, "position", "recent_team", "opponent_team", TARGET)
+    sides = weekly.select(*(name for name in wanted if name in weekly.columns))
+    games = matchup.with_game(sides, schedule).drop("recent_team")
+    return matchup.with_defense(games, ratings).drop("position", TARGET)
 
 
 def feature_inputs(weekly: DataFrame) -> DataFrame:

@@ -32,6 +32,44 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def lookup_in_series(
+    facts: DataFrame, dimension: DataFrame, on: Mapping[str, str], slot: str, values: Sequence[str]
+) -> DataFrame:
+    """Like :func:`lookup`, for a dimension whose key is ``on`` and the SQL expression ``slot``.
+
+    The slots of one owner, such as the weeks of a team's season, must be few. They travel as one
+    row, and facts are shuffled by their owner alone. So those that were neighbors stay so, and
+    compress equally well however many partitions there are.
+    """
+    series = _series(dimension, list(on.values()), slot, values)
+    return _at_slot(lookup(facts, series, on), slot, values)
+
+
+def join_in_series(
+    facts: DataFrame, other: DataFrame, owner: str, slot: str, values: Sequence[str]
+) -> DataFrame:
+    """Like :func:`lookup_in_series`, but facts that are partitioned by ``owner`` stay in place.
+
+    Spark would shuffle them again for a join on more keys than the owner.
+    """
+    series = _series(other, [owner], slot, values)
+    return _at_slot(facts.join(series.hint("merge"), owner, "left"), slot, values)
+
+
+def _series(rows: DataFrame, owner: Sequence[str], slot: str, values: Sequence[str]) -> DataFrame:
+    """A row per owner, with an array of its slots and one of each of the values in them."""
+    entry = F.struct(F.expr(slot).alias("_slot"), *values)
+    owners = rows.dropna(subset=owner).groupBy(*owner).agg(F.collect_list(entry).alias("_entries"))
+    arrays = (F.col("_entries")[name].alias(f"_all_{name}") for name in ("_slot", *values))
+    return owners.select(*owner, *arrays)
+
+
+def _at_slot(joined: DataFrame, slot: str, values: Sequence[str]) -> DataFrame:
+    placed = joined.withColumn("_at", F.expr(f"int(array_position(_all__slot, {slot})) - 1"))
+    picked = placed.withColumns({name: F.get(f"_all_{name}", "_at") for name in values})
+    return picked.drop("_at", *(f"_all_{name}" for name in ("_slot", *values)))
+
+
 def matching(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``facts`` that agree with some row of ``keys`` in all of its columns."""
     return facts.join(pin(keys.distinct()), keys.columns, "left_semi").select(*facts.columns)

@@ -90,7 +90,7 @@ def worst_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def injury_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each player-week its worst injury status, or healthy if nothing was reported."""
-    weekly = inputs.read_player_weeks(spark, data_dir)
+    weekly = inputs.read_careers(spark, data_dir)
     reports = inputs.read_injuries(spark, data_dir)
     return injuries.with_injury_status(weekly.select(*PLAYER_WEEK), reports)
 

@@ -9,6 +9,7 @@ from panelcast.features import matchup, upcoming
 from panelcast.features.table import feature_table
 from panelcast.sources.feeds import (
     Feeds,
+    careers,
     game_listings,
     in_seasons,
     player_weeks,
@@ -21,6 +22,11 @@ def read_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_weeks(read_input(spark, data_dir, "weekly_stats"))
 
 
+def read_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-weeks, partitioned by player."""
+    return careers(read_input(spark, data_dir, "weekly_stats"))
+
+
 def read_team_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchup.team_schedule(game_listings(read_input(spark, data_dir, "schedules")))
 
@@ -31,13 +37,13 @@ def read_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-weeks with their opponent, venue and betting lines."""
-    weekly = read_player_weeks(spark, data_dir)
+    weekly = read_careers(spark, data_dir)
     return matchup.with_game(weekly, read_team_schedule(spark, data_dir))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The three cleaned feeds as lazy plans."""
-    readers = (read_player_weeks, read_team_schedule, read_injuries)
+    readers = (read_careers, read_team_schedule, read_injuries)
     return Feeds(*run_together(spark, *(partial(read, spark, data_dir) for read in readers)))
 
 

@@ -84,6 +84,16 @@ def player_weeks(
     return latest(stat_lines(stats, seasons), PLAYER_WEEK, newest)
 
 
+def careers(
+    stats: DataFrame, seasons: Iterable[int] = SEASONS, partitions: int | None = None
+) -> DataFrame:
+    """The :func:`player_weeks`, partitioned by player, so that look-backs need no other shuffle."""
+    number = () if partitions is None else (partitions,)
+    return latest(
+        stat_lines(stats, seasons).repartition(*number, "player_id"), PLAYER_WEEK, NEWEST_LINE
+    )
+
+
 def game_listings(schedules: DataFrame, seasons: Iterable[int] = SEASONS) -> DataFrame:
     """Every delivered listing of a regular-season game."""
     return without_non_finite(regular_season(in_seasons(schedules, seasons)))

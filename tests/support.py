@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results whatever their row order."""
 
 import os
+import re
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -204,3 +205,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def shuffle_keys(plans: Iterable[str], column: str) -> list[str]:
+    """The keys of every exchange in some formatted plans that carries the column."""
+    exchange = rf"\) Exchange\nInput .*\b{column}#.*\nArguments: \w+\((.*?), \d+\)"
+    return [re.sub(r"#\d+", "", keys) for keys in re.findall(exchange, "".join(plans))]
