@@ -38,7 +38,8 @@ def candidates(
     """The distinct pairs that share a key, among which are all those of :func:`near_texts`."""
     asked = _keyed(probes.select(*block, text).distinct(), text, max_distance, steps=(-1, 0, 1))
     filed = _keyed(known.select(*block, text).distinct(), text, max_distance, steps=(0,))
-    joined = asked.join(filed.withColumnRenamed(text, "match"), [*block, "_key"])
+    # Spark sizes both sides as if a text had one key, and would broadcast far more than it expects.
+    joined = asked.join(filed.withColumnRenamed(text, "match").hint("merge"), [*block, "_key"])
     return joined.drop("_key").distinct()
 
 

@@ -41,7 +41,7 @@ def link_players(
     asked = [*_SQUAD, "_name"]
     nearest = (
         near_texts(named, spellings, _SQUAD, "_name", max_distance)
-        .join(spellings.withColumnRenamed("_name", "match"), [*_SQUAD, "match"])
+        .join(spellings.withColumnRenamed("_name", "match").hint("merge"), [*_SQUAD, "match"])
         .groupBy(*asked, "first_player", "players")
         .agg(F.min("distance").alias("distance"))
         .groupBy(*asked, "distance")

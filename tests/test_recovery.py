@@ -126,3 +126,11 @@ def test_without_a_workspace_the_outcomes_outlast_the_job(spark, tmp_path):
     lines = [line(player, 2024, 1, player_name="A.Roe", recent_team="A") for player in ("P", None)]
     found = player_id_recovery(spark, write_inputs(tmp_path, weekly_stats=lines))
     assert rows_of(found, "outcome", "player_id") == [("linked", "P")]
+
+
+def test_the_keys_of_texts_are_never_broadcast(spark, capsys):
+    names = small_table(spark, [(1, "ann lee"), (1, "anne lee")], "team int, name string")
+    pairs = candidates(names, names, ["team"], "name", 2)
+    assert len(pairs.collect()) == 4
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
