@@ -2,13 +2,16 @@
 
 A sweep gives each player the best effect for the current opponents, then the other way about. It
 shrinks the error by a factor known from the row counts, which proves when the effects are close
-enough. The rows stay partitioned by player, who has few. An opponent may have any number of them,
-because its side of a sweep is a partial aggregation.
+enough. A key of bounded size is shuffled once and swept inside one task. The rows of larger keys
+are partitioned by player, who has few. An opponent may have any number of them, because its side of
+a sweep is a partial aggregation.
 """
 
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +23,16 @@ MAX_SWEEPS = 5_000
 # So many sweeps run as one query before the effects are stored and tested.
 SWEEPS_PER_TEST = 4
 
+# The most rows of a key that one task holds, at some 45 bytes each.
+TASK_ROWS = 8_000_000
+
 
 def opponent_effects(
-    meetings: DataFrame, keys: Sequence[str], penalty: float, tolerance: float = 1e-8
+    meetings: DataFrame,
+    keys: Sequence[str],
+    penalty: float,
+    tolerance: float = 1e-8,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Fit ``value = base + player effect + opponent effect`` separately for each key.
 
@@ -32,6 +42,58 @@ def opponent_effects(
     Every effect is within ``tolerance``, relative to the largest of its key if that is over 1.
     """
     keys, stored = list(keys), materialize(meetings)
+    large = computed(stored.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys))
+    if large.isEmpty():
+        return _within_tasks(stored, keys, penalty, tolerance)
+    few, many = (stored.join(for_join(large), keys, how) for how in ("left_anti", "left_semi"))
+    return _within_tasks(few, keys, penalty, tolerance).unionByName(
+        _across_tasks(many, keys, penalty, tolerance)
+    )
+
+
+def _within_tasks(rows: DataFrame, keys: list[str], penalty: float, tolerance: float) -> DataFrame:
+    def fit(group: pa.Table) -> pa.Table:
+        players, opponents = (
+            group[name].combine_chunks().dictionary_encode() for name in ("player", "opponent")
+        )
+        player, opponent = (side.indices.to_numpy().astype(int) for side in (players, opponents))
+        values, n = group["value"].to_numpy().astype(float), np.bincount(opponent)
+        return pa.table(
+            {
+                **{key: pa.repeat(group[key][0], len(n)) for key in keys},
+                "opponent": opponents.dictionary,
+                "n": n,
+                "mean": np.bincount(opponent, values) / n,
+                "base": np.full(len(n), values.mean()),
+                "effect": _settled(player, opponent, values - values.mean(), penalty, tolerance),
+            }
+        )
+
+    named = rows.select(*keys, "opponent").schema.toDDL()
+    schema = f"{named}, n bigint, mean double, base double, effect double"
+    given = rows.select(*keys, "player", "opponent", "value")
+    return given.groupBy(*keys).applyInArrow(fit, schema)
+
+
+def _settled(
+    player: np.ndarray, opponent: np.ndarray, surplus: np.ndarray, penalty: float, tolerance: float
+) -> np.ndarray:
+    """The opponents' effects within one key, whose players and opponents are numbered from 0."""
+    games, n = np.bincount(player) + penalty, np.bincount(opponent) + penalty
+    shrink = ((1 - penalty / games)[player] * (1 - penalty / n)[opponent]).max()
+    effect = np.zeros(len(n))
+    for _ in range(MAX_SWEEPS):
+        strength = np.bincount(player, surplus - effect[opponent]) / games
+        previous, effect = effect, np.bincount(opponent, surplus - strength[player]) / n
+        allowed = tolerance * (1 - shrink) * max(np.abs(effect).max(), 1)
+        if not np.abs(effect - previous).max() * shrink > allowed:
+            return effect
+    raise ArithmeticError(f"The effects did not settle within {MAX_SWEEPS} sweeps.")
+
+
+def _across_tasks(
+    stored: DataFrame, keys: list[str], penalty: float, tolerance: float
+) -> DataFrame:
     bases = stored.groupBy(*keys).agg(F.expr("avg(value) AS base"))
     opponents = computed(
         stored.groupBy(*keys, "opponent")
