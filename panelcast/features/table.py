@@ -21,17 +21,19 @@ from panelcast.sources.scratch import materialize
 FILLED_COLUMNS = (*FEATURES, TARGET)
 
 
-def unfilled_features(feeds: Feeds, ratings: DataFrame | None = None) -> DataFrame:
+def unfilled_features(
+    feeds: Feeds, ratings: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """The features, null wherever history, a game or a line is missing.
 
     The stats are only ever shuffled by player. The player-weeks are read a second time for the few
     columns that meet the schedule and the defenses. ``ratings`` stands in for the defense ratings
-    when the feeds hold only some of the players.
+    when the feeds hold only some of the players. The weekly columns ``carried`` are passed on.
     """
-    lines = feature_inputs(feeds.weekly)
+    lines = feature_inputs(feeds.weekly, carried)
     own = with_injury_status(with_form(lines.drop("opponent_team")), feeds.injuries)
     games = game_features(lines, feeds.team_schedule, ratings)
-    return as_feature_table(join_weeks(own, games.repartition("player_id")))
+    return as_feature_table(join_weeks(own, games.repartition("player_id")), carried)
 
 
 def game_features(
@@ -44,13 +46,14 @@ def game_features(
     return matchup.with_defense(games, ratings).drop("position", TARGET)
 
 
-def feature_inputs(weekly: DataFrame) -> DataFrame:
-    """Just the columns of the player-weeks that the features are made of."""
+def feature_inputs(weekly: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Just the columns of the player-weeks that the features are made of, and ``carried``."""
     weekly = with_absent_as_null(weekly, {"player_name": "string", "snap_pct": "double"})
-    return weekly.select(*(name for name in FEATURE_INPUTS if name in weekly.columns))
+    names = dict.fromkeys([*FEATURE_INPUTS, *carried])
+    return weekly.select(*(quoted(name) for name in names if name in weekly.columns))
 
 
-def as_feature_table(rows: DataFrame) -> DataFrame:
+def as_feature_table(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The columns of the feature table, from player-weeks that have all their features."""
     features = rows.withColumns(
         {
@@ -59,7 +62,7 @@ def as_feature_table(rows: DataFrame) -> DataFrame:
             "injury_encoded": F.expr(f"double(coalesce(injury_encoded, {HEALTHY}))"),
         }
     )
-    return features.select(*FEATURE_TABLE)
+    return features.select(*FEATURE_TABLE, *map(quoted, carried))
 
 
 def store_with_medians(
@@ -91,15 +94,14 @@ def feature_table(feeds: Feeds) -> DataFrame:
 def export_feature_table(feeds: Feeds, path: str, stored: bool = False) -> DataFrame:
     """Build the feature table and replace the CSV at ``path``, which also gets the weekly stats.
 
-    Those columns, long notes among them, are joined on last. That reads the player-weeks again, so
-    they are materialized unless they are ``stored`` already.
+    Those columns, long notes among them, stay with their player's rows, so nothing is joined back.
+    The player-weeks are read twice, so they are materialized unless they are ``stored`` already.
     """
     weekly = feeds.weekly if stored else materialize(feeds.weekly)
-    features = feature_table(feeds._replace(weekly=weekly))
-    stats = weekly.drop(*(name for name in FEATURE_TABLE if name not in PLAYER_WEEK))
-    columns = dict.fromkeys([*FEATURE_TABLE, *stats.columns])
-    write_csv(features.join(stats, list(PLAYER_WEEK)).selectExpr(*map(quoted, columns)), path)
-    return features
+    stats = [name for name in weekly.columns if name.lower() not in FEATURE_TABLE]
+    features = median_filled(unfilled_features(feeds._replace(weekly=weekly), carried=stats))
+    write_csv(features, path)
+    return features.select(*FEATURE_TABLE)
 
 
 def holdout_safe_table(feeds: Feeds, holdout_season: int = HOLDOUT_SEASON) -> DataFrame:
