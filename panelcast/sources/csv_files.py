@@ -66,7 +66,8 @@ def read_csv(
     complaint = "format_string('Record %d of %s does not fit its header.', record_no, path)"
     cells = (
         lookup(records.rows.where("record_no > 0"), layouts, ["path"], "inner")
-        .withColumn("fields", csv_text.fields(F.col("text")))
+        # Spark would otherwise split the line anew for each column that a later filter names.
+        .withColumn("fields", F.explode(F.array(csv_text.fields(F.col("text")))))
         .withColumn("fields", F.expr(f"if(size(fields) = n, fields, raise_error({complaint}))"))
     )
     kinds = _inferred(cells, names) if types is None else [types.get(n, "string") for n in names]
