@@ -10,6 +10,7 @@ from panelcast.football import PLAYER_WEEK, POSITIONS, SEASONS, TARGET
 from panelcast.functions.scoring import ppr_points
 from panelcast.operators.columns import with_choices, without_non_finite
 from panelcast.operators.ranking import latest
+from panelcast.session import SMALL_SPLITS, prefer
 from panelcast.sources import files, schemas
 from panelcast.sources.csv_files import read_csv
 from panelcast.sources.scratch import small_table
@@ -44,6 +45,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A schedule or injury feed that is not there counts as empty.
     """
+    if name == "weekly_stats":
+        prefer(spark, SMALL_SPLITS)
     path = input_path(data_dir, name)
     if not files.exists(spark, path):
         table = read_csv(spark, input_path(data_dir, name, "csv"), schemas.INPUT_COLUMNS.get(name))

@@ -7,6 +7,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.session import SMALL_SPLITS, prefer
 from panelcast.sources import files, schemas
 from panelcast.sources.feeds import OPTIONAL_INPUTS, input_path
 from panelcast.sources.scratch import short_lived
@@ -66,6 +67,7 @@ def follow(
 
     A sink whose input is an aggregate takes the ``mode`` 'update', and gets the changed groups.
     """
+    prefer(spark, SMALL_SPLITS)
     streams = sink.inputs(Arrivals(spark, data_dir, pace))
     sides = [f"side_{number}" for number in range(len(streams))]
     # One query over the union gives all inputs a single checkpoint and a single order of batches.
