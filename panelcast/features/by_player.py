@@ -10,28 +10,26 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together
-from panelcast.features import matchup
+from panelcast.features.careers import join_weeks
 from panelcast.features.form import with_form
 from panelcast.features.injuries import reported_statuses
-from panelcast.features.table import as_feature_table, feature_inputs
-from panelcast.football import HEALTHY, PLAYER_WEEK, SEASONS, TARGET
+from panelcast.features.table import as_feature_table, feature_inputs, game_features
+from panelcast.football import HEALTHY, SEASONS
 from panelcast.sources.bucketed import Bucketed, Layout, read_bucketed, write_bucketed
 from panelcast.sources.feeds import in_seasons, read_input
 from panelcast.sources.stores import required_player_weeks
 from panelcast.sources.workspace import Workspace
 
-# A bucket is the work of one task. With this many stat lines, its file has some 100 MB.
-BUCKET_ROWS = 4_000_000
+# A bucket is the work of one task. This many stat lines take some 350 MB while they are sorted.
+BUCKET_ROWS = 1_000_000
 
 # The most buckets that Spark allows by default.
 MAX_BUCKETS = 100_000
 
 _HOME = "stores/by_player"
 _TABLES = ("weekly", "statuses")
-_WEEK = "(bigint(season) << 32) + week"
 
 
 class PlayerStores(NamedTuple):
@@ -62,10 +60,11 @@ def load_player_stores(
         return PlayerStores(*(read_bucketed(spark, stored.path(n)) for n in _TABLES), "reused")
 
     stats, reports = (read_input(spark, data_dir, name) for name in ("weekly_stats", "injuries"))
-    tables = required_player_weeks(stats, seasons), reported_statuses(in_seasons(reports, seasons))
     if buckets is None:
         needed = math.ceil(stats.count() / BUCKET_ROWS)
         buckets = min(MAX_BUCKETS, max(needed, spark.sparkContext.defaultParallelism))
+    weekly = required_player_weeks(stats, seasons, partitions=buckets)
+    tables = weekly, reported_statuses(in_seasons(reports, seasons))
     layout = Layout("player_id", ("season", "week"), buckets)
     with space.new_edition(_HOME) as edition:
         paths = map(edition.path, _TABLES)
@@ -76,27 +75,11 @@ def load_player_stores(
 def form_and_health(stores: PlayerStores) -> DataFrame:
     """The player-weeks with all look-backs and ``injury_encoded``, without any exchange."""
     form = with_form(feature_inputs(stores.weekly.rows))
-    return _join_weeks(form, stores.statuses.rows).fillna({"injury_encoded": HEALTHY})
+    return join_weeks(form, stores.statuses.rows).fillna({"injury_encoded": HEALTHY})
 
 
 def unfilled_features(stores: PlayerStores, schedule: DataFrame) -> DataFrame:
     """The features, null wherever history, a game or a line is missing."""
     weekly, layout = stores.weekly
-    wanted = (*PLAYER_WEEK, "position", "recent_team", "opponent_team", TARGET)
-    sides = weekly.select(*(name for name in wanted if name in weekly.columns))
-    games = matchup.with_defense(matchup.with_game(sides, schedule))
-    dealt = games.drop("position", "recent_team", TARGET).repartition(layout.buckets, layout.key)
-    return as_feature_table(_join_weeks(form_and_health(stores).drop("opponent_team"), dealt))
-
-
-def _join_weeks(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """Add the other columns of ``other``, a table of player-weeks that is dealt out like ``rows``.
-
-    Spark would shuffle both for a join on more keys than the player. So each player's weeks go into
-    a map, which the calendar bounds, and the join is on the player alone.
-    """
-    values = [name for name in other.columns if name not in PLAYER_WEEK]
-    entries = f"collect_list(({_WEEK}, struct({', '.join(values)})))"
-    careers = other.groupBy("player_id").agg(F.expr(f"map_from_entries({entries}) AS _career"))
-    joined = rows.join(careers.hint("merge"), "player_id", "left")
-    return joined.withColumn("_week", F.expr(f"_career[{_WEEK}]")).select(*rows.columns, "_week.*")
+    dealt = game_features(weekly, schedule).repartition(layout.buckets, layout.key)
+    return as_feature_table(join_weeks(form_and_health(stores).drop("opponent_team"), dealt))
