@@ -1,7 +1,7 @@
 """Regression trees and random forests for all the fits of an experiment at once.
 
 Training rows are binned to one byte per feature and dealt by a hash to shards of bounded size. All
-trees grow together, a level per job: each task tallies a bounded load of shards into histograms, and
+trees grow together, a level per job: each task tallies its load of shards into histograms, and
 a shuffle by tree adds these up and picks the splits (Panda et al., "PLANET", VLDB 2009). A last job
 of the same kind adds up the labels in every leaf.
 
