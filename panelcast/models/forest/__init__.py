@@ -3,7 +3,8 @@
 Training rows are binned to one byte per feature and dealt by a hash to shards of bounded size. All
 trees grow together, a level per job: each task tallies its load of shards into histograms, and
 a shuffle by tree adds these up and picks the splits (Panda et al., "PLANET", VLDB 2009). A last job
-of the same kind adds up the labels in every leaf.
+of the same kind adds up the labels in every leaf. A fit of no more shards than a task holds at a
+time has nothing to add up, so tasks divide its trees and grow each of them to the end.
 
 Labels are never rounded, and no node's sums are derived from another's. One wild label therefore
 bears only on the nodes that hold it.
