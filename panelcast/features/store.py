@@ -26,7 +26,7 @@ def player_week_table(
     """A table of the newest version of each player-week, with its key and the columns ``names``."""
     kept = {*PLAYER_WEEK, *NEWEST_LINE, *names}
     columns = {name: kind for name, kind in WEEKLY_STATS.items() if name in kept}
-    return VersionedTable(spark, path, columns, PLAYER_WEEK, NEWEST_LINE, bucket_by)
+    return VersionedTable(spark, path, columns, PLAYER_WEEK, NEWEST_LINE, bucket_by, "player_id")
 
 
 def merge_lines(table: VersionedTable, stats: DataFrame) -> DataFrame:

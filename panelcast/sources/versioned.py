@@ -38,7 +38,8 @@ class VersionedTable:
     keeps their number, and the rewrites of any one row, logarithmic in the number of commits.
 
     Rows are filed by season, or by a hash of the key column ``bucket_by`` in a table that is read
-    by that column. A read of some keys opens only their seasons or buckets.
+    by that column. A read of some keys opens only their seasons or buckets. The rows of one value
+    of the key column ``owner`` are settled and stored side by side, where they take far less room.
 
     There must be one writer at a time. Nothing is ever deleted; see :meth:`superseded`.
     """
@@ -51,9 +52,10 @@ class VersionedTable:
         keys: Sequence[str] = (),
         newest: Sequence[str] = (),
         bucket_by: str | None = None,
+        owner: str | None = None,
     ):
         self.spark, self.path, self.columns = spark, path, columns
-        self.keys, self.newest, self.bucket_by = keys, newest, bucket_by
+        self.keys, self.newest, self.bucket_by, self.owner = keys, newest, bucket_by, owner
 
     def last_version(self) -> int:
         """The number of the newest commit; -1 before the first."""
@@ -135,9 +137,10 @@ class VersionedTable:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("int")
 
     def _write(self, rows: DataFrame, span: _Span) -> None:
-        rows = self._settled(rows)
+        rows = self._settled(rows.repartition(self.owner) if self.owner else rows)
         filed = rows.withColumn(BUCKET, self._bucket()) if self.bucket_by else rows
-        write_table(filed, self._folder(span))
+        # Settled rows come out of a shuffle, in partitions of even size.
+        write_table(filed, self._folder(span), rebalance=bool(self.bucket_by or not self.keys))
 
     def _settled(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, [*self.newest, "_version"]) if self.keys else rows
