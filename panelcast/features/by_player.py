@@ -4,7 +4,6 @@ The stat lines are shuffled once, when they are stored. After that, each run com
 and the injury join bucket by bucket, and only the few columns about the game ever move.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +16,7 @@ from panelcast.features.form import with_form
 from panelcast.features.injuries import reported_statuses
 from panelcast.features.table import as_feature_table, feature_inputs, game_features
 from panelcast.football import HEALTHY, SEASONS
-from panelcast.sources.bucketed import Bucketed, Layout, read_bucketed, write_bucketed
+from panelcast.sources.bucketed import Bucketed, Layout, bucket_count, read_bucketed, write_bucketed
 from panelcast.sources.feeds import in_seasons, read_input
 from panelcast.sources.stores import required_player_weeks
 from panelcast.sources.workspace import Workspace
@@ -25,9 +24,6 @@ from panelcast.sources.workspace import Workspace
 # A bucket is the work of one task. This many stat lines take some 350 MB while they are sorted.
 BUCKET_ROWS = 1_000_000
 
-# The most buckets that Spark allows by default.
-MAX_BUCKETS = 100_000
-
 _HOME = "stores/by_player"
 _TABLES = ("weekly", "statuses")
 
@@ -61,8 +57,7 @@ def load_player_stores(
 
     stats, reports = (read_input(spark, data_dir, name) for name in ("weekly_stats", "injuries"))
     if buckets is None:
-        needed = math.ceil(stats.count() / BUCKET_ROWS)
-        buckets = min(MAX_BUCKETS, max(needed, spark.sparkContext.defaultParallelism))
+        buckets = bucket_count(stats, BUCKET_ROWS)
     weekly = required_player_weeks(stats, seasons, partitions=buckets)
     tables = weekly, reported_statuses(in_seasons(reports, seasons))
     layout = Layout("player_id", ("season", "week"), buckets)

@@ -43,7 +43,7 @@ def test_features_read_each_feed_once_and_notes_skip_their_shuffles(
     for feed in ("weekly_stats", "schedules", "injuries"):
         assert len(re.findall(rf"Location: .*/{feed}\.parquet", plans)) == 1
     with_notes = re.findall(r"\) Exchange\nInput .*\bnote#.*\nArguments: \w+\((.*?), \d+\)", plans)
-    assert [re.sub(r"#\d+", "", keys) for keys in with_notes] == ["player_id"] * 2
+    assert [re.sub(r"#\d+", "", keys) for keys in with_notes] == ["player_id"]
 
 
 def test_a_summary_is_computed_once_even_if_it_is_too_large_to_hold(spark):
