@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.features import matchup
-from panelcast.features.table import store_with_medians, unfilled_features
+from panelcast.features.table import sized_for, store_with_medians, unfilled_features
 from panelcast.football import TARGET
 from panelcast.operators.columns import with_absent_as_null
 from panelcast.operators.impute import fill_nulls
@@ -58,8 +58,12 @@ def with_coming_week(feeds: Feeds, played_to: Row | None) -> tuple[DataFrame, Da
             weekly.where(f"season = {played_to.season}"),
             schedule.where(f"season = {coming.season} AND week = {coming.week}"),
         )
+        if feeds.buckets:
+            # A union stays partitioned if both sides are, so only the few new rows have to move.
+            appearances = appearances.repartition(feeds.buckets, "player_id")
         feeds = feeds._replace(weekly=weekly.unionByName(appearances, allowMissingColumns=True))
-    stored, medians = store_with_medians(unfilled_features(feeds), f"NOT {unplayed}")
+    with sized_for(feeds):
+        stored, medians = store_with_medians(unfilled_features(feeds), f"NOT {unplayed}")
     filled = fill_nulls(stored, medians)
     return filled.where(f"NOT {unplayed} AND {TARGET} IS NOT NULL"), filled.where(unplayed)
 
