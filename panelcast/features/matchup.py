@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.features.careers import WEEK_SLOT
-from panelcast.football import TARGET, TIME_ORDER
+from panelcast.football import POSITIONS, TARGET
 from panelcast.functions.lookback import lagged_rolling_mean
 from panelcast.functions.scoring import implied_totals
 from panelcast.operators.columns import with_absent_as_null
@@ -80,6 +80,25 @@ def points_allowed(games: DataFrame) -> DataFrame:
     )
 
 
+def _allowed_by_team(games: DataFrame) -> DataFrame:
+    """The ``fp_allowed`` of :func:`points_allowed`, partitioned by team.
+
+    The modeled positions travel side by side, in one row per defense and week.
+    """
+    listed = [f"'{position}'" for position in POSITIONS]
+    other = F.expr(f"if(position IN ({', '.join(listed)}), null, position)")
+    sums = {f"sum_{place}": position for place, position in enumerate([*listed, "other"])}
+    totals = (
+        F.expr(f"sum(if(position = {position}, coalesce({TARGET}, 0D), null)) AS {name}")
+        for name, position in sums.items()
+    )
+    faced = against_defenses(games).withColumn("other", other)
+    weeks = faced.groupBy(*TEAM_WEEK, "other").agg(*totals).repartition("team")
+    pairs = ", ".join(f"{position}, {name}" for name, position in sums.items())
+    allowed = weeks.selectExpr(*TEAM_WEEK, f"stack({len(sums)}, {pairs}) AS (position, fp_allowed)")
+    return allowed.where("fp_allowed IS NOT NULL")
+
+
 def defense_ratings(allowed: DataFrame) -> DataFrame:
     """Add to the points allowed their mean over the defense's previous four games."""
     games = Window.partitionBy("team", "position").orderBy("season", "week")
@@ -102,8 +121,9 @@ def with_defense(games: DataFrame, ratings: DataFrame | None = None) -> DataFram
     """
     if ratings is None:
         # Teammates differ in few columns, so side by side they take little room.
-        games = materialize(games.sortWithinPartitions("opponent_team", *TIME_ORDER))
-        ratings = defense_ratings(points_allowed(games).repartition("team"))
+        lineups = ("opponent_team", "season", "week", "position", "player_id")
+        games = materialize(games.sortWithinPartitions(*lineups))
+        ratings = defense_ratings(_allowed_by_team(games))
     return lookup_in_series(
         games,
         ratings,
