@@ -28,10 +28,14 @@ def completed_rows(rows: DataFrame) -> DataFrame:
 
     The models learn from the training rows alone, and see no label. A feature that those never
     have becomes 0. The result can be planned as an experiment, like the median-filled rows.
+
+    Rows without gaps skip Python. They also stay apart from the estimates, whose values hardly ever
+    repeat, so that files of them keep their dictionary encoding.
     """
     models = fit_low_rank(rows.where(_TRAINING), "position", "features")
     counted = rows.withColumn("n_filled", F.expr("size(features) - size(array_compact(features))"))
-    filled = complete(counted, "position", "features", models)
+    estimated = complete(counted.where("n_filled > 0"), "position", "features", models)
+    filled = counted.where("(n_filled > 0) IS NOT TRUE").unionByName(estimated)
     return filled.withColumn("features", F.expr("transform(features, x -> coalesce(x, 0D))"))
 
 
